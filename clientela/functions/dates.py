@@ -10,10 +10,12 @@ SERIAL_EPOCH = "1899-12-30"
 FIRST_SERIAL, END_SERIAL = -693_593, 2_958_466
 MILLIS_PER_DAY = 86_400_000
 
-PADDING = f"[{WHITESPACE_CLASS}]*"
+PADDING = f"[{WHITESPACE_CLASS}]*+"
 DAY_FIRST = rf"^{PADDING}(\d\d?)[/.-](\d\d?)[/.-](\d{{2,4}})"
-ISO_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?"
-ISO_8601 = rf"^{PADDING}(\d{{4}}(?:-\d\d(?:-\d\d(?:{ISO_TIME})?)?)?){PADDING}\z"
+ISO_DATE = rf"\d{{4}}(?:-\d\d){{0,2}}(?={PADDING}\z)"
+ISO_DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+ISO_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
+ISO_8601 = rf"^{PADDING}({ISO_DATE}|{ISO_DATE_TIME})(?:Z|({ISO_OFFSET}))?{PADDING}\z"
 
 
 def timestamp(cell: Column) -> Column:
@@ -49,7 +51,7 @@ def _day_first(text: Column) -> Column:
 
 def _iso(text: Column) -> Column:
     local = F.regexp_extract(text, ISO_8601, 1).try_cast("timestamp_ntz")
-    zone = F.concat(F.lit("UTC"), F.replace(F.regexp_extract(text, ISO_8601, 2), F.lit("Z")))
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, ISO_8601, 2))
     return F.convert_timezone(zone, F.lit("UTC"), local)
 
 

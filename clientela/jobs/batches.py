@@ -23,11 +23,11 @@ def process_batches(
     store: Store,
     year: int | None = None,
     suppressed_emails: DataFrame | None = None,
-) -> None:
+) -> DataFrame:
     """Publish the results of each accepted batch, and only the verdict of each rejected one.
 
     All batches are computed together, keyed by ``batch_id``, and appear in one commit. They replace
-    whatever the store held for the same batches and leave other batches alone.
+    what the store held for the same batches and leave other batches alone. Returns the verdicts.
     """
     verdicts, records = _accepted_records(uploads, suppressed_emails)
     records = replace(
@@ -41,6 +41,7 @@ def process_batches(
         for name, rows in results(records, year, BATCH).items():
             commit.delete(BATCH_TABLES[name], verdicts)
             commit.append(BATCH_TABLES[name], rows)
+    return verdicts
 
 
 def export_pooled_list(

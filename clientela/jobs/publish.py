@@ -1,6 +1,6 @@
 """The whole job on row tables: from three raw exports to years, sales, backlog and mailing list."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from clientela.operators.years import available_years
 from clientela.plans.joins import stack
 from clientela.sources.filesystem import Folder
 from clientela.sources.store import Commit, Store, Table
-from clientela.sources.tables import ORDER_ROWS, SHIPMENT_ROWS
+from clientela.sources.tables import ORDER_ROWS, SHIPMENT_ROWS, read_suppression_list
 
 CONTACTS = Table("contacts")
 SALES_LINES = Table("sales_lines", partition_by=("year",))
@@ -49,6 +49,15 @@ class Inputs:
     suppressed: str | None = None
 
 
+def require_inputs(spark: SparkSession, locations: Mapping[str, str | None]) -> None:
+    """Raise :class:`InputError` naming every input that is not given or does not exist."""
+    missing = [
+        name for name, path in locations.items() if not path or not Folder(spark, path).exists()
+    ]
+    if missing:
+        raise InputError(f"missing inputs: {', '.join(missing)}")
+
+
 def read_inputs(spark: SparkSession, inputs: Inputs) -> Records:
     """Check and clean the inputs.
 
@@ -59,15 +68,14 @@ def read_inputs(spark: SparkSession, inputs: Inputs) -> Records:
     required = {layout.kind: ["row_id", *layout.columns] for layout in LAYOUTS}
     if inputs.suppressed is not None:
         locations["suppressed"], required["suppressed"] = inputs.suppressed, ["email"]
-    missing = [
-        name for name, path in locations.items() if not path or not Folder(spark, path).exists()
-    ]
-    if missing:
-        raise InputError(f"missing inputs: {', '.join(missing)}")
+    require_inputs(spark, locations)
 
     tables = {}
     for name, columns in required.items():
-        tables[name] = spark.read.parquet(locations[name])
+        if name in KINDS:
+            tables[name] = spark.read.parquet(locations[name])
+        else:
+            tables[name] = read_suppression_list(spark, locations[name])
         if absent := [column for column in columns if column not in tables[name].columns]:
             raise InputError(f"{name}: missing columns: {', '.join(absent)}")
     return Records.from_raw(*(tables[kind] for kind in KINDS), tables.get("suppressed"))

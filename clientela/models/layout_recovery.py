@@ -1,7 +1,7 @@
 """Propose how to read the workbooks whose layout has drifted, by learning from the sound ones.
 
 Each field gets a profile: its usual header, its usual position and the shapes of its cells. In a
-rejected workbook the header is the row that has most of the usual headers. Every column of that
+rejected workbook the header is the row with most headers that sound ones use. Every column of that
 sheet is then scored against every field by header, content and position, and fields take their
 best columns in turn. Proposals are for a person to confirm; nothing is loaded from them.
 """
@@ -62,11 +62,11 @@ def recover_layouts(sheet_rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS)
     cells = stage(
         lookup(sheet_rows, rejected, BOOK, "left_semi")
         .select(*TAB, "row_index", F.posexplode("cells").alias("position", "cell"))
-        .withColumns({"shape": shape(F.col("cell")), "text": _folded(F.col("cell"))})
+        .withColumns({"shape": shape(F.col("cell")), "text": _folded("cell.text")})
         .where(F.col("shape").isNotNull())
-        .drop("cell")
+        .select(*TAB, "row_index", "position", "shape", "text", F.col("cell.text").alias("written"))
     )
-    tabs = stage(_likeliest_tabs(cells, profiles))
+    tabs = stage(_likeliest_tabs(cells, verdicts))
     most_fields = max(len(layout.fields) for layout in layouts)
     bindings = _bind(_candidates(lookup(cells, tabs, TAB), profiles, layouts), most_fields)
     fields = F.explode(sheets.per_kind(layouts, lambda layout: F.lit(layout.columns)))
@@ -98,7 +98,7 @@ def field_profiles(
         sound.select("kind", "header", bound)
         .groupBy("kind", "field")
         .agg(
-            F.mode(_folded(F.get("header", "position")), True).alias("usual_header"),
+            F.mode(_folded(F.get("header.text", "position")), True).alias("usual_header"),
             F.mode("position", True).alias("usual_position"),
         )
     )
@@ -118,22 +118,26 @@ def field_profiles(
     return habits.join(shapes, ["kind", "field"], "left")
 
 
-def _folded(cell: Column) -> Column:
-    return F.upper(trim(cell["text"]))
+def _folded(text: Column | str) -> Column:
+    """A text without what rewording changes first: case, punctuation and spacing."""
+    return F.trim(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _likeliest_tabs(cells: DataFrame, profiles: DataFrame) -> DataFrame:
+def _likeliest_tabs(cells: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per workbook, the tab with the best ``header_row``, or failing that with the most cells."""
-    known = profiles.groupBy("kind").agg(F.collect_set("usual_header").alias("known"))
+    known = (
+        verdicts.where(F.col("fault") == sheets.SOUND)
+        .select("kind", F.explode(F.transform("header.text", _folded)).alias("text"))
+        .where(F.col("text") != "")
+        .groupBy("kind", "text")
+        .count()
+    )
     hits = F.col("hits")
     header = F.min(F.when(hits >= MIN_HEADERS, F.struct(-hits, "row_index")))["row_index"]
     tabs = (
-        lookup(cells, known, ["kind"])
+        lookup(cells, known, ["kind", "text"], "left")
         .groupBy(*TAB, "row_index")
-        .agg(
-            F.count_if(F.array_contains("known", F.col("text"))).alias("hits"),
-            F.count("*").alias("cells"),
-        )
+        .agg(F.count("count").alias("hits"), F.count("*").alias("cells"))
         .groupBy(*TAB)
         .agg(
             header.alias("header_row"),
@@ -152,7 +156,7 @@ def _candidates(cells: DataFrame, profiles: DataFrame, layouts: Sequence[Layout]
         cells.groupBy(*BOOK, "position", "shape")
         .agg(
             F.count_if(row > header_row).alias("cells"),
-            F.max(F.when(row == header_row, F.col("text"))).alias("header"),
+            F.max(F.when(row == header_row, F.col("written"))).alias("header"),
         )
         .groupBy(*BOOK, "position")
         .agg(
@@ -167,8 +171,9 @@ def _candidates(cells: DataFrame, profiles: DataFrame, layouts: Sequence[Layout]
         usual = F.try_element_at("usual_shapes", seen["shape"])
         return overlap + F.zeroifnull(F.sqrt(usual * F.try_divide(seen["cells"], "cells")))
 
-    longer = F.greatest(F.length("header"), F.length("usual_header"))
-    header_match = F.zeroifnull(1 - F.try_divide(F.levenshtein("header", "usual_header"), longer))
+    headers = _folded("header"), F.col("usual_header")
+    longer = F.greatest(*map(F.length, headers))
+    header_match = F.zeroifnull(1 - F.try_divide(F.levenshtein(*headers), longer))
     content_match = F.aggregate("shapes", F.lit(0.0), add_overlap)
     evidence = header_match * HEADER_WEIGHT + content_match * CONTENT_WEIGHT
 

@@ -47,7 +47,7 @@ def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFram
         .where(F.col("bought") == 0)
     )
     best = top_rows(scored, ["customer_code"], [F.desc("score"), "item_code"], count)
-    return best.select("customer_code", "position", "item_code", "score")
+    return best.select("customer_code", F.col("rank").alias("position"), "item_code", "score")
 
 
 def companions(history: DataFrame, favourites: DataFrame) -> DataFrame:

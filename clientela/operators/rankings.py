@@ -20,7 +20,7 @@ def top_customers_by_year(sales: DataFrame, count: int = 20) -> DataFrame:
     totals = yearly.groupBy("year").agg(F.sum("revenue").alias("year_revenue"))
     share = ratio(F.col("revenue"), F.col("year_revenue"))
     best = top_rows(yearly, ["year"], largest_first("revenue"), count).join(totals, "year")
-    return best.select(
+    return best.withColumnRenamed("rank", "position").select(
         "year", "position", "customer_code", "customer_name", "revenue", share.alias("share")
     )
 

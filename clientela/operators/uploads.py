@@ -59,10 +59,11 @@ def batch_verdicts(verdicts: DataFrame) -> DataFrame:
     is_readable = fault != "unreadable"
     missing = (F.when(~F.bool_or((F.col("kind") == k) & is_readable), k) for k in sorted(KINDS))
     turn = F.array_position(F.lit(KINDS), F.col("kind"))
+    described = F.struct(turn, "path", "fault", F.coalesce("error", "detail").alias("detail"))
     batches = verdicts.groupBy("batch_id").agg(
         F.count("*").alias("files"),
         F.concat_ws(", ", *missing).alias("missing_kinds"),
-        F.min(F.when(fault != sheets.SOUND, F.struct(turn, "path", "fault"))).alias("first_fault"),
+        F.min(F.when(fault != sheets.SOUND, described)).alias("first_fault"),
     )
     verdict = (
         F.when(missing_kinds != "", "missing_input")
@@ -76,6 +77,7 @@ def batch_verdicts(verdicts: DataFrame) -> DataFrame:
         "missing_kinds",
         F.when(missing_kinds == "", first["path"]).alias("fault_path"),
         F.when(missing_kinds == "", first["fault"]).alias("fault"),
+        F.when(missing_kinds == "", first["detail"]).alias("detail"),
     )
 
 

@@ -33,12 +33,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``position``.
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the limit in every map task before the shuffle, so a hot group arrives trimmed.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def running_totals(

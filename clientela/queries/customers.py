@@ -17,7 +17,7 @@ from clientela.queries.common import (
     presented,
 )
 from clientela.sources.store import Store, Table
-from clientela.sources.tables import CONTACT_ROWS, ORDER_ROWS, SHIPMENT_ROWS, SUPPRESSED_EMAILS
+from clientela.sources.tables import RECORD_TABLES
 
 SALES_COLUMNS = publish.RESULTS["sales"]
 BACKLOG_COLUMNS = publish.RESULTS["backlog"]
@@ -124,8 +124,7 @@ def publish_customer_activity(
 ) -> DataFrame:
     """Publish years, sales, backlog and mailing list together, and return them as one table."""
     store = open_store(spark, output)
-    raw = CONTACT_ROWS, SHIPMENT_ROWS, ORDER_ROWS, SUPPRESSED_EMAILS
-    inputs = publish.Inputs(*(table.location(data_dir) for table in raw))
+    inputs = publish.Inputs(*(table.location(data_dir) for table in RECORD_TABLES))
     publish.publish_activity(inputs, store, year)
     return results_in_one_table(store, publish.RESULT_TABLES)
 

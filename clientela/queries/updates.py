@@ -17,8 +17,8 @@ from clientela.sources.store import Store
 from clientela.sources.tables import (
     CONTACT_ROWS,
     ORDER_ROWS,
+    RECORD_TABLES,
     SHIPMENT_ROWS,
-    SUPPRESSED_EMAILS,
     WORKBOOK_FILES,
 )
 from clientela.streaming import intake, mailing, summaries
@@ -117,8 +117,7 @@ def stream_daily_revenue(
 def stream_mailing_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all four inputs into a stored mailing list, and return it once caught up."""
     store = open_store(spark, output)
-    raw = CONTACT_ROWS, SHIPMENT_ROWS, ORDER_ROWS, SUPPRESSED_EMAILS
-    streams = Records.from_raw(*(table.stream(spark, data_dir) for table in raw))
+    streams = Records.from_raw(*(table.stream(spark, data_dir) for table in RECORD_TABLES))
     _catch_up(mailing.stream_mailing_list, streams, store)
     return store.read(mailing.LIVE_LIST)
 

@@ -40,7 +40,7 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch can run, naming every missing input or else its first faulty file."""
     files = uploads.current_uploads(WORKBOOK_FILES.read(spark, data_dir))
-    return uploads.batch_verdicts(uploads.validate_uploads(files))
+    return uploads.batch_verdicts(uploads.validate_uploads(files)).drop("detail")
 
 
 def load_contact_workbooks(

@@ -24,11 +24,15 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def write_csv(rows: DataFrame, folder: str, headings: Sequence[str]) -> None:
     """RFC 4180 files, each with a header and the byte order mark that spreadsheets look for."""
-    rows.toDF(BYTE_ORDER_MARK + headings[0], *headings[1:]).write.csv(
+    # The writer puts a CR before every LF, even after a CR, so line breaks go in as plain LF.
+    _with_lf(rows).toDF(BYTE_ORDER_MARK + headings[0], *headings[1:]).write.save(
         folder,
+        format="csv",
         header=True,
         lineSep="\r\n",
         escape='"',
+        # A record that starts with the comment mark gets quoted; with this mark it is anyway.
+        comment='"',
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -38,8 +42,12 @@ def write_csv(rows: DataFrame, folder: str, headings: Sequence[str]) -> None:
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The records that :func:`write_csv` wrote, with every line break in a field as LF."""
     schema = ", ".join(f"{name} string" for name in columns)
-    records = spark.read.csv(folder, schema, header=True, multiLine=True, escape='"').fillna("")
-    return records.select(*(F.regexp_replace(name, "\r\n?", "\n").alias(name) for name in columns))
+    records = spark.read.csv(folder, schema, header=True, multiLine=True, escape='"')
+    return _with_lf(records.fillna(""))
+
+
+def _with_lf(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.regexp_replace(name, "\r\n?", "\n") for name in rows.columns})
 
 
 def write_txt(lines: DataFrame, folder: str) -> None:

@@ -64,7 +64,8 @@ class Snapshot:
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(table.name, entry["rows"], schema)
-        key_schema = StructType([schema[name] for name in table.key])
+        key = entry["key"]
+        key_schema = StructType([schema[name] for name in key])
         changes = [
             self._scan(name, versions, key_schema)
             for name, versions in (
@@ -75,8 +76,8 @@ class Snapshot:
         ]
         if changes:
             number = F.substring_index("commit", "-", 1).cast("bigint")
-            changed = stack(*changes).groupBy(*table.key).agg(F.max(number).alias("_changed_in"))
-            rows = lookup(rows, changed, table.key, "left")
+            changed = stack(*changes).groupBy(*key).agg(F.max(number).alias("_changed_in"))
+            rows = lookup(rows, changed, key, "left")
             rows = rows.where(number >= F.zeroifnull("_changed_in"))
         return rows.select(*schema.names)
 
@@ -111,7 +112,7 @@ class Commit(Snapshot):
 
     def new_folder(self, table: Table) -> str:
         """Replace a result that is not Parquet by whatever is written to the returned path."""
-        self._state["tables"][table.name] = _new_entry(None, [self._version])
+        self._state["tables"][table.name] = _new_entry(table, None, [self._version])
         return self._folder(table.name, self._version)
 
     def forget(self, table: Table) -> None:
@@ -166,7 +167,7 @@ class Commit(Snapshot):
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         writer = rows.write.partitionBy(*table.partition_by)
         writer.parquet(self._folder(table.name, version))
-        empty = _new_entry(rows.schema.jsonValue(), [])
+        empty = _new_entry(table, rows.schema.jsonValue(), [])
         self._state["tables"].setdefault(table.name, empty)["rows"].append(version)
 
 
@@ -231,5 +232,5 @@ def _commit_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _new_entry(schema: dict | None, versions: list[str]) -> dict:
-    return {"schema": schema, "rows": versions, "upserts": [], "deletes": []}
+def _new_entry(table: Table, schema: dict | None, versions: list[str]) -> dict:
+    return {"schema": schema, "key": table.key, "rows": versions, "upserts": [], "deletes": []}

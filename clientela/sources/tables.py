@@ -57,3 +57,12 @@ SHEET_ROWS = RawTable(
     f"""row_id bigint, path string, kind string, sheet string, sheet_index int, row_index int,
     cells array<{CELL}>""",
 )
+# The four tables that a mailing list is made from.
+RECORD_TABLES = (CONTACT_ROWS, SHIPMENT_ROWS, ORDER_ROWS, SUPPRESSED_EMAILS)
+
+
+def read_suppression_list(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table with an ``email`` column, or a ``.txt`` file with one address per line."""
+    if location.lower().endswith(".txt"):
+        return spark.read.text(location).toDF("email")
+    return spark.read.parquet(location)
