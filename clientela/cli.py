@@ -119,8 +119,7 @@ def _report_rejected(verdicts: DataFrame) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current as files are added to the raw tables."""
     job, inputs = STREAMS[args.job]
-    limit = {"maxBytesPerTrigger": args.batch_megabytes * 2**20}
-    streams = [table.stream(spark, args.data, **limit) for table in inputs]
+    streams = [table.stream(spark, args.data, args.batch_megabytes) for table in inputs]
     source = streams[0] if len(streams) == 1 else Records.from_raw(*streams)
     job(source, Store(spark, args.output), args.every).awaitTermination()
 
@@ -185,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and end")
-    stream.add_argument("--batch-megabytes", type=int, default=65536, help="input per micro-batch")
+    stream.add_argument("--batch-megabytes", type=int, default=tables.BATCH_MEGABYTES)
     query = command("query", _query, output=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument(

@@ -9,6 +9,7 @@ from clientela.functions.cells import WHITESPACE_CLASS, has_number
 SERIAL_EPOCH = "1899-12-30"
 FIRST_SERIAL, END_SERIAL = -693_593, 2_958_466
 MILLIS_PER_DAY = 86_400_000
+FIRST_MOMENT, LAST_MOMENT = "0001-01-01", "9999-12-31 23:59:59.999999"
 
 PADDING = f"[{WHITESPACE_CLASS}]*+"
 DAY_FIRST = rf"^{PADDING}(\d\d?)[/.-](\d\d?)[/.-](\d{{2,4}})"
@@ -32,7 +33,7 @@ def timestamp(cell: Column) -> Column:
         .when(has_number(cell), _serial(cell["num"]))
         .otherwise(cell["ts"])
     )
-    return F.when(F.year(moment).between(1, 9999), moment)
+    return F.when(moment.between(_moment(FIRST_MOMENT), _moment(LAST_MOMENT)), moment)
 
 
 def rolls_over(cell: Column) -> Column:
@@ -42,6 +43,10 @@ def rolls_over(cell: Column) -> Column:
     return F.when(text.rlike(DAY_FIRST), F.month(_day_first(text)) != written_month)
 
 
+def _moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _day_first(text: Column) -> Column:
     day, month, year = (F.regexp_extract(text, DAY_FIRST, group) for group in (1, 2, 3))
     year = F.regexp_replace(F.regexp_replace(year, r"^(\d\d)$", "20$1"), r"^0+(\d\d)$", "19$1")
@@ -56,7 +61,7 @@ def _iso(text: Column) -> Column:
 
 
 def _serial(days: Column) -> Column:
-    epoch = F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
+    epoch = _moment(SERIAL_EPOCH)
     return F.when(
         (days != 0) & (days >= FIRST_SERIAL) & (days < END_SERIAL),
         F.timestamp_add("MILLISECOND", (days * MILLIS_PER_DAY).cast("bigint"), epoch),

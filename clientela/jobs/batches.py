@@ -1,7 +1,5 @@
 """The whole job on uploaded workbooks. A batch runs only if all of its files are in order."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from clientela.jobs.lists import export_list
@@ -9,7 +7,7 @@ from clientela.jobs.publish import RESULTS, results
 from clientela.operators.cleansing import Records
 from clientela.operators.mailing import LIST_COLUMNS, mailing_list
 from clientela.operators.uploads import Intake, batch_verdicts, current_uploads
-from clientela.plans.staging import stage
+from clientela.plans.staging import concurrently, stage
 from clientela.sources.store import Store, Table
 
 BATCH = ("batch_id",)
@@ -30,17 +28,16 @@ def process_batches(
     what the store held for the same batches and leave other batches alone. Returns the verdicts.
     """
     verdicts, records = _accepted_records(uploads, suppressed_emails)
-    records = replace(
-        records,
-        contacts=stage(records.contacts),
-        sales=stage(records.sales.drop("item_code", "item_description", "quantity")),
-        orders=stage(records.orders),
-    )
+    records = Records(*concurrently(store.spark, stage, records))
+    tables = results(records, year, BATCH)
     with store.commit() as commit:
-        commit.upsert(VERDICTS, verdicts)
-        for name, rows in results(records, year, BATCH).items():
+
+        def replace_batches(name: str) -> None:
             commit.delete(BATCH_TABLES[name], verdicts)
-            commit.append(BATCH_TABLES[name], rows)
+            commit.append(BATCH_TABLES[name], tables[name])
+
+        commit.upsert(VERDICTS, verdicts)
+        concurrently(store.spark, replace_batches, tables)
     return verdicts
 
 

@@ -14,6 +14,7 @@ from clientela.operators.mailing import LIST_COLUMNS, list_order, mailing_list
 from clientela.operators.summaries import backlog_summary, largest_first, sales_summary
 from clientela.operators.years import available_years
 from clientela.plans.joins import stack
+from clientela.plans.staging import concurrently
 from clientela.sources.filesystem import Folder
 from clientela.sources.store import Commit, Store, Table
 from clientela.sources.tables import ORDER_ROWS, SHIPMENT_ROWS, read_suppression_list
@@ -22,6 +23,7 @@ CONTACTS = Table("contacts")
 SALES_LINES = Table("sales_lines", partition_by=("year",))
 OPEN_LINES = Table("open_lines", partition_by=("year",))
 OPT_OUTS = Table("opt_outs")
+CLEANED = (CONTACTS, SALES_LINES, OPEN_LINES, OPT_OUTS)
 RUN_COUNTS = Table("run_counts")
 BAD_ROWS = Table("bad_rows", partition_by=("source",))
 
@@ -100,10 +102,7 @@ def publish_activity(inputs: Inputs, store: Store, year: int | None = None) -> N
     """Clean the inputs and publish them with the results for ``year``, replacing the last run."""
     records = read_inputs(store.spark, inputs)
     with store.commit() as commit:
-        commit.replace(CONTACTS, records.contacts)
-        commit.replace(SALES_LINES, records.sales)
-        commit.replace(OPEN_LINES, records.orders)
-        commit.replace(OPT_OUTS, records.opt_outs)
+        concurrently(store.spark, commit.replace, CLEANED, records)
         _publish_results(commit, year)
 
 
@@ -114,10 +113,10 @@ def switch_year(store: Store, year: int | None) -> None:
 
 
 def _publish_results(commit: Commit, year: int | None) -> None:
-    records = Records(*map(commit.read, (CONTACTS, SALES_LINES, OPEN_LINES, OPT_OUTS)))
-    for name, rows in results(records, year).items():
-        commit.replace(RESULT_TABLES[name], rows)
-    commit.replace(RUN_COUNTS, stage_counts(records, year))
+    records = Records(*map(commit.read, CLEANED))
+    tables = {RESULT_TABLES[name]: rows for name, rows in results(records, year).items()}
+    tables[RUN_COUNTS] = stage_counts(records, year)
+    concurrently(commit.spark, commit.replace, tables, tables.values())
 
 
 def store_sales_lines(shipment_rows: DataFrame, store: Store) -> None:

@@ -12,7 +12,7 @@ from clientela.operators.directory import contact_directory
 from clientela.operators.sheets import flat_cell
 from clientela.operators.uploads import UPLOAD, Intake, current_uploads, latest_uploads
 from clientela.plans.joins import lookup, stack
-from clientela.plans.staging import stage
+from clientela.plans.staging import concurrently, stage
 from clientela.sources import workbooks
 from clientela.sources.store import Store, Table
 
@@ -81,13 +81,15 @@ def load_lines(uploads: DataFrame, store: Store, tables: LineTables) -> None:
             new = stage(new.join(seen, "file_id", "left_anti"))
             known = stack(seen, new)
         winners = latest_uploads(known).join(new, "file_id", "left_semi")
-        intake = Intake.of(workbooks.spread(uploads).join(winners, "file_id", "left_semi"))
+        intake = Intake.of(workbooks.balanced(uploads).join(winners, "file_id", "left_semi"))
 
         commit.delete(tables.lines, intake.verdicts)
-        lines = intake.cleaned_rows(tables.layout)
-        commit.append(tables.lines, lines.hint("rebalance", "year"))
-        commit.append(tables.quarantine, intake.faulty_files())
-        commit.append(tables.uploads, new)
+        added = {
+            tables.lines: intake.cleaned_rows(tables.layout).hint("rebalance", "year"),
+            tables.quarantine: intake.faulty_files(),
+            tables.uploads: new,
+        }
+        concurrently(store.spark, commit.append, added, added.values())
 
 
 def sales_by_path(store: Store) -> DataFrame:

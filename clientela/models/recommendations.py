@@ -1,8 +1,10 @@
-"""Which new items to offer each customer: what customers with the same favourites also buy.
+"""Which new items to offer each customer: what customers with the same taste buy.
 
-The model is item-to-item. A customer's taste is summed up by its few most bought items, and each
-such favourite learns from the whole history of everyone who shares it which items go with it. Work
-is thus a small multiple of the history, however much a single customer or item has.
+Customers are grouped by the best-selling item that they buy most. Each group ranks every item by
+the share of its members that have bought it, and then the remaining items by overall popularity.
+A customer is offered the top of its group's ranking, less what it already has. That top is found
+exactly: whoever has bought ``n`` items finds ``k`` new ones in the first ``n + k`` places, so the
+work is linear in the history and no customer is ever scored against the whole catalogue.
 """
 
 from datetime import date
@@ -12,63 +14,62 @@ from pyspark.sql import functions as F
 
 from clientela.operators.purchases import dated, purchases, with_item
 from clientela.plans.joins import lookup, stack
-from clientela.plans.ordering import number_rows, top_rows
-from clientela.plans.staging import stage, task_count
+from clientela.plans.ordering import number_rows, running_totals, top_rows
+from clientela.plans.staging import spread, stage
 
 PAIR = ["customer_code", "item_code"]
-# The size of the model: favourites per customer, and companions per favourite.
-FAVOURITES = 6
-COMPANIONS = 20
-# Added to a favourite's number of fans, so that evidence from few of them counts for less.
-SHRINKAGE = 20
+# This many of the most widely bought items each stand for a taste.
+TASTES = 64
 
 
 def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For everyone who bought before ``cutoff``, ``count`` items that they have not bought yet.
 
-    Where the model has too few, the most widely bought items fill up, with scores below 0.
+    ``score`` is the share of the customer's group that has the item. It is below 0 for an item
+    that is offered only because it is popular.
     """
-    history = stage(
-        with_item(dated(purchases(sales), cutoff))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("times"), F.max("day").alias("last_day"))
-        .repartition(task_count(sales.sparkSession), *PAIR)
-    )
-    liking = [F.desc("times"), F.desc("last_day"), "item_code"]
-    favourites = top_rows(history, ["customer_code"], liking, FAVOURITES)
-    favourites = stage(favourites.select("customer_code", F.col("item_code").alias("favourite")))
+    history = stage(with_item(dated(purchases(sales), cutoff)).groupBy(*PAIR).count())
+    buyers = history.groupBy("item_code").count()
+    chart = number_rows(buyers, [F.desc("count"), "item_code"])
+    chart = chart.select("item_code", F.col("position").alias("popularity"))
+    customers = stage(spread(_tastes(history, chart), "customer_code"))
 
-    learned = lookup(favourites, companions(history, favourites), ["favourite"])
-    offers = stack(learned, _popular_items(history, count), history)
-    score = F.coalesce(F.sum("weight").cast("double"), 1 / (F.min("popularity") + 1) - 1)
-    scored = (
+    place = F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("place")
+    places = customers.select("customer_code", "taste", place)
+    offers = stack(
+        lookup(places, _rankings(history, customers, chart), ["taste", "place"]),
+        lookup(places.withColumnRenamed("place", "popularity"), chart, ["popularity"]),
+        history,
+    )
+    new_items = (
         offers.groupBy(*PAIR)
-        .agg(score.alias("score"), F.count("times").alias("bought"))
+        .agg(
+            F.coalesce(F.max("share"), 1 / (F.min("popularity") + 1) - 1).alias("score"),
+            F.min("popularity").alias("popularity"),
+            F.count("count").alias("bought"),
+        )
         .where(F.col("bought") == 0)
     )
-    best = top_rows(scored, ["customer_code"], [F.desc("score"), "item_code"], count)
+    best = top_rows(new_items, ["customer_code"], [F.desc("score"), "popularity"], count)
     return best.select("customer_code", F.col("rank").alias("position"), "item_code", "score")
 
 
-def companions(history: DataFrame, favourites: DataFrame) -> DataFrame:
-    """Per favourite, the items that most of its fans have bought; ``weight`` is their share."""
-    together = (
-        lookup(history, favourites, ["customer_code"])
-        .where(F.col("item_code") != F.col("favourite"))
-        .groupBy("favourite", "item_code")
-        .agg(F.count("*").alias("both"))
+def _tastes(history: DataFrame, chart: DataFrame) -> DataFrame:
+    """Per customer: how many ``items`` it has, and its ``taste``; null without a bestseller."""
+    liking = F.when(F.col("popularity") <= TASTES, F.struct(-F.col("count"), "popularity"))
+    return (
+        lookup(history, chart, ["item_code"])
+        .groupBy("customer_code")
+        .agg(F.count("*").alias("items"), F.min(liking)["popularity"].alias("taste"))
     )
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    # Decimal weights add up to the same score in any order, which keeps ties reproducible.
-    weight = (F.col("both") / (F.col("fans") + SHRINKAGE)).cast("decimal(8,7)")
-    strongest = top_rows(together, ["favourite"], [F.desc("both"), "item_code"], COMPANIONS)
-    return strongest.join(fans, "favourite").select("favourite", "item_code", weight.alias("weight"))
 
 
-def _popular_items(history: DataFrame, count: int) -> DataFrame:
-    """Per customer, enough of the most widely bought items that ``count`` are new to it."""
-    buyers = history.groupBy("item_code").count()
-    chart = number_rows(buyers, [F.desc("count"), "item_code"])
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position")
-    wanted = history.groupBy("customer_code").count().select("customer_code", places)
-    return lookup(wanted, chart, ["position"]).select(*PAIR, F.col("position").alias("popularity"))
+def _rankings(history: DataFrame, customers: DataFrame, chart: DataFrame) -> DataFrame:
+    """Per taste, every item that a member has bought, with its ``share`` and its ``place``."""
+    members = customers.where(F.col("taste").isNotNull())
+    owners = lookup(history, members, ["customer_code"]).groupBy("taste", "item_code").count()
+    order = [F.desc("count"), "popularity"]
+    ranked = running_totals(lookup(owners, chart, ["item_code"]), ["taste"], order, place=F.lit(1))
+    sizes = members.groupBy("taste").agg(F.count("*").alias("size"))
+    share = (F.col("count") / F.col("size")).alias("share")
+    return lookup(ranked, sizes, ["taste"]).select("taste", "place", *chart.columns, share)

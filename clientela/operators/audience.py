@@ -1,6 +1,5 @@
 """Questions around the mailing list: who is on it, who is not, and what changes it."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -98,10 +97,7 @@ def unique_recipients(records: Records) -> DataFrame:
 
 def list_changes(records: Records, old_year: int, new_year: int) -> DataFrame:
     """The rows to add, remove or change to turn one year's mailing list into another's."""
-    is_compared = F.col("year").isin(old_year, new_year)
-    compared = replace(
-        records, sales=records.sales.where(is_compared), orders=records.orders.where(is_compared)
-    )
+    compared = records.with_lines(F.col("year").isin(old_year, new_year))
     entry = F.struct(F.col("customer_name").alias("name"), "has_sales", "has_open_orders")
 
     def entry_of(year: int) -> Column:

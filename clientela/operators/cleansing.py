@@ -6,8 +6,8 @@ by ``row_id``.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +36,8 @@ ORDER_READERS = {
     "order_year": cells.stated_year,
     "order_no": cells.key_text,
     "order_date": dates.timestamp,
-    "open_qty": cells.amount,
-    "open_amount": cells.amount,
 }
+UNDELIVERED_READERS = {"open_qty": cells.amount, "open_amount": cells.amount}
 
 # A shipment type that starts with one of these letters is a return ("reso").
 RETURN_INITIALS = ["R", "r"]
@@ -79,9 +78,14 @@ def read_shipments(shipment_rows: DataFrame) -> DataFrame:
     return derive_year(typed, "ship_year", "shipped_at")
 
 
-def read_orders(order_rows: DataFrame) -> DataFrame:
-    """Every order row, open or closed, typed, with ``created_at`` and its booking ``year``."""
-    typed = read_cells(order_rows, ORDER_READERS).withColumnRenamed("order_date", "created_at")
+def read_orders(order_rows: DataFrame, only_open: bool = False) -> DataFrame:
+    """The order rows, typed, with ``created_at`` and their booking ``year``.
+
+    Most rows are closed, so with ``only_open`` they are dropped before their other cells are read.
+    """
+    rows = read_cells(order_rows, UNDELIVERED_READERS)
+    typed = read_cells(still_open(rows) if only_open else rows, ORDER_READERS)
+    typed = typed.withColumnRenamed("order_date", "created_at")
     return derive_year(typed, "order_year", "created_at")
 
 
@@ -129,21 +133,31 @@ def clean_contacts(contact_rows: DataFrame) -> DataFrame:
     return keyed_rows(read_contacts(contact_rows))
 
 
-def clean_sales(shipment_rows: DataFrame) -> DataFrame:
+def clean_sales(shipment_rows: DataFrame, year: int | None = None) -> DataFrame:
     """Sales lines: the purchases and returns that name a customer. Repeated lines all stay."""
-    return sign_returns(keyed_rows(read_shipments(shipment_rows))).drop("ship_type", "year_source")
+    typed = read_shipments(_worth_reading(shipment_rows, "ship_year", year))
+    return sign_returns(of_year(keyed_rows(typed), year)).drop("ship_type", "year_source")
 
 
-def clean_open_orders(order_rows: DataFrame) -> DataFrame:
+def clean_open_orders(order_rows: DataFrame, year: int | None = None) -> DataFrame:
     """Open lines: the order rows that name a customer and are not fully delivered."""
-    return still_open(keyed_rows(read_orders(order_rows))).drop("year_source")
+    typed = read_orders(_worth_reading(order_rows, "order_year", year), only_open=True)
+    return of_year(keyed_rows(typed), year).drop("year_source")
+
+
+def _worth_reading(raw_rows: DataFrame, year_column: str, year: int | None) -> DataFrame:
+    """Leave out, at the scan, the rows without a code and those that state another year."""
+    rows = raw_rows.where(F.col("customer_code").isNotNull())
+    if year is None:
+        return rows
+    stated = read_cell(rows, year_column, cells.stated_year)
+    return rows.where(F.coalesce(stated, F.lit(year)) == year)
 
 
 CLEANERS = {"contacts": clean_contacts, "sales": clean_sales, "orders": clean_open_orders}
 
 
-@dataclass(frozen=True)
-class Records:
+class Records(NamedTuple):
     """Everything known about the customers, cleaned."""
 
     contacts: DataFrame
@@ -165,6 +179,10 @@ class Records:
             read_opt_outs(opt_outs),
         )
 
+    def with_lines(self, condition: Column) -> "Records":
+        """The same contacts and opt-outs with only the lines that meet ``condition``."""
+        return self._replace(sales=self.sales.where(condition), orders=self.orders.where(condition))
+
     def of_year(self, year: int | None) -> "Records":
-        """The same records with only one year's lines. Contacts have no year and all stay."""
-        return replace(self, sales=of_year(self.sales, year), orders=of_year(self.orders, year))
+        """The records with only one year's lines, or with all of them for ``None``."""
+        return self if year is None else self.with_lines(F.col("year") == year)

@@ -4,23 +4,24 @@ Names and shared mailboxes propose links. Each link earns points from the names,
 the items that both customers buy; links with enough points are followed to their components.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.measures import first_name, total
 from clientela.operators.directory import valid_emails
-from clientela.operators.matching import letters_and_numbers, spellings, trigrams
+from clientela.operators.matching import letters_and_numbers, trigrams, wildcard_patterns
 from clientela.operators.purchases import purchases, with_item
 from clientela.plans.components import connected_components
 from clientela.plans.joins import lookup, stack
 from clientela.plans.similarity import jaccard, similar_sets
-from clientela.plans.staging import stage
+from clientela.plans.staging import spread, stage
 
 # Legal forms, written without their dots. They say nothing about which firm is meant.
 LEGAL_FORMS = r"\b(srls?|spa|snc|sas|soc coop|scarl|gmbh|ltd)\b"
 # Below this length, a name that differs in one letter is as likely another name as a slip.
 LONG_NAME = 10
-SIMILAR_NAME = 0.65
+SHORTEST_NAME = 3
+SIMILAR_NAME = 0.7
 # A name or mailbox with more holders than this is a placeholder, an agent or an accountant.
 FEW_HOLDERS = 4
 # Habits agree if this many items, and this share of the shorter item list, are common.
@@ -76,8 +77,8 @@ def weigh_links(
     """Pairs of customers that may be one firm, with their ``evidence`` and its ``points``."""
     links = stage(
         stack(_name_links(customers), _mailbox_links(contacts))
-        .groupBy(F.least(*LINK).alias("code_a"), F.greatest(*LINK).alias("code_b"))
-        .agg(F.bool_or("is_rare").alias("is_rare"), F.bool_or("by_mailbox").alias("by_mailbox"))
+        .groupBy(*LINK)
+        .agg(F.bool_or("by_mailbox").alias("by_mailbox"))
     )
     linked = links.select(F.explode(F.array(*LINK)).alias("customer_code")).distinct()
     pair = ["customer_code", "item_code"]
@@ -88,10 +89,12 @@ def weigh_links(
     common = lookup(spoke_items, items.toDF("code_a", "item_code"), ["code_a", "item_code"])
     links = links.join(common.groupBy(*LINK).agg(F.count("*").alias("common")), LINK, "left")
 
-    item_counts = items.groupBy("customer_code").count()
-    sides = customers.select("customer_code", "core").join(item_counts, "customer_code", "left")
+    namesakes = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
+    sides = lookup(customers.select("customer_code", "core"), namesakes, ["core"]).join(
+        items.groupBy("customer_code").count(), "customer_code", "left"
+    )
     for side in ("a", "b"):
-        columns = (f"{name}_{side}" for name in ("code", "core", "items"))
+        columns = (f"{name}_{side}" for name in ("code", "core", "namesakes", "items"))
         links = lookup(links, sides.toDF(*columns), [f"code_{side}"])
 
     enough = F.greatest(F.lit(SHARED_ITEMS), F.least("items_a", "items_b") * SHARED_ITEM_SHARE)
@@ -101,7 +104,8 @@ def weigh_links(
         F.when(F.col("common") >= enough, "same_habits"),
     )
     worth = F.create_map(*(F.lit(part) for entry in POINTS.items() for part in entry))
-    return links.withColumn("findings", F.array_compact(findings)).select(
+    examined = spread(links, *LINK).withColumn("findings", F.array_compact(findings))
+    return examined.select(
         *LINK,
         F.concat_ws(", ", "findings").alias("evidence"),
         F.aggregate("findings", F.lit(0), lambda sum_, found: sum_ + worth[found]).alias("points"),
@@ -116,7 +120,7 @@ def _name_finding() -> Column:
     is_same = (a == b) | (is_slip & (shorter >= LONG_NAME))
     return (
         F.when(shorter == 0, "missing_name")
-        .when(is_same & F.col("is_rare"), "same_name")
+        .when(is_same & (F.greatest("namesakes_a", "namesakes_b") <= FEW_HOLDERS), "same_name")
         .when((a == b) | is_slip, "similar_name")
         .when(jaccard(trigrams(a), trigrams(b)) >= SIMILAR_NAME, "similar_name")
         .otherwise("other_name")
@@ -148,30 +152,31 @@ def _customers(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
 
 
 def _name_links(customers: DataFrame) -> DataFrame:
-    """Each customer to the lowest code of its spelling, and those of similar spellings."""
-    members, distinct = spellings(customers, F.col("core"))
-    heads = distinct.select("id", "lowest_code", (F.col("holders") <= FEW_HOLDERS).alias("is_rare"))
-    same = lookup(members, heads, ["id"]).where(F.col("customer_code") != F.col("lowest_code"))
-    near = similar_sets(distinct, SIMILAR_NAME)
-    for side in ("a", "b"):
-        near = lookup(near, heads.toDF(side, f"code_{side}", f"rare_{side}"), [side])
-    return (
-        same.select("lowest_code", "customer_code", "is_rare")
-        .union(near.select(*LINK, F.col("rare_a") & F.col("rare_b")))
-        .toDF(*LINK, "is_rare")
+    """Links between equal, mistyped and similar names, found on the distinct names."""
+    named = customers.where(F.length("core") >= SHORTEST_NAME).select("customer_code", "core")
+    names = named.groupBy("core").agg(
+        F.min("customer_code").alias("id"), F.count("*").alias("holders")
     )
+    names = stage(spread(names, "core").withColumn("tokens", trigrams("core")))
+    equal = lookup(named, names.where(F.col("holders") > 1), ["core"])
+    # The names of a pattern differ in one character, so the alphabet bounds this window.
+    lowest = F.min("id").over(Window.partitionBy("pattern"))
+    links = (
+        equal.select("id", "customer_code")
+        .union(wildcard_patterns(names.select("id", "core"), "core").select(lowest, "id"))
+        .union(similar_sets(names, SIMILAR_NAME).select("a", "b"))
+    )
+    return links.toDF(*LINK).where(F.col("code_a") != F.col("code_b"))
 
 
 def _mailbox_links(contacts: DataFrame) -> DataFrame:
-    """Each holder of a mailbox that few customers use, to the lowest of them."""
+    """The customers that share a private mailbox: one with no more than ``FEW_HOLDERS``."""
     addresses = stage(valid_emails(contacts).select("customer_code", "email").distinct())
-    private = (
-        addresses.groupBy("email")
-        .agg(F.min("customer_code").alias("code_a"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, FEW_HOLDERS))
-    )
+    private = addresses.groupBy("email").count().where(F.col("count").between(2, FEW_HOLDERS))
+    holders = lookup(addresses, private, ["email"], "left_semi")
     return (
-        lookup(addresses, private, ["email"])
-        .select("code_a", F.col("customer_code").alias("code_b"), F.lit(True).alias("by_mailbox"))
-        .where(F.col("code_a") != F.col("code_b"))
+        holders.toDF("code_a", "email")
+        .join(holders.toDF("code_b", "email"), "email")
+        .where(F.col("code_a") < F.col("code_b"))
+        .select(*LINK, F.lit(True).alias("by_mailbox"))
     )

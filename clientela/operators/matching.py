@@ -10,31 +10,27 @@ from clientela.operators.summaries import customer_names
 from clientela.plans.components import connected_components
 from clientela.plans.joins import lookup, stack, tiled_pairs
 from clientela.plans.similarity import similar_sets
-from clientela.plans.staging import stage, task_count
+from clientela.plans.staging import spread, stage
 
 
 def domain_typos(contacts: DataFrame, dominance: int = 3) -> DataFrame:
     """Domains one typing error away from a domain with ``dominance`` times as many addresses.
 
-    Two domains are that close exactly if they share a pattern in which one character, or one gap
-    between characters, is a wildcard. Each pattern keeps only its commonest domain, so domains are
-    never compared in pairs.
+    Each wildcard pattern keeps only its commonest domain, so domains are never compared in pairs.
+    No pattern can be hot, since the domains that share one differ in a single character.
     """
-    domains = stage(
-        valid_emails(contacts)
-        .groupBy(emails.domain("email").alias("domain"))
-        .agg(F.count_distinct("email").alias("addresses"))
-        .repartition(task_count(contacts.sparkSession), "domain")
-    )
+    by_domain = valid_emails(contacts).groupBy(emails.domain("email").alias("domain"))
+    domains = stage(spread(by_domain.agg(F.count_distinct("email").alias("addresses")), "domain"))
     commonest = F.struct((-F.col("addresses")).alias("rank"), "domain", "addresses")
     suggestions = (
-        _wildcard_patterns(domains.where(F.col("addresses") >= dominance))
+        wildcard_patterns(domains.where(F.col("addresses") >= dominance), "domain")
         .groupBy("pattern")
         .agg(F.min(commonest).alias("best"))
     )
     best = F.col("best")
     return (
-        lookup(_wildcard_patterns(domains), suggestions, ["pattern"])
+        wildcard_patterns(domains, "domain")
+        .join(suggestions.hint("shuffle_hash"), "pattern")
         .where(best["addresses"] >= F.col("addresses") * dominance)
         .where(best["domain"] != F.col("domain"))
         .groupBy("domain", "addresses")
@@ -45,12 +41,16 @@ def domain_typos(contacts: DataFrame, dominance: int = 3) -> DataFrame:
     )
 
 
-def _wildcard_patterns(domains: DataFrame) -> DataFrame:
-    """Slots alternate between gaps and characters. No domain holds '@', so that is the wildcard."""
+def wildcard_patterns(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per ``pattern`` of its text: a character, or a gap, replaced by a wildcard.
+
+    Two texts share a pattern exactly if at most one inserted, deleted or replaced character parts
+    them. The wildcard is '@', which the texts must not hold.
+    """
     slot = F.col("slot")
-    before = F.left("domain", F.shiftright(slot, 1))
-    after = F.substr("domain", F.shiftright(slot + 1, 1) + 1)
-    slots = domains.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length("domain") * 2)))
+    before = F.left(text, F.shiftright(slot, 1))
+    after = F.substr(text, F.shiftright(slot + 1, 1) + 1)
+    slots = rows.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
     return slots.withColumn("pattern", _digest(F.concat_ws("@", before, after))).drop("slot")
 
 
@@ -69,37 +69,28 @@ def trigrams(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1)))
 
 
-def spellings(customers: DataFrame, text: Column) -> tuple[DataFrame, DataFrame]:
-    """Collapse the customers whose ``text`` has the same trigrams; those without any are left out.
-
-    Returns each ``customer_code`` with the ``id`` of its spelling, and each spelling with its
-    ``tokens``, its number of ``holders`` and the lowest code among them.
-    """
-    tokenised = (
-        customers.select("customer_code", trigrams(text).alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .withColumn("id", _digest(F.concat_ws("", "tokens")))
-    )
-    members = stage(tokenised)
-    distinct = members.groupBy("id").agg(
-        F.any_value("tokens").alias("tokens"),
-        F.count("*").alias("holders"),
-        F.min("customer_code").alias("lowest_code"),
-    )
-    return members.drop("tokens"), stage(distinct)
-
-
 def similar_customer_names(contacts: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs of customers whose names' trigram similarity reaches ``threshold``.
 
     The search runs on distinct spellings, so a name that many customers share counts once. Its
     holders are paired up only at the end, where every pair is a row of the result.
     """
-    members, distinct = spellings(customer_names(contacts), letters_and_numbers("customer_name"))
-    shared = lookup(members, distinct.where(F.col("holders") > 1), ["id"])
+    bare_name = letters_and_numbers("customer_name")
+    customers = stage(
+        spread(customer_names(contacts).where(F.length(bare_name) >= 3), "customer_code")
+        .select("customer_code", trigrams(bare_name).alias("tokens"))
+        .withColumn("id", _digest(F.concat_ws("", "tokens")))
+    )
+    spellings = stage(
+        customers.groupBy("id").agg(
+            F.any_value("tokens").alias("tokens"), F.count("*").alias("holders")
+        )
+    )
+    members = customers.drop("tokens")
+    shared = lookup(members, spellings.where(F.col("holders") > 1), ["id"])
     equal = tiled_pairs(shared, ["id"], F.col("customer_code"), F.col("holders"))
     near = (
-        similar_sets(distinct, threshold)
+        similar_sets(spellings, threshold)
         .join(members.toDF("code_a", "a"), "a")
         .join(members.toDF("code_b", "b"), "b")
     )

@@ -2,29 +2,37 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.purchases import dated, purchases, with_item
 from clientela.operators.years import year_label
-from clientela.plans.staging import task_count
 
 # 2^14 registers: at most some 16 KB per sketch, with a standard error below 1%.
 HLL_PRECISION = 14
 # A quantile is off by at most 1/accuracy of the group's size, in rank.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
 
 
 def monthly_buyer_sketches(sales: DataFrame) -> DataFrame:
     """Per ``month``: the exact number of ``purchases`` and a HyperLogLog ``sketch`` of buyers."""
     return (
         dated(purchases(sales))
-        .groupBy(F.trunc("day", "month").alias("month"))
+        .withColumn("group", _merge_group())
+        .groupBy(F.trunc("day", "month").alias("month"), "group")
         .agg(
             F.count("*").alias("purchases"),
             F.hll_sketch_agg("customer_code", HLL_PRECISION).alias("sketch"),
         )
+        .groupBy("month")
+        .agg(F.sum("purchases").alias("purchases"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -57,15 +65,13 @@ def frequent_purchases(sales: DataFrame, share: float = 0.001) -> DataFrame:
     """The customer and item pairs that make up ``share`` of all purchases, in one pass.
 
     A frequent-items sketch overestimates, here by less than a fifth of ``share``: no such pair is
-    missed, and a pair just below it may be listed. The tasks' sketches are merged in two levels so
-    that no single task has to read them all.
+    missed, and a pair just below it may be listed.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
     pair = F.concat_ws(":", F.length("customer_code"), F.concat("customer_code", "item_code"))
-    groups = math.isqrt(task_count(sales.sparkSession)) + 1
     merged = (
         with_item(purchases(sales))
-        .select(pair.alias("pair"), (F.spark_partition_id() % groups).alias("group"))
+        .select(pair.alias("pair"), _merge_group().alias("group"))
         .groupBy("group")
         .agg(
             F.count("*").alias("total"),

@@ -23,7 +23,7 @@ ACCEPTED = "accepted"
 
 def of_known_kinds(uploads: DataFrame) -> DataFrame:
     """The uploads that have a layout, spread out for decoding."""
-    return workbooks.spread(uploads.where(F.col("kind").isin(KINDS)))
+    return workbooks.balanced(uploads.where(F.col("kind").isin(KINDS)))
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """The years in the data, and the results for every choice of year at once."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +75,4 @@ def totals_by_year(records: Records) -> DataFrame:
 
 def mailing_lists_by_year(records: Records) -> DataFrame:
     """The mailing list of every year. Lines without a year put nobody on a list."""
-    has_year = F.col("year").isNotNull()
-    booked = replace(
-        records, sales=records.sales.where(has_year), orders=records.orders.where(has_year)
-    )
-    return mailing_list(booked, per=["year"])
+    return mailing_list(records.with_lines(F.col("year").isNotNull()), per=["year"])

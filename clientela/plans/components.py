@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stage_as_table(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = stage_as_table(_small_star(stage_as_table(_large_star(edges))))
+        edges = stage_as_table(_small_star(_large_star(edges)))
     return edges
 
 

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.plans.staging import task_count
+from clientela.plans.projection import fenced
+from clientela.plans.staging import spread
 
 # A tile pairs about this many rows with about as many others.
 TILE_SIDE = 512
@@ -24,13 +25,17 @@ def stack(*tables: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
-    Spark broadcasts ``table`` if it is small. Otherwise adaptive execution splits the hot keys of
-    ``rows`` over many tasks, but it can do so only if both sides are shuffled for the join itself,
-    and a table that was just grouped by ``keys`` would not be. Null-safe equality hashes other
+    Spark broadcasts ``table`` if it finds it small. Otherwise adaptive execution splits the hot
+    keys of ``rows`` over many tasks, but only if both sides are shuffled for the join itself, and
+    a table that was just grouped by ``keys`` would not be. Null-safe equality hashes other
     expressions than the grouping did, which guarantees that shuffle.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. An inner join runs as a filtered
+    left join, so that no size estimate, however wrong, can get ``rows`` broadcast.
     """
+    if how == "inner":
+        joined = lookup(rows, table.withColumn("_found", F.lit(True)), keys, "left")
+        return fenced(joined).where("_found").drop("_found")
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -50,5 +55,5 @@ def tiled_pairs(rows: DataFrame, bucket: Sequence[str], member: Column, size: Co
     left = members.select(*bucket, F.col("member").alias("a"), own.alias("i"), every.alias("j"))
     right = members.select(*bucket, F.col("member").alias("b"), every.alias("i"), own.alias("j"))
     tile = [*bucket, "i", "j"]
-    spread = left.repartition(task_count(rows.sparkSession), *tile)
-    return spread.join(right, tile).where(F.col("a") < F.col("b")).select(*bucket, "a", "b")
+    pairs = spread(left, *tile).join(right.hint("merge"), tile)
+    return pairs.where(F.col("a") < F.col("b")).select(*bucket, "a", "b")

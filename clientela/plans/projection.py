@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, but later filters stay above this point; unused columns are still pruned.
+
+    Spark pushes no filter below a projection that depends on the partition.
+    """
+    return rows.withColumn("_fence", F.spark_partition_id() >= 0).where("_fence").drop("_fence")
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``rows.withColumns(columns)`` for expressions as large as a date or amount reader.
 
     Left alone, Spark copies them into every later filter and generates one Java method for them
     all, which outgrows the 8,000 bytes that the JVM is willing to compile and runs two to three
-    times slower. Neither measure below changes a value:
-
-    - ``greatest(x, x)`` makes ``x`` a common subexpression, which gets a method of its own;
-    - filters are not pushed below a projection that depends on the partition.
-
-    Unused columns are still pruned. Filters that should reach the scan go before this call.
+    times slower. The fence stops the copying, and ``greatest(x, x)`` makes each a common
+    subexpression, which gets a method of its own. Filters meant for the scan go before this call.
     """
-    shared = {name: F.greatest(column, column) for name, column in columns.items()}
-    fenced = rows.withColumns({**shared, "_fence": F.spark_partition_id() >= 0})
-    return fenced.where("_fence").drop("_fence")
+    return fenced(rows.withColumns({name: F.greatest(x, x) for name, x in columns.items()}))

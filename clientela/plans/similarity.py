@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.plans.joins import lookup, stack, tiled_pairs
-from clientela.plans.staging import stage, stage_as_table
+from clientela.plans.staging import spread, stage, stage_as_table
 
 # Buckets with more sets than this are split, by up to this many tokens in all.
 CROWDED = 64
@@ -54,7 +54,9 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
     length = F.count("*").cast("int")
     slack = (length - F.ceil(length * threshold - LEEWAY)).cast("int")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    # A token becomes one number that sorts by rarity. Two that collide only add comparisons.
+    rarity = F.shiftleft(F.least("count", F.lit(2**30)), 32) + F.hash("token")
+    rarest_first = F.sort_array(F.collect_list(rarity))
     return counted.groupBy("id").agg(
         length.alias("length"),
         slack.alias("slack"),
@@ -68,7 +70,7 @@ def _buckets(prefixes: DataFrame, crowded: int) -> DataFrame:
     ``reach`` is the most tokens it can share with a set that it first meets in that bucket.
     """
     size, place = F.col("size"), F.col("place")
-    pending = prefixes.withColumns({"bucket": F.lit(0), "place": F.lit(0)})
+    pending = spread(prefixes, "id").withColumns({"bucket": F.lit(0), "place": F.lit(0)})
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
         next_tokens = F.slice("prefix", place + 1, F.col("slack") + depth - place)
@@ -78,8 +80,7 @@ def _buckets(prefixes: DataFrame, crowded: int) -> DataFrame:
             .withColumn("place", place + F.col("skipped") + 1)
             .drop("size", "skipped", "token")
         )
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1)
-        sizes = stage(sizes)
+        sizes = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1))
         sized = lookup(entries, sizes, ["bucket"])
         members = sized.withColumn("reach", depth + F.col("length") - place)
         if depth == MAX_DEPTH or sizes.where(size > crowded).isEmpty():

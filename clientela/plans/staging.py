@@ -1,8 +1,11 @@
-"""Keep intermediate results on shared storage, where they outlive any executor."""
+"""Keep intermediate results where they outlive any executor, and keep all executors busy."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,3 +48,17 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a step should get when its work is far larger than its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks before they are multiplied; Spark would go by their bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def concurrently(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """``map`` for independent Spark actions, whose jobs then fill each other's idle slots."""
+    with ThreadPoolExecutor() as pool:
+        calls = [
+            pool.submit(inheritable_thread_target(spark)(action), *call) for call in zip(*arguments)
+        ]
+    return [call.result() for call in calls]

@@ -26,12 +26,12 @@ def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The sales lines of one year or of all."""
-    return cleansing.of_year(cleansing.clean_sales(SHIPMENT_ROWS.read(spark, data_dir)), year)
+    return cleansing.clean_sales(SHIPMENT_ROWS.read(spark, data_dir), year)
 
 
 def load_orders(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The open lines of one year or of all."""
-    return cleansing.of_year(cleansing.clean_open_orders(ORDER_ROWS.read(spark, data_dir)), year)
+    return cleansing.clean_open_orders(ORDER_ROWS.read(spark, data_dir), year)
 
 
 def load_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,12 @@ def load_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_records(spark: SparkSession, data_dir: str, year: int | None = None) -> Records:
     """All four inputs, cleaned, with the lines of one year or of all."""
-    loaders = load_contacts, load_sales, load_orders, load_opt_outs
-    return Records(*(load(spark, data_dir) for load in loaders)).of_year(year)
+    return Records(
+        load_contacts(spark, data_dir),
+        load_sales(spark, data_dir, year),
+        load_orders(spark, data_dir, year),
+        load_opt_outs(spark, data_dir),
+    )
 
 
 def open_store(spark: SparkSession, output: str | None) -> Store:

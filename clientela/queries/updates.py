@@ -1,7 +1,6 @@
 """Stored results that are built up load by load or from streams, replayed over whole tables."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
@@ -78,7 +77,7 @@ def apply_opt_outs(
     """Publish the list with the opt-outs before a cut-off, apply the later ones, and show both."""
     store, records = open_store(spark, output), load_records(spark, data_dir)
     is_early = F.col("added_at") < _midnight(F.lit(cutoff))
-    lists.publish_list(replace(records, opt_outs=records.opt_outs.where(is_early)), store)
+    lists.publish_list(records._replace(opt_outs=records.opt_outs.where(is_early)), store)
     lists.apply_opt_outs(records.opt_outs.where(~is_early), store)
     snapshot = store.snapshot()
     return stack(

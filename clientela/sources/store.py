@@ -44,7 +44,7 @@ class Snapshot:
     """The tables of a store as one commit left them."""
 
     def __init__(self, spark: SparkSession, location: str, state: dict):
-        self._spark, self._location, self._state = spark, location, state
+        self.spark, self._location, self._state = spark, location, state
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written."""
@@ -90,7 +90,7 @@ class Snapshot:
         return f"{self._location}/{name}/commit={version}"
 
     def _scan(self, name: str, versions: list[str], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(schema)).add("commit", "string"))
+        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
         folders = (self._folder(name, version) for version in versions)
         return reader.option("basePath", f"{self._location}/{name}").parquet(*folders)
 

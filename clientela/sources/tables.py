@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientela.functions.cells import CELL
 
+# A stream that has a long way to catch up commits after about this much input.
+BATCH_MEGABYTES = 65_536
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -22,11 +25,14 @@ class RawTable:
         """All rows of the table."""
         return spark.read.schema(self.schema).parquet(self.location(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, **options: str | int) -> DataFrame:
-        """The table as a stream of its files; ``options`` are those of Spark's file source."""
+    def stream(
+        self, spark: SparkSession, data_dir: str, batch_megabytes: int = BATCH_MEGABYTES
+    ) -> DataFrame:
+        """The table as a stream of its files, about ``batch_megabytes`` of them at a time."""
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        reader = spark.readStream.schema(self.schema)
+        return reader.option("maxBytesPerTrigger", batch_megabytes * 2**20).parquet(pattern)
 
 
 SHIPMENT_ROWS = RawTable(

@@ -43,7 +43,7 @@ def read_xlsx_files(spark: SparkSession, location: str, kind: str | None = None)
     )
 
 
-def spread(uploads: DataFrame) -> DataFrame:
+def balanced(uploads: DataFrame) -> DataFrame:
     """Give every core some files. Spark sizes a scan by bytes, but a zipped byte is much work."""
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     if uploads.rdd.getNumPartitions() >= cores:

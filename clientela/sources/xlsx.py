@@ -16,6 +16,7 @@ from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+CHUNK_BYTES = 32_768
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
 # What a custom format shows literally: quoted or escaped text, padding, colours and conditions.
@@ -34,7 +35,7 @@ BLANK: Cell = (None, None, None, None)
 
 
 class Workbook:
-    """An XLSX file. Opening it raises if any part is missing, cut off or not well-formed."""
+    """An XLSX file. Opening or reading it raises if a part is missing or damaged."""
 
     def __init__(self, content: bytes):
         self._zip = zipfile.ZipFile(io.BytesIO(content))
@@ -43,6 +44,7 @@ class Workbook:
         parts = dict(related.values())
         book = self._parse(main_part)
         self._ns = book.tag.removesuffix("workbook")
+        self._tags = {name: self._ns + name for name in ("c", "v", "is", "r", "t")}
         tabs = book.findall(f"{self._ns}sheets/{self._ns}sheet")
         if not tabs:
             raise ValueError("the file holds no sheets")
@@ -51,22 +53,25 @@ class Workbook:
             next(related[value][1] for key, value in tab.items() if key.endswith("}id"))
             for tab in tabs
         ]
-        for part in self._sheet_parts:
-            expat.ParserCreate(namespace_separator=" ").ParseFile(self._zip.open(part))
         settings = book.find(f"{self._ns}workbookPr")
         self._is_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self._date_styles = self._read_date_styles(parts.get("styles"))
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._strings = [self._rich_text(item) for item in shared]
 
+    def check(self, sheet_index: int) -> None:
+        """Raise if a sheet is missing or not well-formed, without the cost of reading its cells."""
+        with self._zip.open(self._sheet_parts[sheet_index]) as stream:
+            expat.ParserCreate(namespace_separator=" ").ParseFile(stream)
+
     def rows(self, sheet_index: int) -> Iterator[tuple[int, list[Cell]]]:
         """The sheet's non-blank rows: each row's index and its cells from column A on."""
         columns: dict[str, int] = {}
         row_index = -1
-        for row in self._elements(self._sheet_parts[sheet_index], "row"):
+        for row in self._children(self._sheet_parts[sheet_index], f"*/{self._ns}sheetData"):
             row_index = int(row.get("r", row_index + 2)) - 1
             cells, column = [], -1
-            for element in row.findall(f"{self._ns}c"):
+            for element in row.findall(self._tags["c"]):
                 letters = element.get("r", "").rstrip("0123456789")
                 if letters not in columns:
                     columns[letters] = reduce(lambda n, c: n * 26 + int(c, 36) - 9, letters, 0) - 1
@@ -81,7 +86,7 @@ class Workbook:
 
     def _cell(self, element: ElementTree.Element) -> Cell:
         kind = element.get("t", "n")
-        value = element.find(self._ns + ("is" if kind == "inlineStr" else "v"))
+        value = element.find(self._tags["is" if kind == "inlineStr" else "v"])
         if value is None or kind == "e":
             return BLANK
         if kind == "inlineStr":
@@ -111,8 +116,10 @@ class Workbook:
 
     def _rich_text(self, item: ElementTree.Element) -> str:
         """Plain text and formatted runs joined, without phonetic hints."""
-        holders = (item, *item.findall(f"{self._ns}r"))
-        return _spelled_in("".join([holder.findtext(f"{self._ns}t", "") for holder in holders]))
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return _spelled_in(text)
 
     def _read_date_styles(self, part: str | None) -> set[str]:
         if part is None:
@@ -139,12 +146,18 @@ class Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(part))
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._ns + name
-        for _, element in ElementTree.iterparse(self._zip.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of the element at ``path``, each dropped from memory once it is complete."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._zip.open(part) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
 
 def _spelled_in(text: str) -> str:

@@ -9,6 +9,7 @@ from clientela.layouts import LAYOUTS
 from clientela.operators.sheets import SOUND
 from clientela.operators.uploads import UPLOAD, Intake, of_known_kinds
 from clientela.plans.joins import stack
+from clientela.plans.staging import concurrently
 from clientela.sources.store import Commit, Store, Table
 from clientela.streaming import sink
 
@@ -24,10 +25,10 @@ def stream_workbooks(uploads: DataFrame, store: Store, every: str | None = None)
 
 def _take_in(commit: Commit, uploads: DataFrame) -> None:
     intake = Intake.of(of_known_kinds(uploads))
-    for layout in LAYOUTS:
-        commit.append(ROWS[layout.kind], intake.cleaned_rows(layout))
-    commit.append(QUARANTINE, intake.faulty_files())
-    commit.append(RECEIVED, intake.verdicts.select(*UPLOAD, "fault", "data_rows"))
+    tables = {ROWS[layout.kind]: intake.cleaned_rows(layout) for layout in LAYOUTS}
+    tables[QUARANTINE] = intake.faulty_files()
+    tables[RECEIVED] = intake.verdicts.select(*UPLOAD, "fault", "data_rows")
+    concurrently(commit.spark, commit.append, tables, tables.values())
 
 
 def intake_report(store: Store) -> DataFrame:

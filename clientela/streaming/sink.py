@@ -1,12 +1,15 @@
 """Write a stream into a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clientela.sources.store import Commit, Store
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def start(
     changes: DataFrame,
@@ -25,7 +28,8 @@ def start(
     marker = f"stream/{name}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with Store(batch.sparkSession, store.location).commit() as commit:
+        spark = batch.sparkSession
+        with _adaptive(spark), Store(spark, store.location).commit() as commit:
             if commit.has_applied(marker, batch_id):
                 # The replay still has to run, or the stream's own state would miss the batch.
                 batch.write.format("noop").mode("append").save()
@@ -41,3 +45,14 @@ def start(
         .foreachBatch(write_batch)
         .start()
     )
+
+
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off, but the sink's joins need it for hot keys."""
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, before)
