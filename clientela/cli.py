@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela import queries
-from clientela.jobs import batches, publish
+from clientela.jobs import batches, lists, publish
 from clientela.jobs.publish import InputError
 from clientela.layouts import KINDS
 from clientela.operators.cleansing import Records
@@ -21,7 +21,7 @@ from clientela.operators.uploads import ACCEPTED
 from clientela.plans.joins import stack
 from clientela.session import build_session
 from clientela.sources import tables
-from clientela.sources.store import Store, Table
+from clientela.sources.store import Store, StoreError, Table
 from clientela.sources.workbooks import read_xlsx_files
 from clientela.streaming import intake, mailing, summaries
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         args.run(spark or build_session(), args)
-    except InputError as error:
+    except (InputError, StoreError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -72,6 +72,13 @@ def _switch_year(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.switch_year(Store(spark, args.output), args.year)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a mailing list from the lines that 'publish' has cleaned."""
+    store = Store(spark, args.output)
+    records = publish.published_records(store.snapshot())
+    _print_folders(lists.export_mailing_list(records, store, args.formats, args.year))
+
+
 def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish years, sales, backlog and mailing list for each batch of workbooks."""
     store = Store(spark, args.output)
@@ -79,12 +86,16 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
     _report_rejected(batches.process_batches(uploads, store, args.year, suppressed))
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export one mailing list from all accepted batches as CSV, XLSX and text."""
+def _mailing_list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export one mailing list from all accepted batches of workbooks as CSV, XLSX and text."""
     store = Store(spark, args.output)
     uploads, suppressed = _workbook_inputs(spark, args)
     folders = batches.export_pooled_list(uploads, store, args.year, suppressed)
     _report_rejected(store.read(batches.VERDICTS))
+    _print_folders(folders)
+
+
+def _print_folders(folders: dict[str, str]) -> None:
     for file_format, folder in folders.items():
         print(f"{file_format}: {folder}")
 
@@ -104,7 +115,9 @@ def _workbook_inputs(
         uploads = read_xlsx_files(spark, args.folder)
     else:
         uploads = stack(*(read_xlsx_files(spark, locations[kind], kind) for kind in KINDS))
-    return uploads, tables.read_suppression_list(spark, args.suppressed) if args.suppressed else None
+    if not args.suppressed:
+        return uploads, None
+    return uploads, tables.read_suppression_list(spark, args.suppressed)
 
 
 def _report_rejected(verdicts: DataFrame) -> None:
@@ -135,10 +148,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a published table."""
-    snapshot, table = Store(spark, args.output).snapshot(), Table(args.table)
-    if not snapshot.has(table):
-        raise InputError(f"{args.output} holds no table {table.name}")
-    snapshot.read(table).show(SHOWN_ROWS, truncate=60)
+    Store(spark, args.output).read(Table(args.table)).show(SHOWN_ROWS, truncate=60)
+
+
+def _where(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the current folder of an export, a model or a table that is replaced whole."""
+    print(Store(spark, args.output).snapshot().folder(Table(args.table)))
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 
     on_tables = command("publish", _publish)
     switch_year = command("switch-year", _switch_year)
-    on_workbooks = command("batches", _batches), command("export", _export)
+    export = command("export", _export)
+    export.add_argument("--formats", nargs="+", choices=lists.EXPORTS, default=list(lists.EXPORTS))
+    on_workbooks = command("batches", _batches), command("mailing-list", _mailing_list)
     for kind in KINDS:
         on_tables.add_argument(f"--{kind}", help=f"Parquet table of the raw {kind} rows")
     for options in on_workbooks:
@@ -178,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{kind}", help=f"{kind} workbook, or a folder of them")
     for options in (on_tables, *on_workbooks):
         options.add_argument("--suppressed", help="addresses not to mail: Parquet or a .txt file")
-    for options in (on_tables, switch_year, *on_workbooks):
+    for options in (on_tables, switch_year, export, *on_workbooks):
         options.add_argument("--year", type=int, help="booking year; all years if left out")
 
     stream = command("stream", _stream)
@@ -200,5 +217,6 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", required=True, help="folder of the raw tables")
 
     command("show", _show).add_argument("table")
+    command("where", _where).add_argument("table")
     command("unused", _unused)
     return parser

@@ -12,7 +12,8 @@ MILLIS_PER_DAY = 86_400_000
 FIRST_MOMENT, LAST_MOMENT = "0001-01-01", "9999-12-31 23:59:59.999999"
 
 PADDING = f"[{WHITESPACE_CLASS}]*+"
-DAY_FIRST = rf"^{PADDING}(\d\d?)[/.-](\d\d?)[/.-](\d{{2,4}})"
+# The two ways to write a date: day, month and year at the start of a text, or ISO 8601 throughout.
+DAY_FIRST = "^" + PADDING + r"(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})"
 ISO_DATE = rf"\d{{4}}(?:-\d\d){{0,2}}(?={PADDING}\z)"
 ISO_DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 ISO_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"

@@ -16,7 +16,7 @@ from clientela.operators.years import available_years
 from clientela.plans.joins import stack
 from clientela.plans.staging import concurrently
 from clientela.sources.filesystem import Folder
-from clientela.sources.store import Commit, Store, Table
+from clientela.sources.store import Commit, Snapshot, Store, Table
 from clientela.sources.tables import ORDER_ROWS, SHIPMENT_ROWS, read_suppression_list
 
 CONTACTS = Table("contacts")
@@ -112,8 +112,15 @@ def switch_year(store: Store, year: int | None) -> None:
         _publish_results(commit, year)
 
 
+def published_records(snapshot: Snapshot) -> Records:
+    """The cleaned rows that :func:`publish_activity` has kept."""
+    if not all(map(snapshot.has, CLEANED)):
+        raise InputError("nothing has been published there yet")
+    return Records(*map(snapshot.read, CLEANED))
+
+
 def _publish_results(commit: Commit, year: int | None) -> None:
-    records = Records(*map(commit.read, CLEANED))
+    records = published_records(commit)
     tables = {RESULT_TABLES[name]: rows for name, rows in results(records, year).items()}
     tables[RUN_COUNTS] = stage_counts(records, year)
     concurrently(commit.spark, commit.replace, tables, tables.values())

@@ -24,7 +24,7 @@ SEASON_PRIOR = 600
 def forecast_demand(sales: DataFrame, cutoff: date) -> DataFrame:
     """Twelve months from ``cutoff``, the first of a month, for each item bought before it.
 
-    ``forecast`` uses only earlier lines. ``actual`` and ``year_before`` are there to judge it by.
+    ``forecast`` uses only earlier lines. ``actual`` and ``year_before`` are there for comparison.
     """
     if cutoff.day != 1:
         raise ValueError("the cut-off must be the first day of a month")

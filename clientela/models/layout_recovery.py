@@ -204,10 +204,9 @@ def _bind(candidates: DataFrame, most_fields: int) -> DataFrame:
 
     def take(chosen: Column, ranked: Column) -> Column:
         new = ranked["binding"]
-        clash = F.exists(
-            chosen, lambda old: (old["field"] == new["field"]) | (old["position"] == new["position"])
-        )
-        return F.when(clash, chosen).otherwise(F.array_append(chosen, new))
+        is_bound = F.array_contains(chosen["field"], new["field"])
+        is_taken = F.array_contains(chosen["position"], new["position"])
+        return F.when(is_bound | is_taken, chosen).otherwise(F.array_append(chosen, new))
 
     choices = top_rows(candidates, [*BOOK, "field"], [F.desc("score"), "position"], most_fields)
     binding = F.struct("field", "position", "header", "score").alias("binding")

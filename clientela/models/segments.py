@@ -19,7 +19,7 @@ MEASURES = ["recency_days", "purchase_days", "revenue"]
 
 
 def segment_buyers(profiles: DataFrame, store: Store, count: int = 5, seed: int = 1) -> DataFrame:
-    """Learn ``count`` segments, save their scaling and centres, and add each buyer's ``segment``."""
+    """Learn ``count`` segments, save scaling and centres, and add each buyer's ``segment``."""
     profiles = stage(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))

@@ -62,13 +62,14 @@ def choose_sheets(
     sheet, wanted = F.col("sheet"), per_kind(layouts, lambda layout: layout.sheet)
     matched = F.when(sheet == wanted, "exact").when(F.upper(trim(sheet)) == wanted, "loose")
     preference = F.struct(F.col("matched") != "exact", "sheet_index", "sheet")
+    is_readable = F.max("error").isNull()
     described = ["matched", "sheet", "sheet_index", "header_at", "header", "data_rows"]
     return (
         tabs.withColumn("matched", matched)
         .withColumn("preference", F.when(F.col("matched").isNotNull(), preference))
         .groupBy(*book)
         .agg(
-            *(F.min_by(name, "preference").alias(name) for name in described),
+            *(F.when(is_readable, F.min_by(name, "preference")).alias(name) for name in described),
             F.max("error").alias("error"),
         )
         .fillna({"matched": "none"})
@@ -116,7 +117,8 @@ def inspect_workbooks(
 
 
 def _header_checks(layout: Layout) -> Column:
-    return F.array(*(_check(field.position, field.header) for field in layout.fields if field.header))
+    checked = (field for field in layout.fields if field.header)
+    return F.array(*(_check(field.position, field.header) for field in checked))
 
 
 def _check(position: int | None, expected: str) -> Column:

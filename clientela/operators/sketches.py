@@ -37,7 +37,7 @@ def monthly_buyer_sketches(sales: DataFrame) -> DataFrame:
 
 
 def active_buyers(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """From monthly sketches alone, the buyers of each month and of the ``months`` that end in it."""
+    """From the sketches alone, the buyers of each month and of the ``months`` that end in it."""
     ahead = F.col("ahead")
     spans = sketches.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
     return (

@@ -83,14 +83,14 @@ def batch_verdicts(verdicts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Intake:
-    """Uploads that have been decoded, once, and judged."""
+    """Uploads that have been decoded, once, and checked."""
 
     sheet_rows: DataFrame
     verdicts: DataFrame
 
     @classmethod
     def of(cls, uploads: DataFrame) -> "Intake":
-        """Decode and judge ``uploads``. Decoding is the costly step, so its result is staged."""
+        """Decode and check ``uploads``. Decoding is the costly step, so its result is staged."""
         rows = stage_as_table(_wanted_sheet_rows(uploads))
         return cls(rows, stage(sheets.inspect_workbooks(rows, UPLOAD)))
 

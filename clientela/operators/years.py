@@ -32,7 +32,7 @@ def under_each_filter(rows: DataFrame) -> DataFrame:
 
 
 def summaries_by_year(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales and backlog measures per ``year_filter`` and customer; null for a side without lines."""
+    """Sales and backlog per ``year_filter`` and customer; null for a side without lines."""
     by = ["year_filter"]
     yearly = summaries.sales_summary(sales, ["year"])
     sold = summaries.combine_sales_summaries(under_each_filter(yearly), by)

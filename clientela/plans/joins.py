@@ -45,7 +45,7 @@ def tiled_pairs(rows: DataFrame, bucket: Sequence[str], member: Column, size: Co
     """Each unordered pair of members that share a bucket, as columns ``a`` and ``b`` with a < b.
 
     This is the last step of a search that has already pruned and split its buckets as far as it
-    exactly can. What is still large by then, judged by its ``size``, is cut into blocks, and each
+    exactly can. What is still large by then, going by its ``size``, is cut into blocks, and each
     pair of blocks is a join key of its own, so the work of any one key is bounded.
     """
     blocks = F.ceil(size / TILE_SIDE)

@@ -12,7 +12,7 @@ from clientela.plans.staging import scratch_folder
 from clientela.sources.store import Store
 from clientela.sources.tables import CONTACT_ROWS, ORDER_ROWS, SHIPMENT_ROWS, SUPPRESSED_EMAILS
 
-# The default reporting period. Models learn up to the start of the year and are judged on it.
+# The default reporting period. Models learn up to the start of the year and are tested on it.
 THIS_YEAR = 2026
 LAST_YEAR = THIS_YEAR - 1
 CUTOFF = date(THIS_YEAR, 1, 1)

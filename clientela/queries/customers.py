@@ -31,7 +31,8 @@ def first_nonempty_name(spark: SparkSession, data_dir: str, year: int | None = N
 
 def sales_by_customer(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """What each customer bought, net of returns, and when last, ranked by revenue."""
-    ranking = summaries.ranked(summaries.sales_summary(load_sales(spark, data_dir, year)), "revenue")
+    summary = summaries.sales_summary(load_sales(spark, data_dir, year))
+    ranking = summaries.ranked(summary, "revenue")
     return presented(ranking, "position", *SALES_COLUMNS, "first_row_id")
 
 

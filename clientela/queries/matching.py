@@ -30,6 +30,6 @@ def similar_customer_names(spark: SparkSession, data_dir: str, threshold: float
 
 
 def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer code with its master record, judged by names, mailboxes and buying habits."""
+    """Each customer code with its master record, found by names, mailboxes and buying habits."""
     loaders = load_contacts, load_sales, load_orders
     return presented(duplicates.master_records(*(load(spark, data_dir) for load in loaders)))

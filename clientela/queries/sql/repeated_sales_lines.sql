@@ -4,7 +4,8 @@ SELECT min(row_id) AS first_row_id, customer_code, count(*) AS line_count,
     (sum(net_amount) FILTER (received_at > first_received))::DOUBLE AS excess_revenue
 FROM (
     SELECT *, min(received_at) OVER (
-        PARTITION BY customer_code, shipped_at, is_return, item_code, item_description, quantity, amount
+        PARTITION BY customer_code, shipped_at, is_return, item_code, item_description,
+            quantity, amount
     ) AS first_received
     FROM sales_lines
 )

@@ -1,9 +1,11 @@
 WITH trigrams AS (
     SELECT *, count(*) OVER (PARTITION BY customer_code) AS size
     FROM (
-        SELECT DISTINCT customer_code, substr(bare, unnest(range(1, length(bare) - 1)), 3) AS trigram
+        SELECT DISTINCT customer_code,
+            substr(bare, unnest(range(1, length(bare) - 1)), 3) AS trigram
         FROM (
-            SELECT *, regexp_replace(lower(customer_name), '[^\pL\pN]', '', 'g') AS bare FROM directory
+            SELECT *, regexp_replace(lower(customer_name), '[^\pL\pN]', '', 'g') AS bare
+            FROM directory
         )
     )
 )

@@ -1,5 +1,6 @@
 SELECT email, entries, first_added_at, is_valid, count(customer_code) AS customers,
-    count(year_filter) AS rows_removed, count(year_filter) FILTER (email_count = 0) AS customers_lost
+    count(year_filter) AS rows_removed,
+    count(year_filter) FILTER (email_count = 0) AS customers_lost
 FROM (
     SELECT email, is_valid, count(*) AS entries, min(added_at) AS first_added_at
     FROM opt_outs WHERE email <> '' GROUP BY ALL

@@ -3,8 +3,10 @@ WITH
 -- Every cell of the four row tables, with plain text columns as text cells.
 raw_cells AS NOT MATERIALIZED (
     SELECT 'shipment_rows' AS source, row_id, received_at,
-        unnest(['ship_year', 'ship_date', 'customer_code', 'item_code', 'quantity', 'amount']) AS name,
-        unnest([ship_year, ship_date, customer_code, item_code, quantity, amount], recursive := true)
+        unnest(['ship_year', 'ship_date', 'customer_code', 'item_code', 'quantity', 'amount'])
+            AS name,
+        unnest([ship_year, ship_date, customer_code, item_code, quantity, amount],
+            recursive := true)
     FROM shipment_rows
     UNION ALL BY NAME
     SELECT 'shipment_rows' AS source, row_id, received_at,
@@ -59,10 +61,12 @@ dated_cells AS NOT MATERIALIZED (
             WHEN TRY_CAST(parts.y AS INTEGER) < 100 THEN 1900 ELSE 0 END AS written_year
     FROM (
         SELECT *,
-            regexp_extract(trimmed, '^(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})', ['d', 'm', 'y']) AS parts,
+            regexp_extract(trimmed, '^(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})', ['d', 'm', 'y'])
+                AS parts,
             regexp_extract(
                 trimmed,
-                '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d)(?::?(\d\d))?)?$',
+                '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)'
+                    || '(?:Z|([+-])(\d\d)(?::?(\d\d))?)?$',
                 ['clock', 'sign', 'hours', 'minutes']
             ) AS iso
         FROM typed_cells
@@ -77,7 +81,8 @@ read_cells AS NOT MATERIALIZED (
             CASE held WHEN 'text' THEN TRY_CAST(leading_number AS DECIMAL(24, 6))
                 WHEN 'num' THEN six_places END AS number,
             CASE WHEN held IN ('text', 'num')
-                THEN TRY_CAST(regexp_extract(key_text, '^[+-]?[0-9]+') AS INTEGER) END AS stated_year,
+                THEN TRY_CAST(regexp_extract(key_text, '^[+-]?[0-9]+') AS INTEGER)
+            END AS stated_year,
             CASE
                 WHEN held = 'ts' THEN ts
                 WHEN held = 'num' AND num <> 0 AND abs(num) < 4e6 THEN TIMESTAMP '1899-12-30'
@@ -167,7 +172,8 @@ addresses AS NOT MATERIALIZED (
     FROM read_cells WHERE name = 'email'
 ),
 opt_outs AS (
-    SELECT email, is_valid, received_at AS added_at FROM addresses WHERE source = 'suppressed_emails'
+    SELECT email, is_valid, received_at AS added_at
+    FROM addresses WHERE source = 'suppressed_emails'
 ),
 contact_entries AS (
     SELECT row_id, received_at, customer_code, customer_name, email, is_valid,
@@ -206,7 +212,8 @@ backlog_summaries AS (
             || CASE WHEN len(labels) > 3 THEN ' …' ELSE '' END AS item_preview
     FROM (
         SELECT year_filter, customer_code, min(row_id) AS first_row_id,
-            coalesce(arg_min(customer_name, row_id) FILTER (customer_name <> ''), '') AS customer_name,
+            coalesce(arg_min(customer_name, row_id) FILTER (customer_name <> ''), '')
+                AS customer_name,
             count(DISTINCT order_no) FILTER (order_no <> '') AS open_orders,
             sum(open_amount) AS backlog,
             list(label ORDER BY row_id) FILTER (label <> '' AND row_id = label_row_id) AS labels
@@ -227,7 +234,8 @@ activity AS (
 ),
 mailing_lists AS (
     SELECT year_filter, email, customer_code,
-        coalesce(nullif(customer_name, ''), nullif(sales_name, ''), order_name, '') AS customer_name,
+        coalesce(nullif(customer_name, ''), nullif(sales_name, ''), order_name, '')
+            AS customer_name,
         has_sales, has_open_orders, coalesce(revenue, 0) AS revenue, first_row_id, first_seen,
         row_number() OVER (
             PARTITION BY year_filter ORDER BY email COLLATE it, first_row_id, address_row_id
@@ -282,7 +290,7 @@ header_cells AS (
     SELECT path, kind, position, cell.text,
         coalesce(
             cell.text,
-            rtrim(rtrim(CAST(TRY_CAST(CAST(cell.num AS VARCHAR) AS DECIMAL(24, 6)) AS VARCHAR), '0'), '.'),
+            rtrim(rtrim(TRY_CAST(cell.num::VARCHAR AS DECIMAL(24, 6))::VARCHAR, '0'), '.'),
             strftime(cell.ts, '%Y-%m-%d %H:%M:%S'), CAST(cell.flag AS VARCHAR), ''
         ) AS found,
         CASE WHEN cell.text IS NULL AND (cell.num = 0 OR found = 'false') THEN '' ELSE
@@ -311,8 +319,8 @@ checked_sheets AS (
             WHEN mismatches IS NULL THEN 'none'
             WHEN kind = 'contacts' THEN 'missing_columns' ELSE 'wrong_headers' END AS fault
     FROM chosen_sheets
-    LEFT JOIN (SELECT path, kind, count(*) - 1 AS data_rows FROM filled_rows GROUP BY ALL) AS counted
-        USING (path, kind)
+    LEFT JOIN (SELECT path, kind, count(*) - 1 AS data_rows FROM filled_rows GROUP BY ALL)
+        AS counted USING (path, kind)
     LEFT JOIN (SELECT path, kind, count(*) AS mismatches FROM header_mismatches GROUP BY ALL)
         USING (path, kind)
 ),
@@ -320,7 +328,8 @@ field_cells AS (
     SELECT row_id, field, path, kind, row_index, cells[coalesce(position, found_at) + 1] AS cell
     FROM filled_rows JOIN checked_sheets USING (path, kind) JOIN layout_fields USING (kind)
     LEFT JOIN (
-        SELECT path, kind, text AS expected, min(position) AS found_at FROM header_cells GROUP BY ALL
+        SELECT path, kind, text AS expected, min(position) AS found_at
+        FROM header_cells GROUP BY ALL
     ) USING (path, kind, expected)
     WHERE fault = 'none' AND NOT is_header
 )

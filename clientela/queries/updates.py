@@ -49,12 +49,12 @@ def _yearly_loads(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     if not years:
         yield "nothing", rows
     for year in years:
-        start, end = (_midnight(F.make_date(F.lit(y), F.lit(1), F.lit(1))) for y in (year, year + 1))
-        yield f"received-{year}", rows.where((arrived >= start) & (arrived < end))
+        in_year = (arrived >= _new_year(year)) & (arrived < _new_year(year + 1))
+        yield f"received-{year}", rows.where(in_year)
 
 
-def _midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
+def _new_year(year: int) -> Column:
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
 
 
 def replace_reuploaded_workbooks(
@@ -76,7 +76,7 @@ def apply_opt_outs(
 ) -> DataFrame:
     """Publish the list with the opt-outs before a cut-off, apply the later ones, and show both."""
     store, records = open_store(spark, output), load_records(spark, data_dir)
-    is_early = F.col("added_at") < _midnight(F.lit(cutoff))
+    is_early = F.col("added_at") < cutoff
     lists.publish_list(records._replace(opt_outs=records.opt_outs.where(is_early)), store)
     lists.apply_opt_outs(records.opt_outs.where(~is_early), store)
     snapshot = store.snapshot()

@@ -31,6 +31,10 @@ COMPACT_AFTER = 24
 DELETED_KEYS = ".deleted"
 
 
+class StoreError(LookupError):
+    """A store does not hold what was asked of it."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Upserts and deletes go by ``key``, which any number of rows may share."""
@@ -56,12 +60,16 @@ class Snapshot:
 
     def folder(self, table: Table) -> str:
         """Where the files of a result are that is only ever replaced whole, such as an export."""
-        (version,) = self._entry(table)["rows"]
-        return self._folder(table.name, version)
+        entry = self._entry(table)
+        if len(entry["rows"]) > 1 or entry["deletes"]:
+            raise StoreError(f"{table.name} is made of several folders and has to be read")
+        return self._folder(table.name, entry["rows"][0])
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of the table."""
         entry = self._entry(table)
+        if entry["schema"] is None:
+            raise StoreError(f"{table.name} is a folder of files, not a table")
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(table.name, entry["rows"], schema)
         key = entry["key"]
@@ -83,7 +91,7 @@ class Snapshot:
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
-            raise LookupError(f"{self._location} holds no table {table.name}")
+            raise StoreError(f"{self._location} holds no table {table.name}")
         return self._state["tables"][table.name]
 
     def _folder(self, name: str, version: str) -> str:

@@ -54,9 +54,9 @@ def balanced(uploads: DataFrame) -> DataFrame:
 def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
     """One row per non-blank sheet row, with every column of its upload except ``content``.
 
-    An empty sheet gives one row without cells, and an unreadable file one row with an ``error``.
-    If ``sheets`` is given, only tabs with one of those names, once trimmed and upper-cased, are
-    read, and the others appear empty.
+    An empty sheet gives one row without cells. An unreadable file ends in a row with an ``error``,
+    which voids any rows before it. If ``sheets`` is given, only tabs with one of those names, once
+    trimmed and upper-cased, are read, and the others appear empty.
     """
     carried = uploads.drop("content")
     carried_names = carried.columns
@@ -68,8 +68,11 @@ def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFra
             try:
                 book = xlsx.Workbook(content.as_py() or b"")
                 for index, name in enumerate(book.sheets):
-                    is_wanted = sheets is None or name.strip(WHITESPACE).upper() in sheets
-                    rows = book.rows(index) if is_wanted else iter(())
+                    rows = iter(())
+                    if sheets is None or name.strip(WHITESPACE).upper() in sheets:
+                        rows = book.rows(index)
+                    else:
+                        book.check(index)
                     for row_index, cells in chain([next(rows, (0, []))], rows):
                         yield file_index, name, index, row_index, cells, None
             except MemoryError:

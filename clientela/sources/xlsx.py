@@ -9,6 +9,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 from typing import BinaryIO
 from xml.etree import ElementTree
@@ -100,7 +101,7 @@ class Workbook:
         if kind == "b":
             return None, None, None, value.text.strip() in ("1", "true")
         if kind == "d":
-            return value.text, None, None, None
+            return _iso_cell(value.text)
         number = float(value.text)
         if element.get("s", "0") in self._date_styles:
             millis = self._unix_millis(number) + 0.5
@@ -160,6 +161,15 @@ class Workbook:
         yield from document.findall(f"{path}/*")
 
 
+def _iso_cell(text: str) -> Cell:
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        return text, None, None, None
+    seconds = moment.replace(tzinfo=moment.tzinfo or UTC).timestamp()
+    return None, None, round(seconds * 1000) * 1000, None
+
+
 def _spelled_in(text: str) -> str:
     if "_x" not in text:
         return text

@@ -1,4 +1,4 @@
-"""Take in workbooks as they are uploaded: judge each, keep its rows or set it aside."""
+"""Take in workbooks as they are uploaded: check each, keep its rows or set it aside."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ ROWS = {layout.kind: Table(f"received_{layout.kind}") for layout in LAYOUTS}
 
 
 def stream_workbooks(uploads: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each upload's cleaned rows to the table of its kind, or its fault to ``QUARANTINE``."""
+    """Append each upload's cleaned rows to its kind's table, or its fault to ``QUARANTINE``."""
     return sink.start(uploads, store, RECEIVED.name, _take_in, every)
 
 

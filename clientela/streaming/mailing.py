@@ -38,11 +38,12 @@ def stream_mailing_list(streams: Records, store: Store, every: str | None = None
 def _facts(streams: Records) -> DataFrame:
     email, source = F.col("email"), F.col("source")
     subjects = F.when(emails.is_valid(email), F.array(F.lit(""), email)).otherwise(F.lit([""]))
+    subject = F.explode(subjects).alias("email")
     about = ["customer_code", "customer_name", "row_id", "received_at"]
     # Sources are numbered in the order in which they are asked for a name.
     contact, sale, order = (F.lit(rank) for rank in range(3))
     events = stack(
-        streams.contacts.select(*about, contact.alias("source"), F.explode(subjects).alias("email")),
+        streams.contacts.select(*about, contact.alias("source"), subject),
         streams.sales.select(*about, sale.alias("source")),
         streams.orders.select(*about, order.alias("source")),
         streams.opt_outs.where(emails.is_valid(email)).select("email"),

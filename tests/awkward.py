@@ -28,8 +28,9 @@ EMAILS = [
 ITEMS = [None, 0, False, "", "A1", " A1", "a1", 77, "77", "B2", "C3", "D4", "E:5", "é", True]
 DESCRIPTIONS = [None, "", "Dado", "Dado ", "dado", "Asse, lungo", "Vite\n4x4"]
 NUMBERS = [
-    *[None, {}, NAN, 1e18, 0, -10, 0.0000005, 0.125, -0.001, 1234567.891, True, datetime(2025, 1, 1)],
-    *["1.234,56", "12.5", ",5", "--5", "", " ", "n.d.", "(100)", "1,2,3", "9" * 19, "3.14 ", "-0,0"],
+    *[None, {}, NAN, 1e18, 0, -10, 0.0000005, 0.125, -0.001, 1234567.891, True],
+    *["1.234,56", "12.5", ",5", "--5", "", " ", "n.d.", "(100)", "1,2,3", "9" * 19],
+    *["3.14 ", "-0,0", datetime(2025, 1, 1)],
     *[1, 2, 3, 10, 20, 30, 100] * 6,
 ]
 DATES = [
@@ -57,8 +58,8 @@ def tables(seed=7):
 
     def contact():
         own = f"user{pick(range(400))}@c.example"
-        name = pick([None, pick(NAMES)])
-        return {**customer(), "customer_name": name, "email": pick([pick(EMAILS), pick(EMAILS), own])}
+        name, email = pick([None, pick(NAMES)]), pick([pick(EMAILS), pick(EMAILS), own])
+        return {**customer(), "customer_name": name, "email": email}
 
     def shipment():
         when = {"ship_year": pick(YEARS), "ship_date": pick([pick(DATES), pick(days), pick(days)])}

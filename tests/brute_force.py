@@ -79,7 +79,8 @@ class Uploads:
             sheets = read_cells(file["content"])
             fault = "no_sheet" if sheets else "unreadable"
             file.update(sheets=sheets or [], fault=fault, sheet=None, size=None, detail="", rows={})
-            self.versions.setdefault((file["path"], file["batch_id"], file["kind"]), []).append(file)
+            slot = file["path"], file["batch_id"], file["kind"]
+            self.versions.setdefault(slot, []).append(file)
         self._check_and_bind()
         self.current = [self.versions[slot][-1] for slot in sorted(self.versions)]
         self.batches = {}
@@ -89,11 +90,11 @@ class Uploads:
     def _check_and_bind(self):
         rows = []
         for file_id, file in self.files.items():
-            for sheet_index, (name, values) in enumerate(file["sheets"]):
+            for index, (name, values) in enumerate(file["sheets"]):
                 tab = {"path": str(file_id), "kind": file["kind"], "sheet": name}
                 for row in {row for row, _ in values} or {0}:
                     cells = [cell(values.get((row, column))) for column in range(60)]
-                    rows.append({**tab, "sheet_index": sheet_index, "row_index": row, "cells": cells})
+                    rows.append({**tab, "sheet_index": index, "row_index": row, "cells": cells})
         select = self._database(sheet_rows=rows)
         for path, *verdict in select(
             "SELECT path, fault, sheet, data_rows FROM checked_sheets NATURAL JOIN chosen_sheets"
@@ -107,7 +108,8 @@ class Uploads:
                     for field in LAYOUT[file["kind"]].fields
                     if (file_id, field.position, field.header) in mismatches
                 )
-        for path, row, field, found in select("SELECT path, row_index, field, cell FROM field_cells"):
+        bound = select("SELECT path, row_index, field, cell FROM field_cells")
+        for path, row, field, found in bound:
             self.files[int(path)]["rows"].setdefault(row, {})[field] = found
 
     @staticmethod
@@ -118,7 +120,7 @@ class Uploads:
         return lambda select: connection.sql(sql.with_terms(select)).fetchall()
 
     def _pooled(self, files):
-        """A way to query the files' rows as row tables, and the file and sheet row of each row_id."""
+        """A way to query the files as row tables, and the file and sheet row of each row_id."""
         tables, origins = {name: [] for name in ROW_TABLES.values()}, []
         for file in files:
             for row_index, row in sorted(file["rows"].items()):
@@ -174,7 +176,8 @@ class Uploads:
 
     def load_contact_workbooks(self):
         files = {}
-        for file_id, _, code in self._lines(self.current, "SELECT row_id, customer_code FROM contacts"):
+        contacts = self._lines(self.current, "SELECT row_id, customer_code FROM contacts")
+        for file_id, _, code in contacts:
             files.setdefault(code, set()).add(file_id)
         directory = self._pooled(self.current)[0](sql.statement("contact_directory"))
         return [(*row[:-1], len(files[row[0]])) for row in directory]

@@ -182,7 +182,7 @@ def workbook(sheets, strings="", styles=DATE_STYLE, is_1904=False):
         )
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
-    tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{at}"/>' for at, name in enumerate(sheets))
+    tabs = "".join(f'<sheet name={quoteattr(tab)} r:id="r{at}"/>' for at, tab in enumerate(sheets))
     targets = [("worksheet", f"/xl/tabs/{len(sheets) - at}.xml") for at in range(len(sheets))]
     parts = {
         "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),

@@ -37,7 +37,14 @@ KEYS = [
     ({}, ""),
     (None, ""),
 ]
-LABELS = [(0, ""), ("0", "0"), (False, ""), (True, "true"), (7, "7"), ({"num": 0, "flag": True}, "")]
+LABELS = [
+    (0, ""),
+    ("0", "0"),
+    (False, ""),
+    (True, "true"),
+    (7, "7"),
+    ({"num": 0, "flag": True}, ""),
+]
 AMOUNTS = [
     (value, Decimal(expected))
     for value, expected in [

@@ -31,33 +31,46 @@ def test_three_workbooks_become_a_mailing_list(run, inbox, tmp_path):
     (tmp_path / "blocked.txt").write_text("Blocked@corp.example\n")
     files = [f"--{kind}={inbox}/12/{kind}/export.xlsx" for kind in ROWS]
     options = "--suppressed", tmp_path / "blocked.txt", "--output", tmp_path / "out"
-    status, printed = run("export", *files, *options)
+    status, printed = run("mailing-list", *files, *options)
     folders = dict(line.split(": ") for line in printed.splitlines())
     lines = "".join(file.read_text() for file in sorted(Path(folders["txt"]).glob("part-*")))
     assert status == 0 and lines.split() == [row[0] for row in example.FULL_LIST]
 
 
 def test_a_folder_of_batches_is_published(run, inbox, tmp_path):
-    assert run("batches", "--folder", inbox, "--year", 2026, "--output", tmp_path / "out") == (0, "")
-    status, printed = run("show", "batch_sales", "--output", tmp_path / "out")
+    output = "--output", tmp_path / "out"
+    assert run("batches", "--folder", inbox, "--year", 2026, *output) == (0, "")
+    status, printed = run("show", "batch_sales", *output)
     assert status == 0 and "Alfa 26" in printed and " 12|" in printed
 
 
 def test_swapped_workbooks_are_rejected(run, inbox, tmp_path):
     files = [f"--{a}={inbox}/12/{b}" for a, b in zip(ROWS, ["contacts", "orders", "sales"])]
-    status, printed = run("export", *files, "--output", tmp_path / "out")
+    status, printed = run("mailing-list", *files, "--output", tmp_path / "out")
     assert status == 1 and "no_sheet" in printed and "no batch was accepted" in printed
 
 
-@pytest.mark.parametrize("command", ["publish", "batches", "export"])
+@pytest.mark.parametrize("command", ["publish", "batches", "mailing-list"])
 def test_missing_inputs_are_named(run, tmp_path, command):
     outcome = run(command, "--sales", tmp_path, "--output", tmp_path / "out")
     assert outcome == (1, "error: missing inputs: contacts, orders\n")
 
 
+def test_published_tables_can_be_exported_for_another_year(run, tmp_path):
+    data, output = write_tables(tmp_path, **example.TABLES), ("--output", tmp_path / "out")
+    assert run("export", *output) == (1, "error: nothing has been published there yet\n")
+    tables = {**ROWS, "suppressed": "suppressed_emails"}
+    inputs = [f"--{option}={data}/{name}.parquet" for option, name in tables.items()]
+    assert run("publish", *inputs, *output) == (0, "")
+    assert run("export", "--formats", "txt", "--year", 2025, *output)[0] == 0
+    (file,) = Path(run("where", "txt", *output)[1].strip()).glob("part-*")
+    assert file.read_text().split() == [row[0] for row in example.LISTS[2025]]
+
+
 def test_a_query_takes_parameters(run, spark, tmp_path):
     data, saved = write_tables(tmp_path, **example.TABLES), str(tmp_path / "saved")
-    assert run("query", "sales_totals", "--data", data, "--set", "year=2025", "--save", saved)[0] == 0
+    options = "--data", data, "--set", "year=2025", "--save", saved
+    assert run("query", "sales_totals", *options) == (0, "")
     assert tuples(spark.read.parquet(saved)) == [(3, 1129.5)]
 
 

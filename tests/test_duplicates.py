@@ -30,9 +30,10 @@ FIRMS = [
 @pytest.fixture(scope="module")
 def masters(spark):
     contacts = [dict(zip(("customer_code", "customer_name", "email"), firm)) for firm in FIRMS]
+    like_minded = 30, 31, 50, 51
     shipments = [
         *({"customer_code": code, "amount": 10} for code in (1, 2, 2, 99)),
-        *({"customer_code": code, "item_code": item} for code in (30, 31, 50, 51) for item in "ABC"),
+        *({"customer_code": code, "item_code": item} for code in like_minded for item in "ABC"),
     ]
     records = example.records(spark, contact_rows=contacts, shipment_rows=shipments, order_rows=[])
     merged = master_records(records.contacts, records.sales, records.orders)

@@ -16,7 +16,8 @@ def test_sales_loads_merge_once_and_a_stopped_one_changes_nothing(spark, store,
         incremental.merge_sales_load(rows, store, load)
 
     def summary():
-        return tuples(store.read(incremental.YEARLY_SALES), "customer_name", "line_count", "revenue")
+        stored = store.read(incremental.YEARLY_SALES)
+        return tuples(stored, "customer_name", "line_count", "revenue")
 
     merge("first", 20, "Later row", 5)
     merge("first", 20, "Later row", 5)

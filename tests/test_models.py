@@ -1,4 +1,4 @@
-"""Learned results are judged on a year that they have not seen."""
+"""Learned results are measured on a year that they have not seen."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -61,7 +61,7 @@ def test_repurchase_scores(results, data_dirs, name, data):
 
 
 @on("repurchase_scores", "small")
-def test_a_saved_model_from_history_alone_scores_alike(spark, results, data_dirs, store, name, data):
+def test_a_saved_model_of_the_past_scores_alike(spark, results, data_dirs, store, name, data):
     days = customer_days(history(spark, data_dirs[data]))
     repurchase.train(days, CUTOFF, store)
     again = tuples(repurchase.score(days, CUTOFF, repurchase.load(store)), "customer_code", "score")

@@ -75,7 +75,8 @@ def test_running_values_carry_over_slices(spark, many_slices):
 
 def test_medians_are_exact(spark, many_slices):
     groups, values = zip(*skewed_values())
-    medians = ordering.lower_medians(frame_of(spark, group=groups, value=values), ["group"], "value")
+    rows = frame_of(spark, group=groups, value=values)
+    medians = ordering.lower_medians(rows, ["group"], "value")
     expected = [
         (group, size, median_low(v for g, v in zip(groups, values) if g == group))
         for group, size in Counter(groups).items()
@@ -103,7 +104,8 @@ def test_the_similarity_join_misses_nothing(spark, monkeypatch, threshold, crowd
     rng = random.Random(11)
     sets = [set(rng.sample("abcdefghijklmn", rng.choice([1, 2, 3, 7, 9, 10]))) for _ in range(250)]
     rows = frame_of(spark, id=range(len(sets)), tokens=map(sorted, sets))
-    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    pairs = combinations(enumerate(sets), 2)
+    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs)
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert any(similarity == threshold for *_, similarity in expected)
     assert_same_rows(tuples(similar_sets(rows, threshold, crowded)), expected)

@@ -60,7 +60,8 @@ def test_every_missing_input_is_named_before_anything_is_written(store, inputs):
 
 def test_columns_are_checked_for_sales_before_orders(store, inputs):
     swapped = replace(inputs, sales=inputs.orders, orders=inputs.sales)
-    with pytest.raises(InputError, match="^sales: .* ship_year, ship_type, ship_date, quantity, am"):
+    missing = "ship_year, ship_type, ship_date, quantity, amount"
+    with pytest.raises(InputError, match=f"^sales: missing columns: {missing}$"):
         publish.publish_activity(swapped, store)
 
 

@@ -54,7 +54,8 @@ def test_amount_quantiles(spark, data_dirs, data):
 def test_frequent_purchases(spark, data_dirs, data, share):
     rows = exact(
         data_dirs[data],
-        "SELECT customer_code, item_code, count(*) FROM purchases WHERE item_code <> '' GROUP BY ALL",
+        """SELECT customer_code, item_code, count(*)
+        FROM purchases WHERE item_code <> '' GROUP BY ALL""",
     )
     counts = {(customer, item): count for customer, item, count in rows}
     total = sum(counts.values())

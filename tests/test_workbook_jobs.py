@@ -17,8 +17,11 @@ NAMES = [name for name in vars(Uploads) if not name.startswith("_")]
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
-    with run_ahead(request, lambda name, data: tuples(QUERIES[name](spark, data_dirs[data]))) as run:
-        yield run
+    def run(name, data):
+        return tuples(QUERIES[name](spark, data_dirs[data]))
+
+    with run_ahead(request, run) as futures:
+        yield futures
 
 
 @pytest.fixture(scope="module")

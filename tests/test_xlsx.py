@@ -6,8 +6,10 @@ from xml.sax.saxutils import quoteattr
 import pytest
 
 from clientela.jobs import workbook_loads
+from clientela.layouts import SALES
+from clientela.operators.uploads import validate_uploads
 from clientela.sources import workbooks, xlsx
-from tests.support import frame, tuples, workbook
+from tests.support import frame, sheet, tuples, workbook
 
 UNIX_EPOCH = datetime(1970, 1, 1)
 
@@ -33,7 +35,7 @@ def test_every_way_to_store_a_value():
         <c r="A2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c>
         <c r="E2" t="str"><f>A1</f><v>a_x000D__x005F_x0041_</v></c><c r="F2"><f>1+1</f><v>2</v></c>
         <c r="G2" t="e"><v>#N/A</v></c><c r="H2" s="1"/><c r="I2"><f>A1</f></c>
-        <c r="AB2" t="b"><v>0</v></c></row>
+        <c r="J2" t="d"><v>2026-04-30T12:00:00</v></c><c r="AB2" t="b"><v>0</v></c></row>
         <row><c t="inlineStr"><is><r><t>_xD83D__xDD27_</t></r></is></c></row><row r="9"/>"""
     assert values(workbook({"S": rows}, strings)) == {
         (1, 0): " plain ",
@@ -41,6 +43,7 @@ def test_every_way_to_store_a_value():
         (1, 2): "rich",
         (1, 4): "a\r_x0041_",
         (1, 5): 2.0,
+        (1, 9): micros(2026, 4, 30, 12),
         (1, 27): False,
         (2, 0): "🔧",
     }
@@ -101,6 +104,13 @@ def test_damaged_files_are_reported_and_give_no_cells(spark, store):
     assert sorted(reported) == [(file_id,) for file_id in range(2, len(contents) + 1)]
 
 
+def test_damage_in_a_sheet_that_is_not_needed_still_counts(spark):
+    content = workbook({SALES.sheet: sheet("sales", []), "Note": "<row>"})
+    uploads = frame(spark, "workbook_files", [{"kind": "sales", "content": content}])
+    verdicts = validate_uploads(uploads)
+    assert tuples(verdicts, "fault", "sheet", "data_rows") == [("unreadable", None, None)]
+
+
 def test_a_long_sheet_spans_several_batches(spark):
     length = 2 * workbooks.ROWS_PER_BATCH + 1
     content = workbook({"S": [[number] for number in range(length)]})
