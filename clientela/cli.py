@@ -156,6 +156,12 @@ def _where(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Store(spark, args.output).snapshot().folder(Table(args.table)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table that many loads or micro-batches have added to, while none is running."""
+    with Store(spark, args.output).commit() as commit:
+        commit.compact(Table(args.table))
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of an output that no current table needs."""
     for folder in Store(spark, args.output).unused_folders():
@@ -218,5 +224,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command("show", _show).add_argument("table")
     command("where", _where).add_argument("table")
+    command("compact", _compact).add_argument("table")
     command("unused", _unused)
     return parser

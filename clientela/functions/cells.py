@@ -4,12 +4,16 @@ A cell is a struct of ``text``, ``num``, ``ts`` and ``flag``. The first field th
 a cell without one is blank. No function here fails on a bad value, whether ANSI mode is on or off.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL_FIELDS = {"text": "string", "num": "double", "ts": "timestamp_ntz", "flag": "boolean"}
 CELL = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in CELL_FIELDS.items()) + ">"
+# A cell column, or the four fields of one.
+Cell = Column | Mapping[str, Column]
 
 # Amounts are decimals so that a sum does not depend on how its rows are partitioned.
 AMOUNT = "decimal(24,6)"
@@ -25,7 +29,7 @@ WHITESPACE = (
 WHITESPACE_CLASS = r"\s\p{Z}\uFEFF"
 
 
-def as_cell(value: Column, data_type: T.DataType) -> Column:
+def as_cell(value: Column, data_type: T.DataType) -> Cell:
     """A value of any plain type as a cell, so that typed tables are read by the same rules."""
     if isinstance(data_type, T.StructType):
         return value
@@ -39,12 +43,10 @@ def as_cell(value: Column, data_type: T.DataType) -> Column:
         used = "flag"
     else:
         used = "text"
-    return F.struct(
-        *(
-            (value if field == used else F.lit(None)).cast(kind).alias(field)
-            for field, kind in CELL_FIELDS.items()
-        )
-    )
+    return {
+        field: (value if field == used else F.lit(None)).cast(kind)
+        for field, kind in CELL_FIELDS.items()
+    }
 
 
 def utc_clock_time(instant: Column) -> Column:
@@ -68,12 +70,12 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def has_number(cell: Column) -> Column:
+def has_number(cell: Cell) -> Column:
     """True if the cell's number is set. NaN and sizes from 10^18 up do not count."""
     return F.abs(cell["num"]) < NUMBER_LIMIT
 
 
-def is_filled(cell: Column) -> Column:
+def is_filled(cell: Cell) -> Column:
     """Whether any field of the cell is set; never null. Empty text is not blank."""
     return (
         cell["text"].isNotNull()
@@ -83,18 +85,18 @@ def is_filled(cell: Column) -> Column:
     )
 
 
-def key_text(cell: Column) -> Column:
+def key_text(cell: Cell) -> Column:
     """A code as text: the number 101 and the text ``'101 '`` agree, ``'0101'`` differs."""
     return _as_text(cell, _plain_number(cell["num"]), cell["flag"].cast("string"))
 
 
-def label_text(cell: Column) -> Column:
+def label_text(cell: Cell) -> Column:
     """A name or description as text. Exports write 0 or false for none, so those give ``''``."""
     number = F.when(cell["num"] != 0, _plain_number(cell["num"]))
     return _as_text(cell, number, F.when(cell["flag"], "true"))
 
 
-def _as_text(cell: Column, number: Column, flag: Column) -> Column:
+def _as_text(cell: Cell, number: Column, flag: Column) -> Column:
     whole_seconds = F.substring_index(cell["ts"].cast("string"), ".", 1)
     other = F.when(has_number(cell), number).otherwise(F.coalesce(whole_seconds, flag))
     return F.coalesce(trim(cell["text"]), other, F.lit(""))
@@ -107,7 +109,7 @@ def _plain_number(number: Column) -> Column:
     return F.when(is_integer, F.floor(number).cast("string")).otherwise(decimals)
 
 
-def try_amount(cell: Column) -> Column:
+def try_amount(cell: Cell) -> Column:
     """An amount or quantity, or null if the cell holds none.
 
     Text is read the Italian way: dots only group digits and the first comma starts the decimals,
@@ -121,12 +123,12 @@ def try_amount(cell: Column) -> Column:
     )
 
 
-def amount(cell: Column) -> Column:
+def amount(cell: Cell) -> Column:
     """Like :func:`try_amount`, with 0 for whatever cannot be read."""
     return F.coalesce(try_amount(cell), F.lit(0))
 
 
-def stated_year(cell: Column) -> Column:
+def stated_year(cell: Cell) -> Column:
     """The 32-bit integer that a text or number cell starts with, else null; not range-checked."""
     number = cell["num"]
     leading = F.regexp_extract(cell["text"], f"^[{WHITESPACE_CLASS}]*([+-]?[0-9]+)", 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clientela.functions.cells import WHITESPACE_CLASS, has_number
+from clientela.functions.cells import WHITESPACE_CLASS, Cell, has_number
 
 # Day 0 of spreadsheet serials, and the serials of 0001-01-01 and 10000-01-01.
 SERIAL_EPOCH = "1899-12-30"
@@ -20,7 +20,7 @@ ISO_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
 ISO_8601 = rf"^{PADDING}({ISO_DATE}|{ISO_DATE_TIME})(?:Z|({ISO_OFFSET}))?{PADDING}\z"
 
 
-def timestamp(cell: Column) -> Column:
+def timestamp(cell: Cell) -> Column:
     """The moment that a cell names, or null if it names none within the years 1 to 9999.
 
     A number other than 0 is a spreadsheet serial. Text is tried as day, month and year, where a
@@ -37,7 +37,7 @@ def timestamp(cell: Column) -> Column:
     return F.when(moment.between(_moment(FIRST_MOMENT), _moment(LAST_MOMENT)), moment)
 
 
-def rolls_over(cell: Column) -> Column:
+def rolls_over(cell: Cell) -> Column:
     """True for day-first text that names a day or month which does not exist."""
     text = cell["text"]
     written_month = F.regexp_extract(text, DAY_FIRST, 2).cast("int")

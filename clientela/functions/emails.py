@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clientela.functions.cells import WHITESPACE_CLASS, label_text
+from clientela.functions.cells import WHITESPACE_CLASS, Cell, label_text
 
 # No white space, one '@' with something before it, and a dot inside what follows it. The
 # possessive quantifiers keep the check linear on very long cells.
 ADDRESS_SHAPE = rf"^[^@{WHITESPACE_CLASS}]++@(?=[^@{WHITESPACE_CLASS}]++\z)[^@][^.]*+\.[^@]"
 
 
-def address(cell: Column) -> Column:
+def address(cell: Cell) -> Column:
     """The form in which addresses are compared: trimmed, in lower case, ``''`` for none."""
     return F.lower(label_text(cell))
 

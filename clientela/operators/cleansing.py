@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField
 from clientela.functions import cells, dates, emails
 from clientela.plans.projection import with_costly_columns
 
-Reader = Callable[[Column], Column]
+Reader = Callable[[cells.Cell], Column]
 
 CUSTOMER_READERS = {"customer_code": cells.key_text, "customer_name": cells.label_text}
 ITEM_READERS = {"item_code": cells.label_text, "item_description": cells.label_text}

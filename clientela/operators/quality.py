@@ -13,22 +13,22 @@ from clientela.plans.projection import with_costly_columns
 from clientela.plans.staging import stage
 
 
-def _says_something(cell: Column) -> Column:
+def _says_something(cell: cells.Cell) -> Column:
     return F.coalesce(cells.trim(cell["text"]) != "", cells.is_filled(cell))
 
 
-def code_problem(cell: Column) -> Column:
+def code_problem(cell: cells.Cell) -> Column:
     """``no_customer`` if the row will be dropped for want of a code."""
     return F.when(~_says_something(cell), "no_customer")
 
 
-def date_problem(cell: Column) -> Column:
+def date_problem(cell: cells.Cell) -> Column:
     """``unreadable_date`` if the date is lost, ``rolled_date`` if it ends up in another month."""
     is_lost = dates.timestamp(cell).isNull() & _says_something(cell)
     return F.when(is_lost, "unreadable_date").when(dates.rolls_over(cell), "rolled_date")
 
 
-def number_problem(cell: Column) -> Column:
+def number_problem(cell: cells.Cell) -> Column:
     """``unreadable_number`` if it turns into 0, ``decimal_dot`` if it grows ten- or hundredfold."""
     is_lost = cells.try_amount(cell).isNull() & _says_something(cell)
     has_decimal_dot = cells.trim(cell["text"]).rlike(r"\.\d\d?\z")

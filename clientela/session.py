@@ -12,6 +12,9 @@ SETTINGS = {
     # Cells compress very well; without this, tables look small enough to broadcast too soon.
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Stream state grows with the number of customers and orders; keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -163,14 +163,19 @@ class Commit(Snapshot):
             rows = combine(stored.unionByName(rows))
         self.upsert(table, rows)
 
-    def compact(self) -> None:
-        """Rewrite the tables that this commit has brought to ``COMPACT_AFTER`` changes."""
+    def compact(self, table: Table) -> None:
+        """Rewrite the table in one piece, without the rows that have been replaced or deleted."""
+        entry, rows = self._entry(table), self.read(table)
+        stored = Table(table.name, tuple(entry["key"]), tuple(entry["partition_by"]))
+        self.forget(table)
+        self._write(stored, rows, f"{self._version}-whole")
+
+    def finish(self) -> None:
+        """Compact the tables that this commit has brought to ``COMPACT_AFTER`` changes."""
         for table in self._amended:
             entry = self._entry(table)
             if len(entry["upserts"]) + len(entry["deletes"]) >= COMPACT_AFTER:
-                rows = self.read(table)
-                self.forget(table)
-                self._write(table, rows, f"{self._version}-whole")
+                self.compact(table)
 
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         writer = rows.write.partitionBy(*table.partition_by)
@@ -202,7 +207,7 @@ class Store:
         before = json.dumps(state)
         commit = Commit(self.spark, self.location, state, number)
         yield commit
-        commit.compact()
+        commit.finish()
         if (after := json.dumps(state)) != before:
             self._commits.create_text(_commit_file(number), after)
 
@@ -241,4 +246,5 @@ def _commit_file(number: int) -> str:
 
 
 def _new_entry(table: Table, schema: dict | None, versions: list[str]) -> dict:
-    return {"schema": schema, "key": table.key, "rows": versions, "upserts": [], "deletes": []}
+    shape = {"schema": schema, "key": table.key, "partition_by": table.partition_by}
+    return {**shape, "rows": versions, "upserts": [], "deletes": []}

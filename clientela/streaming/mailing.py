@@ -26,7 +26,7 @@ from clientela.sources.store import Commit, Store, Table
 from clientela.streaming import sink
 
 KEY = ("email", "customer_code")
-FACTS = Table("list_facts", key=KEY)
+FACTS = Table("list_facts", key=KEY, partition_by=("about",))
 LIVE_LIST = Table("live_list", key=KEY)
 
 
@@ -39,17 +39,23 @@ def _facts(streams: Records) -> DataFrame:
     email, source = F.col("email"), F.col("source")
     subjects = F.when(emails.is_valid(email), F.array(F.lit(""), email)).otherwise(F.lit([""]))
     subject = F.explode(subjects).alias("email")
-    about = ["customer_code", "customer_name", "row_id", "received_at"]
+    columns = ["customer_code", "customer_name", "row_id", "received_at"]
     # Sources are numbered in the order in which they are asked for a name.
     contact, sale, order = (F.lit(rank) for rank in range(3))
     events = stack(
-        streams.contacts.select(*about, contact.alias("source"), subject),
-        streams.sales.select(*about, sale.alias("source")),
-        streams.orders.select(*about, order.alias("source")),
+        streams.contacts.select(*columns, contact.alias("source"), subject),
+        streams.sales.select(*columns, sale.alias("source")),
+        streams.orders.select(*columns, order.alias("source")),
         streams.opt_outs.where(emails.is_valid(email)).select("email"),
     ).fillna("", list(KEY))
     counts_from = F.when((email != "") | (source != contact), F.col("received_at"))
+    about = (
+        F.when(email == "", "customer")
+        .when(F.col("customer_code") == "", "opt_out")
+        .otherwise("address")
+    )
     return events.groupBy(*KEY).agg(
+        about.alias("about"),
         first_name(F.when(email == "", F.struct("source", "row_id"))).alias("customer_name"),
         F.bool_or(source == sale).alias("has_sales"),
         F.bool_or(source == order).alias("has_open_orders"),
@@ -84,13 +90,12 @@ def _list_rows(addresses: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _customers(facts: DataFrame) -> DataFrame:
     """The facts about active customers."""
-    return facts.where((F.col("email") == "") & F.col("since").isNotNull()).drop("email")
+    return facts.where("about = 'customer' AND since IS NOT NULL").drop("email")
 
 
 def _addresses(facts: DataFrame) -> DataFrame:
-    is_address = (F.col("email") != "") & (F.col("customer_code") != "")
-    return facts.where(is_address).select(*KEY, F.col("since").alias("known_since"))
+    return facts.where("about = 'address'").select(*KEY, F.col("since").alias("known_since"))
 
 
 def _opt_outs(facts: DataFrame) -> DataFrame:
-    return facts.where(F.col("customer_code") == "").select("email")
+    return facts.where("about = 'opt_out'").select("email")

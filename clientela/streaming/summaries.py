@@ -13,6 +13,7 @@ from clientela.plans.staging import stage
 from clientela.sources.store import Commit, Store, Table
 from clientela.streaming import sink
 
+ORDER = ["customer_code", "order_no"]
 LIVE_SALES = Table("live_sales", key=("customer_code",))
 LIVE_BACKLOG = Table("live_backlog", key=("customer_code",))
 DAILY_REVENUE = Table("daily_revenue", key=("ship_day",))
@@ -44,7 +45,7 @@ def stream_daily_revenue(
 
 def _upsert(changes: DataFrame, store: Store, table: Table, every: str | None) -> StreamingQuery:
     def apply(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(table, changed)
+        commit.upsert(table, changed.hint("rebalance"))
 
     return sink.start(changes, store, table.name, apply, every)
 
@@ -52,30 +53,32 @@ def _upsert(changes: DataFrame, store: Store, table: Table, every: str | None) -
 def stream_backlog(order_rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert into ``LIVE_BACKLOG`` the customers whose backlog changes.
 
-    The stream remembers each pair of customer and order number under a state key of its own and
-    lets it through once. That makes the exact order count a plain sum, and no customer's orders
-    are ever held together.
+    The stream's state is the number of lines seen of each order. An order is new if all of them
+    are in the current micro-batch, which makes the exact order count a plain sum. Unlike dropping
+    duplicates, counting shrinks a very long order before the shuffle.
     """
     lines = label_items(clean_open_orders(order_rows))
-    numbered = lines.where(F.col("order_no") != "").select("customer_code", "order_no")
+    numbered = lines.where(F.col("order_no") != "")
     events = stack(
-        lines.select("customer_code", "customer_name", "row_id", "open_amount", "label"),
-        numbered.dropDuplicates(),
+        lines.select(*ORDER, "customer_name", "row_id", "open_amount", "label"),
+        numbered.groupBy(*ORDER).agg(F.count("*").alias("lines_so_far")),
     )
     return sink.start(events, store, LIVE_BACKLOG.name, _merge_backlog, every)
 
 
 def _merge_backlog(commit: Commit, events: DataFrame) -> None:
-    single_events = stage(events).withColumns(
-        {
-            "name_row_id": F.col("row_id"),
-            "first_row_id": F.col("row_id"),
-            "open_orders": F.col("order_no").isNotNull().cast("bigint"),
-            "backlog": F.col("open_amount"),
-            "leading_labels": F.array(F.struct("row_id", "label")),
-        }
+    events = stage(events)
+    is_new = F.max("lines_so_far") == F.count("row_id")
+    orders = events.groupBy(*ORDER).agg(is_new.cast("bigint").alias("open_orders"))
+    lines = events.where(F.col("row_id").isNotNull()).select(
+        "customer_code",
+        "customer_name",
+        F.col("row_id").alias("name_row_id"),
+        F.col("row_id").alias("first_row_id"),
+        F.col("open_amount").alias("backlog"),
+        F.array(F.struct("row_id", "label")).alias("leading_labels"),
     )
-    commit.merge(LIVE_BACKLOG, stage(_combine_backlogs(single_events)), _combine_backlogs)
+    commit.merge(LIVE_BACKLOG, stage(_combine_backlogs(stack(lines, orders))), _combine_backlogs)
 
 
 def _combine_backlogs(parts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 from xml.dom import minidom
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 from clientela.jobs import lists
 from clientela.operators.reports import LIST_HEADINGS
@@ -94,3 +95,16 @@ def test_xlsx_keeps_every_character_and_starts_new_files_when_full(spark, tmp_pa
     assert [len(sheet_of(file)[1]) for file in files(folder)] == [9, 9, len(STRANGE) - 15]
     read_back = tuples(exports.read_xlsx(spark, folder, ["a", "b"]))
     assert sorted(read_back) == sorted(zip(STRANGE, STRANGE))
+
+
+def test_a_retried_task_adds_no_workbook(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stands in for a lost executor")
+
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("string(id) AS a")
+    folder = str(tmp_path / "xlsx")
+    exports.write_xlsx(rows.mapInArrow(lose_first_attempt, rows.schema), folder, ["a"], "S", 5000)
+    assert len(files(folder)) == 12
+    assert sorted(tuples(exports.read_xlsx(spark, folder, ["a"]))) == sorted(tuples(rows))

@@ -68,6 +68,16 @@ def test_many_changes_are_folded_into_one_piece(spark, store, monkeypatch):
     assert pieces == [1, 1, 2]
 
 
+def test_appends_can_be_compacted_by_name(spark, store):
+    for values in ("('a', 1)", "('b', 2)"):
+        with store.commit() as commit:
+            commit.append(BY_YEAR, rows(spark, values))
+    with store.commit() as commit:
+        commit.compact(Table(BY_YEAR.name))
+    assert sorted(tuples(store.read(BY_YEAR))) == [("a", 1), ("b", 2)]
+    assert Path(store.snapshot().folder(BY_YEAR), "amount=2").is_dir()
+
+
 def test_the_latest_of_many_commits_is_found(store):
     for sequence in range(11):
         with store.commit() as commit:

@@ -76,7 +76,7 @@ def test_only_a_newer_upload_replaces_a_paths_lines(spark, store):
 def test_a_stopped_load_is_simply_run_again(spark, store, monkeypatch):
     uploads = frame(spark, "workbook_files", [upload(1, "sales", [sale(1)])])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Commit, "compact", lambda commit: 1 / 0)
+        patch.setattr(Commit, "finish", lambda commit: 1 / 0)
         workbook_loads.load_lines(uploads, store, SALES_TABLES)
     assert not store.snapshot().has(SALES_TABLES.lines)
     workbook_loads.load_lines(uploads, store, SALES_TABLES)
