@@ -37,6 +37,7 @@ POINTS = {
 }
 POINTS_TO_MERGE = 3
 LINK = ["code_a", "code_b"]
+CUSTOMER_ITEM = ["customer_code", "item_code"]
 
 
 def master_records(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
@@ -75,41 +76,46 @@ def weigh_links(
     customers: DataFrame, contacts: DataFrame, sales: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """Pairs of customers that may be one firm, with their ``evidence`` and its ``points``."""
-    links = stage(
-        stack(_name_links(customers), _mailbox_links(contacts))
-        .groupBy(*LINK)
-        .agg(F.bool_or("by_mailbox").alias("by_mailbox"))
-    )
-    linked = links.select(F.explode(F.array(*LINK)).alias("customer_code")).distinct()
-    pair = ["customer_code", "item_code"]
-    bought = with_item(purchases(sales).select(*pair).union(orders.select(*pair)))
-    items = stage(lookup(bought, linked, ["customer_code"], "left_semi").distinct())
-    # The higher code is the spoke of a star, so a hub's items are looked up, not multiplied.
-    spoke_items = links.join(items.toDF("code_b", "item_code"), "code_b")
-    common = lookup(spoke_items, items.toDF("code_a", "item_code"), ["code_a", "item_code"])
-    links = links.join(common.groupBy(*LINK).agg(F.count("*").alias("common")), LINK, "left")
-
+    bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
+    items = stage(with_item(bought).distinct())
     namesakes = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
     sides = lookup(customers.select("customer_code", "core"), namesakes, ["core"]).join(
         items.groupBy("customer_code").count(), "customer_code", "left"
     )
+    proposals = stack(_name_links(customers), _mailbox_links(contacts))
+    links = proposals.groupBy(*LINK).agg(F.bool_or("by_mailbox").alias("by_mailbox"))
     for side in ("a", "b"):
         columns = (f"{name}_{side}" for name in ("code", "core", "namesakes", "items"))
         links = lookup(links, sides.toDF(*columns), [f"code_{side}"])
+    links = stage(spread(links, *LINK).withColumn("names", _name_finding()))
 
     enough = F.greatest(F.lit(SHARED_ITEMS), F.least("items_a", "items_b") * SHARED_ITEM_SHARE)
     findings = F.array(
-        _name_finding(),
+        "names",
         F.when(F.col("by_mailbox"), "shared_mailbox"),
-        F.when(F.col("common") >= enough, "same_habits"),
+        F.when(F.col("common_items") >= enough, "same_habits"),
     )
     worth = F.create_map(*(F.lit(part) for entry in POINTS.items() for part in entry))
-    examined = spread(links, *LINK).withColumn("findings", F.array_compact(findings))
-    return examined.select(
+    points = F.aggregate("findings", F.lit(0), lambda so_far, found: so_far + worth[found])
+    return (
+        links.join(_common_items(links, items), LINK, "left")
+        .withColumn("findings", F.array_compact(findings))
+        .select(*LINK, F.concat_ws(", ", "findings").alias("evidence"), points.alias("points"))
+    )
+
+
+def _common_items(links: DataFrame, items: DataFrame) -> DataFrame:
+    """The shorter item list is looked up in the longer, so a large customer is not multiplied."""
+    by_size = [F.struct(F.col(f"items_{side}"), F.col(f"code_{side}")) for side in ("a", "b")]
+    by_size = [side.cast("struct<items: bigint, code: string>") for side in by_size]
+    ends = links.where(F.least(*by_size)["items"] >= SHARED_ITEMS).select(
         *LINK,
-        F.concat_ws(", ", "findings").alias("evidence"),
-        F.aggregate("findings", F.lit(0), lambda sum_, found: sum_ + worth[found]).alias("points"),
+        F.least(*by_size)["code"].alias("smaller"),
+        F.greatest(*by_size)["code"].alias("customer_code"),
     )
+    probes = ends.join(items.toDF("smaller", "item_code"), "smaller")
+    common = lookup(probes, items, CUSTOMER_ITEM, "left_semi")
+    return common.groupBy(*LINK).agg(F.count("*").alias("common_items"))
 
 
 def _name_finding() -> Column:

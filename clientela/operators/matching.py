@@ -12,6 +12,8 @@ from clientela.plans.joins import lookup, stack, tiled_pairs
 from clientela.plans.similarity import similar_sets
 from clientela.plans.staging import spread, stage
 
+CODE_POINTS = 0x110000
+
 
 def domain_typos(contacts: DataFrame, dominance: int = 3) -> DataFrame:
     """Domains one typing error away from a domain with ``dominance`` times as many addresses.
@@ -65,8 +67,17 @@ def letters_and_numbers(name: Column | str) -> Column:
 
 
 def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three code points in a text without line breaks, sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1)))
+    """The distinct runs of three code points in a text without line breaks, sorted.
+
+    Each is packed into one number, without loss, because sets of numbers compare much faster.
+    """
+
+    def packed(run: Column) -> Column:
+        first, second, third = (F.ascii(F.substring(run, at, 1)).cast("bigint") for at in (1, 2, 3))
+        return (first * CODE_POINTS + second) * CODE_POINTS + third
+
+    runs = F.regexp_extract_all(text, F.lit("(?=(...))."), 1)
+    return F.sort_array(F.array_distinct(F.transform(runs, packed)))
 
 
 def similar_customer_names(contacts: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -79,7 +90,7 @@ def similar_customer_names(contacts: DataFrame, threshold: float = 0.7) -> DataF
     customers = stage(
         spread(customer_names(contacts).where(F.length(bare_name) >= 3), "customer_code")
         .select("customer_code", trigrams(bare_name).alias("tokens"))
-        .withColumn("id", _digest(F.concat_ws("", "tokens")))
+        .withColumn("id", _digest(F.col("tokens").cast("string")))
     )
     spellings = stage(
         customers.groupBy("id").agg(

@@ -36,12 +36,13 @@ def similar_sets(sets: DataFrame, threshold: float, crowded: int = CROWDED) -> D
     member = F.struct("id", "length", "reach")
     a, b = F.col("a"), F.col("b")
     needed = (a["length"] + b["length"]) * (threshold / (1 + threshold)) - LEEWAY
-    pairs = (
+    candidates = (
         tiled_pairs(buckets, ["bucket"], member, F.col("size"))
         .where(F.least(a["reach"], b["reach"]) >= needed)
         .select(a["id"].alias("a"), b["id"].alias("b"))
         .distinct()
     )
+    pairs = spread(candidates, "a", "b")
     for side in ("a", "b"):
         pairs = lookup(pairs, sets.select("id", "tokens").toDF(side, f"tokens_{side}"), [side])
     scored = pairs.select("a", "b", jaccard("tokens_a", "tokens_b").alias("similarity"))
