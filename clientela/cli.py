@@ -1,10 +1,7 @@
 """Sales, backlog and mailing lists from ERP exports."""
 
-import argparse
-import importlib
-import inspect
-import pkgutil
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
@@ -12,19 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela import queries
-from clientela.jobs import batches, lists, publish
-from clientela.jobs.publish import InputError
-from clientela.layouts import KINDS
-from clientela.operators.cleansing import Records
+from clientela.jobs import batches, incremental, lists, publish, workbook_loads
+from clientela.jobs.publish import InputError, require_inputs
+from clientela.layouts import CONTACTS, KINDS
+from clientela.operators.cleansing import Records, read_opt_outs
 from clientela.operators.uploads import ACCEPTED
 from clientela.plans.joins import stack
+from clientela.queries import named_queries
 from clientela.session import build_session
-from clientela.sources import tables
+from clientela.sources import tables, workbooks
 from clientela.sources.store import Store, StoreError, Table
-from clientela.sources.workbooks import read_xlsx_files
 from clientela.streaming import intake, mailing, summaries
 
+SHOWN_ROWS = 20
+MERGES = {"sales": incremental.merge_sales_load, "contacts": incremental.merge_contact_load}
 # Each streaming job with the tables that it reads.
 STREAMS = {
     "sales": (summaries.stream_sales, [tables.SHIPMENT_ROWS]),
@@ -33,12 +31,14 @@ STREAMS = {
     "workbooks": (intake.stream_workbooks, [tables.WORKBOOK_FILES]),
     "mailing-list": (mailing.stream_mailing_list, tables.RECORD_TABLES),
 }
-SHOWN_ROWS = 20
+
+PARSER = ArgumentParser(prog="clientela", description=__doc__)
+COMMANDS = PARSER.add_subparsers(required=True, metavar="command")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0, or 1 if the input does not allow a result."""
-    args = _parser().parse_args(argv)
+    args = PARSER.parse_args(argv)
     try:
         args.run(spark or build_session(), args)
     except (InputError, StoreError) as error:
@@ -47,89 +47,143 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made queries by name."""
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__))
-    modules = (importlib.import_module(f"{queries.__name__}.{n}") for n in names if n != "common")
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
-    }
+def command(name: str, *option_sets: dict[str, dict]) -> Callable:
+    """Register a function as a command; its docstring is the command's help."""
 
+    def register(run: Callable[[SparkSession, Namespace], None]) -> Callable:
+        parser = COMMANDS.add_parser(name, help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run=run)
+        for options in option_sets:
+            for option, details in options.items():
+                parser.add_argument(option, **details)
+        return run
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish years, sales, backlog and mailing list from three Parquet tables."""
-    inputs = publish.Inputs(args.contacts, args.sales, args.orders, args.suppressed)
-    publish.publish_activity(inputs, Store(spark, args.output), args.year)
+    return register
 
 
-def _switch_year(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish another year from the lines that 'publish' has cleaned."""
-    publish.switch_year(Store(spark, args.output), args.year)
+def _parameter(assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    for parse in (int, float, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(text)
+    return name, None if text == "all" else text
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a mailing list from the lines that 'publish' has cleaned."""
+OUTPUT = {"--output": {"required": True, "help": "folder of the published results"}}
+DATA = {"--data": {"required": True, "help": "folder of the raw tables"}}
+YEAR = {"--year": {"type": int, "help": "booking year; all years if left out"}}
+SUPPRESSED = {"--suppressed": {"help": "addresses not to mail: a Parquet table or a .txt file"}}
+EVERY = {"--every": {"help": "such as '5 minutes'; without it, catch up and end"}}
+TABLE = {"table": {"help": "name of a published table or export"}}
+ROW_TABLES = {f"--{kind}": {"help": f"Parquet table of the raw {kind} rows"} for kind in KINDS}
+WORKBOOKS = {
+    "--uploads": {"help": "Parquet table of uploaded files"},
+    "--folder": {"help": "folder of [<batch number>/]<kind>/*.xlsx"},
+    **{f"--{kind}": {"help": f"{kind} workbook, or a folder of them"} for kind in KINDS},
+}
+
+
+@command("mailing-list", WORKBOOKS, SUPPRESSED, YEAR, OUTPUT)
+def _mailing_list(spark: SparkSession, args: Namespace) -> None:
+    """Export one mailing list from all accepted batches of workbooks as CSV, XLSX and text."""
     store = Store(spark, args.output)
-    records = publish.published_records(store.snapshot())
-    _print_folders(lists.export_mailing_list(records, store, args.formats, args.year))
+    uploads, suppressed = _uploads(spark, args, KINDS), _suppressed(spark, args)
+    folders = batches.export_pooled_list(uploads, store, args.year, suppressed)
+    _report_rejected(store.read(batches.VERDICTS))
+    _print_folders(folders)
 
 
-def _batches(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("batches", WORKBOOKS, SUPPRESSED, YEAR, OUTPUT)
+def _batches(spark: SparkSession, args: Namespace) -> None:
     """Publish years, sales, backlog and mailing list for each batch of workbooks."""
     store = Store(spark, args.output)
-    uploads, suppressed = _workbook_inputs(spark, args)
+    uploads, suppressed = _uploads(spark, args, KINDS), _suppressed(spark, args)
     _report_rejected(batches.process_batches(uploads, store, args.year, suppressed))
 
 
-def _mailing_list(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export one mailing list from all accepted batches of workbooks as CSV, XLSX and text."""
-    store = Store(spark, args.output)
-    uploads, suppressed = _workbook_inputs(spark, args)
-    folders = batches.export_pooled_list(uploads, store, args.year, suppressed)
-    _report_rejected(store.read(batches.VERDICTS))
-    _print_folders(folders)
+@command("load", {"kind": {"choices": KINDS}}, WORKBOOKS, SUPPRESSED, OUTPUT)
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the workbooks of one kind into a stored table, setting faulty files aside."""
+    store, uploads = Store(spark, args.output), _uploads(spark, args, [args.kind])
+    if args.kind == CONTACTS.kind:
+        workbook_loads.load_directory(uploads, read_opt_outs(_suppressed(spark, args)), store)
+    else:
+        workbook_loads.load_lines(uploads, store, workbook_loads.LINE_TABLES[args.kind])
 
 
-def _print_folders(folders: dict[str, str]) -> None:
-    for file_format, folder in folders.items():
-        print(f"{file_format}: {folder}")
+@command("watch", {"folder": WORKBOOKS["--folder"]}, EVERY, OUTPUT)
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Take in the workbooks that are dropped into a folder."""
+    require_inputs(spark, {"folder": args.folder})
+    uploads = workbooks.stream_xlsx_files(spark, args.folder)
+    intake.stream_workbooks(uploads, Store(spark, args.output), args.every).awaitTermination()
 
 
-def _workbook_inputs(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[DataFrame, DataFrame | None]:
-    given = {name: getattr(args, name) for name in ("uploads", "folder") if getattr(args, name)}
-    locations = given or {kind: getattr(args, kind) for kind in sorted(KINDS)}
-    if args.suppressed:
-        locations["suppressed"] = args.suppressed
-    publish.require_inputs(spark, locations)
+@command("publish", ROW_TABLES, SUPPRESSED, YEAR, OUTPUT)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish years, sales, backlog and mailing list from three Parquet tables."""
+    inputs = publish.Inputs(args.contacts, args.sales, args.orders, args.suppressed)
+    publish.publish_activity(inputs, Store(spark, args.output), args.year)
 
-    if args.uploads:
-        uploads = spark.read.schema(tables.WORKBOOK_FILES.schema).parquet(args.uploads)
-    elif args.folder:
-        uploads = read_xlsx_files(spark, args.folder)
-    else:
-        uploads = stack(*(read_xlsx_files(spark, locations[kind], kind) for kind in KINDS))
-    if not args.suppressed:
-        return uploads, None
-    return uploads, tables.read_suppression_list(spark, args.suppressed)
 
+@command("switch-year", YEAR, OUTPUT)
+def _switch_year(spark: SparkSession, args: Namespace) -> None:
+    """Publish another year from the lines that 'publish' has cleaned."""
+    publish.switch_year(Store(spark, args.output), args.year)
 
-def _report_rejected(verdicts: DataFrame) -> None:
-    is_accepted = F.col("verdict") == ACCEPTED
-    rejected = verdicts.where(~is_accepted)
-    if not rejected.isEmpty():
-        rejected.orderBy("batch_id").show(SHOWN_ROWS, truncate=False)
-    if verdicts.where(is_accepted).isEmpty():
-        raise InputError("no batch was accepted")
+
+@command("export", {"--formats": {"nargs": "+", "choices": lists.EXPORTS}}, YEAR, OUTPUT)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export a mailing list from the lines that 'publish' has cleaned."""
+    store, formats = Store(spark, args.output), args.formats or list(lists.EXPORTS)
+    records = publish.published_records(store.snapshot())
+    _print_folders(lists.export_mailing_list(records, store, formats, args.year))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("yearly-lists", YEAR, OUTPUT)
+def _yearly_lists(spark: SparkSession, args: Namespace) -> None:
+    """Store the list of every year, or refresh one, from the lines that 'publish' has cleaned."""
+    store = Store(spark, args.output)
+    records = publish.published_records(store.snapshot())
+    if args.year is None:
+        lists.publish_yearly_lists(records, store)
+    else:
+        lists.refresh_yearly_list(records, store, args.year)
+
+
+@command("opt-out", {"suppressed": SUPPRESSED["--suppressed"]}, OUTPUT)
+def _opt_out(spark: SparkSession, args: Namespace) -> None:
+    """Take addresses off the published list, log the removals, and keep them off later lists."""
+    lists.apply_opt_outs(read_opt_outs(_suppressed(spark, args)), Store(spark, args.output))
+
+
+@command(
+    "merge",
+    {
+        "kind": {"choices": MERGES},
+        "rows": {"help": "Parquet table of the load's raw rows"},
+        "--name": {"help": "a load of this name is merged only once; by default its location"},
+    },
+    OUTPUT,
+)
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a load of raw rows into the stored sales summary or address book."""
+    require_inputs(spark, {args.kind: args.rows})
+    rows = spark.read.parquet(args.rows)
+    MERGES[args.kind](rows, Store(spark, args.output), args.name or args.rows)
+
+
+@command(
+    "stream",
+    {
+        "job": {"choices": STREAMS},
+        "--batch-megabytes": {"type": int, "default": tables.BATCH_MEGABYTES},
+    },
+    DATA,
+    EVERY,
+    OUTPUT,
+)
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored result current as files are added to the raw tables."""
     job, inputs = STREAMS[args.job]
     streams = [table.stream(spark, args.data, args.batch_megabytes) for table in inputs]
@@ -137,93 +191,83 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(source, Store(spark, args.output), args.every).awaitTermination()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+@command(
+    "query",
+    {
+        "name": {"choices": sorted(named_queries()), "metavar": "name"},
+        "--set": {
+            "type": _parameter,
+            "action": "append",
+            "metavar": "PARAMETER=VALUE",
+            "help": "such as year=2025, year=all or as_of=2026-07-01",
+        },
+        "--save": {"help": "write all rows to this new Parquet folder"},
+    },
+    DATA,
+)
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of raw tables."""
-    result = named_queries()[args.name](spark, args.data, **dict(args.set))
+    result = named_queries()[args.name](spark, args.data, **dict(args.set or ()))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(SHOWN_ROWS, truncate=60)
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("show", TABLE, OUTPUT)
+def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a published table."""
     Store(spark, args.output).read(Table(args.table)).show(SHOWN_ROWS, truncate=60)
 
 
-def _where(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the current folder of an export, a model or a table that is replaced whole."""
+@command("where", TABLE, OUTPUT)
+def _where(spark: SparkSession, args: Namespace) -> None:
+    """Print the current folder of an export, a model or a table that is in one piece."""
     print(Store(spark, args.output).snapshot().folder(Table(args.table)))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table that many loads or micro-batches have added to, while none is running."""
+@command("compact", TABLE, OUTPUT)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite in one piece a table that many loads have added to, while none is running."""
     with Store(spark, args.output).commit() as commit:
         commit.compact(Table(args.table))
 
 
-def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("unused", OUTPUT)
+def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of an output that no current table needs."""
     for folder in Store(spark, args.output).unused_folders():
         print(folder)
 
 
-def _parameter(assignment: str) -> tuple[str, object]:
-    name, _, text = assignment.partition("=")
-    for parse in (int, float, date.fromisoformat):
-        with suppress(ValueError):
-            return name, parse(text)
-    return name, None if text == "all" else text
+def _uploads(spark: SparkSession, args: Namespace, kinds: Sequence[str]) -> DataFrame:
+    if args.uploads:
+        require_inputs(spark, {"uploads": args.uploads})
+        return spark.read.schema(tables.WORKBOOK_FILES.schema).parquet(args.uploads)
+    if args.folder:
+        require_inputs(spark, {"folder": args.folder})
+        return workbooks.read_xlsx_files(spark, args.folder)
+    locations = {kind: getattr(args, kind) for kind in sorted(kinds)}
+    require_inputs(spark, locations)
+    return stack(*(workbooks.read_xlsx_files(spark, locations[kind], kind) for kind in kinds))
+
+
+def _suppressed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.suppressed is None:
+        return spark.createDataFrame([], tables.SUPPRESSED_EMAILS.schema)
+    require_inputs(spark, {"suppressed": args.suppressed})
+    return tables.read_suppression_list(spark, args.suppressed)
+
+
+def _report_rejected(verdicts: DataFrame) -> None:
+    is_accepted = F.col("verdict") == ACCEPTED
+    rejected = verdicts.where(~is_accepted)
+    if not rejected.isEmpty():
+        rejected.orderBy("batch_id").show(SHOWN_ROWS, truncate=False)
+    if verdicts.where(is_accepted).isEmpty():
+        raise InputError("no batch was accepted")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clientela", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable, output: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        if output:
-            options.add_argument("--output", required=True, help="folder of the published results")
-        return options
-
-    on_tables = command("publish", _publish)
-    switch_year = command("switch-year", _switch_year)
-    export = command("export", _export)
-    export.add_argument("--formats", nargs="+", choices=lists.EXPORTS, default=list(lists.EXPORTS))
-    on_workbooks = command("batches", _batches), command("mailing-list", _mailing_list)
-    for kind in KINDS:
-        on_tables.add_argument(f"--{kind}", help=f"Parquet table of the raw {kind} rows")
-    for options in on_workbooks:
-        options.add_argument("--uploads", help="Parquet table of uploaded files")
-        options.add_argument("--folder", help="folder of [<batch number>/]<kind>/*.xlsx")
-        for kind in KINDS:
-            options.add_argument(f"--{kind}", help=f"{kind} workbook, or a folder of them")
-    for options in (on_tables, *on_workbooks):
-        options.add_argument("--suppressed", help="addresses not to mail: Parquet or a .txt file")
-    for options in (on_tables, switch_year, export, *on_workbooks):
-        options.add_argument("--year", type=int, help="booking year; all years if left out")
-
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and end")
-    stream.add_argument("--batch-megabytes", type=int, default=tables.BATCH_MEGABYTES)
-    query = command("query", _query, output=False)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument(
-        "--set",
-        type=_parameter,
-        action="append",
-        default=[],
-        metavar="PARAMETER=VALUE",
-        help="such as year=2025, year=all or as_of=2026-07-01",
-    )
-    query.add_argument("--save", help="write all rows to this new Parquet folder")
-    for options in (stream, query):
-        options.add_argument("--data", required=True, help="folder of the raw tables")
-
-    command("show", _show).add_argument("table")
-    command("where", _where).add_argument("table")
-    command("compact", _compact).add_argument("table")
-    command("unused", _unused)
-    return parser
+def _print_folders(folders: dict[str, str]) -> None:
+    for file_format, folder in folders.items():
+        print(f"{file_format}: {folder}")

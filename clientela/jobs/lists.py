@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientela.jobs.publish import MAILING_LIST, OPT_OUTS
 from clientela.operators.cleansing import Records
 from clientela.operators.mailing import ITALIAN, LIST_COLUMNS, mailing_list
 from clientela.operators.reports import LIST_HEADINGS, mailing_report
@@ -14,7 +15,6 @@ from clientela.plans.staging import stage
 from clientela.sources import exports
 from clientela.sources.store import Commit, Store, Table
 
-MAILING_LIST = Table("mailing_list", key=("email", "customer_code"))
 REMOVALS = Table("removals")
 YEARLY_LISTS = Table("yearly_lists", key=("year",), partition_by=("year",))
 EXPORTS = {name: Table(name) for name in ("csv", "xlsx", "txt")}
@@ -64,13 +64,17 @@ def publish_list(records: Records, store: Store) -> None:
 def apply_opt_outs(opt_outs: DataFrame, store: Store) -> None:
     """Delete opted-out addresses from ``MAILING_LIST`` and log the rows in ``REMOVALS``.
 
-    Only rows that are still listed are touched, so the same opt-outs can be applied again.
+    Only rows that are still listed are touched, so the same opt-outs can be applied again. If the
+    store keeps cleaned rows for further lists, the opt-outs are added to those as well.
     """
     requests = opt_outs.groupBy("email").agg(F.min("added_at").alias("removed_at"))
     with store.commit() as commit:
         removed = stage(lookup(commit.read(MAILING_LIST), requests, ["email"]))
         commit.delete(MAILING_LIST, removed)
         commit.append(REMOVALS, removed)
+        if commit.has(OPT_OUTS):
+            new = requests.select("email").join(commit.read(OPT_OUTS), "email", "left_anti")
+            commit.append(OPT_OUTS, new)
 
 
 def publish_yearly_lists(records: Records, store: Store) -> None:

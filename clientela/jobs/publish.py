@@ -34,7 +34,8 @@ RESULTS = {
     "backlog": ["customer_code", "customer_name", "open_orders", "backlog", "item_preview"],
     "list": LIST_COLUMNS,
 }
-RESULT_TABLES = {name: Table(name) for name in RESULTS}
+MAILING_LIST = Table("list", key=("email", "customer_code"))
+RESULT_TABLES = {**{name: Table(name) for name in RESULTS}, "list": MAILING_LIST}
 
 
 class InputError(ValueError):
@@ -101,6 +102,7 @@ def results(records: Records, year: int | None, scope: Sequence[str] = ()) -> di
 def publish_activity(inputs: Inputs, store: Store, year: int | None = None) -> None:
     """Clean the inputs and publish them with the results for ``year``, replacing the last run."""
     records = read_inputs(store.spark, inputs)
+    records = records._replace(opt_outs=records.opt_outs.select("email"))
     with store.commit() as commit:
         concurrently(store.spark, commit.replace, CLEANED, records)
         _publish_results(commit, year)

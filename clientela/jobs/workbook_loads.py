@@ -45,6 +45,7 @@ ORDER_TABLES = LineTables(
     Table("order_uploads"),
     Table("order_quarantine"),
 )
+LINE_TABLES = {tables.layout.kind: tables for tables in (SALES_TABLES, ORDER_TABLES)}
 
 
 def load_sheets(uploads: DataFrame, store: Store) -> None:

@@ -1,4 +1,4 @@
-"""The three results as people read them: sorted, with Italian headings and formats."""
+"""The results as people read them: sorted, with Italian headings and formats."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clientela.functions import formats
 from clientela.operators.mailing import ITALIAN, list_order
 from clientela.operators.summaries import ranked
+from clientela.plans.ordering import number_rows
 
 # The headings of an exported mailing list.
 LIST_HEADINGS = [
@@ -15,6 +16,8 @@ LIST_HEADINGS = [
     "Ha acquistato?",
     "Ha ordini aperti?",
 ]
+# How a report names its period.
+ONE_YEAR, EVERY_YEAR = "anno ", "tutti gli anni"
 
 
 def sales_report(sales_summary: DataFrame) -> DataFrame:
@@ -41,6 +44,21 @@ def backlog_report(backlog_summary: DataFrame) -> DataFrame:
     )
 
 
+def totals_report(totals_by_year: DataFrame) -> DataFrame:
+    """The totals of each choice of year as text, in the order in which the choices are offered."""
+    year = F.col("year_filter").try_cast("int")
+    period = F.coalesce(F.concat(F.lit(ONE_YEAR), year.cast("string")), F.lit(EVERY_YEAR))
+    return number_rows(totals_by_year, [year.desc_nulls_first()]).select(
+        "position",
+        period.alias("periodo"),
+        formats.integer(F.col("sales_customers")).alias("clienti_con_acquisti"),
+        formats.euro(F.col("revenue")).alias("fatturato_totale"),
+        formats.integer(F.col("backlog_customers")).alias("clienti_con_ordini_aperti"),
+        formats.euro(F.col("backlog")).alias("backlog_totale"),
+        formats.integer(F.col("list_rows")).alias("indirizzi_email"),
+    )
+
+
 def mailing_report(mailing_list: DataFrame, collation: str = ITALIAN) -> DataFrame:
     """A mailing list as the five sorted text columns that ``LIST_HEADINGS`` names."""
     return mailing_list.orderBy(*list_order(collation)).select(

@@ -5,3 +5,28 @@ with amounts as doubles. Those that publish something take an ``output`` folder
 new one under ``spark.checkpoint.dir`` if none is given. Where plain SQL can state a result, the
 ``sql`` folder holds that statement under the query's name.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+MODULES = (
+    "mailing",
+    "customers",
+    "cleaning",
+    "workbooks",
+    "updates",
+    "analytics",
+    "matching",
+    "predictions",
+)
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{module}") for module in MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,8 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from clientela.operators import cleansing
 from clientela.operators.cleansing import Records
+from clientela.plans.joins import stack
 from clientela.plans.staging import scratch_folder
-from clientela.sources.store import Store
+from clientela.sources.store import Store, Table
 from clientela.sources.tables import CONTACT_ROWS, ORDER_ROWS, SHIPMENT_ROWS, SUPPRESSED_EMAILS
 
 # The default reporting period. Models learn up to the start of the year and are tested on it.
@@ -70,3 +71,14 @@ def with_joined_emails(directory: DataFrame) -> DataFrame:
     return directory.withColumns(
         {"emails": F.concat_ws(" ", "emails"), "email_count": F.size("emails").cast("bigint")}
     )
+
+
+def results_in_one_table(store: Store, tables: dict[str, Table], *scope: str) -> DataFrame:
+    """The four stored results, told apart by ``result``; ``subject`` is the year or customer."""
+    snapshot = store.snapshot()
+    tags = {"years": "year", "sales": "sales", "backlog": "backlog", "list": "list"}
+    tagged = (snapshot.read(tables[name]).withColumn("result", F.lit(tags[name])) for name in tags)
+    subject = F.coalesce("customer_code", F.col("year").cast("string"))
+    rows = stack(*tagged).withColumn("subject", subject).fillna({"email": ""})
+    keys = [*scope, "result", "subject", "email"]
+    return presented(rows, *keys, *rows.drop(*keys, "year", "customer_code").columns)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clientela.jobs import publish
 from clientela.operators import audience, reports, summaries, years
-from clientela.plans.joins import stack
 from clientela.plans.ordering import number_rows
 from clientela.queries.common import (
     LAST_YEAR,
@@ -15,8 +14,8 @@ from clientela.queries.common import (
     load_sales,
     open_store,
     presented,
+    results_in_one_table,
 )
-from clientela.sources.store import Store, Table
 from clientela.sources.tables import RECORD_TABLES
 
 SALES_COLUMNS = publish.RESULTS["sales"]
@@ -106,6 +105,11 @@ def totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(years.totals_by_year(load_records(spark, data_dir)))
 
 
+def totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures in Italian formats: all years first, then each year, newest first."""
+    return reports.totals_report(years.totals_by_year(load_records(spark, data_dir)))
+
+
 def customer_overview(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """One record per customer that joins its contacts, purchases, returns and backlog."""
     return presented(audience.customer_overview(load_records(spark, data_dir, year)))
@@ -128,14 +132,3 @@ def publish_customer_activity(
     inputs = publish.Inputs(*(table.location(data_dir) for table in RECORD_TABLES))
     publish.publish_activity(inputs, store, year)
     return results_in_one_table(store, publish.RESULT_TABLES)
-
-
-def results_in_one_table(store: Store, tables: dict[str, Table], *scope: str) -> DataFrame:
-    """The four stored results, told apart by ``result``; ``subject`` is the year or customer."""
-    snapshot = store.snapshot()
-    tags = {"years": "year", "sales": "sales", "backlog": "backlog", "list": "list"}
-    tagged = (snapshot.read(tables[name]).withColumn("result", F.lit(tags[name])) for name in tags)
-    subject = F.coalesce("customer_code", F.col("year").cast("string"))
-    rows = stack(*tagged).withColumn("subject", subject).fillna({"email": ""})
-    measures = [*SALES_COLUMNS[1:], *BACKLOG_COLUMNS[2:], "has_sales", "has_open_orders"]
-    return presented(rows, *scope, "result", "subject", "email", *measures)

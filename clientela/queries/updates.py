@@ -81,7 +81,7 @@ def apply_opt_outs(
     lists.apply_opt_outs(records.opt_outs.where(~is_early), store)
     snapshot = store.snapshot()
     return stack(
-        snapshot.read(lists.MAILING_LIST).withColumn("status", F.lit("kept")),
+        snapshot.read(publish.MAILING_LIST).withColumn("status", F.lit("kept")),
         snapshot.read(lists.REMOVALS).withColumn("status", F.lit("removed")),
     ).select("email", "customer_code", "status", "removed_at")
 

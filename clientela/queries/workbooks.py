@@ -14,9 +14,9 @@ from clientela.queries.common import (
     load_opt_outs,
     open_store,
     presented,
+    results_in_one_table,
     with_joined_emails,
 )
-from clientela.queries.customers import results_in_one_table
 from clientela.sources.tables import SHEET_ROWS, SUPPRESSED_EMAILS, WORKBOOK_FILES
 
 LINE = ["file_id", "row_index", "year", "customer_code", "customer_name"]

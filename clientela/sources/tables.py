@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clientela.functions.cells import CELL
+from clientela.functions.cells import CELL, utc_clock_time
 
 # A stream that has a long way to catch up commits after about this much input.
 BATCH_MEGABYTES = 65_536
@@ -68,7 +69,13 @@ RECORD_TABLES = (CONTACT_ROWS, SHIPMENT_ROWS, ORDER_ROWS, SUPPRESSED_EMAILS)
 
 
 def read_suppression_list(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet table with an ``email`` column, or a ``.txt`` file with one address per line."""
-    if location.lower().endswith(".txt"):
-        return spark.read.text(location).toDF("email")
-    return spark.read.parquet(location)
+    """A Parquet table with an ``email`` column, or a ``.txt`` file with one address per line.
+
+    Without an ``added_at`` column, the requests date from when their file was last changed.
+    """
+    is_text = location.lower().endswith(".txt")
+    rows = spark.read.load(location, "text" if is_text else "parquet")
+    if "added_at" not in rows.columns:
+        changed = F.col("_metadata.file_modification_time")
+        rows = rows.withColumn("added_at", utc_clock_time(changed))
+    return rows.withColumnRenamed("value", "email") if is_text else rows

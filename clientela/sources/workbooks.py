@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 DECODED_COLUMNS = f"sheet string, sheet_index int, row_index int, cells array<{CELL}>, error string"
 ROWS_PER_BATCH = 4096
+XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_TRIGGER = 100_000
 
 
 def read_xlsx_files(spark: SparkSession, location: str, kind: str | None = None) -> DataFrame:
@@ -27,10 +30,18 @@ def read_xlsx_files(spark: SparkSession, location: str, kind: str | None = None)
 
     With a ``kind`` they are all of that kind and in batch 0. Without one, both are taken from the
     path: ``[<batch number>/]<kind>/<name>.xlsx``. A file gets a new ``file_id`` when it changes.
+    Spark does not list files of zero bytes.
     """
-    files = spark.read.load(
-        location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
-    )
+    return _as_uploads(spark.read.load(location, "binaryFile", **XLSX_FILES), kind)
+
+
+def stream_xlsx_files(spark: SparkSession, location: str, kind: str | None = None) -> DataFrame:
+    """:func:`read_xlsx_files` as a stream. It takes each path once; move files in when complete."""
+    reader = spark.readStream.schema(FILE_COLUMNS).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    return _as_uploads(reader.load(location, "binaryFile", **XLSX_FILES), kind)
+
+
+def _as_uploads(files: DataFrame, kind: str | None) -> DataFrame:
     parent, grandparent = (F.try_element_at(F.split("path", "/"), F.lit(up)) for up in (-2, -3))
     batch_id = F.lit(0) if kind else F.zeroifnull(grandparent.try_cast("bigint"))
     return files.select(

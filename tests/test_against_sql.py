@@ -2,8 +2,7 @@
 
 import pytest
 
-from clientela.cli import named_queries
-from clientela.queries import sql
+from clientela.queries import named_queries, sql
 from tests.support import assert_same_rows, database, run_ahead, tuples
 
 QUERIES = named_queries()

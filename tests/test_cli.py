@@ -56,15 +56,46 @@ def test_missing_inputs_are_named(run, tmp_path, command):
     assert outcome == (1, "error: missing inputs: contacts, orders\n")
 
 
-def test_published_tables_can_be_exported_for_another_year(run, tmp_path):
+def test_published_tables_serve_later_lists_and_respect_later_opt_outs(run, tmp_path):
     data, output = write_tables(tmp_path, **example.TABLES), ("--output", tmp_path / "out")
     assert run("export", *output) == (1, "error: nothing has been published there yet\n")
     tables = {**ROWS, "suppressed": "suppressed_emails"}
     inputs = [f"--{option}={data}/{name}.parquet" for option, name in tables.items()]
     assert run("publish", *inputs, *output) == (0, "")
+
+    (tmp_path / "new.txt").write_text("beta@beta.example")
+    assert run("opt-out", tmp_path / "new.txt", *output) == (0, "")
+    assert "beta@" in run("show", "removals", *output)[1]
+    assert "beta@" not in run("show", "list", *output)[1]
+
     assert run("export", "--formats", "txt", "--year", 2025, *output)[0] == 0
     (file,) = Path(run("where", "txt", *output)[1].strip()).glob("part-*")
-    assert file.read_text().split() == [row[0] for row in example.LISTS[2025]]
+    assert file.read_text().split() == ["acquisti@alfa.example", "info@alfa.example"]
+    assert run("yearly-lists", "--year", 2026, *output) == (0, "")
+    assert "gamma@" in run("show", "yearly_lists", *output)[1]
+
+
+def test_workbooks_of_one_kind_are_loaded_once(run, inbox, tmp_path):
+    output = "--output", tmp_path / "out"
+    for _ in range(2):
+        assert run("load", "orders", "--orders", inbox / "12/orders", *output) == (0, "")
+    assert run("compact", "workbook_open_lines", *output) == (0, "")
+    assert run("show", "workbook_open_lines", *output)[1].count("Gamma Srl") == 1
+
+
+def test_a_watched_folder_is_taken_in(run, inbox, tmp_path):
+    output = "--output", tmp_path / "out"
+    (inbox / "12/sales/damaged.xlsx").write_text("made up for the test")
+    assert run("watch", inbox, *output) == (0, "")
+    assert "Orfano" in run("show", "received_sales", *output)[1]
+    assert "unreadable" in run("show", "quarantined_files", *output)[1]
+
+
+def test_a_load_is_merged_once(run, tmp_path):
+    data, output = write_tables(tmp_path, **example.TABLES), ("--output", tmp_path / "out")
+    for _ in range(2):
+        assert run("merge", "sales", f"{data}/shipment_rows.parquet", *output) == (0, "")
+    assert "749.5" in run("show", "yearly_sales", *output)[1]
 
 
 def test_a_query_takes_parameters(run, spark, tmp_path):

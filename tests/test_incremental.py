@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from clientela.jobs import incremental, lists
+from clientela.jobs import incremental, lists, publish
 from clientela.operators.cleansing import read_opt_outs
 from clientela.sources.store import Commit
 from tests import example
@@ -50,7 +50,7 @@ def test_opt_outs_can_be_applied_twice(spark, store):
     lists.publish_list(example.records(spark), store)
     for _ in range(2):
         lists.apply_opt_outs(read_opt_outs(frame(spark, "suppressed_emails", requests)), store)
-        assert_same_rows(tuples(store.read(lists.MAILING_LIST)), example.FULL_LIST[:3])
+        assert_same_rows(tuples(store.read(publish.MAILING_LIST)), example.FULL_LIST[:3])
         removals = tuples(store.read(lists.REMOVALS), "customer_code", "removed_at")
         assert sorted(removals) == [("101", datetime(2026, 2, 1)), ("106", datetime(2026, 2, 1))]
 

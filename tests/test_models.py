@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clientela.cli import named_queries
 from clientela.models import demand, recommendations, repurchase, segments
 from clientela.operators.cleansing import clean_sales
 from clientela.operators.purchases import buyer_profiles, customer_days
-from clientela.queries import sql
+from clientela.queries import named_queries, sql
 from clientela.queries.common import AS_OF, CUTOFF, load_sales
 from tests.support import database, frame, run_ahead, tuples
 

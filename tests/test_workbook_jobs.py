@@ -3,10 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from clientela.cli import named_queries
 from clientela.jobs import batches, workbook_loads
 from clientela.jobs.workbook_loads import SALES_TABLES
 from clientela.operators.cleansing import read_opt_outs
+from clientela.queries import named_queries
 from clientela.sources.store import Commit
 from tests.brute_force import Uploads
 from tests.support import assert_same_rows, export_file, frame, run_ahead, tuples
