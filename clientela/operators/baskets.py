@@ -1,26 +1,28 @@
-"""Items that customers buy together, counted exactly without pairing up whole baskets.
+"""Items that customers buy together, counted exactly however large a basket is.
 
 A basket is the distinct items that one customer bought on one day. Three exact steps keep the work
 from growing with the square of the largest basket:
 
 1. Items in fewer baskets than the minimum support cannot be in a frequent pair and are left out.
 2. A pair with support ``s`` shares a basket that is not among the ``s - 1`` largest of either
-   item. So each item sets that many of its large baskets aside; they propose no pairs, and are
+   item. So each item sets that many of its very large baskets aside; they propose no pairs, and are
    only looked up for the pairs that other baskets propose.
-3. Large baskets that remain are worked off in tiles, across many tasks.
+3. The other baskets travel as blocks of item numbers. A task counts the pairs of two blocks as it
+   goes, so its share of a basket is bounded and only counts are shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.purchases import dated, purchases, with_item
-from clientela.plans.joins import lookup, stack, tiled_pairs
-from clientela.plans.ordering import top_rows
-from clientela.plans.staging import stage
+from clientela.plans.joins import lookup, stack
+from clientela.plans.ordering import number_rows, top_rows
+from clientela.plans.staging import spread, stage
 
 BASKET = ["customer_code", "day"]
-MEMBERSHIP = [*BASKET, "item_code"]
-LARGE_BASKET = 100
+MEMBERSHIP = [*BASKET, "item"]
+BLOCK_SIZE = 1024
+LARGE_BASKET = 4096
 
 
 def items_bought_together(
@@ -30,53 +32,69 @@ def items_bought_together(
 
     ``large_basket`` only steers the work; the result is the same for any value.
     """
-    members = stage(with_item(dated(purchases(sales))).select(*MEMBERSHIP).distinct())
-    baskets = stage(members.groupBy(*BASKET).agg(F.count("*").alias("size")))
-    items = members.groupBy("item_code").agg(F.count("*").alias("baskets"))
-    items = items.where(F.col("baskets") >= min_support)
+    lines = stage(with_item(dated(purchases(sales))).select(*BASKET, "item_code").distinct())
+    baskets = lines.groupBy(*BASKET).agg(F.count("*").alias("size"))
     basket_count, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
 
-    frequent = lookup(members, items, ["item_code"], "left_semi")
-    sized = lookup(frequent, baskets.where(F.col("size") > 1), BASKET)
+    frequent = lines.groupBy("item_code").count().where(F.col("count") >= min_support)
+    items = number_rows(frequent, [F.desc("count"), "item_code"]).select(
+        F.col("position").alias("item"), "item_code", F.struct("item_code", "count").alias("facts")
+    )
+    members = lookup(lines, items, ["item_code"]).select(*MEMBERSHIP)
     if largest > large_basket:
-        support = _support_with_large_baskets(stage(sized), min_support, large_basket)
+        large = baskets.where(F.col("size") > large_basket)
+        support = _support_with_large_baskets(stage(members), large, min_support)
     else:
-        support = _support(sized)
+        support = _support(members)
 
     pairs = support.where(F.col("baskets") >= min_support)
     for side in ("a", "b"):
-        pairs = lookup(pairs, items.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets").cast("double") * basket_count / expected)
+        pairs = lookup(pairs, items.select("item", "facts").toDF(side, f"facts_{side}"), [side])
+    a, b = F.least("facts_a", "facts_b"), F.greatest("facts_a", "facts_b")
+    expected = a["count"].cast("double") * b["count"]
+    return pairs.select(
+        a["item_code"].alias("item_a"),
+        b["item_code"].alias("item_b"),
+        "baskets",
+        a["count"].alias("baskets_a"),
+        b["count"].alias("baskets_b"),
+        (F.col("baskets").cast("double") * basket_count / expected).alias("lift"),
+    )
 
 
 def _support(members: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(members, BASKET, F.col("item_code"), F.col("size"))
-    pair = F.col("a").alias("item_a"), F.col("b").alias("item_b")
-    return pairs.groupBy(*pair).agg(F.count("*").alias("baskets"))
+    """For item numbers ``a`` < ``b``, the number of ``baskets`` that hold both."""
+    block = F.floor(F.col("item") / BLOCK_SIZE)
+    blocks = members.groupBy(*BASKET, block).agg(F.sort_array(F.collect_list("item")))
+    lower, upper = blocks.toDF(*BASKET, "i", "lower"), blocks.toDF(*BASKET, "j", "upper")
+    has_pairs = F.array_min("lower") < F.array_max("upper")
+    tiles = lower.join(upper.hint("merge"), BASKET).where(has_pairs)
+    return (
+        spread(tiles, *BASKET, "i", "j")
+        .select(F.explode("lower").alias("a"), "upper")
+        .select("a", F.explode("upper").alias("b"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("baskets"))
+    )
 
 
 def _support_with_large_baskets(
-    members: DataFrame, min_support: int, large_basket: int
+    members: DataFrame, large: DataFrame, min_support: int
 ) -> DataFrame:
-    large = members.where(F.col("size") > large_basket)
-    aside = top_rows(large, ["item_code"], [F.desc("size"), *BASKET], min_support - 1)
+    largest_first = [F.desc("size"), *BASKET]
+    aside = top_rows(lookup(members, large, BASKET), ["item"], largest_first, min_support - 1)
     aside = stage(aside.select(*MEMBERSHIP))
-    kept = stage(members.join(aside, MEMBERSHIP, "left_anti").select(*MEMBERSHIP))
-    sizes = kept.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    proposed = stage(_support(lookup(kept, sizes, BASKET)))
+    kept = stage(members.join(aside, MEMBERSHIP, "left_anti"))
+    proposed = stage(_support(kept))
 
     def shared_baskets(own: str, other: str, holders: DataFrame) -> DataFrame:
         """A row per basket that item ``own`` has set aside and in which ``other`` is held."""
-        probes = lookup(proposed, aside.withColumnRenamed("item_code", own), [own])
-        held = holders.withColumnRenamed("item_code", other)
+        probes = lookup(proposed, aside.withColumnRenamed("item", own), [own])
+        held = lookup(holders, large, BASKET, "left_semi").withColumnRenamed("item", other)
         hits = lookup(probes, held, [*BASKET, other], "left_semi")
-        return hits.select("item_a", "item_b", F.lit(1).alias("baskets"))
+        return hits.select("a", "b", F.lit(1).alias("baskets"))
 
     # The second lookup skips the baskets that both items have set aside: the first has those.
-    counts = stack(
-        proposed,
-        shared_baskets("item_a", "item_b", members),
-        shared_baskets("item_b", "item_a", kept),
-    )
-    return counts.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    counts = stack(proposed, shared_baskets("a", "b", members), shared_baskets("b", "a", kept))
+    return counts.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))

@@ -72,8 +72,7 @@ def reorder_intervals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def items_bought_together(spark: SparkSession, data_dir: str, min_support: int = 3) -> DataFrame:
     """Pairs of items that customers buy on the same day, for cross-selling."""
-    pairs = baskets.items_bought_together(load_sales(spark, data_dir), min_support)
-    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", "lift")
+    return baskets.items_bought_together(load_sales(spark, data_dir), min_support)
 
 
 def approx_active_customers(

@@ -6,7 +6,7 @@ the decoder in small Arrow batches.
 """
 
 from collections.abc import Collection, Iterator
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +19,7 @@ from clientela.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 
 DECODED_COLUMNS = f"sheet string, sheet_index int, row_index int, cells array<{CELL}>, error string"
-ROWS_PER_BATCH = 4096
+CELLS_PER_BATCH = 50_000
 XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_TRIGGER = 100_000
@@ -91,10 +91,21 @@ def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFra
             except Exception as error:
                 yield file_index, None, None, None, [], f"{type(error).__name__}: {error}"
 
+    def chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+        chunk, size = [], 0
+        for row in rows:
+            *_, cells, _ = row
+            chunk.append(row)
+            size += len(cells) + 1
+            if size >= CELLS_PER_BATCH:
+                yield chunk
+                chunk, size = [], 0
+        if chunk:
+            yield chunk
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
-            rows = sheet_rows(files)
-            while chunk := list(islice(rows, ROWS_PER_BATCH)):
+            for chunk in chunks(sheet_rows(files)):
                 file_indexes, names, sheet_indexes, row_indexes, cells, errors = zip(*chunk)
                 fields = list(zip(*chain.from_iterable(cells))) or [()] * len(cell_types)
                 values = pa.StructArray.from_arrays(

@@ -111,8 +111,9 @@ def test_the_similarity_join_misses_nothing(spark, monkeypatch, threshold, crowd
     assert_same_rows(tuples(similar_sets(rows, threshold, crowded)), expected)
 
 
-@pytest.mark.parametrize(("data", "large_basket"), [("small", 4), ("awkward", 1)])
-def test_setting_large_baskets_aside_changes_no_count(spark, data_dirs, data, large_basket):
+@pytest.mark.parametrize(("data", "large_basket"), [("small", 4), ("small", 99), ("awkward", 1)])
+def test_cutting_baskets_up_changes_no_count(spark, data_dirs, monkeypatch, data, large_basket):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 3)
     pairs = baskets.items_bought_together(load_sales(spark, data_dirs[data]), 3, large_basket)
     expected = database(data_dirs[data]).sql(sql.statement("items_bought_together"))
     assert_same_rows(tuples(pairs, *expected.columns), expected.fetchall())

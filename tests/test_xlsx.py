@@ -112,7 +112,7 @@ def test_damage_in_a_sheet_that_is_not_needed_still_counts(spark):
 
 
 def test_a_long_sheet_spans_several_batches(spark):
-    length = 2 * workbooks.ROWS_PER_BATCH + 1
+    length = workbooks.CELLS_PER_BATCH + 1
     content = workbook({"S": [[number] for number in range(length)]})
     rows = workbooks.decode(frame(spark, "workbook_files", [{"content": content}]))
     assert rows.where("cells[0].num = row_index").count() == length
