@@ -130,7 +130,7 @@ def of_year(lines: DataFrame, year: int | None) -> DataFrame:
 
 def clean_contacts(contact_rows: DataFrame) -> DataFrame:
     """The contact rows that name a customer, whatever their address is like."""
-    return keyed_rows(read_contacts(contact_rows))
+    return keyed_rows(read_contacts(contact_rows.where(F.col("customer_code").isNotNull())))
 
 
 def clean_sales(shipment_rows: DataFrame, year: int | None = None) -> DataFrame:

@@ -38,11 +38,8 @@ def usable_addresses(contacts: DataFrame, opt_outs: DataFrame, by: Sequence[str]
 
     An address that several customers share stays with each of them.
     """
-    return (
-        suppress_emails(valid_emails(contacts), opt_outs)
-        .groupBy(*by, "customer_code", "email")
-        .agg(F.min("row_id").alias("address_row_id"))
-    )
+    addresses = valid_emails(contacts).groupBy(*by, "customer_code", "email")
+    return suppress_emails(addresses.agg(F.min("row_id").alias("address_row_id")), opt_outs)
 
 
 def contact_directory(contacts: DataFrame, opt_outs: DataFrame) -> DataFrame:

@@ -66,13 +66,10 @@ def backlog_measures(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Orders are told apart by number alone, so one that is reused in a later year counts once, and
     a line without a number adds to the backlog but not to the count.
     """
-    per_order = orders.groupBy(*by, "customer_code", "customer_name", "order_no").agg(
-        F.min("row_id").alias("row_id"), F.sum("open_amount").alias("backlog")
-    )
-    return per_order.groupBy(*by, "customer_code").agg(
+    return orders.groupBy(*by, "customer_code").agg(
         *name_measures(F.col("row_id"), "row_id"),
         F.count_distinct(non_empty("order_no")).alias("open_orders"),
-        F.sum("backlog").cast(TOTAL).alias("backlog"),
+        F.sum("open_amount").alias("backlog"),
     )
 
 

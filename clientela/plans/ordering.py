@@ -22,6 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``rows`` sorted by ``order``, which must have no ties, with ``position`` from 1 in front."""
     ranged = stage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     slice_id = F.shiftright("_id", ROW_BITS).cast("int")
+    # One count per partition is all that is collected.
     sizes = dict(ranged.groupBy(slice_id).count().collect())
     slices = range(max(sizes, default=0))
     starts = accumulate((sizes.get(index, 0) for index in slices), initial=1)

@@ -59,7 +59,7 @@ class Snapshot:
         return self._state["applied"].get(load, -1) >= sequence
 
     def folder(self, table: Table) -> str:
-        """Where the files of a result are that is only ever replaced whole, such as an export."""
+        """The folder of a result that is in one piece, such as an export or a model."""
         entry = self._entry(table)
         if len(entry["rows"]) > 1 or entry["deletes"]:
             raise StoreError(f"{table.name} is made of several folders and has to be read")

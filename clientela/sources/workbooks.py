@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 DECODED_COLUMNS = f"sheet string, sheet_index int, row_index int, cells array<{CELL}>, error string"
 CELLS_PER_BATCH = 50_000
+SPLITS_PER_CORE = 4
 XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_TRIGGER = 100_000
@@ -55,11 +56,15 @@ def _as_uploads(files: DataFrame, kind: str | None) -> DataFrame:
 
 
 def balanced(uploads: DataFrame) -> DataFrame:
-    """Give every core some files. Spark sizes a scan by bytes, but a zipped byte is much work."""
+    """Give every core some files. Spark sizes a scan by bytes, but a zipped byte is much work.
+
+    A scan with only a few splits per core is shuffled, since some of its splits may be empty.
+    """
     cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() >= cores:
+    splits = uploads.rdd.getNumPartitions()
+    if splits >= cores * SPLITS_PER_CORE:
         return uploads
-    return uploads.repartition(cores, "file_id")
+    return uploads.repartition(max(cores, splits), "file_id")
 
 
 def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
