@@ -47,9 +47,8 @@ def master_records(contacts: DataFrame, sales: DataFrame, orders: DataFrame) ->
     has one, its name. ``evidence`` tells why a customer was merged, and is ``''`` if it was not.
     """
     customers = stage(_customers(contacts, sales, orders))
-    links = weigh_links(customers, contacts, sales, orders)
-    links = stage(links.where(F.col("points") >= POINTS_TO_MERGE))
-    roots = connected_components(links.select(*LINK)).toDF("customer_code", "root")
+    weighed = weigh_links(customers, contacts, sales, orders)
+    roots, links = _firms(stage(weighed.where(F.col("points") >= POINTS_TO_MERGE)))
     reasons = (
         links.withColumn("customer_code", F.explode(F.array(*LINK)))
         .groupBy("customer_code")
@@ -72,10 +71,33 @@ def master_records(contacts: DataFrame, sales: DataFrame, orders: DataFrame) ->
     return lookup(described.fillna({"evidence": ""}), masters, ["root"]).drop("root")
 
 
+def _firms(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each merged customer, and the links that were followed.
+
+    A customer without a name agrees with every name, so it must not tie firms together. It joins
+    a firm only if all of its links lead there.
+    """
+    named = links.where(F.col("nameless").isNull())
+    roots = connected_components(named.select(*LINK)).toDF("customer_code", "root")
+    partner = F.coalesce(F.nullif("code_a", "nameless"), "code_b")
+    blind = links.dropna(subset="nameless").withColumn("customer_code", partner)
+    firm = F.coalesce("root", "customer_code")
+    adopted = stage(
+        lookup(blind, roots, ["customer_code"], "left")
+        .groupBy("nameless")
+        .agg(F.when(F.min(firm) == F.max(firm), F.min(firm)).alias("root"))
+        .dropna()
+    )
+    return roots.union(adopted), named.union(links.join(adopted, "nameless").select(*links.columns))
+
+
 def weigh_links(
     customers: DataFrame, contacts: DataFrame, sales: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Pairs of customers that may be one firm, with their ``evidence`` and its ``points``."""
+    """Pairs of customers that may be one firm, with their ``evidence`` and its ``points``.
+
+    At most one of a pair has no name, and then ``nameless`` is its code.
+    """
     bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
     items = stage(with_item(bought).distinct())
     namesakes = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
@@ -87,7 +109,9 @@ def weigh_links(
     for side in ("a", "b"):
         columns = (f"{name}_{side}" for name in ("code", "core", "namesakes", "items"))
         links = lookup(links, sides.toDF(*columns), [f"code_{side}"])
+    links = links.where(F.greatest("core_a", "core_b") != "")
     links = stage(spread(links, *LINK).withColumn("names", _name_finding()))
+    nameless = (F.when(F.col(f"core_{side}") == "", F.col(f"code_{side}")) for side in ("a", "b"))
 
     enough = F.greatest(F.lit(SHARED_ITEMS), F.least("items_a", "items_b") * SHARED_ITEM_SHARE)
     findings = F.array(
@@ -100,7 +124,12 @@ def weigh_links(
     return (
         links.join(_common_items(links, items), LINK, "left")
         .withColumn("findings", F.array_compact(findings))
-        .select(*LINK, F.concat_ws(", ", "findings").alias("evidence"), points.alias("points"))
+        .select(
+            *LINK,
+            F.concat_ws(", ", "findings").alias("evidence"),
+            points.alias("points"),
+            F.coalesce(*nameless).alias("nameless"),
+        )
     )
 
 

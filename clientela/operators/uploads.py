@@ -13,7 +13,7 @@ from clientela.layouts import CONTACTS, KINDS, LAYOUTS, ORDERS, SALES, Layout
 from clientela.operators import sheets
 from clientela.operators.cleansing import CLEANERS, Records
 from clientela.plans.joins import lookup
-from clientela.plans.staging import stage, stage_as_table
+from clientela.plans.staging import stage
 from clientela.sources import workbooks
 
 UPLOAD = ["file_id", "batch_id", "kind", "path", "uploaded_at"]
@@ -91,7 +91,7 @@ class Intake:
     @classmethod
     def of(cls, uploads: DataFrame) -> "Intake":
         """Decode and check ``uploads``. Decoding is the costly step, so its result is staged."""
-        rows = stage_as_table(_wanted_sheet_rows(uploads))
+        rows = stage(_wanted_sheet_rows(uploads))
         return cls(rows, stage(sheets.inspect_workbooks(rows, UPLOAD)))
 
     def of_accepted(self, batches: DataFrame) -> "Intake":

@@ -1,9 +1,11 @@
 """Keep intermediate results where they outlive any executor, and keep all executors busy."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, setting = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if setting:
+        if in_use is None or f"{posixpath.normpath(urlsplit(setting).path)}/" not in in_use:
+            context.setCheckpointDir(setting)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="clientela-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clientela-"))
     return context.getCheckpointDir()
 
 

@@ -143,7 +143,7 @@ def run_ahead(request, run):
     items = (item for item in request.session.items if item.module is request.module)
     cases = (item.callspec.params for item in items if hasattr(item, "callspec"))
     keys = [(case["name"], case["data"]) for case in cases if {"name", "data"} <= set(case)]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {key: pool.submit(run, *key) for key in keys}
     finally:

@@ -22,6 +22,7 @@ FIRMS = [
     (41, "Condominio Aurora 2", None),
     (50, "Panificio Sole", "socio@posta.example"),
     (51, "Autorimessa Luna", "socio@posta.example"),
+    (52, None, "socio@posta.example"),
     *((60 + number, None, "studio@contabile.example") for number in range(6)),
     *((70 + number, "Cliente generico al banco", None) for number in range(6)),
 ]

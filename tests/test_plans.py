@@ -155,7 +155,7 @@ def stand_in_session(master, setting):
     context = SimpleNamespace(
         master=master,
         setCheckpointDir=folders.append,
-        getCheckpointDir=lambda: folders[0] if folders else None,
+        getCheckpointDir=lambda: folders[-1] if folders else None,
     )
     return SimpleNamespace(sparkContext=context, conf={staging.CHECKPOINT_SETTING: setting})
 
@@ -164,3 +164,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert staging.shared_folder(stand_in_session("yarn", "hdfs:///work")) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         staging.shared_folder(stand_in_session("yarn", None))
+
+
+def test_the_setting_wins_over_a_folder_that_was_chosen_earlier():
+    session = stand_in_session("local[2]", None)
+    session.sparkContext.setCheckpointDir("file:/elsewhere/1")
+    assert staging.shared_folder(session) == "file:/elsewhere/1"
+    session.conf[staging.CHECKPOINT_SETTING] = "file:///elsewhere/"
+    assert staging.shared_folder(session) == "file:/elsewhere/1"
+    session.conf[staging.CHECKPOINT_SETTING] = "hdfs:///work"
+    assert staging.shared_folder(session) == "hdfs:///work"
