@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.cells import is_filled
-from clientela.functions.measures import total
+from clientela.functions.measures import first_name, total
 from clientela.layouts import CONTACTS, ORDERS, SALES, Layout
-from clientela.operators.directory import contact_directory
+from clientela.operators.directory import usable_addresses
 from clientela.operators.sheets import flat_cell
 from clientela.operators.uploads import UPLOAD, Intake, current_uploads, latest_uploads
 from clientela.plans.joins import lookup, stack
@@ -20,6 +20,7 @@ PATH = ("batch_id", "path")
 SHEETS = Table("sheets")
 UNREADABLE = Table("unreadable_files")
 DIRECTORY = Table("directory")
+ADDRESSES = Table("directory_addresses")
 CONTACT_QUARANTINE = Table("contact_quarantine")
 
 
@@ -106,11 +107,16 @@ def sales_by_path(store: Store) -> DataFrame:
 
 
 def load_directory(uploads: DataFrame, opt_outs: DataFrame, store: Store) -> None:
-    """Replace ``DIRECTORY`` by the customers of all current, sound contacts workbooks."""
+    """Replace ``DIRECTORY`` and its ``ADDRESSES`` from all current, sound contacts workbooks."""
     intake = Intake.of(current_uploads(uploads.where(F.col("kind") == CONTACTS.kind)))
     contacts = stage(intake.cleaned_rows(CONTACTS))
-    files = contacts.groupBy("customer_code").agg(F.count_distinct("file_id").alias("files"))
-    directory = contact_directory(contacts, opt_outs).join(files, "customer_code")
+    tables = {
+        DIRECTORY: contacts.groupBy("customer_code").agg(
+            first_name(F.col("row_id")).alias("customer_name"),
+            F.count_distinct("file_id").alias("files"),
+        ),
+        ADDRESSES: usable_addresses(contacts, opt_outs).select("customer_code", "email"),
+        CONTACT_QUARANTINE: intake.faulty_files(),
+    }
     with store.commit() as commit:
-        commit.replace(DIRECTORY, directory)
-        commit.replace(CONTACT_QUARANTINE, intake.faulty_files())
+        concurrently(store.spark, commit.replace, tables, tables.values())

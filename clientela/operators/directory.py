@@ -43,21 +43,23 @@ def usable_addresses(contacts: DataFrame, opt_outs: DataFrame, by: Sequence[str]
 
 
 def contact_directory(contacts: DataFrame, opt_outs: DataFrame) -> DataFrame:
-    """One row per customer with its name and the sorted array of its usable ``emails``.
+    """One row per customer with its name, its usable ``emails`` and their ``email_count``.
 
-    A row with a bad address still supplies the customer and its name. This is the only operator
-    that gathers a customer's addresses, because its result is one value holding them; everything
-    else works on :func:`usable_addresses`, row by row.
+    A row with a bad address still supplies the customer and its name.
     """
-    addresses = (
-        usable_addresses(contacts, opt_outs)
-        .groupBy("customer_code")
-        .agg(F.sort_array(F.collect_list("email")).alias("emails"))
-    )
-    directory = customer_names(contacts).join(addresses, "customer_code", "left")
-    return directory.select(
-        "customer_code",
-        "customer_name",
-        F.coalesce("emails", F.array()).alias("emails"),
-        "first_row_id",
+    customers = customer_names(contacts).drop("name_row_id")
+    return with_emails(customers, usable_addresses(contacts, opt_outs))
+
+
+def with_emails(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add each customer's addresses as one sorted, space-separated text, and their number.
+
+    This is for display, and the only place where a customer's addresses come together in one task,
+    as one value requires. Jobs store and join them row by row.
+    """
+    gathered = addresses.groupBy("customer_code").agg(
+        F.concat_ws(" ", F.sort_array(F.collect_list("email"))).alias("emails"),
+        F.count("*").alias("email_count"),
     )
+    described = customers.join(gathered, "customer_code", "left")
+    return described.fillna({"emails": "", "email_count": 0})

@@ -66,13 +66,6 @@ def presented(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_joined_emails(directory: DataFrame) -> DataFrame:
-    """A directory with its array of ``emails`` as one text, and their ``email_count``."""
-    return directory.withColumns(
-        {"emails": F.concat_ws(" ", "emails"), "email_count": F.size("emails").cast("bigint")}
-    )
-
-
 def results_in_one_table(store: Store, tables: dict[str, Table], *scope: str) -> DataFrame:
     """The four stored results, told apart by ``result``; ``subject`` is the year or customer."""
     snapshot = store.snapshot()

@@ -18,7 +18,6 @@ from clientela.queries.common import (
     load_records,
     open_store,
     presented,
-    with_joined_emails,
 )
 from clientela.sources import exports
 from clientela.sources.tables import CONTACT_ROWS
@@ -52,7 +51,7 @@ def suppress_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer of the contact book, with its name and its usable addresses."""
     inputs = load_contacts(spark, data_dir), load_opt_outs(spark, data_dir)
-    return with_joined_emails(directory.contact_directory(*inputs)).select(
+    return directory.contact_directory(*inputs).select(
         "customer_code", "customer_name", "emails", "email_count", "first_row_id"
     )
 

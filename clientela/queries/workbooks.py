@@ -7,7 +7,7 @@ from clientela.jobs import batches, workbook_loads
 from clientela.jobs.workbook_loads import ORDER_TABLES, SALES_TABLES, LineTables
 from clientela.layouts import CONTACTS, ORDERS, SALES, Layout
 from clientela.models.layout_recovery import recover_layouts
-from clientela.operators import sheets, uploads
+from clientela.operators import directory, sheets, uploads
 from clientela.plans.joins import stack
 from clientela.queries.common import (
     LAST_YEAR,
@@ -15,7 +15,6 @@ from clientela.queries.common import (
     open_store,
     presented,
     results_in_one_table,
-    with_joined_emails,
 )
 from clientela.sources.tables import SHEET_ROWS, SUPPRESSED_EMAILS, WORKBOOK_FILES
 
@@ -50,7 +49,8 @@ def load_contact_workbooks(
     store = open_store(spark, output)
     files, opt_outs = WORKBOOK_FILES.read(spark, data_dir), load_opt_outs(spark, data_dir)
     workbook_loads.load_directory(files, opt_outs, store)
-    return with_joined_emails(store.read(workbook_loads.DIRECTORY)).select(
+    stored = map(store.snapshot().read, (workbook_loads.DIRECTORY, workbook_loads.ADDRESSES))
+    return directory.with_emails(*stored).select(
         "customer_code", "customer_name", "emails", "email_count", "files"
     )
 

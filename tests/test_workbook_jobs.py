@@ -110,4 +110,5 @@ def test_faulty_contact_files_are_quarantined(spark, store):
         (2, "missing_columns", "CLIENTE, EMAIL"),
         (3, "unreadable", ""),
     ]
-    assert tuples(store.read(workbook_loads.DIRECTORY), "emails", "files") == [(["a@b.example"], 1)]
+    assert tuples(store.read(workbook_loads.DIRECTORY)) == [("1", "", 1)]
+    assert tuples(store.read(workbook_loads.ADDRESSES)) == [("1", "a@b.example")]
