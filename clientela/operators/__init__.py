@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They neither read nor publish anything."""
+"""Functions from DataFrames to DataFrames. They may stage results, but publish nothing."""

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One customer can own a third of all rows, so splitting a join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Cells compress very well; without this, tables look small enough to broadcast too soon.
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -82,7 +82,9 @@ def add_file(folder, name, rows):
     """Add one more file to a raw table that is a folder."""
     parts = Path(folder, f"{name}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table(name, rows), parts / "_next")
+    (parts / "_next").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def database(data_dir):

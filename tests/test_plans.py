@@ -12,13 +12,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.operators import baskets, summaries
+from clientela.operators.mailing import mailing_list
 from clientela.plans import joins, ordering, staging
 from clientela.plans.components import connected_components
 from clientela.plans.similarity import similar_sets
 from clientela.queries import sql
 from clientela.queries.common import load_orders, load_sales
+from tests import example
 from tests.support import assert_same_rows, database, settings, tuples
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    # A key is split along the tasks that wrote it, so the stage before must keep several.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def many_slices(spark):
@@ -120,19 +131,31 @@ def test_cutting_baskets_up_changes_no_count(spark, data_dirs, monkeypatch, data
 
 
 def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, capsys):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
         plan = explained(joined.groupBy("key").agg(F.max(F.col("id") + F.col("count"))), capsys)
     assert "skew=true" in plan
 
 
+def test_a_lookup_never_broadcasts_its_rows(spark, capsys):
+    rows, table = spark.range(1).toDF("key"), spark.range(100).toDF("key")
+    plan = explained(joins.lookup(rows, table, ["key"]), capsys)
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_the_mailing_list_splits_a_hot_customer_and_a_hot_address(spark, capsys):
+    contacts = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS row_id",
+        "string(if(id % 2 = 0, 101, id)) AS customer_code",
+        "'' AS customer_name",
+        "concat(if(id % 2 = 0, id, 1), '@x.example') AS email",
+    )
+    with settings(spark, AS_IF_LARGE):
+        plan = explained(mailing_list(example.records(spark)._replace(contacts=contacts)), capsys)
+    assert re.search(r"skew=true\) LeftAnti", plan) and re.search(r"skew=true\) LeftOuter", plan)
+
+
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dirs, capsys):
     for load in (load_sales, load_orders):
         code = explained(load(spark, data_dirs["small"], 2026), capsys, "codegen")

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from clientela.queries import sql, updates
 from clientela.sources.store import Store
+from clientela.sources.tables import ORDER_ROWS
+from clientela.streaming.summaries import LIVE_BACKLOG, stream_backlog
 from tests import awkward
 from tests.brute_force import Uploads
 from tests.support import add_file, assert_same_rows, database, tuples
@@ -101,3 +103,20 @@ def test_the_live_list_inserts_updates_and_deletes(spark, tmp_path):
         shipment_rows=[{**one, "customer_name": "Buying"}],
         suppressed_emails=[{"email": "A@x.example"}],
     ) == [("b@x.example", "Buying", True, True)]
+
+
+def test_a_running_stream_counts_an_order_once_across_batches(spark, store, tmp_path):
+    def line(row_id, order_no, item):
+        order = {"customer_code": 1, "order_no": order_no}
+        return {**order, "row_id": row_id, "item_code": item, "open_amount": 10}
+
+    add_file(tmp_path, "order_rows", [line(5, 7, "C"), line(6, 7, "D")])
+    query = stream_backlog(ORDER_ROWS.stream(spark, str(tmp_path)), store, every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, "order_rows", [line(1, 7, "A"), line(2, 8, "B")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    summary = tuples(store.read(LIVE_BACKLOG), "open_orders", "backlog", "item_preview")
+    assert summary == [(2, 40, "A · B · C …")]
