@@ -4,13 +4,10 @@ Each partition becomes a file of its own in a folder that must not exist yet. If
 sorted, the files hold them in that order when taken in name order.
 """
 
-import re
-import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain, islice
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +15,10 @@ from pyspark.sql import functions as F
 from clientela.plans.ordering import number_rows
 from clientela.sources import workbooks, xlsx
 from clientela.sources.filesystem import Folder
+from clientela.sources.task_files import Batches, TaskFolder, task_folder, write_files
 
 BYTE_ORDER_MARK = "\ufeff"
+XLSX_NAME = "part-{:06d}-{:04d}.xlsx"
 
 
 def write_csv(rows: DataFrame, folder: str, headings: Sequence[str]) -> None:
@@ -75,33 +74,27 @@ def write_xlsx(
 ) -> None:
     """Workbooks of one sheet each, with a header and at most ``rows_per_file`` further rows.
 
-    Tasks write under hidden names of their own. Only the files of the attempts that Spark accepts
-    get their final names, so retried and speculative tasks add nothing.
+    Without any rows there is one workbook, which holds only the header.
     """
-    target = Folder(rows.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    location = re.sub(r"^s3[an]:", "s3:", target.uri())
-
-    def write_file(body: Iterator[Sequence[str]]) -> str:
-        files, path = pyarrow.fs.FileSystem.from_uri(location)
-        files.create_dir(path)
-        draft = f"_draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(f"{path}/{draft}") as stream:
+
+    def write_file(target: TaskFolder, body: Iterator[Sequence[str]]) -> str:
+        draft, stream = target.create_draft()
+        with stream:
             xlsx.write_workbook(stream, sheet, chain([headings], body))
         return draft
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(target: TaskFolder, batches: Batches) -> Batches:
         partition = TaskContext.get().partitionId()
         records = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for number, first in enumerate(records):
-            draft = write_file(chain([first], islice(records, rows_per_file - 1)))
-            name = f"part-{partition:06d}-{number:04d}.xlsx"
+            draft = write_file(target, chain([first], islice(records, rows_per_file - 1)))
+            name = XLSX_NAME.format(partition, number)
             yield pa.record_batch({"draft": [draft], "name": [name]})
 
-    written = rows.fillna("").mapInArrow(write_partition, "draft string, name string").collect()
-    for draft, name in written or [(write_file(iter(())), "part-000000-0000.xlsx")]:
-        target.rename(draft, name)
+    spark = rows.sparkSession
+    if write_files(rows.fillna(""), folder, write_partition).isEmpty():
+        draft = write_file(task_folder(spark, folder), iter(()))
+        Folder(spark, folder).rename(draft, XLSX_NAME.format(0, 0))
 
 
 def read_xlsx(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
