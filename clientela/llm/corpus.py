@@ -9,9 +9,15 @@ A corpus is any table with an integer ``doc_id`` and a ``text``. Unless an opera
 - An empty table gives an empty result with the usual columns.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.plans.joins import lookup
+from clientela.plans.ordering import top_rows
 from clientela.plans.staging import stage_as_table
 
 # Findings are joined back to their rows by both, so rows that share an id are not confused.
@@ -20,6 +26,8 @@ ROW = ("doc_id", "text_key")
 BROADCAST_RECORDS = 500_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Value = TypeVar("Value")
+
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and a ``text`` that is never null."""
@@ -55,6 +63,22 @@ def join_side(rows: DataFrame, records: Column | None = None) -> DataFrame:
     return F.broadcast(table) if total <= BROADCAST_RECORDS else table
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Value]) -> Callable[[], Value]:
+    """A function for tasks that returns what ``make`` does, made only once in each worker.
+
+    ``make`` is broadcast with all that it refers to, which must be of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
+
+    def value() -> Value:
+        # A worker keeps a broadcast value from one task to the next.
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["recipe"])()
+        return shared.value["made"]
+
+    return value
+
+
 def only(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``docs`` that an operator's result ``rows`` mention, with all their columns."""
     return _filter(docs, rows, "left_semi")
@@ -72,10 +96,11 @@ def _filter(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, same_id & same_text, how)
 
 
-def label_sample(labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the ``(doc_id, label)`` rows, chosen by a hash of the id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, chosen by a hash of the id.
 
     Null ids and labels other than 0 and 1 are ignored, and so is a document that has both labels.
+    Of several rows with one id, one is taken, and always the same.
     """
     label = F.col("label").cast("int")
     agreed = (
@@ -83,6 +108,7 @@ def label_sample(labels: DataFrame, limit: int) -> DataFrame:
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .drop("highest")
     )
-    return join_side(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    sample = join_side(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    examples = top_rows(lookup(texts(docs), sample, ["doc_id"]), ["doc_id"], ["text_key"], 1)
+    return examples.select("doc_id", "text", "label")

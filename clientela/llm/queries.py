@@ -12,6 +12,19 @@ from clientela.llm.decontamination import find_contamination
 from clientela.llm.exact_dedup import find_copies
 from clientela.llm.license_templates import BASE_PHRASES
 from clientela.llm.licenses import scan_licenses
+from clientela.llm.near_dedup import find_near_copies
+from clientela.llm.packing import pack_documents
+from clientela.llm.quality import score_quality, train_quality_model
+from clientela.llm.substring_dedup import remove_repeats
+from clientela.llm.token_files import read_token_files, write_token_files
+from clientela.llm.tokenizing import vocabulary_file
+from clientela.llm.toxicity import score_toxicity, train_toxicity_model
+from clientela.llm.warc_pages import archive_pages, restore_pages
+from clientela.plans.staging import scratch_folder
+
+# The vocabularies, and the ids that end a document, for packed sequences and for token files.
+PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
+FILE_VOCABULARY, FILE_END_ID = "byte_bpe_50k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the ``labels`` table, as ``doc_id`` and ``label``."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every page as it reads back from the WARC files that this writes to ``output``."""
+    folder = output or scratch_folder(spark, "warc")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    digests = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    restored = restore_pages(spark, folder, **digests)
+    return restored.select("page_id", *digests, "record_type", "refers_to")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of copies up to white space and the copy that stays."""
     return find_copies(read_table(spark, data_dir, "documents")).drop("text_key")
@@ -58,3 +85,57 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group under 80% similarity of four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_copies(docs, shingle_words=4).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13 or more in a row from an earlier one."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that has not seen the labels of a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = train_quality_model(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _with_prediction(score_quality(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest example, with the labels of a fifth of them unseen."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    nearest = F.get("evidence", 0)["doc_id"].alias("nearest_example")
+    return _with_prediction(score_toxicity(docs, model), held_out, nearest)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return _with_checksum(pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), PACKING_END_ID))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every document as it reads back from the token files that this writes to ``output``."""
+    docs, folder = read_table(spark, data_dir, "documents"), output or scratch_folder(spark, "tokens")
+    write_token_files(docs, folder, vocabulary_file(FILE_VOCABULARY), FILE_END_ID)
+    return _with_checksum(read_token_files(spark, folder))
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def _fold(count: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def _with_prediction(scores: DataFrame, held_out: Column, *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    is_unseen = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", is_unseen, "score", predicted, *more)
