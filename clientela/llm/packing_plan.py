@@ -9,6 +9,7 @@ true lengths. The work depends on the sequence length, not on the number of piec
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,12 +17,26 @@ CLASSES = 128
 # One step covers at most this share of any class, and covering all of it cuts its price by e**DECAY.
 STEP = 0.1
 DECAY = 2.0
-# Rounding is tried with two and with one place left open; which wastes less depends on the lengths.
-FREE_PLACES = (2, 1)
 
 Configuration = tuple[int, ...]
 
 
+class Rounding(NamedTuple):
+    """A way to round the program's solution.
+
+    Half of it is fixed, and the rest solved again, ``halvings`` times. The last ``free`` places of a
+    full configuration are refilled, and a gap of ``slack`` of a sequence is good enough for that.
+    """
+
+    halvings: int
+    free: int
+    slack: float
+
+
+# Tried in turn until one wastes no sequence. Exact fits use up short pieces, which may be scarce.
+ROUNDINGS = (Rounding(0, 2, 0), Rounding(5, 2, 0.001), Rounding(5, 1, 0.001))
+
+
 def plan_sequences(counts: np.ndarray) -> list[tuple[Configuration, int]]:
     """Configurations and how many sequences follow each; together they use every piece once.
 
@@ -30,12 +45,11 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[Configuration, int]]:
     capacity = len(counts) - 1
     classes = min(CLASSES, capacity)
     class_of = np.maximum(np.rint(np.arange(capacity + 1) * classes / capacity), 1).astype(int)
-    fractions = solve_relaxation(np.bincount(class_of, counts, classes + 1))
     fewest_possible = -(-int(counts @ np.arange(capacity + 1)) // capacity)
     plans = []
-    for free_places in FREE_PLACES:
+    for way in ROUNDINGS:
         plans.append(plan := Counter())
-        for lengths, copies in _rounded(fractions, counts.astype(np.int64), class_of, free_places):
+        for lengths, copies in _rounded(counts.astype(np.int64), class_of, way):
             plan[lengths] += copies
         if plan.total() == fewest_possible:
             break
@@ -73,40 +87,44 @@ def dearest_configuration(prices: np.ndarray) -> Configuration:
 
 
 def _rounded(
-    fractions: dict[Configuration, float], stock: np.ndarray, class_of: np.ndarray, free: int
+    stock: np.ndarray, class_of: np.ndarray, way: Rounding
 ) -> Iterator[tuple[Configuration, int]]:
     """Turn fractions into whole sequences, longest pieces first, drawing down ``stock``.
 
-    Each fraction's remainder is carried to the next. A class's pieces that its configurations leave
+    Each fraction's remainder is carried to the next. In the end, a class's pieces that are left
     over lead sequences of their own while shorter pieces are still there to fill them.
     """
-    carry = 0.5
-    for size in range(class_of[-1], 0, -1):
-        for configuration in sorted((c for c in fractions if c[0] == size), reverse=True):
-            due, carry = divmod(carry + fractions[configuration], 1)
-            yield from _sequences(configuration, int(due), stock, class_of, free)
-        yield from _sequences((size,), int(stock[class_of == size].sum()), stock, class_of, free)
+    for share in [0.5] * way.halvings + [1]:
+        fractions, carry = solve_relaxation(np.bincount(class_of, stock)), 0.5
+        for size in range(class_of[-1], 0, -1):
+            for configuration in sorted((c for c in fractions if c[0] == size), reverse=True):
+                due, carry = divmod(carry + share * fractions[configuration], 1)
+                yield from _sequences(configuration, int(due), stock, class_of, way)
+            if share == 1:
+                left_over = int(stock[class_of == size].sum())
+                yield from _sequences((size,), left_over, stock, class_of, way)
 
 
 def _sequences(
-    configuration: Configuration, due: int, stock: np.ndarray, class_of: np.ndarray, free: int
+    configuration: Configuration, due: int, stock: np.ndarray, class_of: np.ndarray, way: Rounding
 ) -> Iterator[tuple[Configuration, int]]:
     """Up to ``due`` sequences that follow a configuration, while its first class lasts.
 
     True lengths differ a little from their classes, so where a configuration is meant to be full,
-    its last ``free`` places, but never the first, go to whatever fills the remaining room best.
+    its last places, but never the first, go to whatever fills the remaining room best.
     """
     is_full = sum(configuration) == class_of[-1]
-    fixed = configuration[: max(len(configuration) - free, 1)] if is_full else configuration
+    fixed = configuration[: max(len(configuration) - way.free, 1)] if is_full else configuration
     while due and stock[class_of == configuration[0]].any():
         left, room, lengths = stock.copy(), len(stock) - 1, []
-        for size in fixed:
+        for place, size in enumerate(fixed):
             fitting = np.flatnonzero((class_of[: room + 1] == size) & (left[: room + 1] > 0))
             if len(fitting):
-                lengths.append(int(fitting[-1]))
-                left[fitting[-1]] -= 1
+                fair_share = room * size / sum(configuration[place:])
+                lengths.append(int(fitting[np.abs(fitting - fair_share).argmin()]))
+                left[lengths[-1]] -= 1
                 room -= lengths[-1]
-        uses = Counter(lengths + _fullest(room, left))
+        uses = Counter(lengths + _fullest(room, left, int(way.slack * len(stock))))
         copies = min(due, *(int(stock[length]) // count for length, count in uses.items()))
         for length, count in uses.items():
             stock[length] -= copies * count
@@ -114,14 +132,14 @@ def _sequences(
         yield tuple(sorted(uses.elements(), reverse=True)), copies
 
 
-def _fullest(room: int, stock: np.ndarray) -> list[int]:
+def _fullest(room: int, stock: np.ndarray, slack: int) -> list[int]:
     """The pieces in ``stock`` that fill ``room`` best, sparing the short ones: a subset sum."""
     reachable, within, steps = 1, (2 << room) - 1, []
     lengths = np.flatnonzero(stock[: room + 1])[::-1]
     for length in np.repeat(lengths, np.minimum(stock[lengths], room // lengths)).tolist():
         steps.append((length, reachable))
         reachable = (reachable | reachable << length) & within
-        if reachable >> room:
+        if reachable >> max(room - slack, 1):
             break
     total, chosen = reachable.bit_length() - 1, []
     for length, before in reversed(steps):
