@@ -87,8 +87,8 @@ def restore_pages(spark: SparkSession, folder: str, **of_payload: Column) -> Dat
     ]
 
     def records(kind: str, *columns: str) -> DataFrame:
-        scan = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns])
-        return scan.where(F.col("record_type") == kind)
+        is_wanted = F.col("record_type") == kind
+        return read_warc(spark, folder, is_wanted, ["record_type", "target_uri", "headers", *columns])
 
     values = (value.alias(name) for name, value in of_payload.items())
     responses = records("response", "record_id", "payload").select(*page, "record_id", *values)

@@ -14,12 +14,13 @@ from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clientela.llm.warc_records import http_message, read_records
+from clientela.plans.projection import fenced
 from clientela.sources.task_files import TaskFolder, task_folder
 
 COLUMNS = {
@@ -65,7 +66,10 @@ RECORD_BYTES = 1024
 
 
 def read_warc(
-    spark: SparkSession, location: str, columns: Sequence[str] = tuple(COLUMNS)
+    spark: SparkSession,
+    location: str,
+    where: Column | str = "true",
+    columns: Sequence[str] = tuple(COLUMNS),
 ) -> DataFrame:
     """One row per record of a WARC file, or of all ``.warc`` and ``.warc.gz`` files in a folder.
 
@@ -73,13 +77,14 @@ def read_warc(
     unless ``columns`` has it or ``http_status``. A missing header is null. An empty file or folder
     has no rows, and a damaged file fails the job with its name.
 
-    Call this once for each query: Spark keeps the filters that it last pushed into a Python source
-    with the loaded DataFrame.
+    Only records that meet ``where`` are returned, and it is pushed down. Later filters are not:
+    Spark remembers what it last pushed into a loaded Python source, and would apply one query's
+    filter to the next. ``spark.read.format("warc")`` pushes any filter, so load that once per query.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     folder = task_folder(spark, location)
-    return spark.read.load(
+    records = spark.read.load(
         folder.uri,
         WarcSource.name(),
         ", ".join(f"{name} {COLUMNS[name]}" for name in columns),
@@ -87,6 +92,7 @@ def read_warc(
         secretSettings=json.dumps(folder.settings),
         minPartitions=spark.sparkContext.defaultParallelism,
     )
+    return fenced(records.where(where))
 
 
 class WarcSource(DataSource):
