@@ -9,6 +9,9 @@ from clientela.functions.cells import CELL, utc_clock_time
 
 # A stream that has a long way to catch up commits after about this much input.
 BATCH_MEGABYTES = 65_536
+# By default a stream silently skips a new file that is dated a week before the newest one, and
+# moving or copying a file often keeps its date.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class RawTable:
         """The table as a stream of its files, about ``batch_megabytes`` of them at a time."""
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).options(**ANY_FILE_AGE)
         return reader.option("maxBytesPerTrigger", batch_megabytes * 2**20).parquet(pattern)
 
 

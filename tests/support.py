@@ -2,6 +2,8 @@
 
 import io
 import math
+import os
+import time
 import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -78,12 +80,18 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def add_file(folder, name, rows):
+def backdate(path, days):
+    then = time.time() - days * 86_400
+    os.utime(path, (then, then))
+
+
+def add_file(folder, name, rows, days_old=0):
     """Add one more file to a raw table that is a folder."""
     parts = Path(folder, f"{name}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     pq.write_table(table(name, rows), parts / "_next")
+    backdate(parts / "_next", days_old)
     (parts / "_next").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 

@@ -49,7 +49,10 @@ def crashing(after_commit):
 
 @pytest.fixture(scope="module")
 def outcomes(spark, tmp_path_factory):
-    """Each stream's result after four shuffled deliveries, with crashes in the middle two."""
+    """Each stream's result after four shuffled deliveries, with crashes in the middle two.
+
+    Each delivery is dated a year before the last, as files can be that are moved in.
+    """
     data, output = tmp_path_factory.mktemp("arrivals"), tmp_path_factory.mktemp("live")
     tables = awkward.tables()
     for rows in tables.values():
@@ -65,7 +68,7 @@ def outcomes(spark, tmp_path_factory):
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         for part in range(PARTS):
             for name, rows in tables.items():
-                add_file(data, name, rows[part::PARTS])
+                add_file(data, name, rows[part::PARTS], days_old=365 * part)
             if part in (1, 2):
                 with pytest.MonkeyPatch.context() as patch:
                     patch.setattr(Store, "commit", crashing(after_commit=part == 2))
