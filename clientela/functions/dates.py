@@ -14,10 +14,12 @@ FIRST_MOMENT, LAST_MOMENT = "0001-01-01", "9999-12-31 23:59:59.999999"
 PADDING = f"[{WHITESPACE_CLASS}]*+"
 # The two ways to write a date: day, month and year at the start of a text, or ISO 8601 throughout.
 DAY_FIRST = "^" + PADDING + r"(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})"
-ISO_DATE = rf"\d{{4}}(?:-\d\d){{0,2}}(?={PADDING}\z)"
-ISO_DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-ISO_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
-ISO_8601 = rf"^{PADDING}({ISO_DATE}|{ISO_DATE_TIME})(?:Z|({ISO_OFFSET}))?{PADDING}\z"
+ISO_DATE = rf"\d{{4}}-\d\d-\d\d|\d{{4}}(?:-\d\d)?(?={PADDING}\z)"
+# A time may stop at the hour or the minute, its last part may have a fraction, and 24:00 ends a day.
+ISO_CLOCK = r"(?:[01]\d|2[0-3])(?::[0-5]\d){0,2}|24(?::00){0,2}(?![.,]0*[1-9])"
+ISO_OFFSET = r"[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+ISO_TIME = rf"[T ]({ISO_CLOCK})(?:[.,](\d{{1,12}})\d*+)?(?:Z|({ISO_OFFSET}))?"
+ISO_8601 = rf"^{PADDING}({ISO_DATE})(?:{ISO_TIME})?{PADDING}\z"
 
 
 def timestamp(cell: Cell) -> Column:
@@ -56,9 +58,17 @@ def _day_first(text: Column) -> Column:
 
 
 def _iso(text: Column) -> Column:
-    local = F.regexp_extract(text, ISO_8601, 1).try_cast("timestamp_ntz")
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, ISO_8601, 2))
-    return F.convert_timezone(zone, F.lit("UTC"), local)
+    """The day, plus the clock and its fraction, less the offset."""
+    day, clock, digits, offset = (F.regexp_extract(text, ISO_8601, group) for group in (1, 2, 3, 4))
+    padded = F.overlay(F.lit("00:00:00"), clock, 1)
+    micros_per_unit = F.lit([0, 3_600_000_000, 60_000_000, 1_000_000])[
+        F.ceil(F.length(clock) / 3).cast("int")
+    ]
+    fraction = F.concat(F.lit("0."), digits).cast("decimal(12,12)") * micros_per_unit
+    ahead = F.regexp_replace(F.concat(offset, F.lit("0000")), r"^([+-]?\d\d):?(\d\d).*", "$1:$2")
+    local = day.try_cast("timestamp_ntz") + padded.cast("interval hour to second")
+    exact = F.timestamp_add("MICROSECOND", fraction.cast("bigint"), local)
+    return exact - ahead.cast("interval hour to minute")
 
 
 def _serial(days: Column) -> Column:

@@ -65,9 +65,9 @@ dated_cells AS NOT MATERIALIZED (
                 AS parts,
             regexp_extract(
                 trimmed,
-                '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)'
-                    || '(?:Z|([+-])(\d\d)(?::?(\d\d))?)?$',
-                ['clock', 'sign', 'hours', 'minutes']
+                '^(\d{4}-\d\d-\d\d)[T ](\d\d(?::[0-5]\d){0,2})(?:[.,](\d+))?'
+                    || '(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?$',
+                ['day', 'clock', 'fraction', 'sign', 'hours', 'minutes']
             ) AS iso
         FROM typed_cells
     )
@@ -91,7 +91,11 @@ read_cells AS NOT MATERIALIZED (
                     + to_months(written_month - 1) + to_days(written_day - 1)
                 WHEN regexp_full_match(trimmed, '\d{4}(-\d\d){0,2}')
                     THEN TRY_CAST(left(trimmed || '-01-01', 10) AS TIMESTAMP)
-                WHEN iso.clock <> '' THEN TRY_CAST(iso.clock AS TIMESTAMP) - to_minutes(
+                WHEN iso.clock <> '' AND rtrim(iso.clock || iso.fraction, ':0') <= '24'
+                THEN TRY_CAST(iso.day || ' ' || left(iso.clock || ':00:00', 8) AS TIMESTAMP)
+                    + to_microseconds(CAST(CAST(rpad(iso.fraction, 12, '0') AS BIGINT)
+                        * [3600, 60, 1][(length(iso.clock) + 1) // 3] // 1000000 AS BIGINT))
+                    - to_minutes(
                     CAST(iso.sign || '0' || iso.hours AS INTEGER) * 60
                     + CAST(iso.sign || '0' || iso.minutes AS INTEGER))
             END AS any_moment
@@ -110,7 +114,8 @@ shipments AS (
                 AS INTEGER) AS year,
             max(key_text) FILTER (name = 'customer_code') AS customer_code,
             max(label_text) FILTER (name = 'customer_name') AS customer_name,
-            left(max(label_text) FILTER (name = 'ship_type'), 1) IN ('R', 'r') AS is_return,
+            max(label_text) FILTER (name = 'ship_type') AS ship_type,
+            left(ship_type, 1) IN ('R', 'r') AS is_return,
             max(label_text) FILTER (name = 'item_code') AS item_code,
             max(label_text) FILTER (name = 'item_description') AS item_description,
             coalesce(max(number) FILTER (name = 'quantity'), 0) AS quantity,

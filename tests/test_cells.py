@@ -88,6 +88,17 @@ DATES = [
     ("2026-04-30T10:20:30+02:00", datetime(2026, 4, 30, 8, 20, 30)),
     ("2026-04-30 10:20-0330", datetime(2026, 4, 30, 13, 50)),
     ("2026-04-30T10:20:30.250Z", datetime(2026, 4, 30, 10, 20, 30, 250000)),
+    ("2025-03-01T24:00:00", datetime(2025, 3, 2)),
+    ("2025-03-01T10", datetime(2025, 3, 1, 10)),
+    ("2025-03-01T10-01", datetime(2025, 3, 1, 11)),
+    ("2025-03-01T10:20:30,5", datetime(2025, 3, 1, 10, 20, 30, 500000)),
+    ("2025-03-01T10:20.5", datetime(2025, 3, 1, 10, 20, 30)),
+    ("2025-03-01T10,25Z", datetime(2025, 3, 1, 10, 15)),
+    ("2025-03-01T10:00:00." + "9" * 40, datetime(2025, 3, 1, 10, 0, 0, 999999)),
+    ("2025-03-01T10:00:00+18:00", datetime(2025, 2, 28, 16)),
+    ("2025-03-01T10:00-00:30", datetime(2025, 3, 1, 10, 30)),
+    *((f"2025-03-01{junk}", None) for junk in ("T24:01", "T24:00:00.1", "T10:60", "T", "Z", "T1")),
+    *((junk, None) for junk in ("2025-03T10", "9999-12-31T24:00")),
     ("2024-03-10 02:30:00", datetime(2024, 3, 10, 2, 30)),
     *((junk, None) for junk in (0, 20261217, 9e17, True, None, "n/d", "10:20", "46142", "0000")),
     *((junk, None) for junk in ("2026-02-30", "32/12/9999", "2026-04-30T10:20+25:00")),
