@@ -1,10 +1,13 @@
 """Find the customer codes that stand for one firm, and merge them into master records.
 
-Names and shared mailboxes propose links. Each link earns points from the names, the mailboxes and
+A *clue* is a mailbox, an item, or nothing at all. The customers with the same name and clue are
+linked to one of them, their centre, and the centres of similar names with the same clue are linked
+to each other. So links grow with the clues, however many customers share one, and a centre is chosen
+by what it buys and holds, not by its code. Each link earns points from the names, the mailboxes and
 the items that both customers buy; links with enough points are followed to their components.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.measures import first_name, total
@@ -22,21 +25,18 @@ LEGAL_FORMS = r"\b(srls?|spa|snc|sas|soc coop|scarl|gmbh|ltd)\b"
 LONG_NAME = 10
 SHORTEST_NAME = 3
 SIMILAR_NAME = 0.7
-# A name or mailbox with more holders than this is a placeholder, an agent or an accountant.
-FEW_HOLDERS = 4
 # Habits agree if this many items, and this share of the shorter item list, are common.
 SHARED_ITEMS, SHARED_ITEM_SHARE = 3, 0.5
 
-POINTS = {
-    "same_name": 3,
-    "similar_name": 2,
-    "missing_name": 1,
-    "other_name": -1,
-    "shared_mailbox": 2,
-    "same_habits": 1,
-}
+POINTS = {"same_name": 2, "similar_name": 2, "missing_name": 1, "same_habits": 1}
+# A rare name says more than a placeholder does: its holders share this many further points.
+RARE_NAME_POINTS = 3
+# A mailbox's points are shared by the different names that hold it, and by two at the least. An
+# accountant's is then worth next to nothing, and a firm's own the same for any number of codes.
+MAILBOX_POINTS = 4
 POINTS_TO_MERGE = 3
 LINK = ["code_a", "code_b"]
+NO_CLUE = ""
 CUSTOMER_ITEM = ["customer_code", "item_code"]
 
 
@@ -100,36 +100,35 @@ def weigh_links(
     """
     bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
     items = stage(with_item(bought).distinct())
-    namesakes = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
-    sides = lookup(customers.select("customer_code", "core"), namesakes, ["core"]).join(
-        items.groupBy("customer_code").count(), "customer_code", "left"
-    )
-    proposals = stack(_name_links(customers), _mailbox_links(contacts))
-    links = proposals.groupBy(*LINK).agg(F.bool_or("by_mailbox").alias("by_mailbox"))
+    mailboxes = stage(valid_emails(contacts).select("customer_code", "email").distinct())
+    holders = stage(_clue_holders(customers, items, mailboxes))
+    names = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
+    sides = lookup(holders.where(F.col("clue") == NO_CLUE), names, ["core"])
+
+    links = _proposals(holders, names).groupBy(*LINK, "names").agg(F.max("worth").alias("worth"))
     for side in ("a", "b"):
         columns = (f"{name}_{side}" for name in ("code", "core", "namesakes", "items"))
-        links = lookup(links, sides.toDF(*columns), [f"code_{side}"])
-    links = links.where(F.greatest("core_a", "core_b") != "")
-    links = stage(spread(links, *LINK).withColumn("names", _name_finding()))
+        described = sides.select("customer_code", "core", "namesakes", "items").toDF(*columns)
+        links = lookup(links, described, [f"code_{side}"])
+    links = stage(spread(links, *LINK))
     nameless = (F.when(F.col(f"core_{side}") == "", F.col(f"code_{side}")) for side in ("a", "b"))
 
     enough = F.greatest(F.lit(SHARED_ITEMS), F.least("items_a", "items_b") * SHARED_ITEM_SHARE)
-    findings = F.array(
-        "names",
-        F.when(F.col("by_mailbox"), "shared_mailbox"),
-        F.when(F.col("common_items") >= enough, "same_habits"),
+    habits = F.when(F.col("common_items") >= enough, "same_habits")
+    mailbox = F.when(F.col("worth") > 0, "shared_mailbox")
+    rarity = RARE_NAME_POINTS / F.greatest("namesakes_a", "namesakes_b")
+    points_for = F.create_map(*(F.lit(part) for entry in POINTS.items() for part in entry))
+    earned = (
+        points_for[F.col("names")],
+        F.when(F.col("names") == "same_name", rarity),
+        F.col("worth"),
+        points_for[habits],
     )
-    worth = F.create_map(*(F.lit(part) for entry in POINTS.items() for part in entry))
-    points = F.aggregate("findings", F.lit(0), lambda so_far, found: so_far + worth[found])
-    return (
-        links.join(_common_items(links, items), LINK, "left")
-        .withColumn("findings", F.array_compact(findings))
-        .select(
-            *LINK,
-            F.concat_ws(", ", "findings").alias("evidence"),
-            points.alias("points"),
-            F.coalesce(*nameless).alias("nameless"),
-        )
+    return links.join(_common_items(links, items), LINK, "left").select(
+        *LINK,
+        F.concat_ws(", ", "names", mailbox, habits).alias("evidence"),
+        sum(map(F.zeroifnull, earned)).alias("points"),
+        F.coalesce(*nameless).alias("nameless"),
     )
 
 
@@ -147,21 +146,6 @@ def _common_items(links: DataFrame, items: DataFrame) -> DataFrame:
     return common.groupBy(*LINK).agg(F.count("*").alias("common_items"))
 
 
-def _name_finding() -> Column:
-    a, b = F.col("core_a"), F.col("core_b")
-    shorter = F.least(F.length(a), F.length(b))
-    same_numbers = F.regexp_replace(a, r"\D+", "") == F.regexp_replace(b, r"\D+", "")
-    is_slip = (F.levenshtein(a, b, 1) == 1) & same_numbers
-    is_same = (a == b) | (is_slip & (shorter >= LONG_NAME))
-    return (
-        F.when(shorter == 0, "missing_name")
-        .when(is_same & (F.greatest("namesakes_a", "namesakes_b") <= FEW_HOLDERS), "same_name")
-        .when((a == b) | is_slip, "similar_name")
-        .when(jaccard(trigrams(a), trigrams(b)) >= SIMILAR_NAME, "similar_name")
-        .otherwise("other_name")
-    )
-
-
 def _customers(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per code: its name, the ``core`` of that name, its ``lines`` and its amounts."""
     named = ["customer_code", "customer_name"]
@@ -186,32 +170,81 @@ def _customers(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
     )
 
 
-def _name_links(customers: DataFrame) -> DataFrame:
-    """Links between equal, mistyped and similar names, found on the distinct names."""
-    named = customers.where(F.length("core") >= SHORTEST_NAME).select("customer_code", "core")
-    names = named.groupBy("core").agg(
-        F.min("customer_code").alias("id"), F.count("*").alias("holders")
+def _clue_holders(customers: DataFrame, items: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Each customer once per ``clue``, with its ``core``, its ``items`` and its ``standing``."""
+    clues = stack(
+        customers.select("customer_code", F.lit(NO_CLUE).alias("clue")),
+        items.withColumn("clue", F.concat(F.lit("item "), "item_code")),
+        mailboxes.withColumn("clue", F.concat(F.lit("mailbox "), "email")),
+    )
+    # The code decides only between customers whose clues are all the same.
+    standing = F.count("item_code"), F.count("email"), F.bit_xor(F.xxhash64("clue")), "customer_code"
+    profiles = (
+        clues.groupBy("customer_code")
+        .agg(F.count("item_code").alias("items"), F.struct(*standing).alias("standing"))
+        .join(customers.select("customer_code", "core"), "customer_code")
+    )
+    is_mailbox = F.col("email").isNotNull().alias("is_mailbox")
+    return lookup(clues.select("customer_code", "clue", is_mailbox), profiles, ["customer_code"])
+
+
+def _proposals(holders: DataFrame, names: DataFrame) -> DataFrame:
+    """Links with what the ``names`` have in common, and the ``worth`` of a mailbox behind them."""
+    is_named = F.col("core") != ""
+    centres = stage(
+        holders.where(is_named)
+        .groupBy("core", "clue", "is_mailbox")
+        .agg(F.max("standing")["customer_code"].alias("centre"))
     )
-    names = stage(spread(names, "core").withColumn("tokens", trigrams("core")))
-    equal = lookup(named, names.where(F.col("holders") > 1), ["core"])
-    # The names of a pattern differ in one character, so the alphabet bounds this window.
-    lowest = F.min("id").over(Window.partitionBy("pattern"))
-    links = (
-        equal.select("id", "customer_code")
-        .union(wildcard_patterns(names.select("id", "core"), "core").select(lowest, "id"))
-        .union(similar_sets(names, SIMILAR_NAME).select("a", "b"))
+    worth = (MAILBOX_POINTS / F.greatest(F.count("*"), F.lit(2))).alias("worth")
+    mailboxes = centres.where("is_mailbox").groupBy("clue").agg(worth)
+    centres = stage(lookup(centres, mailboxes, ["clue"], "left").drop("is_mailbox"))
+    members = holders.select("customer_code", "core", "clue")
+
+    says_enough = (F.length("core") >= SHORTEST_NAME) | (F.col("clue") != NO_CLUE)
+    namesakes = lookup(members.where(says_enough), centres, ["core", "clue"])
+    # No link is proposed through a mailbox that could not bring it to enough points.
+    telling = centres.where(
+        F.col("worth") + POINTS["missing_name"] + POINTS["same_habits"] >= POINTS_TO_MERGE
     )
-    return links.toDF(*LINK).where(F.col("code_a") != F.col("code_b"))
+    nameless = lookup(members.where(~is_named), telling.drop("core"), ["clue"])
+    visitors = lookup(centres, _similar_names(names, centres), ["core"]).select(
+        F.col("centre").alias("customer_code"), F.col("other").alias("core"), "clue", "names"
+    )
+    links = stack(
+        namesakes.withColumn("names", F.lit("same_name")),
+        nameless.withColumn("names", F.lit("missing_name")),
+        lookup(visitors, centres, ["core", "clue"]),
+    )
+    ends = (end("customer_code", "centre").alias(name) for end, name in zip((F.least, F.greatest), LINK))
+    return links.where(F.col("customer_code") != F.col("centre")).select(*ends, "names", "worth")
+
 
+def _similar_names(names: DataFrame, centres: DataFrame) -> DataFrame:
+    """Mistyped and similar names, as ``core`` and ``other``; ``core`` has the fewer clues."""
+    distinct = names.where(F.length("core") >= SHORTEST_NAME).select(F.col("core").alias("id"))
+    distinct = stage(spread(distinct, "id").withColumn("tokens", trigrams("id")))
+    # The names of a pattern differ in one character, so the alphabet bounds their pairs.
+    patterns = wildcard_patterns(distinct.select("id"), "id")
+    slips = patterns.toDF("a", "pattern").join(patterns.toDF("b", "pattern"), "pattern")
+    pairs = stack(slips.where("a < b"), similar_sets(distinct, SIMILAR_NAME)).select("a", "b")
 
-def _mailbox_links(contacts: DataFrame) -> DataFrame:
-    """The customers that share a private mailbox: one with no more than ``FEW_HOLDERS``."""
-    addresses = stage(valid_emails(contacts).select("customer_code", "email").distinct())
-    private = addresses.groupBy("email").count().where(F.col("count").between(2, FEW_HOLDERS))
-    holders = lookup(addresses, private, ["email"], "left_semi")
+    sizes = centres.groupBy("core").agg(F.struct(F.count("*"), "core").alias("size"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}"), [side])
+    a, b = F.col("a"), F.col("b")
+    same_numbers = F.regexp_replace(a, r"\D+", "") == F.regexp_replace(b, r"\D+", "")
+    is_long = F.least(F.length(a), F.length(b)) >= LONG_NAME
+    is_slip = (F.levenshtein(a, b, 1) == 1) & same_numbers
+    finding = F.when(is_slip & is_long, "same_name").when(
+        is_slip | (jaccard(trigrams(a), trigrams(b)) >= SIMILAR_NAME), "similar_name"
+    )
     return (
-        holders.toDF("code_a", "email")
-        .join(holders.toDF("code_b", "email"), "email")
-        .where(F.col("code_a") < F.col("code_b"))
-        .select(*LINK, F.lit(True).alias("by_mailbox"))
+        pairs.select(
+            F.least("size_a", "size_b")["core"].alias("core"),
+            F.greatest("size_a", "size_b")["core"].alias("other"),
+            finding.alias("names"),
+        )
+        .dropna()
+        .distinct()
     )

@@ -1,5 +1,8 @@
 """Merging customers. The firms and their addresses are made up for the test."""
 
+import random
+from itertools import combinations
+
 import pytest
 
 from clientela.operators.duplicates import master_records
@@ -25,28 +28,70 @@ FIRMS = [
     (52, None, "socio@posta.example"),
     *((60 + number, None, "studio@contabile.example") for number in range(6)),
     *((70 + number, "Cliente generico al banco", None) for number in range(6)),
+    *((100 + number, "Cartiera Ligure", "info@cartiera.example") for number in range(5)),
+    *((1000 + number, "Supermercati Uniti", "sede@uniti.example") for number in range(500)),
+    *((200 + at, f"Bar {letter}io", "ufficio@fisco.example") for at, letter in enumerate("MPRTZ")),
+    (205, None, "ufficio@fisco.example"),
+    *((300 + number, "Rossi Mario", None) for number in range(5)),
 ]
+GROUPS = [[1, 2, 3, 4], [10, 11], [30, 31], [*range(100, 105)], [303, 304], [*range(1000, 1500)]]
 
 
-@pytest.fixture(scope="module")
-def masters(spark):
-    contacts = [dict(zip(("customer_code", "customer_name", "email"), firm)) for firm in FIRMS]
-    like_minded = 30, 31, 50, 51
-    shipments = [
-        *({"customer_code": code, "amount": 10} for code in (1, 2, 2, 99)),
-        *({"customer_code": code, "item_code": item} for code in like_minded for item in "ABC"),
-    ]
+def merge(spark, firms, purchases):
+    contacts = [dict(zip(("customer_code", "customer_name", "email"), firm)) for firm in firms]
+    shipments = [dict(zip(("customer_code", "item_code", "amount"), row)) for row in purchases]
     records = example.records(spark, contact_rows=contacts, shipment_rows=shipments, order_rows=[])
     merged = master_records(records.contacts, records.sales, records.orders)
     return {int(row.customer_code): row for row in merged.collect()}
 
 
-def test_only_convincing_evidence_merges(masters):
+def groups_of(masters):
     groups = {}
     for code, row in masters.items():
         groups.setdefault(row.master_code, set()).add(code)
-    merged = sorted(sorted(group) for group in groups.values() if len(group) > 1)
-    assert merged == [[1, 2, 3, 4], [10, 11], [30, 31]]
+    return sorted(sorted(group) for group in groups.values() if len(group) > 1)
+
+
+PURCHASES = [
+    *((code, None, 10) for code in (1, 2, 2, 99)),
+    *((code, item) for code in (30, 31, 50, 51, 303, 304) for item in "ABC"),
+    *((300, item) for item in "UVWXYZ"),
+]
+
+
+@pytest.fixture(scope="module")
+def masters(spark):
+    return merge(spark, FIRMS, PURCHASES)
+
+
+def test_only_convincing_evidence_merges(masters):
+    assert groups_of(masters) == GROUPS
+
+
+def test_renumbering_the_codes_changes_no_group(spark):
+    new = random.Random(2).sample(range(2000), 2000)
+    firms, purchases = ([(new[code], *rest) for code, *rest in rows] for rows in (FIRMS, PURCHASES))
+    expected = sorted(sorted(new[code] for code in group) for group in GROUPS)
+    assert groups_of(merge(spark, firms, purchases)) == expected
+
+
+def test_planted_duplicates_are_found(spark, record_property):
+    rng, firms, purchases, truth = random.Random(8), [], [], set()
+    names = ["".join(rng.choices("abcdefgilmnoprstuvz", k=rng.randint(6, 16))) for _ in range(5000)]
+    for firm in range(400):
+        name, items = rng.choice(names), rng.sample(range(300), 8)
+        codes = range(len(firms), len(firms) + rng.choice([1, 1, 1, 2, 2, 3, 8]))
+        truth.update(combinations(codes, 2))
+        for code in codes:
+            written = rng.choice([name, name, f"{name.upper()} S.r.l.", name[:3] + name[4:]])
+            mailbox = rng.choice([f"posta@{firm}.example"] * 2 + ["studio@contabile.example", None])
+            firms.append((code, written, mailbox))
+            purchases += [(code, item + 1) for item in rng.sample(items, rng.randint(0, 8))]
+    groups = groups_of(merge(spark, firms, purchases))
+    found = {pair for group in groups for pair in combinations(group, 2)}
+    precision, recall = (len(found & truth) / len(pairs) for pairs in (found, truth))
+    record_property("precision and recall", (precision, recall))
+    assert precision > 0.95 and recall > 0.6
 
 
 def test_the_busiest_member_is_the_master(masters):
