@@ -1,7 +1,7 @@
 """Which new items to offer each customer: what customers with the same taste buy.
 
-Customers are grouped by the best-selling item that they buy most. Each group ranks every item by
-the share of its members that have bought it, and then the remaining items by overall popularity.
+Customers are grouped by their favourite item, which may be any item. Each group ranks every item by
+the share of its members that have bought it, drawn towards its overall share if the group is small.
 A customer is offered the top of its group's ranking, less what it already has. That top is found
 exactly: whoever has bought ``n`` items finds ``k`` new ones in the first ``n + k`` places, so the
 work is linear in the history and no customer is ever scored against the whole catalogue.
@@ -18,24 +18,25 @@ from clientela.plans.ordering import number_rows, running_totals, top_rows
 from clientela.plans.staging import spread, stage
 
 PAIR = ["customer_code", "item_code"]
-# This many of the most widely bought items each stand for a taste.
-TASTES = 64
+# Every group is taken to have this many more members, who buy like the average customer.
+PRIOR_MEMBERS = 5
 
 
 def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For everyone who bought before ``cutoff``, ``count`` items that they have not bought yet.
 
-    ``score`` is the share of the customer's group that has the item. It is below 0 for an item
-    that is offered only because it is popular.
+    ``score`` is the estimated share of the customer's group that has the item.
     """
     history = stage(with_item(dated(purchases(sales), cutoff)).groupBy(*PAIR).count())
     buyers = history.groupBy("item_code").count()
     chart = number_rows(buyers, [F.desc("count"), "item_code"])
-    chart = chart.select("item_code", F.col("position").alias("popularity"))
+    chart = chart.withColumnsRenamed({"position": "popularity", "count": "buyers"})
     customers = stage(spread(_tastes(history, chart), "customer_code"))
+    prior = F.col("buyers") * PRIOR_MEMBERS / max(customers.count(), 1)
+    chart = chart.select("item_code", "popularity", prior.alias("owners"))
 
     place = F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("place")
-    places = customers.select("customer_code", "taste", place)
+    places = customers.select("customer_code", "taste", "size", place)
     offers = stack(
         lookup(places, _rankings(history, customers, chart), ["taste", "place"]),
         lookup(places.withColumnRenamed("place", "popularity"), chart, ["popularity"]),
@@ -44,7 +45,7 @@ def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFram
     new_items = (
         offers.groupBy(*PAIR)
         .agg(
-            F.coalesce(F.max("share"), 1 / (F.min("popularity") + 1) - 1).alias("score"),
+            F.max(F.col("owners") / (F.col("size") + PRIOR_MEMBERS)).alias("score"),
             F.min("popularity").alias("popularity"),
             F.count("count").alias("bought"),
         )
@@ -55,21 +56,22 @@ def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFram
 
 
 def _tastes(history: DataFrame, chart: DataFrame) -> DataFrame:
-    """Per customer: how many ``items`` it has, and its ``taste``; null without a bestseller."""
-    liking = F.when(F.col("popularity") <= TASTES, F.struct(-F.col("count"), "popularity"))
-    return (
+    """Per customer: how many ``items`` it has, its ``taste`` and the ``size`` of that group.
+
+    The favourite is bought often, and counts for more the more other buyers there are to learn from.
+    """
+    liking = F.struct(-F.col("count") * F.log("buyers"), "popularity")
+    customers = stage(
         lookup(history, chart, ["item_code"])
         .groupBy("customer_code")
         .agg(F.count("*").alias("items"), F.min(liking)["popularity"].alias("taste"))
     )
+    return lookup(customers, customers.groupBy("taste").agg(F.count("*").alias("size")), ["taste"])
 
 
 def _rankings(history: DataFrame, customers: DataFrame, chart: DataFrame) -> DataFrame:
-    """Per taste, every item that a member has bought, with its ``share`` and its ``place``."""
-    members = customers.where(F.col("taste").isNotNull())
-    owners = lookup(history, members, ["customer_code"]).groupBy("taste", "item_code").count()
-    order = [F.desc("count"), "popularity"]
-    ranked = running_totals(lookup(owners, chart, ["item_code"]), ["taste"], order, place=F.lit(1))
-    sizes = members.groupBy("taste").agg(F.count("*").alias("size"))
-    share = (F.col("count") / F.col("size")).alias("share")
-    return lookup(ranked, sizes, ["taste"]).select("taste", "place", *chart.columns, share)
+    """Per taste, every item that a member has bought, with its ``owners`` and its ``place``."""
+    bought = lookup(history, customers, ["customer_code"]).groupBy("taste", "item_code").count()
+    owned = lookup(bought, chart, ["item_code"]).withColumn("owners", F.col("owners") + F.col("count"))
+    ranked = running_totals(owned, ["taste"], [F.desc("owners"), "popularity"], place=F.lit(1))
+    return ranked.select("taste", "place", *chart.columns)

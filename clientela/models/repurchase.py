@@ -30,9 +30,15 @@ MEASURES = [
 ]
 
 
-def train(days: DataFrame, cutoff: date, store: Store) -> LogisticRegressionModel:
-    """Fit the model on the days before ``cutoff`` and save it in ``store``."""
-    origins = (F.add_months(F.lit(cutoff), -12 * back) for back in range(1, TRAINING_YEARS + 1))
+def train(
+    days: DataFrame, cutoff: date, store: Store, training_years: int = TRAINING_YEARS
+) -> LogisticRegressionModel:
+    """Fit the model on the days before ``cutoff`` and save it in ``store``.
+
+    ``training_years`` bounds the labelled rows: there is one per customer for each of that many
+    years before the cut-off. Their features always look back over the whole history.
+    """
+    origins = (F.add_months(F.lit(cutoff), -12 * back) for back in range(1, training_years + 1))
     history = _seen_from(days.where(F.col("day") < cutoff), F.explode(F.array(*origins)))
     # One blank example of each outcome keeps the fit defined when history shows only one, or none.
     prior = days.sparkSession.range(2, numPartitions=1).select(

@@ -11,11 +11,18 @@ from clientela.queries.common import AS_OF, CUTOFF, load_sales, open_store, pres
 
 
 def repurchase_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    output: str | None = None,
+    training_years: int = repurchase.TRAINING_YEARS,
 ) -> DataFrame:
-    """Train and save a model of who buys again within a year, and score it on the next year."""
+    """Train and save a model of who buys again within a year, and score it on the next year.
+
+    It learns from what happened in each of the ``training_years`` before the cut-off.
+    """
     days = stage(customer_days(load_sales(spark, data_dir)))
-    model = repurchase.train(days, cutoff, open_store(spark, output))
+    model = repurchase.train(days, cutoff, open_store(spark, output), training_years)
     return repurchase.score(days, cutoff, model)
 
 

@@ -166,3 +166,15 @@ def test_a_steady_item_is_forecast_at_its_level(spark):
     ]
     forecast = demand.forecast_demand(clean_sales(frame(spark, "shipment_rows", rows * 3)), CUTOFF)
     assert [value for (value,) in tuples(forecast, "forecast")] == pytest.approx([3] * 12)
+
+
+def test_a_buyer_of_rare_items_learns_from_like_buyers(spark):
+    common = [(customer, f"common {item}") for customer in range(6) for item in range(70)]
+    rare = [(10, "anvil"), *((code, item) for code in (11, 12, 13) for item in ("anvil", "tongs"))]
+    rows = [
+        {"customer_code": customer, "item_code": item, "ship_date": datetime(2025, 1, 5)}
+        for customer, item in common + rare
+    ]
+    sales = clean_sales(frame(spark, "shipment_rows", rows))
+    offers = recommendations.recommend_items(sales, CUTOFF, count=1)
+    assert dict(tuples(offers, "customer_code", "item_code"))["10"] == "tongs"
