@@ -16,7 +16,9 @@ from clientela.plans.joins import lookup
 from clientela.plans.staging import stage
 from clientela.sources.store import Store, Table
 
-YEARLY_SALES = Table("yearly_sales", key=("booked_year", "customer_code"))
+YEARLY_SALES = Table(
+    "yearly_sales", key=("booked_year", "customer_code"), partition_by=("booked_year",)
+)
 # Rows without a valid address are kept under the address '', since they can supply the name.
 SIGHTINGS = Table("address_sightings", key=("customer_code", "email"))
 

@@ -11,6 +11,8 @@ from clientela.plans.staging import spread
 
 # A tile pairs about this many rows with about as many others.
 TILE_SIDE = 512
+# A list of keys is broadcast only after it has been counted and has no more rows than this.
+BROADCAST_KEYS = 500_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -95,4 +95,5 @@ def _running(
         combine(aggregate(name).over(so_far), F.col(f"_carry_{name}")).alias(name)
         for name in values
     )
-    return sliced.join(F.broadcast(carries), piece, "left").select(*rows.columns, *totals)
+    others = rows.drop(*values).columns
+    return sliced.join(F.broadcast(carries), piece, "left").select(*others, *totals)

@@ -41,11 +41,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_as_table(rows: DataFrame) -> DataFrame:
+def stage_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`stage`, through Parquet: readers can prune it and Spark learns its true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,8 +5,9 @@ each table. Readers follow the latest commit, so a job that fails or is stopped
 them, and a rerun replaces a result without touching the files that they may still be reading::
 
     <store>/_commits/000000000002.json
-    <store>/<table>/commit=000000000002-1f3a9c0d/[year=2026/]part-*.parquet
+    <store>/<table>/_versions/commit=000000000002-1f3a9c0d/[year=2026/]part-*.parquet
 
+Other tools pass over ``_versions``, so they cannot mistake a replaced result for more rows.
 An upsert or delete writes only the rows or keys that change; readers leave out the older rows of
 those keys. No file is ever removed: :meth:`Store.unused_folders` tells what may go. A store takes
 one writer at a time.
@@ -18,17 +19,25 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clientela.plans.joins import lookup, stack
+from clientela.plans.joins import BROADCAST_KEYS, lookup, stack
+from clientela.plans.staging import stage
 from clientela.sources.filesystem import Folder
 
-# A table is rewritten in one piece when it has gathered this many upserts and deletes.
+# This many pieces of one generation are folded into one of the next, so that a row is rewritten
+# only once each time that the number of commits has grown by this factor.
 COMPACT_AFTER = 24
+FOLDED, WHOLE = "-folded", "-whole"
 DELETED_KEYS = ".deleted"
+VERSIONS = "_versions"
+
+Restriction = Callable[[DataFrame], DataFrame]
 
 
 class StoreError(LookupError):
@@ -65,48 +74,52 @@ class Snapshot:
             raise StoreError(f"{table.name} is made of several folders and has to be read")
         return self._folder(table.name, entry["rows"][0])
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of the table."""
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of the table, or those that agree with a row of ``matching``.
+
+        ``matching`` has some or all of the key's columns and is read more than once. If its rows
+        are few, the stored rows are cut down at the scan and the others never reach a shuffle.
+        """
         entry = self._entry(table)
         if entry["schema"] is None:
             raise StoreError(f"{table.name} is a folder of files, not a table")
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(table.name, entry["rows"], schema)
-        key = entry["key"]
-        key_schema = StructType([schema[name] for name in key])
-        changes = [
-            self._scan(name, versions, key_schema)
-            for name, versions in (
-                (table.name, entry["upserts"]),
-                (table.name + DELETED_KEYS, entry["deletes"]),
-            )
-            if versions
-        ]
-        if changes:
+        return self._current(table.name, entry, _restriction(matching))
+
+    def _current(self, name: str, entry: dict, restrict: Restriction) -> DataFrame:
+        schema, key = StructType.fromJson(entry["schema"]), entry["key"]
+        rows = restrict(self._scan(name, entry["rows"], schema))
+        if changes := self._changed_keys(name, entry):
             number = F.substring_index("commit", "-", 1).cast("bigint")
-            changed = stack(*changes).groupBy(*key).agg(F.max(number).alias("_changed_in"))
+            changed = restrict(stack(*changes)).groupBy(*key).agg(F.max(number).alias("_changed_in"))
             rows = lookup(rows, changed, key, "left")
             rows = rows.where(number >= F.zeroifnull("_changed_in"))
         return rows.select(*schema.names)
 
+    def _changed_keys(self, name: str, entry: dict) -> list[DataFrame]:
+        schema = StructType.fromJson(entry["schema"])
+        key_schema = StructType([schema[column] for column in entry["key"]])
+        sources = {name: entry["upserts"], name + DELETED_KEYS: entry["deletes"]}
+        return [self._scan(*source, key_schema) for source in sources.items() if source[1]]
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise StoreError(f"{self._location} holds no table {table.name}")
         return self._state["tables"][table.name]
 
     def _folder(self, name: str, version: str) -> str:
-        return f"{self._location}/{name}/commit={version}"
+        return f"{self._location}/{name}/{VERSIONS}/commit={version}"
 
     def _scan(self, name: str, versions: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
         folders = (self._folder(name, version) for version in versions)
-        return reader.option("basePath", f"{self._location}/{name}").parquet(*folders)
+        return reader.option("basePath", f"{self._location}/{name}/{VERSIONS}").parquet(*folders)
 
 
 class Commit(Snapshot):
     """Changes in the making. Reads see them; other readers do not until the commit is done.
 
-    One commit may add rows to a table once and delete from it once.
+    One commit may add rows to a table once and delete from it once. A change without any rows
+    writes nothing, unless it creates the table.
     """
 
     def __init__(self, spark: SparkSession, location: str, state: dict, number: int):
@@ -127,61 +140,80 @@ class Commit(Snapshot):
         """Make the table unknown to readers. Its files stay where they are."""
         self._state["tables"].pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
         self.forget(table)
-        self.append(table, rows)
+        return self.append(table, rows)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
+        if self.has(table) and (rows := stage(rows)).isEmpty():
+            return rows
         self._write(table, rows, self._version)
+        return self._scan(table.name, [self._version], rows.schema).select(*rows.columns)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` in place of all earlier rows with the same keys."""
         if self.has(table):
+            if (rows := stage(rows)).isEmpty():
+                return
             self._entry(table)["upserts"].append(self._version)
-            self._amended.add(table)
-        self.append(table, rows)
+        self._write(table, _in_key_order(rows, table), self._version)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows of earlier commits that have one of ``keys``."""
-        if self.has(table):
-            folder = self._folder(table.name + DELETED_KEYS, self._version)
-            keys.select(*table.key).write.parquet(folder)
-            self._entry(table)["deletes"].append(self._version)
-            self._amended.add(table)
+        if self.has(table) and not (keys := stage(keys.select(*table.key))).isEmpty():
+            self._write_deletes(table, keys, self._version)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys.
 
-        ``rows`` must be in combined form already, and is read twice.
+        ``rows`` must be in combined form already, and is read several times.
         """
         if self.has(table):
-            stored = self.read(table).join(rows, list(table.key), "left_semi")
-            rows = combine(stored.unionByName(rows))
+            rows = combine(self.read(table, rows.select(*table.key)).unionByName(rows))
         self.upsert(table, rows)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table in one piece, without the rows that have been replaced or deleted."""
-        entry, rows = self._entry(table), self.read(table)
-        stored = Table(table.name, tuple(entry["key"]), tuple(entry["partition_by"]))
-        self.forget(table)
-        self._write(stored, rows, f"{self._version}-whole")
+        self._fold(table, lambda version: True, self._version + WHOLE)
 
     def finish(self) -> None:
-        """Compact the tables that this commit has brought to ``COMPACT_AFTER`` changes."""
-        for table in self._amended:
-            entry = self._entry(table)
-            if len(entry["upserts"]) + len(entry["deletes"]) >= COMPACT_AFTER:
-                self.compact(table)
+        """Fold each generation of pieces that this commit has brought to ``COMPACT_AFTER``."""
+        for table in filter(self.has, list(self._amended)):
+            for generation in count():
+                entry, is_due = self._entry(table), partial(_is_of_generation, generation)
+                if sum(map(is_due, entry["rows"] + entry["deletes"])) < COMPACT_AFTER:
+                    break
+                self._fold(table, is_due, self._version + FOLDED * (generation + 1))
+
+    def _fold(self, table: Table, is_due: Callable[[str], bool], version: str) -> None:
+        """Replace the newest pieces by their current rows and the keys that they took from others."""
+        entry = self._entry(table)
+        stored = Table(table.name, tuple(entry["key"]), tuple(entry["partition_by"]))
+        due = dict(entry)
+        for part in ("rows", "upserts", "deletes"):
+            due[part] = list(filter(is_due, entry[part]))
+            entry[part] = list(filterfalse(is_due, entry[part]))
+        if entry["rows"] and (changes := self._changed_keys(table.name, due)):
+            self._write_deletes(stored, stack(*changes).select(*stored.key).distinct(), version)
+        if due["rows"]:
+            rows = self._current(table.name, due, _restriction(None))
+            self._write(stored, _in_key_order(rows, stored), version)
 
     def _write(self, table: Table, rows: DataFrame, version: str) -> None:
         writer = rows.write.partitionBy(*table.partition_by)
         writer.parquet(self._folder(table.name, version))
         empty = _new_entry(table, rows.schema.jsonValue(), [])
         self._state["tables"].setdefault(table.name, empty)["rows"].append(version)
+        self._amended.add(table)
+
+    def _write_deletes(self, table: Table, keys: DataFrame, version: str) -> None:
+        keys.write.parquet(self._folder(table.name + DELETED_KEYS, version))
+        self._entry(table)["deletes"].append(version)
+        self._amended.add(table)
 
 
 class Store:
@@ -215,13 +247,13 @@ class Store:
         """Folders of replaced or unfinished commits; safe to remove while no job uses the store."""
         used = set()
         for name, entry in self._load(self._latest_number())["tables"].items():
-            used.update(f"{name}/commit={version}" for version in entry["rows"])
-            used.update(f"{name}{DELETED_KEYS}/commit={version}" for version in entry["deletes"])
+            for folder, versions in ((name, entry["rows"]), (name + DELETED_KEYS, entry["deletes"])):
+                used.update((folder, f"commit={version}") for version in versions)
         return [
-            f"{self.location}/{name}/{child}"
+            f"{self.location}/{name}/{VERSIONS}/{child}"
             for name in Folder(self.spark, self.location).names()
-            for child in Folder(self.spark, f"{self.location}/{name}").names()
-            if child.startswith("commit=") and f"{name}/{child}" not in used
+            for child in Folder(self.spark, f"{self.location}/{name}/{VERSIONS}").names()
+            if child.startswith("commit=") and (name, child) not in used
         ]
 
     def _latest_number(self) -> int:
@@ -241,6 +273,32 @@ class Store:
         return json.loads(self._commits.read_text(_commit_file(number)))
 
 
+def _restriction(matching: DataFrame | None) -> Restriction:
+    """A filter by the range of each column, which lets a scan skip files, and then by the rows."""
+    if matching is None:
+        return lambda rows: rows
+    columns = matching.columns
+    spans = (F.struct(F.min(column), F.max(column)) for column in columns)
+    size, *spans = matching.agg(F.count("*"), *spans).first()
+    keys = F.broadcast(matching) if size <= BROADCAST_KEYS else matching.distinct()
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        for column, (lowest, highest) in zip(columns, spans):
+            if isinstance(lowest, (int, str)):
+                rows = rows.where(F.col(column).between(lowest, highest) | F.col(column).isNull())
+        return lookup(rows, keys, columns, "left_semi")
+
+    return restrict
+
+
+def _in_key_order(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.sortWithinPartitions(*table.partition_by, *table.key) if table.key else rows
+
+
+def _is_of_generation(generation: int, version: str) -> bool:
+    return version.count(FOLDED) == generation and not version.endswith(WHOLE)
+
+
 def _commit_file(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -71,14 +71,17 @@ def _revise_list(commit: Commit, touched: DataFrame) -> None:
         return
 
     # Most new lines only confirm what is known, and must not rewrite their customer's rows.
-    changed = stage(lookup(changed, commit.read(FACTS), changed.columns, "left_anti"))
+    known = commit.read(FACTS, changed.select(*KEY))
+    changed = stage(lookup(changed, known, changed.columns, "left_anti"))
+    if changed.isEmpty():
+        return
     commit.upsert(FACTS, changed)
-    facts = commit.read(FACTS)
-    addresses = _addresses(facts)
-    of_changed_customers = lookup(addresses, _customers(changed), ["customer_code"], "left_semi")
-    affected = stack(of_changed_customers, _addresses(changed)).distinct()
-    commit.upsert(LIVE_LIST, _list_rows(affected, facts))
-    commit.delete(LIVE_LIST, lookup(addresses, _opt_outs(changed), ["email"], "left_semi"))
+    of_changed_customers = commit.read(FACTS, _customers(changed).select("customer_code"))
+    affected = stage(stack(_addresses(of_changed_customers), _addresses(changed)).distinct())
+    subjects = stack(*(affected.select(part) for part in KEY)).fillna("")
+    commit.upsert(LIVE_LIST, _list_rows(affected, commit.read(FACTS, subjects)))
+    if not (opted_out := _opt_outs(changed)).isEmpty():
+        commit.delete(LIVE_LIST, _addresses(commit.read(FACTS, opted_out)))
 
 
 def _list_rows(addresses: DataFrame, facts: DataFrame) -> DataFrame:

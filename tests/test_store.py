@@ -1,10 +1,13 @@
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from clientela.sources import store as store_module
 from clientela.sources.store import Table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 STOCK = Table("stock", key=("item",))
 BY_YEAR = Table("by_year", key=("item",), partition_by=("amount",))
@@ -96,3 +99,58 @@ def test_other_files_in_the_folder_are_left_alone(spark, store):
         commit.replace(STOCK, rows(spark, "('a', 1)"))
     assert tuples(store.read(STOCK)) == [("a", 1)]
     assert bystander.read_text() == "keep" and store.unused_folders() == []
+
+
+def test_folding_by_generations_changes_no_row(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    pick, model = random.Random(4).choice, []
+    for amount, change in enumerate(["append", "append", "upsert", "delete"] * 3 + ["upsert"] * 2):
+        item = pick("ab")
+        with store.commit() as commit:
+            getattr(commit, change)(STOCK, rows(spark, f"('{item}', {amount})"))
+        model = [row for row in model if change == "append" or row[0] != item]
+        model += [] if change == "delete" else [(item, amount)]
+        assert_same_rows(tuples(store.read(STOCK)), model)
+    assert len({Path(file).parent.name for file in store.read(STOCK).inputFiles()}) <= 3
+
+
+def test_empty_changes_write_nothing(spark, store):
+    with store.commit() as commit:
+        commit.replace(STOCK, rows(spark, "('a', 1)"))
+    before = sorted(Path(store.location).rglob("*"))
+    with store.commit() as commit:
+        for change in (commit.append, commit.upsert, commit.delete):
+            change(STOCK, rows(spark, "('a', 2)").limit(0))
+    assert sorted(Path(store.location).rglob("*")) == before
+
+
+def test_a_plain_read_cannot_double_a_rerun_table(spark, store):
+    for _ in range(2):
+        with store.commit() as commit:
+            commit.replace(STOCK, rows(spark, "('a', 1)"))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{store.location}/{STOCK.name}")
+    assert spark.read.parquet(store.snapshot().folder(STOCK)).count() == 1
+
+
+def test_a_small_merge_shuffles_the_same_whatever_the_store_holds(spark, store):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def add_up(parts):
+        return parts.groupBy("item").agg(F.sum("amount").alias("amount"))
+
+    def cost_of_ten_rows(size):
+        table, stock = Table(f"of_{size}", STOCK.key), spark.range(size).toDF("item")
+        stock = stock.withColumn("amount", F.xxhash64("item") % 1000)
+        for load in (stock, stock, stock.where(F.col("item") % (size // 10) == 0)):
+            before = shuffled_bytes()
+            with store.commit() as commit:
+                commit.merge(table, load, add_up)
+        return shuffled_bytes() - before
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small, large = cost_of_ten_rows(10_000), cost_of_ten_rows(100_000)
+    assert 0 < large < 1.2 * small
