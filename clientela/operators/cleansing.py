@@ -17,6 +17,8 @@ from clientela.functions import cells, dates, emails
 from clientela.plans.projection import with_costly_columns
 
 Reader = Callable[[cells.Cell], Column]
+# One year, several, or None for all.
+Years = int | list[int] | None
 
 CUSTOMER_READERS = {"customer_code": cells.key_text, "customer_name": cells.label_text}
 ITEM_READERS = {"item_code": cells.label_text, "item_description": cells.label_text}
@@ -123,9 +125,9 @@ def label_items(lines: DataFrame) -> DataFrame:
     return lines.withColumn("label", F.concat_ws(LABEL_SEPARATOR, *parts))
 
 
-def of_year(lines: DataFrame, year: int | None) -> DataFrame:
+def of_year(lines: DataFrame, year: Years) -> DataFrame:
     """The lines booked in ``year``. ``None`` means all lines, those without a year included."""
-    return lines if year is None else lines.where(F.col("year") == year)
+    return lines if year is None else lines.where(F.col("year").isin(year))
 
 
 def clean_contacts(contact_rows: DataFrame) -> DataFrame:
@@ -133,25 +135,25 @@ def clean_contacts(contact_rows: DataFrame) -> DataFrame:
     return keyed_rows(read_contacts(contact_rows.where(F.col("customer_code").isNotNull())))
 
 
-def clean_sales(shipment_rows: DataFrame, year: int | None = None) -> DataFrame:
+def clean_sales(shipment_rows: DataFrame, year: Years = None) -> DataFrame:
     """Sales lines: the purchases and returns that name a customer. Repeated lines all stay."""
     typed = read_shipments(_worth_reading(shipment_rows, "ship_year", year))
     return sign_returns(of_year(keyed_rows(typed), year)).drop("ship_type", "year_source")
 
 
-def clean_open_orders(order_rows: DataFrame, year: int | None = None) -> DataFrame:
+def clean_open_orders(order_rows: DataFrame, year: Years = None) -> DataFrame:
     """Open lines: the order rows that name a customer and are not fully delivered."""
     typed = read_orders(_worth_reading(order_rows, "order_year", year), only_open=True)
     return of_year(keyed_rows(typed), year).drop("year_source")
 
 
-def _worth_reading(raw_rows: DataFrame, year_column: str, year: int | None) -> DataFrame:
+def _worth_reading(raw_rows: DataFrame, year_column: str, year: Years) -> DataFrame:
     """Leave out, at the scan, the rows without a code and those that state another year."""
     rows = raw_rows.where(F.col("customer_code").isNotNull())
     if year is None:
         return rows
     stated = read_cell(rows, year_column, cells.stated_year)
-    return rows.where(F.coalesce(stated, F.lit(year)) == year)
+    return rows.where(F.coalesce(stated.isin(year), F.lit(True)))
 
 
 CLEANERS = {"contacts": clean_contacts, "sales": clean_sales, "orders": clean_open_orders}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import emails
-from clientela.operators.summaries import customer_names
+from clientela.operators.summaries import first_sightings, names_of
 from clientela.plans.joins import lookup
 
 
@@ -42,13 +42,21 @@ def usable_addresses(contacts: DataFrame, opt_outs: DataFrame, by: Sequence[str]
     return suppress_emails(addresses.agg(F.min("row_id").alias("address_row_id")), opt_outs)
 
 
+def names_and_addresses(
+    contacts: DataFrame, opt_outs: DataFrame, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Each customer's name and its :func:`usable_addresses`, from one pass over the contacts."""
+    sightings = first_sightings(contacts, *by, "customer_code", "customer_name", "email")
+    return names_of(sightings, by), usable_addresses(sightings, opt_outs, by)
+
+
 def contact_directory(contacts: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """One row per customer with its name, its usable ``emails`` and their ``email_count``.
 
     A row with a bad address still supplies the customer and its name.
     """
-    customers = customer_names(contacts).drop("name_row_id")
-    return with_emails(customers, usable_addresses(contacts, opt_outs))
+    customers, addresses = names_and_addresses(contacts, opt_outs)
+    return with_emails(customers.drop("name_row_id"), addresses)
 
 
 def with_emails(customers: DataFrame, addresses: DataFrame) -> DataFrame:

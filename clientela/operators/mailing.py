@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from clientela.functions.cells import non_empty
 from clientela.functions.measures import first_name, total
 from clientela.operators.cleansing import Records
-from clientela.operators.directory import usable_addresses
-from clientela.operators.summaries import customer_names
+from clientela.operators.directory import names_and_addresses
 from clientela.plans.joins import lookup, stack
 
 LIST_COLUMNS = ["email", "customer_code", "customer_name", "has_sales", "has_open_orders"]
@@ -58,11 +57,10 @@ def resolve_names(customers: DataFrame) -> DataFrame:
 
 def flag_activity(records: Records) -> DataFrame:
     """Every directory customer with its flags, its name and whether it ``is_listed``."""
-    addresses = usable_addresses(records.contacts, records.opt_outs)
+    names, addresses = names_and_addresses(records.contacts, records.opt_outs)
     reachable = addresses.groupBy("customer_code").agg(F.lit(True).alias("is_reachable"))
     flagged = (
-        customer_names(records.contacts)
-        .join(activity(records), "customer_code", "left")
+        names.join(activity(records), "customer_code", "left")
         .join(reachable, "customer_code", "left")
         .fillna(False, ["has_sales", "has_open_orders", "is_reachable"])
     )
@@ -90,8 +88,8 @@ def explode_emails(
     Lines are reduced to one row per customer before they meet the contacts.
     """
     keys = [*scope, "customer_code"]
-    active = customer_names(records.contacts, scope).join(activity(records, [*scope, *per]), keys)
-    addresses = usable_addresses(records.contacts, records.opt_outs, scope)
+    names, addresses = names_and_addresses(records.contacts, records.opt_outs, scope)
+    active = names.join(activity(records, [*scope, *per]), keys)
     return lookup(addresses, resolve_names(active), keys)
 
 

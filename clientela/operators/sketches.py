@@ -10,8 +10,8 @@ from clientela.operators.years import year_label
 
 # 2^14 registers: at most some 16 KB per sketch, with a standard error below 1%.
 HLL_PRECISION = 14
-# A quantile is off by at most 1/accuracy of the group's size, in rank.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quantile within about 0.15% of the group, in rank.
+QUANTILE_SKETCH_SIZE = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The tasks' sketches are merged in this many groups first, so that no task has to read them all.
 MERGE_GROUPS = 256
@@ -54,11 +54,19 @@ def active_buyers(sketches: DataFrame, months: int = 12) -> DataFrame:
 def amount_quantiles(sales: DataFrame) -> DataFrame:
     """Approximate ``QUANTILES`` of the line amounts per year, purchases and returns apart."""
     amount = F.col("amount").cast("double")
-    estimates = F.percentile_approx(amount, list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return sales.groupBy(year_label(F.col("year")).alias("booked_year"), "is_return").agg(
-        F.count("*").alias("line_count"),
-        *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+    keys = ["booked_year", "is_return"]
+    merged = (
+        sales.withColumns({"booked_year": year_label(F.col("year")), "group": _merge_group()})
+        .groupBy(*keys, "group")
+        .agg(F.kll_sketch_agg_double(amount, QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in QUANTILES.items()
     )
+    return merged.select(*keys, F.kll_sketch_get_n_double("sketch").alias("line_count"), *estimates)
 
 
 def frequent_purchases(sales: DataFrame, share: float = 0.001) -> DataFrame:

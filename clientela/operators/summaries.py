@@ -4,7 +4,7 @@ Every summary takes further grouping columns in ``by``, such as a year or a batc
 aggregated in the map tasks, so a customer's size does not show in any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from clientela.functions.cells import non_empty
 from clientela.functions.measures import TOTAL, first_name, total
 from clientela.operators.cleansing import label_items
 from clientela.plans.ordering import number_rows, running_totals, top_rows
+from clientela.plans.projection import fenced
 
 # An item preview shows this many labels, with this separator, and this mark if there are more.
 PREVIEW_LENGTH = 3
@@ -22,7 +23,20 @@ PREVIEW_MORE = " …"
 
 def customer_names(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer, its first non-empty name, the ``name_row_id`` of that and ``first_row_id``."""
-    return rows.groupBy(*by, "customer_code").agg(*name_measures(F.col("row_id"), "row_id"))
+    return names_of(first_sightings(rows, *by, "customer_code", "customer_name"), by)
+
+
+def first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
+    """The lowest ``row_id`` of each combination of ``columns``, by one hash aggregate.
+
+    Filters stay above it, so all steps that build on it share one scan and one shuffle.
+    """
+    return fenced(rows.groupBy(*columns).agg(F.min("row_id").alias("row_id")))
+
+
+def names_of(sightings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`customer_names` from :func:`first_sightings`; picking a text makes Spark sort them."""
+    return sightings.groupBy(*by, "customer_code").agg(*name_measures(F.col("row_id"), "row_id"))
 
 
 def name_measures(name_order: Column, row_order: str) -> list[Column]:
@@ -66,18 +80,42 @@ def backlog_measures(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Orders are told apart by number alone, so one that is reused in a later year counts once, and
     a line without a number adds to the backlog but not to the count.
     """
-    return orders.groupBy(*by, "customer_code").agg(
+    return combine_backlog_parts(backlog_parts(orders, by), by)
+
+
+def backlog_parts(orders: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+    """Per customer, a row for each name, each order number and each value of ``more`` columns.
+
+    A row has that one value, with its first ``row_id`` and its ``open_amount``. One hash aggregate
+    makes them all, so the lines are read once and never sorted.
+    """
+    keys, aspects = [*by, "customer_code"], ["customer_name", "order_no", *more]
+    grouped = orders.groupingSets([[*keys, aspect] for aspect in aspects], *keys, *aspects)
+    return grouped.agg(F.min("row_id").alias("row_id"), F.sum("open_amount").alias("open_amount"))
+
+
+def combine_backlog_parts(
+    parts: DataFrame, by: Sequence[str], count: Callable[[Column], Column] = F.count
+) -> DataFrame:
+    """The measures of :func:`backlog_parts`; ``count`` must be distinct if orders can recur."""
+    return parts.groupBy(*by, "customer_code").agg(
         *name_measures(F.col("row_id"), "row_id"),
-        F.count_distinct(non_empty("order_no")).alias("open_orders"),
-        F.sum("open_amount").alias("backlog"),
+        count(non_empty("order_no")).alias("open_orders"),
+        total("open_amount", F.col("order_no").isNotNull()).cast(TOTAL).alias("backlog"),
     )
 
 
 def backlog_summary(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`backlog_measures` with an ``item_preview``, which is ``''`` without any label."""
-    keys = [*by, "customer_code"]
-    summary = backlog_measures(orders, by).join(item_previews(orders, by), keys, "left")
-    return summary.fillna({"item_preview": ""})
+    keys, is_label = [*by, "customer_code"], F.col("label").isNotNull()
+    parts = backlog_parts(label_items(orders), by, "label").where(~F.col("label").eqNullSafe(""))
+    rows = combine_backlog_parts(parts, [*by, "label"])
+    leading = top_rows(rows, keys, [is_label, "first_row_id"], PREVIEW_LENGTH + 2)
+    labels = F.sort_array(F.collect_list(F.when(is_label, F.struct("first_row_id", "label"))))
+    return leading.groupBy(*keys).agg(
+        *(F.min_by(name, "rank").alias(name) for name in rows.drop(*keys, "label").columns),
+        preview_text(labels).alias("item_preview"),
+    )
 
 
 def distinct_labels(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -36,7 +36,8 @@ def summaries_by_year(sales: DataFrame, orders: DataFrame) -> DataFrame:
     by = ["year_filter"]
     yearly = summaries.sales_summary(sales, ["year"])
     sold = summaries.combine_sales_summaries(under_each_filter(yearly), by)
-    awaited = summaries.backlog_measures(under_each_filter(orders), by)
+    parts = under_each_filter(summaries.backlog_parts(orders, ["year"]))
+    awaited = summaries.combine_backlog_parts(parts, by, F.count_distinct)
     keys, name = [*by, "customer_code"], F.col("customer_name")
     return sold.select(
         *keys, name.alias("sales_name"), "line_count", "revenue", "last_shipped_at"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from clientela.operators import cleansing
-from clientela.operators.cleansing import Records
+from clientela.operators.cleansing import Records, Years
 from clientela.plans.joins import stack
 from clientela.plans.staging import scratch_folder
 from clientela.sources.store import Store, Table
@@ -25,12 +25,12 @@ def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.clean_contacts(CONTACT_ROWS.read(spark, data_dir))
 
 
-def load_sales(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def load_sales(spark: SparkSession, data_dir: str, year: Years = None) -> DataFrame:
     """The sales lines of one year or of all."""
     return cleansing.clean_sales(SHIPMENT_ROWS.read(spark, data_dir), year)
 
 
-def load_orders(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def load_orders(spark: SparkSession, data_dir: str, year: Years = None) -> DataFrame:
     """The open lines of one year or of all."""
     return cleansing.clean_open_orders(ORDER_ROWS.read(spark, data_dir), year)
 
@@ -40,7 +40,7 @@ def load_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.read_opt_outs(SUPPRESSED_EMAILS.read(spark, data_dir))
 
 
-def load_records(spark: SparkSession, data_dir: str, year: int | None = None) -> Records:
+def load_records(spark: SparkSession, data_dir: str, year: Years = None) -> Records:
     """All four inputs, cleaned, with the lines of one year or of all."""
     return Records(
         load_contacts(spark, data_dir),
@@ -67,11 +67,13 @@ def presented(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def results_in_one_table(store: Store, tables: dict[str, Table], *scope: str) -> DataFrame:
-    """The four stored results, told apart by ``result``; ``subject`` is the year or customer."""
+    """The stored results, told apart by ``result``; ``subject`` is the year or customer."""
     snapshot = store.snapshot()
     tags = {"years": "year", "sales": "sales", "backlog": "backlog", "list": "list"}
-    tagged = (snapshot.read(tables[name]).withColumn("result", F.lit(tags[name])) for name in tags)
-    subject = F.coalesce("customer_code", F.col("year").cast("string"))
-    rows = stack(*tagged).withColumn("subject", subject).fillna({"email": ""})
+    tagged = (snapshot.read(tables[name]).withColumn("result", F.lit(tags[name])) for name in tables)
+    subjects = {"customer_code": "subject", "year": "subject"}
+    named = (rows.withColumnsRenamed(subjects) for rows in tagged)
+    as_text = (rows.withColumn("subject", F.col("subject").cast("string")) for rows in named)
+    rows = stack(*as_text).fillna({"email": ""})
     keys = [*scope, "result", "subject", "email"]
-    return presented(rows, *keys, *rows.drop(*keys, "year", "customer_code").columns)
+    return presented(rows, *keys, *rows.drop(*keys).columns)

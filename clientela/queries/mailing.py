@@ -126,8 +126,8 @@ def export_mailing_txt(
 def _export(
     spark: SparkSession, data_dir: str, year: int | None, output: str | None, file_format: str
 ) -> str:
-    records, store = load_records(spark, data_dir), open_store(spark, output)
-    return lists.export_mailing_list(records, store, [file_format], year)[file_format]
+    records, store = load_records(spark, data_dir, year), open_store(spark, output)
+    return lists.export_mailing_list(records, store, [file_format])[file_format]
 
 
 def mailing_lists_by_year(
@@ -143,7 +143,8 @@ def mailing_list_changes(
     spark: SparkSession, data_dir: str, old_year: int = LAST_YEAR, new_year: int = THIS_YEAR
 ) -> DataFrame:
     """What to add, remove or update in a mail tool to get from one year's list to another's."""
-    return audience.list_changes(load_records(spark, data_dir), old_year, new_year)
+    records = load_records(spark, data_dir, [old_year, new_year])
+    return audience.list_changes(records, old_year, new_year)
 
 
 def unique_recipients(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:

@@ -11,13 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clientela.operators import baskets, summaries
+from clientela.operators import baskets, summaries, years
 from clientela.operators.mailing import mailing_list
 from clientela.plans import joins, ordering, staging
 from clientela.plans.components import connected_components
 from clientela.plans.similarity import similar_sets
 from clientela.queries import sql
-from clientela.queries.common import load_orders, load_sales
+from clientela.queries.common import load_orders, load_records, load_sales
 from tests import example
 from tests.support import assert_same_rows, database, settings, tuples
 
@@ -173,6 +173,27 @@ def test_previews_are_trimmed_before_their_shuffle(spark, data_dirs, capsys):
     assert "row_number(), 4, Partial" in plan
 
 
+@pytest.mark.parametrize(
+    ("build", "scans"),
+    [
+        (mailing_list, 4),
+        (lambda records: summaries.backlog_summary(records.orders), 1),
+        (lambda records: years.summaries_by_year(records.sales, records.orders), 2),
+    ],
+)
+def test_each_table_is_scanned_once_and_no_line_is_sorted(spark, data_dirs, capsys, build, scans):
+    plan = explained(build(load_records(spark, data_dirs["small"])), capsys, "simple")
+    *above_scans, _ = plan.split("== Initial Plan ==")[0].split("FileScan")
+    assert len(above_scans) == scans
+    assert not any("Sort" in steps.rpartition("Exchange")[2] for steps in above_scans)
+
+
+def test_other_years_are_left_out_before_their_lines_are_parsed(spark, data_dirs, capsys):
+    plan = explained(load_sales(spark, data_dirs["small"], [2025, 2026]), capsys)
+    at_the_scan = plan.split("Condition :")[1].split("\n\n")[0]
+    assert "ship_year" in at_the_scan and "IN (2025,2026)" in at_the_scan
+
+
 def stand_in_session(master, setting):
     folders = []
     context = SimpleNamespace(
