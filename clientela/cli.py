@@ -4,15 +4,16 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.jobs import batches, incremental, lists, publish, workbook_loads
+from clientela.jobs import batches, incremental, list_history, lists, publish, workbook_loads
 from clientela.jobs.publish import InputError, require_inputs
 from clientela.layouts import CONTACTS, KINDS
 from clientela.operators.cleansing import Records, read_opt_outs
+from clientela.operators.sheets import findings
 from clientela.operators.uploads import ACCEPTED
 from clientela.plans.joins import stack
 from clientela.queries import named_queries
@@ -78,7 +79,7 @@ TABLE = {"table": {"help": "name of a published table or export"}}
 ROW_TABLES = {f"--{kind}": {"help": f"Parquet table of the raw {kind} rows"} for kind in KINDS}
 WORKBOOKS = {
     "--uploads": {"help": "Parquet table of uploaded files"},
-    "--folder": {"help": "folder of [<batch number>/]<kind>/*.xlsx"},
+    "--folder": {"help": "folder of [<batch>/]<kind>/*.xlsx"},
     **{f"--{kind}": {"help": f"{kind} workbook, or a folder of them"} for kind in KINDS},
 }
 
@@ -88,9 +89,9 @@ def _mailing_list(spark: SparkSession, args: Namespace) -> None:
     """Export one mailing list from all accepted batches of workbooks as CSV, XLSX and text."""
     store = Store(spark, args.output)
     uploads, suppressed = _uploads(spark, args, KINDS), _suppressed(spark, args)
-    folders = batches.export_pooled_list(uploads, store, args.year, suppressed)
-    _report_rejected(store.read(batches.VERDICTS))
-    _print_folders(folders)
+    examined = batches.examine(uploads)
+    _report_rejected(examined)
+    _print_folders(batches.export_pooled_list(examined, store, args.year, suppressed))
 
 
 @command("batches", WORKBOOKS, SUPPRESSED, YEAR, OUTPUT)
@@ -106,7 +107,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the workbooks of one kind into a stored table, setting faulty files aside."""
     store, uploads = Store(spark, args.output), _uploads(spark, args, [args.kind])
     if args.kind == CONTACTS.kind:
-        workbook_loads.load_directory(uploads, read_opt_outs(_suppressed(spark, args)), store)
+        nobody = spark.createDataFrame([], tables.SUPPRESSED_EMAILS.schema)
+        suppressed = _suppressed(spark, args) if args.suppressed else nobody
+        workbook_loads.load_directory(uploads, read_opt_outs(suppressed), store)
     else:
         workbook_loads.load_lines(uploads, store, workbook_loads.LINE_TABLES[args.kind])
 
@@ -128,23 +131,25 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 @command("switch-year", YEAR, OUTPUT)
 def _switch_year(spark: SparkSession, args: Namespace) -> None:
-    """Publish another year from the lines that 'publish' has cleaned."""
-    publish.switch_year(Store(spark, args.output), args.year)
+    """Publish another year from the lines that 'publish' or 'batches' has cleaned."""
+    store = Store(spark, args.output)
+    job = publish if store.snapshot().has(publish.CONTACTS) else batches
+    job.switch_year(store, args.year)
 
 
 @command("export", {"--formats": {"nargs": "+", "choices": lists.EXPORTS}}, YEAR, OUTPUT)
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export a mailing list from the lines that 'publish' has cleaned."""
+    """Export a mailing list from the lines that an earlier run has cleaned."""
     store, formats = Store(spark, args.output), args.formats or list(lists.EXPORTS)
-    records = publish.published_records(store.snapshot())
+    records = _cleaned_records(store)
     _print_folders(lists.export_mailing_list(records, store, formats, args.year))
 
 
 @command("yearly-lists", YEAR, OUTPUT)
 def _yearly_lists(spark: SparkSession, args: Namespace) -> None:
-    """Store the list of every year, or refresh one, from the lines that 'publish' has cleaned."""
+    """Store the list of every year, or refresh one, from the lines of an earlier run."""
     store = Store(spark, args.output)
-    records = publish.published_records(store.snapshot())
+    records = _cleaned_records(store)
     if args.year is None:
         lists.publish_yearly_lists(records, store)
     else:
@@ -173,6 +178,20 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     MERGES[args.kind](rows, Store(spark, args.output), args.name or args.rows)
 
 
+@command("history", {"name": {"help": "a load of this name is applied only once"}}, DATA, OUTPUT)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Extend the stored history of the mailing list by a folder of newly arrived raw rows."""
+    load = Records.from_raw(*(table.read(spark, args.data) for table in tables.RECORD_TABLES))
+    list_history.extend_history(load, Store(spark, args.output), args.name)
+
+
+@command("list-at", {"moment": {"type": datetime.fromisoformat, "help": "a time in UTC"}}, OUTPUT)
+def _list_at(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of the mailing list as it stood at a past moment."""
+    entries = list_history.list_at(Store(spark, args.output), args.moment)
+    entries.orderBy(*list_history.ENTRY).show(SHOWN_ROWS, truncate=60)
+
+
 @command(
     "stream",
     {
@@ -252,19 +271,26 @@ def _uploads(spark: SparkSession, args: Namespace, kinds: Sequence[str]) -> Data
     return stack(*(workbooks.read_xlsx_files(spark, locations[kind], kind) for kind in kinds))
 
 
-def _suppressed(spark: SparkSession, args: Namespace) -> DataFrame:
+def _cleaned_records(store: Store) -> Records:
+    snapshot = store.snapshot()
+    is_from_tables = snapshot.has(publish.CONTACTS)
+    return (publish.published_records if is_from_tables else batches.stored_records)(snapshot)
+
+
+def _suppressed(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.suppressed is None:
-        return spark.createDataFrame([], tables.SUPPRESSED_EMAILS.schema)
+        return None
     require_inputs(spark, {"suppressed": args.suppressed})
     return tables.read_suppression_list(spark, args.suppressed)
 
 
-def _report_rejected(verdicts: DataFrame) -> None:
+def _report_rejected(examined: batches.Examined) -> None:
     is_accepted = F.col("verdict") == ACCEPTED
-    rejected = verdicts.where(~is_accepted)
+    rejected = examined.verdicts.where(~is_accepted)
     if not rejected.isEmpty():
         rejected.orderBy("batch_id").show(SHOWN_ROWS, truncate=False)
-    if verdicts.where(is_accepted).isEmpty():
+        findings(examined.intake.verdicts).orderBy("path", "position").show(SHOWN_ROWS, False)
+    if examined.verdicts.where(is_accepted).isEmpty():
         raise InputError("no batch was accepted")
 
 

@@ -1,19 +1,54 @@
-"""The whole job on uploaded workbooks. A batch runs only if all of its files are in order."""
+"""The whole job on uploaded workbooks. A batch runs only if all of its files are in order.
+
+The cleaned rows of accepted batches are kept, so another year needs no workbook.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientela.jobs.lists import export_list
-from clientela.jobs.publish import RESULTS, results
+from clientela.jobs.publish import RESULTS, InputError, results
+from clientela.operators import sheets
 from clientela.operators.cleansing import Records
 from clientela.operators.mailing import LIST_COLUMNS, mailing_list
-from clientela.operators.uploads import Intake, batch_verdicts, current_uploads
+from clientela.operators.reuploads import changed_rows
+from clientela.operators.uploads import (
+    UPLOAD,
+    Intake,
+    all_uploads,
+    batch_verdicts,
+    current_uploads,
+    latest_uploads,
+    validate_uploads,
+)
 from clientela.plans.staging import concurrently, stage
-from clientela.sources.store import Store, Table
+from clientela.sources.store import Commit, Snapshot, Store, Table
 
 BATCH = ("batch_id",)
 VERDICTS = Table("batch_verdicts", key=BATCH)
+FINDINGS = Table("batch_findings", key=BATCH)
 BATCH_TABLES = {name: Table(f"batch_{name}", key=BATCH) for name in RESULTS}
+YEARLY_RESULTS = ("sales", "backlog", "list")
+CLEANED = tuple(Table(f"batch_{n}", key=BATCH) for n in ("contacts", "sales_lines", "open_lines"))
+OPT_OUTS = Table("batch_opt_outs")
 POOLED_LIST = Table("pooled_list")
+REUPLOAD_CHANGES = Table("reupload_changes")
+
+
+class Examined(NamedTuple):
+    """The current uploads, decoded, and a verdict per batch. Nothing has been published yet."""
+
+    intake: Intake
+    verdicts: DataFrame
+
+
+def examine(uploads: DataFrame) -> Examined:
+    """Decode and check the current uploads."""
+    intake = Intake.of(current_uploads(uploads))
+    return Examined(intake, stage(batch_verdicts(intake.verdicts)))
 
 
 def process_batches(
@@ -21,47 +56,89 @@ def process_batches(
     store: Store,
     year: int | None = None,
     suppressed_emails: DataFrame | None = None,
-) -> DataFrame:
-    """Publish the results of each accepted batch, and only the verdict of each rejected one.
+) -> Examined:
+    """Publish the results of each accepted batch, and only what is wrong with each rejected one.
 
     All batches are computed together, keyed by ``batch_id``, and appear in one commit. They replace
-    what the store held for the same batches and leave other batches alone. Returns the verdicts.
+    what the store held for the same batches and leave other batches alone. Without
+    ``suppressed_emails``, those of the last run still apply.
     """
-    verdicts, records = _accepted_records(uploads, suppressed_emails)
-    records = Records(*concurrently(store.spark, stage, records))
-    tables = results(records, year, BATCH)
+    examined = examine(uploads)
     with store.commit() as commit:
 
-        def replace_batches(name: str) -> None:
-            commit.delete(BATCH_TABLES[name], verdicts)
-            commit.append(BATCH_TABLES[name], tables[name])
+        def replace_batches(table: Table, rows: DataFrame) -> DataFrame:
+            if table == OPT_OUTS:
+                return commit.replace(table, rows)
+            commit.delete(table, examined.verdicts)
+            return commit.append(table, rows)
+
+        records = _keep(commit, examined, suppressed_emails, replace_batches)
+        tables = results(records, year, BATCH)
+        concurrently(store.spark, replace_batches, map(BATCH_TABLES.get, tables), tables.values())
+    return examined
 
-        commit.upsert(VERDICTS, verdicts)
-        concurrently(store.spark, replace_batches, tables)
-    return verdicts
+
+def switch_year(store: Store, year: int | None) -> None:
+    """Replace every stored batch's two summaries and list by those of another year, together."""
+    with store.commit() as commit:
+        tables = results(stored_records(commit), year, BATCH)
+        renewed = {BATCH_TABLES[name]: tables[name] for name in YEARLY_RESULTS}
+        concurrently(store.spark, commit.replace, renewed, renewed.values())
 
 
 def export_pooled_list(
-    uploads: DataFrame,
+    examined: Examined,
     store: Store,
     year: int | None = None,
     suppressed_emails: DataFrame | None = None,
 ) -> dict[str, str]:
     """Publish and export one mailing list from all accepted batches; returns the export folders.
 
-    ``VERDICTS`` tells which batches were left out and why.
+    ``VERDICTS`` and ``FINDINGS`` tell which batches were left out and why.
     """
-    verdicts, records = _accepted_records(uploads, suppressed_emails)
-    entries = stage(mailing_list(records.of_year(year)))
     with store.commit() as commit:
-        commit.replace(VERDICTS, verdicts)
+        records = _keep(commit, examined, suppressed_emails, commit.replace)
+        entries = stage(mailing_list(records.of_year(year)))
         commit.replace(POOLED_LIST, entries.select(*LIST_COLUMNS))
         return export_list(entries, commit)
 
 
-def _accepted_records(
-    uploads: DataFrame, suppressed_emails: DataFrame | None
-) -> tuple[DataFrame, Records]:
-    intake = Intake.of(current_uploads(uploads))
-    verdicts = stage(batch_verdicts(intake.verdicts))
-    return verdicts, intake.of_accepted(verdicts).records(suppressed_emails)
+def stored_records(snapshot: Snapshot) -> Records:
+    """The cleaned rows of all accepted batches in the store."""
+    if not snapshot.has(OPT_OUTS):
+        raise InputError("nothing has been published there yet")
+    return Records(*map(snapshot.read, (*CLEANED, OPT_OUTS)))
+
+
+def report_rejections(uploads: DataFrame, store: Store) -> None:
+    """Replace ``VERDICTS`` and ``FINDINGS``, here with the findings on replaced uploads too."""
+    current = latest_uploads(uploads).select("file_id", F.lit(True).alias("is_current"))
+    verdicts = validate_uploads(all_uploads(uploads)).join(current, "file_id", "left")
+    verdicts = stage(verdicts.fillna({"is_current": False}))
+    with store.commit() as commit:
+        commit.replace(VERDICTS, batch_verdicts(verdicts.where("is_current")))
+        commit.replace(FINDINGS, sheets.findings(verdicts, [*UPLOAD, "is_current"]))
+
+
+def report_reuploads(uploads: DataFrame, store: Store) -> None:
+    """Replace ``REUPLOAD_CHANGES`` by the rows that each repeated upload added or removed."""
+    with store.commit() as commit:
+        commit.replace(REUPLOAD_CHANGES, changed_rows(uploads))
+
+
+def _keep(
+    commit: Commit,
+    examined: Examined,
+    suppressed_emails: DataFrame | None,
+    write: Callable[[Table, DataFrame], DataFrame],
+) -> Records:
+    """Write the verdicts, the findings and the accepted batches' cleaned rows; returns the last."""
+    intake, verdicts = examined
+    records = intake.of_accepted(verdicts).records(suppressed_emails)
+    files = intake.verdicts.withColumn("is_current", F.lit(True))
+    tables = dict(zip(CLEANED, records))
+    tables |= {VERDICTS: verdicts, FINDINGS: sheets.findings(files, [*UPLOAD, "is_current"])}
+    if suppressed_emails is not None or not commit.has(OPT_OUTS):
+        tables[OPT_OUTS] = records.opt_outs.select("email")
+    written = concurrently(commit.spark, write, tables, tables.values())
+    return Records(*written[: len(CLEANED)], commit.read(OPT_OUTS))

@@ -10,7 +10,13 @@ from clientela.functions.measures import first_name, total
 from clientela.layouts import CONTACTS, ORDERS, SALES, Layout
 from clientela.operators.directory import usable_addresses
 from clientela.operators.sheets import flat_cell
-from clientela.operators.uploads import UPLOAD, Intake, current_uploads, latest_uploads
+from clientela.operators.uploads import (
+    UPLOAD,
+    Intake,
+    chosen_uploads,
+    current_uploads,
+    latest_uploads,
+)
 from clientela.plans.joins import lookup, stack
 from clientela.plans.staging import concurrently, stage
 from clientela.sources import workbooks
@@ -83,7 +89,7 @@ def load_lines(uploads: DataFrame, store: Store, tables: LineTables) -> None:
             new = stage(new.join(seen, "file_id", "left_anti"))
             known = stack(seen, new)
         winners = latest_uploads(known).join(new, "file_id", "left_semi")
-        intake = Intake.of(workbooks.balanced(uploads).join(winners, "file_id", "left_semi"))
+        intake = Intake.of(chosen_uploads(uploads, winners))
 
         commit.delete(tables.lines, intake.verdicts)
         added = {

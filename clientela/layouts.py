@@ -1,6 +1,6 @@
 """Where the ERP puts each field in its three spreadsheet exports."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,11 @@ class Layout:
         """The names of the fields."""
         return [field.name for field in self.fields]
 
+    def without_gaps(self) -> "Layout":
+        """The layout of rows that have been cut down to the cells at its positions."""
+        closed_up = (replace(field, position=at) for at, field in enumerate(self.fields))
+        return replace(self, fields=tuple(closed_up)) if self.by_position else self
+
 
 # Sheet names, headers and column positions as the ERP writes them.
 CONTACTS = Layout(

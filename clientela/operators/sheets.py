@@ -2,7 +2,8 @@
 
 The input has one row per sheet row: ``kind``, ``sheet``, ``sheet_index``, ``row_index``, ``row_id``
 and ``cells``, and perhaps the decoder's ``error``. The ``book`` columns tell workbooks apart.
-Workbooks of a kind without a layout are ignored.
+Workbooks of a kind without a layout are ignored. Where the decoder has summed the tabs up already,
+choosing and checking need only those rows, which are recognised by their column ``data_rows``.
 """
 
 from collections.abc import Callable, Sequence
@@ -45,20 +46,9 @@ def choose_sheets(
 
     That is the leftmost tab with exactly the layout's name (``matched`` is ``exact``), else the
     leftmost that has it once trimmed and upper-cased (``loose``), else ``none``. Its ``header`` is
-    the topmost row with content, and ``data_rows`` counts the later ones.
+    the topmost row with content, and ``data_rows`` counts the later ones. ``tabs`` names them all.
     """
-    rows = sheet_rows.where(F.col("kind").isin([layout.kind for layout in layouts]))
-    error = F.col("error") if "error" in rows.columns else F.lit(None).cast("string")
-    tabs = (
-        rows.withColumn("filled_at", F.when(has_content(), place()))
-        .groupBy(*book, "sheet_index", "sheet")
-        .agg(
-            F.min("filled_at").alias("header_at"),
-            F.min_by("cells", "filled_at").alias("header"),
-            F.greatest(F.count("filled_at") - 1, F.lit(0)).alias("data_rows"),
-            F.max(error).alias("error"),
-        )
-    )
+    tabs = _tabs(sheet_rows.where(F.col("kind").isin([layout.kind for layout in layouts])), book)
     sheet, wanted = F.col("sheet"), per_kind(layouts, lambda layout: layout.sheet)
     matched = F.when(sheet == wanted, "exact").when(F.upper(trim(sheet)) == wanted, "loose")
     preference = F.struct(F.col("matched") != "exact", "sheet_index", "sheet")
@@ -71,11 +61,30 @@ def choose_sheets(
         .agg(
             *(F.when(is_readable, F.min_by(name, "preference")).alias(name) for name in described),
             F.max("error").alias("error"),
+            F.sort_array(F.collect_list(F.struct("sheet_index", "sheet")))["sheet"].alias("tabs"),
         )
         .fillna({"matched": "none"})
     )
 
 
+def _tabs(rows: DataFrame, book: Sequence[str]) -> DataFrame:
+    if "data_rows" in rows.columns:
+        has_header = F.col("row_index").isNotNull()
+        header = {"header_at": place(), "header": F.col("cells")}
+        return rows.withColumns({name: F.when(has_header, value) for name, value in header.items()})
+    error = F.col("error") if "error" in rows.columns else F.lit(None).cast("string")
+    return (
+        rows.withColumn("filled_at", F.when(has_content(), place()))
+        .groupBy(*book, "sheet_index", "sheet")
+        .agg(
+            F.min("filled_at").alias("header_at"),
+            F.min_by("cells", "filled_at").alias("header"),
+            F.greatest(F.count("filled_at") - 1, F.lit(0)).alias("data_rows"),
+            F.max(error).alias("error"),
+        )
+    )
+
+
 def inspect_workbooks(
     sheet_rows: DataFrame, book: Sequence[str] = BOOK, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
@@ -136,10 +145,38 @@ def header_violations(verdicts: DataFrame, book: Sequence[str] = BOOK) -> DataFr
     violations = F.when(fault == "no_rows", F.array(_check(-1, ""))).when(
         fault.isin("wrong_headers", "missing_columns"), F.col("mismatches")
     )
-    cell = F.get("header", F.col("position"))
-    found = F.coalesce(cell["text"], key_text(cell))
     listed = verdicts.select(*book, "fault", "header", F.inline(violations))
-    return listed.withColumn("found", found).drop("header")
+    return listed.withColumn("found", _text_at_position()).drop("header")
+
+
+def findings(verdicts: DataFrame, book: Sequence[str] = BOOK) -> DataFrame:
+    """What to tell the sender of each faulty workbook: ``position``, ``expected`` and ``found``.
+
+    A wrong header shows the cell that stands there; all other findings are at position -1. A missing
+    column shows a header that differs from it only in case or padding, and a missing sheet the names
+    of all tabs. An unreadable or empty workbook has one row with empty texts.
+    """
+    fault, expected = F.col("fault"), F.col("expected")
+    no_sheet = per_kind(LAYOUTS, lambda layout: F.array(_check(-1, layout.sheet)))
+    checks = (
+        F.when(fault.isin("wrong_headers", "missing_columns"), F.col("mismatches"))
+        .when(fault == "no_sheet", no_sheet)
+        .otherwise(F.array(_check(-1, "")))
+    )
+    alike = F.filter(F.col("header")["text"], lambda text: F.upper(trim(text)) == expected)
+    found = (
+        F.when(fault == "wrong_headers", _text_at_position())
+        .when(fault == "missing_columns", F.get(alike, 0))
+        .when(fault == "no_sheet", F.array_join("tabs", ", "))
+    )
+    listed = verdicts.where(fault != SOUND).select("*", F.inline(checks))
+    described = listed.select(*book, "fault", "position", "expected", found.alias("found"))
+    return described.fillna({"position": -1, "found": ""})
+
+
+def _text_at_position() -> Column:
+    cell = F.get("header", F.col("position"))
+    return F.coalesce(cell["text"], key_text(cell))
 
 
 def data_rows(

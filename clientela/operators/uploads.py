@@ -4,7 +4,9 @@ A *batch* is the files of one run. A file can be uploaded again under the same b
 path; the latest upload is the *current* one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,21 @@ from pyspark.sql import functions as F
 from clientela.layouts import CONTACTS, KINDS, LAYOUTS, ORDERS, SALES, Layout
 from clientela.operators import sheets
 from clientela.operators.cleansing import CLEANERS, Records
-from clientela.plans.joins import lookup
-from clientela.plans.staging import stage
+from clientela.plans.joins import BROADCAST_KEYS, lookup
+from clientela.plans.staging import stage, stage_as_table
 from clientela.sources import workbooks
 
 UPLOAD = ["file_id", "batch_id", "kind", "path", "uploaded_at"]
 SLOT = ["batch_id", "kind", "path"]
 ACCEPTED = "accepted"
+TABS = "tabs"
+
+
+class Selection(NamedTuple):
+    """``files`` to decode, and the ids of any among them that are to be ``ignored`` afterwards."""
+
+    files: DataFrame
+    ignored: DataFrame | None = None
 
 
 def of_known_kinds(uploads: DataFrame) -> DataFrame:
@@ -32,23 +42,55 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy(*SLOT).agg(F.count("*").alias("uploads"), latest.alias("file_id"))
 
 
-def current_uploads(uploads: DataFrame) -> DataFrame:
-    """The current uploads of the known kinds. The choice does not read any file's content."""
-    current = latest_uploads(uploads).select("file_id")
-    return of_known_kinds(uploads).join(current, "file_id", "left_semi")
+def all_uploads(uploads: DataFrame) -> Selection:
+    """Every upload of the known kinds, current or not."""
+    return Selection(of_known_kinds(uploads))
+
 
+def current_uploads(uploads: DataFrame) -> Selection:
+    """The current uploads of the known kinds."""
+    return chosen_uploads(uploads, latest_uploads(uploads))
 
-def validate_uploads(uploads: DataFrame) -> DataFrame:
-    """A verdict per upload, in one pass that keeps no rows."""
-    return sheets.inspect_workbooks(_wanted_sheet_rows(uploads), UPLOAD)
 
+def chosen_uploads(uploads: DataFrame, chosen: DataFrame) -> Selection:
+    """The uploads whose ``file_id`` is in ``chosen``, without a join that shuffles their content.
 
-def _wanted_sheet_rows(uploads: DataFrame) -> DataFrame:
-    wanted = {layout.sheet for layout in LAYOUTS}
-    rows = workbooks.decode(uploads.select(*UPLOAD, "content"), wanted)
+    The scan skips what lies outside the range of those ids. Then the chosen ids or the others,
+    whichever are fewer, are broadcast. If both are too many, files are decoded where they lie.
+    """
+    marks = chosen.select("file_id", F.lit(True).alias("is_chosen"))
+    ids = stage(uploads.select("file_id").join(marks, "file_id", "left"))
+    is_chosen, file_id = F.col("is_chosen").isNotNull(), F.col("file_id")
+    ends = (end(F.when(is_chosen, file_id)) for end in (F.min, F.max))
+    n_chosen, n_others, *span = ids.agg(F.count_if(is_chosen), F.count_if(~is_chosen), *ends).first()
+    files = of_known_kinds(uploads.where(file_id.between(*span)))
+    if min(n_chosen, n_others) > BROADCAST_KEYS:
+        return Selection(files, ids.where(~is_chosen))
+    few, how = (is_chosen, "left_semi") if n_chosen < n_others else (~is_chosen, "left_anti")
+    return Selection(files.join(F.broadcast(ids.where(few)), "file_id", how))
+
+
+def validate_uploads(selection: Selection) -> DataFrame:
+    """A verdict per upload, in one pass that lets no data row out of the decoder."""
+    return _verdicts(_decoded(selection, ()), selection)
+
+
+def _decoded(selection: Selection, with_rows: Sequence[Layout]) -> DataFrame:
+    columns = {
+        layout.kind: [field.position for field in layout.fields] if layout.by_position else None
+        for layout in with_rows
+    }
+    files = selection.files.select(*UPLOAD, "content")
+    rows = workbooks.decode_tables(files, {layout.sheet for layout in LAYOUTS}, columns)
     return rows.withColumn("row_id", F.col("row_index"))
 
 
+def _verdicts(tabs: DataFrame, selection: Selection) -> DataFrame:
+    if selection.ignored is not None:
+        tabs = tabs.join(selection.ignored, "file_id", "left_anti")
+    return sheets.inspect_workbooks(tabs, UPLOAD)
+
+
 def batch_verdicts(verdicts: DataFrame) -> DataFrame:
     """Whether each batch can run, given the verdicts on its current files.
 
@@ -62,6 +104,7 @@ def batch_verdicts(verdicts: DataFrame) -> DataFrame:
     described = F.struct(turn, "path", "fault", F.coalesce("error", "detail").alias("detail"))
     batches = verdicts.groupBy("batch_id").agg(
         F.count("*").alias("files"),
+        F.min("path").alias("first_path"),
         F.concat_ws(", ", *missing).alias("missing_kinds"),
         F.min(F.when(fault != sheets.SOUND, described)).alias("first_fault"),
     )
@@ -78,6 +121,7 @@ def batch_verdicts(verdicts: DataFrame) -> DataFrame:
         F.when(missing_kinds == "", first["path"]).alias("fault_path"),
         F.when(missing_kinds == "", first["fault"]).alias("fault"),
         F.when(missing_kinds == "", first["detail"]).alias("detail"),
+        "first_path",
     )
 
 
@@ -89,10 +133,12 @@ class Intake:
     verdicts: DataFrame
 
     @classmethod
-    def of(cls, uploads: DataFrame) -> "Intake":
-        """Decode and check ``uploads``. Decoding is the costly step, so its result is staged."""
-        rows = stage(_wanted_sheet_rows(uploads))
-        return cls(rows, stage(sheets.inspect_workbooks(rows, UPLOAD)))
+    def of(cls, selection: Selection) -> "Intake":
+        """Decode and check uploads. The cells in use are staged, apart for each kind."""
+        part = F.when(F.col("row_index").isNull() | F.col("data_rows").isNotNull(), TABS)
+        rows = _decoded(selection, LAYOUTS).withColumn("part", F.coalesce(part, "kind"))
+        rows = stage_as_table(rows, "part")
+        return cls(rows, stage(_verdicts(rows.where(F.col("part") == TABS), selection)))
 
     def of_accepted(self, batches: DataFrame) -> "Intake":
         """Only the files of the batches that :func:`batch_verdicts` has accepted."""
@@ -100,13 +146,16 @@ class Intake:
         return replace(self, verdicts=lookup(self.verdicts, accepted, ["batch_id"], "left_semi"))
 
     def faulty_files(self) -> DataFrame:
-        """The uploads that give no rows, with what is wrong with them."""
-        faulty = self.verdicts.where(F.col("fault") != sheets.SOUND)
-        return faulty.select(*UPLOAD, "fault", "detail", "error")
+        """The uploads that give no rows, with what is wrong and what was expected and found."""
+        described = [*UPLOAD, "detail", "error"]
+        listed = F.sort_array(F.collect_list(F.struct("position", "expected", "found")))
+        by_file = sheets.findings(self.verdicts, described).groupBy(*described, "fault")
+        return by_file.agg(listed.alias("findings"))
 
     def raw_rows(self, layout: Layout) -> DataFrame:
         """The data rows of the sound files of one kind, ordered by path, batch and sheet row."""
-        rows = sheets.data_rows(self.sheet_rows, self.verdicts, layout, ["file_id"])
+        of_kind = self.sheet_rows.where(F.col("part") == layout.kind)
+        rows = sheets.data_rows(of_kind, self.verdicts, layout.without_gaps(), ["file_id"])
         order = ["path", "batch_id", "row_index"]
         return rows.select("file_id", *order, F.struct(*order).alias("row_id"), *layout.columns)
 

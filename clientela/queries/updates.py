@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clientela.jobs import incremental, lists, publish, workbook_loads
+from clientela.jobs import incremental, list_history, lists, publish, workbook_loads
 from clientela.operators.cleansing import Records
 from clientela.plans.joins import stack
 from clientela.queries.common import CUTOFF, load_records, open_store, presented
@@ -42,15 +42,24 @@ def upsert_contact_directory(
     return incremental.address_book(store)
 
 
-def _yearly_loads(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The rows by calendar year of arrival, oldest first, as ranges that the scan can skip by."""
-    arrived = F.col("received_at")
-    years = sorted(year for (year,) in rows.select(F.year(arrived)).distinct().collect())
+def mailing_list_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extend a stored history of the mailing list by each year's arrivals, and return it."""
+    store = open_store(spark, output)
+    for name, *load in _yearly_loads(*(table.read(spark, data_dir) for table in RECORD_TABLES)):
+        list_history.extend_history(Records.from_raw(*load), store, name)
+    return store.read(list_history.HISTORY)
+
+
+def _yearly_loads(*tables: DataFrame) -> Iterator[tuple]:
+    """A name and each table's rows per year of arrival, oldest first, in ranges that scans skip by."""
+    times = [F.col("added_at" if "added_at" in rows.columns else "received_at") for rows in tables]
+    arrivals = stack(*(rows.select(F.year(time).alias("year")) for rows, time in zip(tables, times)))
+    years = sorted(year for (year,) in arrivals.distinct().collect())
     if not years:
-        yield "nothing", rows
+        yield "nothing", *tables
     for year in years:
-        in_year = (arrived >= _new_year(year)) & (arrived < _new_year(year + 1))
-        yield f"received-{year}", rows.where(in_year)
+        in_year = ((time >= _new_year(year)) & (time < _new_year(year + 1)) for time in times)
+        yield f"received-{year}", *(rows.where(kept) for rows, kept in zip(tables, in_year))
 
 
 def _new_year(year: int) -> Column:

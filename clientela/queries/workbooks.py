@@ -1,5 +1,7 @@
 """Uploaded XLSX files and already decoded sheets: checking them, loading them, running them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from clientela.jobs import batches, workbook_loads
 from clientela.jobs.workbook_loads import ORDER_TABLES, SALES_TABLES, LineTables
 from clientela.layouts import CONTACTS, ORDERS, SALES, Layout
 from clientela.models.layout_recovery import recover_layouts
-from clientela.operators import directory, sheets, uploads
+from clientela.operators import directory, reuploads, sheets, uploads
+from clientela.operators.years import ALL_YEARS
 from clientela.plans.joins import stack
 from clientela.queries.common import (
     LAST_YEAR,
+    THIS_YEAR,
     load_opt_outs,
     open_store,
     presented,
@@ -31,15 +35,31 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output: str | None = None
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is readable and has its sheet and headers, and if not, what is wrong."""
-    files = uploads.of_known_kinds(WORKBOOK_FILES.read(spark, data_dir))
-    verdicts = uploads.validate_uploads(files)
+    verdicts = uploads.validate_uploads(uploads.all_uploads(WORKBOOK_FILES.read(spark, data_dir)))
     return verdicts.select("file_id", "kind", "path", "fault", "sheet", "data_rows", "detail")
 
 
 def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch can run, naming every missing input or else its first faulty file."""
     files = uploads.current_uploads(WORKBOOK_FILES.read(spark, data_dir))
-    return uploads.batch_verdicts(uploads.validate_uploads(files)).drop("detail")
+    return uploads.batch_verdicts(uploads.validate_uploads(files)).drop("detail", "first_path")
+
+
+def rejected_upload_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store beside the batch verdicts what each faulty upload should have had and what it has."""
+    store = open_store(spark, output)
+    batches.report_rejections(WORKBOOK_FILES.read(spark, data_dir), store)
+    finding = ["file_id", "position", "expected", "found"]
+    return store.read(batches.FINDINGS).select(*finding, *uploads.SLOT, "fault", "is_current")
+
+
+def reupload_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the rows that each repeated upload added or removed, and sum them up per customer."""
+    store = open_store(spark, output)
+    batches.report_reuploads(WORKBOOK_FILES.read(spark, data_dir), store)
+    return presented(reuploads.changes_by_customer(store.read(batches.REUPLOAD_CHANGES)))
 
 
 def load_contact_workbooks(
@@ -90,13 +110,33 @@ def process_workbook_batches(
     return results_in_one_table(store, batches.BATCH_TABLES, "batch_id")
 
 
+def switch_workbook_year(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int | None] = (THIS_YEAR, LAST_YEAR, None),
+    output: str | None = None,
+) -> DataFrame:
+    """Decode the batches once, then publish their summaries and lists for one year after another."""
+    store = open_store(spark, output)
+    suppressed = SUPPRESSED_EMAILS.read(spark, data_dir)
+    batches.process_batches(WORKBOOK_FILES.read(spark, data_dir), store, years[0], suppressed)
+    tables, answers = {name: batches.BATCH_TABLES[name] for name in batches.YEARLY_RESULTS}, []
+    for year in years:
+        if answers:
+            batches.switch_year(store, year)
+        choice = F.lit(ALL_YEARS if year is None else str(year)).alias("year_filter")
+        answers.append(results_in_one_table(store, tables, "batch_id").select(choice, "*"))
+    return stack(*answers)
+
+
 def workbooks_to_mailing_list(
     spark: SparkSession, data_dir: str, year: int | None = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """Export one mailing list from all accepted batches in all three formats, and return it."""
     store = open_store(spark, output)
     suppressed = SUPPRESSED_EMAILS.read(spark, data_dir)
-    batches.export_pooled_list(WORKBOOK_FILES.read(spark, data_dir), store, year, suppressed)
+    examined = batches.examine(WORKBOOK_FILES.read(spark, data_dir))
+    batches.export_pooled_list(examined, store, year, suppressed)
     return store.read(batches.POOLED_LIST)
 
 

@@ -99,7 +99,7 @@ def write_xlsx(
 
 def read_xlsx(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The rows that :func:`write_xlsx` wrote below the headers."""
-    files = workbooks.read_xlsx_files(spark, folder).select("path", "content")
+    files = spark.read.load(folder, "binaryFile").select("path", "content")
     is_damaged = F.col("error").isNotNull()
     complaint = F.raise_error(F.concat_ws(": ", "path", "error"))
     body = workbooks.decode(files).where(

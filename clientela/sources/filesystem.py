@@ -21,6 +21,11 @@ class Folder:
         """Whether anything is at this location, which may be a glob pattern."""
         return bool(self._files.globStatus(self._root))
 
+    def matches(self) -> list[str]:
+        """In full, each file or folder that the location stands for if it is a glob pattern."""
+        found = self._files.globStatus(self._root) or ()
+        return [status.getPath().toUri().toASCIIString() for status in found]
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if there is no such folder."""
         if not self._files.exists(self._root):

@@ -1,4 +1,4 @@
-"""Files that Python tasks read and write themselves, in formats that Spark has no writer for.
+"""Files that Python tasks list, read and write themselves, where Spark's own sources cannot.
 
 Tasks write under hidden names of their own. Only the files of the attempts that Spark accepts get
 their final names, so retried and speculative tasks add nothing.
@@ -8,14 +8,16 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from clientela.plans.staging import stage_as_table
+from clientela.plans.staging import spread, stage_as_table
 from clientela.sources.filesystem import Folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,10 @@ S3_OPTIONS = {
     "region": "fs.s3a.endpoint.region",
 }
 
+LISTING = "path string, is_folder boolean, modificationTime timestamp, length bigint"
+LISTED_AT_ONCE = 10_000
+READ_BYTES = 16 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -41,18 +47,22 @@ class TaskFolder:
     uri: str
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def path(self) -> str:
+        """The location as its file system names it."""
+        scheme, host, path, *_ = urlsplit(self.uri)
+        return (host if scheme in S3_SCHEMES else "") + unquote(path) if scheme else self.uri
+
     def connect(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """The file system and the path in it. Schemes other than files and S3 need libhdfs."""
-        scheme, host, path, *_ = urlsplit(self.uri)
-        if not scheme:
-            return pyarrow.fs.LocalFileSystem(), self.uri
-        if scheme == "file":
-            return pyarrow.fs.LocalFileSystem(), unquote(path)
+        scheme, host, *_ = urlsplit(self.uri)
+        if scheme in ("", "file"):
+            return pyarrow.fs.LocalFileSystem(), self.path
         if scheme in S3_SCHEMES:
             options = {option: self.settings.get(name) for option, name in S3_OPTIONS.items()}
-            return pyarrow.fs.S3FileSystem(**options), host + unquote(path)
+            return pyarrow.fs.S3FileSystem(**options), self.path
         server, settings = f"{scheme}://{host}", dict(self.settings)
-        return pyarrow.fs.HadoopFileSystem(server, 0, extra_conf=settings), unquote(path)
+        return pyarrow.fs.HadoopFileSystem(server, 0, extra_conf=settings), self.path
 
     def create_draft(self) -> tuple[str, pa.NativeFile]:
         """A hidden name that no other attempt uses, and a stream that writes that file."""
@@ -76,6 +86,57 @@ def task_folder(spark: SparkSession, location: str) -> TaskFolder:
     return folder
 
 
+def read_files(spark: SparkSession, location: str, suffix: str) -> DataFrame:
+    """Every file at or below ``location`` whose name ends in ``suffix``, in any case.
+
+    The columns are those of Spark's ``binaryFile`` source, which passes over empty files and over
+    names that start with ``_`` or a dot. Each subfolder is listed by a task of its own.
+    """
+    folder = task_folder(spark, location)
+    roots = [TaskFolder(uri).path for uri in Folder(spark, location).matches()]
+    if not roots:
+        raise FileNotFoundError(location)
+
+    def described(entries: list[pyarrow.fs.FileInfo]) -> pa.RecordBatch:
+        kept = [entry for entry in entries if not entry.is_file or entry.path.lower().endswith(suffix)]
+        return pa.record_batch(
+            {
+                "path": pa.array([entry.path for entry in kept], pa.string()),
+                "is_folder": pa.array([not entry.is_file for entry in kept], pa.bool_()),
+                "modificationTime": pa.array([e.mtime for e in kept], pa.timestamp("us", "UTC")),
+                "length": pa.array([entry.size for entry in kept], pa.int64()),
+            }
+        )
+
+    def open_folders(batches: Batches, recursive: bool) -> Batches:
+        files, _ = folder.connect()
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+                entries = files.get_file_info(pyarrow.fs.FileSelector(path, recursive=recursive))
+                for start in range(0, len(entries), LISTED_AT_ONCE):
+                    yield described(entries[start : start + LISTED_AT_ONCE]).cast(batch.schema)
+
+    def read(batches: Batches) -> Batches:
+        files, _ = folder.connect()
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with files.open_input_stream(path, compression=None) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= READ_BYTES or done == batch.num_rows:
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents))
+                    contents, size = [], 0
+
+    named = described(folder.connect()[0].get_file_info(roots))
+    listing = spark.createDataFrame(pa.Table.from_batches([named]))
+    for recursive in (False, True):
+        listing = listing.mapInArrow(partial(open_folders, recursive=recursive), LISTING)
+        listing = spread(stage_as_table(listing), "path")
+    return listing.mapInArrow(read, f"{LISTING}, content binary").drop("is_folder")
+
+
 def write_files(
     rows: DataFrame,
     location: str,

@@ -5,7 +5,7 @@ file's ``content``. A workbook cannot be split, but the format bounds its size,
 the decoder in small Arrow batches.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -13,41 +13,61 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.functions.cells import CELL, CELL_FIELDS, WHITESPACE, utc_clock_time
+from clientela.functions.cells import CELL, CELL_FIELDS, NUMBER_LIMIT, WHITESPACE, utc_clock_time
 from clientela.sources import xlsx
+from clientela.sources.filesystem import Folder
+from clientela.sources.tables import ANY_FILE_AGE
+from clientela.sources.task_files import read_files, task_folder
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-DECODED_COLUMNS = f"sheet string, sheet_index int, row_index int, cells array<{CELL}>, error string"
+DECODED_COLUMNS = f"""sheet string, sheet_index int, row_index int, cells array<{CELL}>,
+    data_rows bigint, error string"""
 CELLS_PER_BATCH = 50_000
 SPLITS_PER_CORE = 4
 XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_TRIGGER = 100_000
+BATCH_NUMBER = r"^[1-9][0-9]{0,17}\z"
 
 
 def read_xlsx_files(spark: SparkSession, location: str, kind: str | None = None) -> DataFrame:
-    """The XLSX files at or below ``location`` as uploads.
+    """Every XLSX file at or below ``location`` as an upload, empty and hidden ones included.
 
     With a ``kind`` they are all of that kind and in batch 0. Without one, both are taken from the
-    path: ``[<batch number>/]<kind>/<name>.xlsx``. A file gets a new ``file_id`` when it changes.
-    Spark does not list files of zero bytes.
+    path below ``location``: ``[<batch>/]<kind>/<name>.xlsx``. A batch folder that is named by a
+    positive number has that id, any other a negative id of its own, and no batch folder means 0.
+    A file gets a new ``file_id`` when it changes.
     """
-    return _as_uploads(spark.read.load(location, "binaryFile", **XLSX_FILES), kind)
+    root = task_folder(spark, location).path
+    return _as_uploads(read_files(spark, location, ".xlsx"), root, kind)
 
 
 def stream_xlsx_files(spark: SparkSession, location: str, kind: str | None = None) -> DataFrame:
-    """:func:`read_xlsx_files` as a stream. It takes each path once; move files in when complete."""
-    reader = spark.readStream.schema(FILE_COLUMNS).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    return _as_uploads(reader.load(location, "binaryFile", **XLSX_FILES), kind)
-
+    """:func:`read_xlsx_files` as a stream, which takes each path once, whatever the file's date.
 
-def _as_uploads(files: DataFrame, kind: str | None) -> DataFrame:
-    parent, grandparent = (F.try_element_at(F.split("path", "/"), F.lit(up)) for up in (-2, -3))
-    batch_id = F.lit(0) if kind else F.zeroifnull(grandparent.try_cast("bigint"))
+    Move files in when they are complete. Here a file that is empty, or whose name starts with ``_``
+    or a dot, counts as not delivered.
+    """
+    reader = spark.readStream.schema(FILE_COLUMNS).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    files = reader.load(location, "binaryFile", **XLSX_FILES, **ANY_FILE_AGE)
+    return _as_uploads(files, Folder(spark, location).uri(), kind)
+
+
+def _as_uploads(files: DataFrame, root: str, kind: str | None) -> DataFrame:
+    depth = len(list(filter(None, root.split("/"))))
+    names = F.array_remove(F.split("path", "/"), "")
+    parent, grandparent = (F.try_element_at(names, F.lit(up)) for up in (-2, -3))
+    below_root = F.slice(names, depth + 1, F.greatest(F.size(names) - depth - 2, F.lit(0)))
+    is_numbered = grandparent.rlike(BATCH_NUMBER) & (F.size(below_root) <= 1)
+    batch_id = (
+        F.when(is_numbered, grandparent.cast("bigint"))
+        .when(F.size(below_root) > 0, F.xxhash64(below_root).bitwiseOR(-(2**63)))
+        .otherwise(0)
+    )
     return files.select(
         F.xxhash64("path", "modificationTime", "length", F.lit(kind or "")).alias("file_id"),
-        batch_id.cast("bigint").alias("batch_id"),
+        (F.lit(0) if kind else batch_id).cast("bigint").alias("batch_id"),
         (F.lit(kind) if kind else parent).alias("kind"),
         "path",
         utc_clock_time(F.col("modificationTime")).alias("uploaded_at"),
@@ -67,39 +87,77 @@ def balanced(uploads: DataFrame) -> DataFrame:
     return uploads.repartition(max(cores, splits), "file_id")
 
 
-def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
+def decode(uploads: DataFrame) -> DataFrame:
     """One row per non-blank sheet row, with every column of its upload except ``content``.
 
     An empty sheet gives one row without cells. An unreadable file ends in a row with an ``error``,
-    which voids any rows before it. If ``sheets`` is given, only tabs with one of those names, once
-    trimmed and upper-cased, are read, and the others appear empty.
+    which voids any rows before it.
+    """
+
+    def read_tab(book: xlsx.Workbook, index: int, upload: dict) -> Iterator[tuple]:
+        rows = book.rows(index)
+        return ((*row, None) for row in chain([next(rows, (0, []))], rows))
+
+    return _decode(uploads, read_tab).drop("data_rows")
+
+
+def decode_tables(
+    uploads: DataFrame, sheets: Collection[str], columns: Mapping[str, Sequence[int] | None]
+) -> DataFrame:
+    """Like :func:`decode`, but each tab ends in a row that sums it up, and little else is kept.
+
+    That row is the tab's header, its topmost row with content, and has the number of later ones in
+    ``data_rows``. Those rows themselves appear only if ``columns`` has the upload's kind, and then
+    with the cells at the given positions, or with all for ``None``. Tabs whose name, once trimmed
+    and upper-cased, is not among ``sheets`` appear empty, with a null ``row_index``.
     """
+
+    def is_filled(cell: xlsx.Cell) -> bool:
+        return cell != xlsx.BLANK and (cell[1] is None or abs(cell[1]) < NUMBER_LIMIT)
+
+    def read_tab(book: xlsx.Workbook, index: int, upload: dict) -> Iterator[tuple]:
+        rows = iter(())
+        if book.sheets[index].strip(WHITESPACE).upper() in sheets:
+            rows = (row for row in book.rows(index) if any(map(is_filled, row[1])))
+        else:
+            book.check(index)
+        header, count, positions = next(rows, (None, [])), 0, columns.get(upload["kind"])
+        for count, (row_index, cells) in enumerate(rows, 1):
+            if row_index < header[0]:
+                header, (row_index, cells) = (row_index, cells), header
+            if positions:
+                cells = [cells[at] if at < len(cells) else xlsx.BLANK for at in positions]
+            if upload["kind"] in columns:
+                yield row_index, cells, None
+        yield *header, count
+
+    return _decode(uploads, read_tab)
+
+
+def _decode(
+    uploads: DataFrame, read_tab: Callable[[xlsx.Workbook, int, dict], Iterator[tuple]]
+) -> DataFrame:
     carried = uploads.drop("content")
     carried_names = carried.columns
     cell_types = pa.string(), pa.float64(), pa.timestamp("us"), pa.bool_()
 
     def sheet_rows(files: pa.RecordBatch) -> Iterator[tuple]:
-        for file_index, content in enumerate(files["content"]):
+        for file_index, upload in enumerate(files.select(carried_names).to_pylist()):
             # Damaged files fail in too many ways to list, and none may stop the other files.
             try:
-                book = xlsx.Workbook(content.as_py() or b"")
+                book = xlsx.Workbook(files["content"][file_index].as_py() or b"")
                 for index, name in enumerate(book.sheets):
-                    rows = iter(())
-                    if sheets is None or name.strip(WHITESPACE).upper() in sheets:
-                        rows = book.rows(index)
-                    else:
-                        book.check(index)
-                    for row_index, cells in chain([next(rows, (0, []))], rows):
-                        yield file_index, name, index, row_index, cells, None
+                    for row in read_tab(book, index, upload):
+                        yield file_index, name, index, *row, None
             except MemoryError:
                 raise
             except Exception as error:
-                yield file_index, None, None, None, [], f"{type(error).__name__}: {error}"
+                yield file_index, None, None, None, [], None, f"{type(error).__name__}: {error}"
 
     def chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
         chunk, size = [], 0
         for row in rows:
-            *_, cells, _ = row
+            *_, cells, _, _ = row
             chunk.append(row)
             size += len(cells) + 1
             if size >= CELLS_PER_BATCH:
@@ -111,7 +169,7 @@ def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFra
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             for chunk in chunks(sheet_rows(files)):
-                file_indexes, names, sheet_indexes, row_indexes, cells, errors = zip(*chunk)
+                file_indexes, names, tabs, row_indexes, cells, counts, errors = zip(*chunk)
                 fields = list(zip(*chain.from_iterable(cells))) or [()] * len(cell_types)
                 values = pa.StructArray.from_arrays(
                     list(map(pa.array, fields, cell_types)), list(CELL_FIELDS)
@@ -122,9 +180,10 @@ def decode(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFra
                     {
                         **dict(zip(carried_names, owners.columns)),
                         "sheet": pa.array(names, pa.string()),
-                        "sheet_index": pa.array(sheet_indexes, pa.int32()),
+                        "sheet_index": pa.array(tabs, pa.int32()),
                         "row_index": pa.array(row_indexes, pa.int32()),
                         "cells": pa.ListArray.from_arrays(offsets, values),
+                        "data_rows": pa.array(counts, pa.int64()),
                         "error": pa.array(errors, pa.string()),
                     }
                 )

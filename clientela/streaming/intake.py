@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela.functions.measures import total
 from clientela.layouts import LAYOUTS
 from clientela.operators.sheets import SOUND
-from clientela.operators.uploads import UPLOAD, Intake, of_known_kinds
+from clientela.operators.uploads import UPLOAD, Intake, all_uploads
 from clientela.plans.joins import stack
 from clientela.plans.staging import concurrently
 from clientela.sources.store import Commit, Store, Table
@@ -24,7 +24,7 @@ def stream_workbooks(uploads: DataFrame, store: Store, every: str | None = None)
 
 
 def _take_in(commit: Commit, uploads: DataFrame) -> None:
-    intake = Intake.of(of_known_kinds(uploads))
+    intake = Intake.of(all_uploads(uploads))
     tables = {ROWS[layout.kind]: intake.cleaned_rows(layout) for layout in LAYOUTS}
     tables[QUARANTINE] = intake.faulty_files()
     tables[RECEIVED] = intake.verdicts.select(*UPLOAD, "fault", "data_rows")

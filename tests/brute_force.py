@@ -3,8 +3,10 @@
 import io
 import re
 import zipfile
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 from xml.dom import minidom
 
 import duckdb
@@ -14,6 +16,13 @@ from clientela.queries import sql
 from tests.support import LAYOUT, cell, table
 
 ROW_TABLES = {"contacts": "contact_rows", "sales": "shipment_rows", "orders": "order_rows"}
+COMPARED = {
+    "contacts": "SELECT row_id, customer_code, 0, customer_name, email FROM contacts",
+    "sales": """SELECT row_id, customer_code, net_amount, customer_name, year, ship_type, shipped_at,
+        item_code, item_description, quantity FROM sales_lines""",
+    "orders": """SELECT row_id, customer_code, open_amount, customer_name, year, order_no, created_at,
+        item_code, item_description, open_qty FROM open_lines""",
+}
 
 
 def read_cells(content):
@@ -214,6 +223,33 @@ class Uploads:
         for batch in self._accepted():
             yield from ((batch, *row) for row in self._pooled(self.batches[batch])[0](all_years))
 
+    def switch_workbook_year(self):
+        for batch in self._accepted():
+            query, _ = self._pooled(self.batches[batch])
+            for choice in ("2026", "2025", "all"):
+                rows = query(sql.statement("publish_customer_activity").replace("2025", choice))
+                yield from ((choice, batch, *row) for row in rows if row[0] != "year")
+
+    def rejected_upload_report(self):
+        current = {file["file_id"] for file in self.current}
+        for file_id, file in self.files.items():
+            about = *map(file.get, ("batch_id", "kind", "path", "fault")), file_id in current
+            yield from ((file_id, *finding, *about) for finding in _findings(file))
+
+    def reupload_changes(self):
+        for (path, batch, kind), files in self.versions.items():
+            for old, new in pairwise(file for file in files if file["fault"] == "none"):
+                copies, changes = Counter(), {}
+                for file_id, _, *row in self._lines([old, new], COMPARED[kind]):
+                    copies[tuple(row)] += 1 if file_id == new["file_id"] else -1
+                for (code, amount, *_), more in copies.items():
+                    if more:
+                        change = max(more, 0), max(-more, 0), more * amount
+                        changes[code] = [sum(pair) for pair in zip(changes.get(code, (0, 0, 0)), change)]
+                for code, (added, removed, amount) in changes.items():
+                    about = old["file_id"], batch, kind, path
+                    yield new["file_id"], code, *about, added, removed, float(amount)
+
     def workbooks_to_mailing_list(self):
         accepted = self._accepted()
         query, _ = self._pooled([file for file in self.current if file["batch_id"] in accepted])
@@ -223,6 +259,26 @@ class Uploads:
         )
 
 
+def _findings(file):
+    layout, values = LAYOUT[file["kind"]], dict(reversed(file["sheets"])).get(file["sheet"], {})
+    top, _ = min(values, default=(0, 0))
+    header = {column: values[row, column] for row, column in sorted(values) if row == top}
+    if file["fault"] == "wrong_headers":
+        for field in layout.fields:
+            if str(field.position) in file["detail"].split(", "):
+                found = header.get(field.position)
+                falsy = {"0.0": "0", "False": "false"}.get(str(found), "")
+                yield field.position, field.header, _label(cell(found)) or falsy
+    elif file["fault"] == "missing_columns":
+        for name in file["detail"].split(", "):
+            alike = (text for text in header.values() if str(text).strip().upper() == name)
+            yield -1, name, next(alike, "")
+    elif file["fault"] == "no_sheet":
+        yield -1, layout.sheet, ", ".join(name for name, _ in file["sheets"])
+    elif file["fault"] != "none":
+        yield -1, "", ""
+
+
 def _label(found):
     """The text of a cell that stands where the row tables have a plain text column."""
     value = next((value for value in (found or {}).values() if value is not None), None)

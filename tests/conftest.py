@@ -27,12 +27,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
+def samples():
+    """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dirs(samples, tmp_path_factory):
     """Folders of raw tables: two samples, one of awkward rows, and one without any rows."""
-    root = os.environ["TEST_DATA_DIR"]
     return {
-        "small": f"{root}/sf0.001",
-        "medium": f"{root}/sf0.01",
+        "small": f"{samples}/sf0.001",
+        "medium": f"{samples}/sf0.01",
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

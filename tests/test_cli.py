@@ -4,7 +4,7 @@ import pytest
 
 from clientela.cli import main
 from tests import example
-from tests.support import export_file, tuples, write_tables
+from tests.support import backdate, export_file, tuples, write_tables
 
 ROWS = {"contacts": "contact_rows", "sales": "shipment_rows", "orders": "order_rows"}
 
@@ -43,6 +43,36 @@ def test_a_folder_of_batches_is_published(run, inbox, tmp_path):
     status, printed = run("show", "batch_sales", *output)
     assert status == 0 and "Alfa 26" in printed and " 12|" in printed
 
+    for file in inbox.rglob("*.xlsx"):
+        file.write_bytes(b"")
+    assert run("switch-year", "--year", 2025, *output) == (0, "")
+    printed = run("show", "batch_sales", *output)[1]
+    assert "749.5" in printed and "Alfa 26" not in printed
+
+
+def test_a_failed_run_leaves_the_last_list_and_its_lines_for_other_years(run, inbox, tmp_path):
+    def exported():
+        folder = Path(run("where", "txt", *output)[1].strip())
+        return "".join(file.read_text() for file in sorted(folder.glob("part-*"))).split()
+
+    output = "--output", tmp_path / "out"
+    assert run("mailing-list", "--folder", inbox, *output)[0] == 0
+    good = exported()
+    (inbox / "12/sales/export.xlsx").write_bytes(export_file("sales", [], {"amount": " Euro"}))
+    status, printed = run("mailing-list", "--folder", inbox, *output)
+    assert status == 1 and "|IMPORTO CONSEGNATO| Euro|" in printed
+    assert exported() == good and "gamma@gamma.example" in good
+
+    assert run("export", "--formats", "txt", "--year", 2025, *output)[0] == 0
+    assert "beta@beta.example" in exported() and "gamma@gamma.example" not in exported()
+
+
+def test_the_list_of_a_past_moment_comes_from_its_history(run, tmp_path):
+    data, output = write_tables(tmp_path, **example.TABLES), ("--output", tmp_path / "out")
+    assert run("history", "first", "--data", data, *output) == (0, "")
+    assert "@" not in run("list-at", "2026-05-31", *output)[1]
+    assert run("list-at", "2026-06-01", *output)[1].count("@") == len(example.FULL_LIST)
+
 
 def test_swapped_workbooks_are_rejected(run, inbox, tmp_path):
     files = [f"--{a}={inbox}/12/{b}" for a, b in zip(ROWS, ["contacts", "orders", "sales"])]
@@ -90,6 +120,12 @@ def test_a_watched_folder_is_taken_in(run, inbox, tmp_path):
     assert "Orfano" in run("show", "received_sales", *output)[1]
     assert "unreadable" in run("show", "quarantined_files", *output)[1]
 
+    late = inbox / "12/sales/late.xlsx"
+    late.write_bytes(export_file("sales", [{"customer_code": 1, "customer_name": "Tardivo"}]))
+    backdate(late, days=365)
+    assert run("watch", inbox, *output) == (0, "")
+    assert "Tardivo" in run("show", "received_sales", *output)[1]
+
 
 def test_a_load_is_merged_once(run, tmp_path):
     data, output = write_tables(tmp_path, **example.TABLES), ("--output", tmp_path / "out")

@@ -6,11 +6,14 @@ from pathlib import Path
 from xml.dom import minidom
 
 import pyarrow as pa
+import pyarrow.fs
+import pytest
 from pyspark import TaskContext
 
 from clientela.jobs import lists
 from clientela.operators.reports import LIST_HEADINGS
 from clientela.sources import exports
+from clientela.sources.task_files import TaskFolder, task_folder
 from tests import example
 from tests.support import settings, tuples
 
@@ -108,3 +111,21 @@ def test_a_retried_task_adds_no_workbook(spark, tmp_path):
     exports.write_xlsx(rows.mapInArrow(lose_first_attempt, rows.schema), folder, ["a"], "S", 5000)
     assert len(files(folder)) == 12
     assert sorted(tuples(exports.read_xlsx(spark, folder, ["a"]))) == sorted(tuples(rows))
+
+
+def test_tasks_get_the_clusters_object_store_settings(monkeypatch):
+    monkeypatch.setattr(pyarrow.fs, "S3FileSystem", dict)
+    # The endpoint and the key are made up for the test.
+    hadoop = {"fs.s3a.endpoint": "store.example", "fs.s3a.access.key": "made-up"}
+    options, path = TaskFolder("s3a://bucket/a%20list", hadoop).connect()
+    assert (options["endpoint_override"], options["access_key"]) == ("store.example", "made-up")
+    assert path == "bucket/a list"
+
+
+def test_a_folder_that_tasks_cannot_reach_is_refused_before_any_work(spark, tmp_path, monkeypatch):
+    def unavailable():
+        raise OSError("no such library")
+
+    monkeypatch.setattr(pyarrow.fs, "LocalFileSystem", unavailable)
+    with pytest.raises(ValueError, match="cannot reach"):
+        task_folder(spark, str(tmp_path))

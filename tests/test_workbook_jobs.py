@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 import pytest
@@ -5,11 +6,15 @@ from pyspark.sql import functions as F
 
 from clientela.jobs import batches, workbook_loads
 from clientela.jobs.workbook_loads import SALES_TABLES
+from clientela.layouts import SALES
+from clientela.operators import uploads as intake
 from clientela.operators.cleansing import read_opt_outs
 from clientela.queries import named_queries
 from clientela.sources.store import Commit
+from clientela.sources.tables import WORKBOOK_FILES
+from clientela.sources.workbooks import decode_tables, read_xlsx_files
 from tests.brute_force import Uploads
-from tests.support import assert_same_rows, export_file, frame, run_ahead, tuples
+from tests.support import assert_same_rows, export_file, frame, run_ahead, settings, tuples
 
 QUERIES = named_queries()
 NAMES = [name for name in vars(Uploads) if not name.startswith("_")]
@@ -67,6 +72,8 @@ def test_only_a_newer_upload_replaces_a_paths_lines(spark, store):
 
     quarantined = tuples(store.read(SALES_TABLES.quarantine), "file_id", "fault", "detail")
     assert quarantined == [(4, "wrong_headers", "25")]
+    found = store.read(SALES_TABLES.quarantine).select(F.inline("findings"))
+    assert tuples(found) == [(25, "IMPORTO CONSEGNATO", "EURO")]
     assert sorted(tuples(workbook_loads.sales_by_path(store))) == [
         (1, "a.xlsx", 3, 4, 0, 0),
         (1, "b", 1, 2, 1, 9),
@@ -112,3 +119,47 @@ def test_faulty_contact_files_are_quarantined(spark, store):
     ]
     assert tuples(store.read(workbook_loads.DIRECTORY)) == [("1", "", 1)]
     assert tuples(store.read(workbook_loads.ADDRESSES)) == [("1", "a@b.example")]
+
+
+def folder_verdicts(spark, root, *paths):
+    for path in map(root.joinpath, paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        content = export_file(path.parent.name, [{"customer_code": 1}])
+        path.write_bytes(b"" if path.stem == "empty" else content)
+    files = intake.all_uploads(read_xlsx_files(spark, str(root)))
+    verdicts = intake.batch_verdicts(intake.validate_uploads(files))
+    return sorted(tuples(verdicts, "batch_id", "files", "verdict", "fault"))
+
+
+def test_empty_and_hidden_files_of_a_folder_count(spark, tmp_path):
+    first = "1/contacts/a.xlsx", "1/sales/_a.XLSX", "1/orders/.a.xlsx"
+    second = "2/contacts/a.xlsx", "2/sales/a.xlsx", "2/orders/a.xlsx", "2/orders/empty.xlsx"
+    assert folder_verdicts(spark, tmp_path / "più file", *first, *second, "1/sales/a.txt") == [
+        (1, 3, "accepted", None),
+        (2, 4, "faulty", "unreadable"),
+    ]
+
+
+def test_batch_folders_are_never_pooled(spark, tmp_path):
+    named = "jan/contacts/a.xlsx", "feb/sales/a.xlsx", "07/orders/a.xlsx", "old/7/orders/a.xlsx"
+    loose = "contacts/a.xlsx", "sales/a.xlsx", "orders/a.xlsx"
+    *others, unbatched, numbered = folder_verdicts(spark, tmp_path, *named, *loose, "7/sales/a.xlsx")
+    assert [row[1:3] for row in others] == [(1, "missing_input")] * len(named)
+    assert (unbatched, numbered) == ((0, 3, "accepted", None), (7, 1, "missing_input", None))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_no_join_shuffles_a_workbook(spark, data_dirs, expected, monkeypatch, capsys, broadcast_keys):
+    monkeypatch.setattr(intake, "BROADCAST_KEYS", broadcast_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = intake.current_uploads(WORKBOOK_FILES.read(spark, data_dirs["medium"]))
+        current.files.explain()
+        checked = tuples(intake.validate_uploads(current), "file_id")
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)
+    assert_same_rows(checked, [(file["file_id"],) for file in expected["medium"].current])
+
+
+def test_validation_gets_one_row_per_tab_from_the_decoder(spark):
+    files = frame(spark, "workbook_files", [upload(1, "sales", [sale(1), {"amount": 1e18}, sale(2)])])
+    tabs = decode_tables(files, [SALES.sheet], columns={})
+    assert tuples(tabs, "row_index", "data_rows") == [(0, 2)]
