@@ -15,7 +15,7 @@ PADDING = f"[{WHITESPACE_CLASS}]*+"
 # The two ways to write a date: day, month and year at the start of a text, or ISO 8601 throughout.
 DAY_FIRST = "^" + PADDING + r"(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})"
 ISO_DATE = rf"\d{{4}}-\d\d-\d\d|\d{{4}}(?:-\d\d)?(?={PADDING}\z)"
-# A time may stop at the hour or the minute, its last part may have a fraction, and 24:00 ends a day.
+# A time may stop at the hour or minute, its last part may have a fraction, and 24:00 ends a day.
 ISO_CLOCK = r"(?:[01]\d|2[0-3])(?::[0-5]\d){0,2}|24(?::00){0,2}(?![.,]0*[1-9])"
 ISO_OFFSET = r"[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 ISO_TIME = rf"[T ]({ISO_CLOCK})(?:[.,](\d{{1,12}})\d*+)?(?:Z|({ISO_OFFSET}))?"

@@ -73,14 +73,17 @@ def _sightings(records: Records) -> DataFrame:
 def _learn(commit: Commit, table: Table, facts: DataFrame) -> DataFrame:
     """Merge a load's facts into their table, and return the keys whose facts have changed."""
     facts = stage(_earliest(facts))
-    known = stage(commit.read(table, facts.select(*table.key))) if commit.has(table) else facts.limit(0)
+    known = facts.limit(0)
+    if commit.has(table):
+        known = stage(commit.read(table, facts.select(*table.key)))
     merged = stack(facts, known)
     if table == STATES:
         moments = merged.groupBy("customer_code", "since").agg(*(F.max(n).alias(n) for n in STATE))
         so_far = {name: F.col(name) for name in STATE}
         merged = running_maxima(moments, ["customer_code"], ["since"], **so_far)
     merged = stage(_earliest(merged))
-    changed = stage(lookup(merged, known, merged.columns, "left_anti").select(*table.key).distinct())
+    new = lookup(merged, known, merged.columns, "left_anti")
+    changed = stage(new.select(*table.key).distinct())
     commit.upsert(table, lookup(merged, changed, table.key, "left_semi"))
     return changed
 
@@ -90,7 +93,7 @@ def _earliest(facts: DataFrame) -> DataFrame:
 
 
 def _periods(commit: Commit, addresses: DataFrame) -> DataFrame:
-    """Each spell of an active customer, cut to the time in which each of its addresses is usable."""
+    """Each spell of an active customer, cut to the time in which each address is usable."""
     name = F.coalesce("best_name.customer_name", F.lit("")).alias("customer_name")
     shown = F.struct(name, "has_sales", "has_open_orders")
     # A customer has a state only for each time that a better name or a first line arrived.
@@ -102,8 +105,8 @@ def _periods(commit: Commit, addresses: DataFrame) -> DataFrame:
         .where("is_change")
         .select("*", name, F.lead("since").over(in_turn).alias("until"))
     )
-    opt_outs = commit.read(OPT_OUTS, addresses.select("email")).withColumnRenamed("since", "left_at")
-    usable = lookup(addresses.withColumnRenamed("since", "known_since"), opt_outs, ["email"], "left")
+    opt_outs = commit.read(OPT_OUTS, addresses.select("email")).toDF("email", "left_at")
+    usable = lookup(addresses.toDF(*ENTRY, "known_since"), opt_outs, ["email"], "left")
     start, end = F.greatest("since", "known_since"), F.least("until", "left_at")
     ended_by = F.when(end == F.col("left_at"), "suppressed").when(end.isNotNull(), "changed")
     return (

@@ -58,7 +58,7 @@ def recommend_items(sales: DataFrame, cutoff: date, count: int = 10) -> DataFram
 def _tastes(history: DataFrame, chart: DataFrame) -> DataFrame:
     """Per customer: how many ``items`` it has, its ``taste`` and the ``size`` of that group.
 
-    The favourite is bought often, and counts for more the more other buyers there are to learn from.
+    The favourite is bought often, weighed by how many other buyers there are to learn from.
     """
     liking = F.struct(-F.col("count") * F.log("buyers"), "popularity")
     customers = stage(
@@ -72,6 +72,7 @@ def _tastes(history: DataFrame, chart: DataFrame) -> DataFrame:
 def _rankings(history: DataFrame, customers: DataFrame, chart: DataFrame) -> DataFrame:
     """Per taste, every item that a member has bought, with its ``owners`` and its ``place``."""
     bought = lookup(history, customers, ["customer_code"]).groupBy("taste", "item_code").count()
-    owned = lookup(bought, chart, ["item_code"]).withColumn("owners", F.col("owners") + F.col("count"))
+    with_members = F.col("owners") + F.col("count")
+    owned = lookup(bought, chart, ["item_code"]).withColumn("owners", with_members)
     ranked = running_totals(owned, ["taste"], [F.desc("owners"), "popularity"], place=F.lit(1))
     return ranked.select("taste", "place", *chart.columns)

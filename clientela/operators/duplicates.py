@@ -2,12 +2,13 @@
 
 A *clue* is a mailbox, an item, or nothing at all. The customers with the same name and clue are
 linked to one of them, their centre, and the centres of similar names with the same clue are linked
-to each other. So links grow with the clues, however many customers share one, and a centre is chosen
-by what it buys and holds, not by its code. Each link earns points from the names, the mailboxes and
-the items that both customers buy; links with enough points are followed to their components.
+to each other. So links grow with the clues, however many customers share one, and a centre is
+chosen by what it buys and holds, not by its code. Each link earns points from the names, the
+mailboxes and the items that both customers buy; links with enough points are followed to their
+components.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.measures import first_name, total
@@ -178,7 +179,8 @@ def _clue_holders(customers: DataFrame, items: DataFrame, mailboxes: DataFrame)
         mailboxes.withColumn("clue", F.concat(F.lit("mailbox "), "email")),
     )
     # The code decides only between customers whose clues are all the same.
-    standing = F.count("item_code"), F.count("email"), F.bit_xor(F.xxhash64("clue")), "customer_code"
+    all_clues = F.bit_xor(F.xxhash64("clue"))
+    standing = F.count("item_code"), F.count("email"), all_clues, "customer_code"
     profiles = (
         clues.groupBy("customer_code")
         .agg(F.count("item_code").alias("items"), F.struct(*standing).alias("standing"))
@@ -216,8 +218,9 @@ def _proposals(holders: DataFrame, names: DataFrame) -> DataFrame:
         nameless.withColumn("names", F.lit("missing_name")),
         lookup(visitors, centres, ["core", "clue"]),
     )
-    ends = (end("customer_code", "centre").alias(name) for end, name in zip((F.least, F.greatest), LINK))
-    return links.where(F.col("customer_code") != F.col("centre")).select(*ends, "names", "worth")
+    ends = "customer_code", "centre"
+    ordered = links.select(F.least(*ends), F.greatest(*ends), "names", "worth")
+    return ordered.toDF(*LINK, "names", "worth").where(F.col("code_a") != F.col("code_b"))
 
 
 def _similar_names(names: DataFrame, centres: DataFrame) -> DataFrame:

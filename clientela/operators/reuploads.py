@@ -45,7 +45,7 @@ def changed_rows(uploads: DataFrame) -> DataFrame:
 
 
 def changes_by_customer(changes: DataFrame) -> DataFrame:
-    """Per upload and customer of :func:`changed_rows`: rows added, rows removed, and their worth."""
+    """Per upload and customer of :func:`changed_rows`: rows added and removed, and their worth."""
     copies = F.col("copies")
     return changes.groupBy("file_id", "customer_code", *COMPARISON[1:]).agg(
         total(copies, copies > 0).alias("rows_added"),
@@ -57,7 +57,6 @@ def changes_by_customer(changes: DataFrame) -> DataFrame:
 def _rows_as_read(intake: Intake) -> DataFrame:
     """The ``file_id`` and the fields of all contacts, sales lines and open lines."""
     shipments = cleansing.keyed_rows(cleansing.read_shipments(intake.raw_rows(SALES)))
-    rows = stack(
-        intake.cleaned_rows(CONTACTS), cleansing.sign_returns(shipments), intake.cleaned_rows(ORDERS)
-    )
+    contacts, orders = map(intake.cleaned_rows, (CONTACTS, ORDERS))
+    rows = stack(contacts, cleansing.sign_returns(shipments), orders)
     return rows.drop("path", "batch_id", "row_index", "row_id", "year_source")

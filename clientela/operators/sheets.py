@@ -152,9 +152,9 @@ def header_violations(verdicts: DataFrame, book: Sequence[str] = BOOK) -> DataFr
 def findings(verdicts: DataFrame, book: Sequence[str] = BOOK) -> DataFrame:
     """What to tell the sender of each faulty workbook: ``position``, ``expected`` and ``found``.
 
-    A wrong header shows the cell that stands there; all other findings are at position -1. A missing
-    column shows a header that differs from it only in case or padding, and a missing sheet the names
-    of all tabs. An unreadable or empty workbook has one row with empty texts.
+    A wrong header shows the cell that stands there; all other findings are at position -1. A
+    missing column shows a header that differs from it only in case or padding, and a missing sheet
+    the names of all tabs. An unreadable or empty workbook has one row with empty texts.
     """
     fault, expected = F.col("fault"), F.col("expected")
     no_sheet = per_kind(LAYOUTS, lambda layout: F.array(_check(-1, layout.sheet)))

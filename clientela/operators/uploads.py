@@ -62,7 +62,8 @@ def chosen_uploads(uploads: DataFrame, chosen: DataFrame) -> Selection:
     ids = stage(uploads.select("file_id").join(marks, "file_id", "left"))
     is_chosen, file_id = F.col("is_chosen").isNotNull(), F.col("file_id")
     ends = (end(F.when(is_chosen, file_id)) for end in (F.min, F.max))
-    n_chosen, n_others, *span = ids.agg(F.count_if(is_chosen), F.count_if(~is_chosen), *ends).first()
+    counts = F.count_if(is_chosen), F.count_if(~is_chosen)
+    n_chosen, n_others, *span = ids.agg(*counts, *ends).first()
     files = of_known_kinds(uploads.where(file_id.between(*span)))
     if min(n_chosen, n_others) > BROADCAST_KEYS:
         return Selection(files, ids.where(~is_chosen))

@@ -69,8 +69,10 @@ def presented(rows: DataFrame, *columns: str) -> DataFrame:
 def results_in_one_table(store: Store, tables: dict[str, Table], *scope: str) -> DataFrame:
     """The stored results, told apart by ``result``; ``subject`` is the year or customer."""
     snapshot = store.snapshot()
-    tags = {"years": "year", "sales": "sales", "backlog": "backlog", "list": "list"}
-    tagged = (snapshot.read(tables[name]).withColumn("result", F.lit(tags[name])) for name in tables)
+    tagged = (
+        snapshot.read(table).withColumn("result", F.lit("year" if name == "years" else name))
+        for name, table in tables.items()
+    )
     subjects = {"customer_code": "subject", "year": "subject"}
     named = (rows.withColumnsRenamed(subjects) for rows in tagged)
     as_text = (rows.withColumn("subject", F.col("subject").cast("string")) for rows in named)

@@ -42,7 +42,9 @@ def upsert_contact_directory(
     return incremental.address_book(store)
 
 
-def mailing_list_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mailing_list_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Extend a stored history of the mailing list by each year's arrivals, and return it."""
     store = open_store(spark, output)
     for name, *load in _yearly_loads(*(table.read(spark, data_dir) for table in RECORD_TABLES)):
@@ -51,9 +53,9 @@ def mailing_list_history(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _yearly_loads(*tables: DataFrame) -> Iterator[tuple]:
-    """A name and each table's rows per year of arrival, oldest first, in ranges that scans skip by."""
+    """A name and each table's rows per year of arrival, oldest first, as ranges a scan can use."""
     times = [F.col("added_at" if "added_at" in rows.columns else "received_at") for rows in tables]
-    arrivals = stack(*(rows.select(F.year(time).alias("year")) for rows, time in zip(tables, times)))
+    arrivals = stack(*(rows.select(F.year(at).alias("year")) for rows, at in zip(tables, times)))
     years = sorted(year for (year,) in arrivals.distinct().collect())
     if not years:
         yield "nothing", *tables

@@ -116,7 +116,7 @@ def switch_workbook_year(
     years: Sequence[int | None] = (THIS_YEAR, LAST_YEAR, None),
     output: str | None = None,
 ) -> DataFrame:
-    """Decode the batches once, then publish their summaries and lists for one year after another."""
+    """Decode the batches once, then publish their summaries and lists for each year in turn."""
     store = open_store(spark, output)
     suppressed = SUPPRESSED_EMAILS.read(spark, data_dir)
     batches.process_batches(WORKBOOK_FILES.read(spark, data_dir), store, years[0], suppressed)

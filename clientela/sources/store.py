@@ -90,7 +90,8 @@ class Snapshot:
         rows = restrict(self._scan(name, entry["rows"], schema))
         if changes := self._changed_keys(name, entry):
             number = F.substring_index("commit", "-", 1).cast("bigint")
-            changed = restrict(stack(*changes)).groupBy(*key).agg(F.max(number).alias("_changed_in"))
+            latest = F.max(number).alias("_changed_in")
+            changed = restrict(stack(*changes)).groupBy(*key).agg(latest)
             rows = lookup(rows, changed, key, "left")
             rows = rows.where(number >= F.zeroifnull("_changed_in"))
         return rows.select(*schema.names)
@@ -190,7 +191,7 @@ class Commit(Snapshot):
                 self._fold(table, is_due, self._version + FOLDED * (generation + 1))
 
     def _fold(self, table: Table, is_due: Callable[[str], bool], version: str) -> None:
-        """Replace the newest pieces by their current rows and the keys that they took from others."""
+        """Replace the newest pieces by their current rows and the keys they took from others."""
         entry = self._entry(table)
         stored = Table(table.name, tuple(entry["key"]), tuple(entry["partition_by"]))
         due = dict(entry)
@@ -247,7 +248,8 @@ class Store:
         """Folders of replaced or unfinished commits; safe to remove while no job uses the store."""
         used = set()
         for name, entry in self._load(self._latest_number())["tables"].items():
-            for folder, versions in ((name, entry["rows"]), (name + DELETED_KEYS, entry["deletes"])):
+            folders = {name: entry["rows"], name + DELETED_KEYS: entry["deletes"]}
+            for folder, versions in folders.items():
                 used.update((folder, f"commit={version}") for version in versions)
         return [
             f"{self.location}/{name}/{VERSIONS}/{child}"

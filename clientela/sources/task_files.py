@@ -98,7 +98,7 @@ def read_files(spark: SparkSession, location: str, suffix: str) -> DataFrame:
         raise FileNotFoundError(location)
 
     def described(entries: list[pyarrow.fs.FileInfo]) -> pa.RecordBatch:
-        kept = [entry for entry in entries if not entry.is_file or entry.path.lower().endswith(suffix)]
+        kept = [e for e in entries if not e.is_file or e.path.lower().endswith(suffix)]
         return pa.record_batch(
             {
                 "path": pa.array([entry.path for entry in kept], pa.string()),
@@ -126,7 +126,8 @@ def read_files(spark: SparkSession, location: str, suffix: str) -> DataFrame:
                     contents.append(stream.read())
                 size += len(contents[-1])
                 if size >= READ_BYTES or done == batch.num_rows:
-                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents))
+                    listed = batch[done - len(contents) : done]
+                    yield listed.append_column("content", pa.array(contents))
                     contents, size = [], 0
 
     named = described(folder.connect()[0].get_file_info(roots))

@@ -18,10 +18,10 @@ from tests.support import LAYOUT, cell, table
 ROW_TABLES = {"contacts": "contact_rows", "sales": "shipment_rows", "orders": "order_rows"}
 COMPARED = {
     "contacts": "SELECT row_id, customer_code, 0, customer_name, email FROM contacts",
-    "sales": """SELECT row_id, customer_code, net_amount, customer_name, year, ship_type, shipped_at,
-        item_code, item_description, quantity FROM sales_lines""",
-    "orders": """SELECT row_id, customer_code, open_amount, customer_name, year, order_no, created_at,
-        item_code, item_description, open_qty FROM open_lines""",
+    "sales": """SELECT row_id, customer_code, net_amount, customer_name, year, ship_type,
+        shipped_at, item_code, item_description, quantity FROM sales_lines""",
+    "orders": """SELECT row_id, customer_code, open_amount, customer_name, year, order_no,
+        created_at, item_code, item_description, open_qty FROM open_lines""",
 }
 
 
@@ -245,7 +245,7 @@ class Uploads:
                 for (code, amount, *_), more in copies.items():
                     if more:
                         change = max(more, 0), max(-more, 0), more * amount
-                        changes[code] = [sum(pair) for pair in zip(changes.get(code, (0, 0, 0)), change)]
+                        changes[code] = list(map(sum, zip(changes.get(code, (0, 0, 0)), change)))
                 for code, (added, removed, amount) in changes.items():
                     about = old["file_id"], batch, kind, path
                     yield new["file_id"], code, *about, added, removed, float(amount)

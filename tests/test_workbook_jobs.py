@@ -142,15 +142,15 @@ def test_empty_and_hidden_files_of_a_folder_count(spark, tmp_path):
 
 def test_batch_folders_are_never_pooled(spark, tmp_path):
     named = "jan/contacts/a.xlsx", "feb/sales/a.xlsx", "07/orders/a.xlsx", "old/7/orders/a.xlsx"
-    loose = "contacts/a.xlsx", "sales/a.xlsx", "orders/a.xlsx"
-    *others, unbatched, numbered = folder_verdicts(spark, tmp_path, *named, *loose, "7/sales/a.xlsx")
+    plain = "contacts/a.xlsx", "sales/a.xlsx", "orders/a.xlsx", "7/sales/a.xlsx"
+    *others, unbatched, numbered = folder_verdicts(spark, tmp_path, *named, *plain)
     assert [row[1:3] for row in others] == [(1, "missing_input")] * len(named)
     assert (unbatched, numbered) == ((0, 3, "accepted", None), (7, 1, "missing_input", None))
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 1000])
-def test_no_join_shuffles_a_workbook(spark, data_dirs, expected, monkeypatch, capsys, broadcast_keys):
-    monkeypatch.setattr(intake, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_no_join_shuffles_a_workbook(spark, data_dirs, expected, monkeypatch, capsys, limit):
+    monkeypatch.setattr(intake, "BROADCAST_KEYS", limit)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         current = intake.current_uploads(WORKBOOK_FILES.read(spark, data_dirs["medium"]))
         current.files.explain()
@@ -160,6 +160,7 @@ def test_no_join_shuffles_a_workbook(spark, data_dirs, expected, monkeypatch, ca
 
 
 def test_validation_gets_one_row_per_tab_from_the_decoder(spark):
-    files = frame(spark, "workbook_files", [upload(1, "sales", [sale(1), {"amount": 1e18}, sale(2)])])
+    rows = [sale(1), {"amount": 1e18}, sale(2)]
+    files = frame(spark, "workbook_files", [upload(1, "sales", rows)])
     tabs = decode_tables(files, [SALES.sheet], columns={})
     assert tuples(tabs, "row_index", "data_rows") == [(0, 2)]

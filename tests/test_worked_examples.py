@@ -133,7 +133,9 @@ def test_the_list_history_is_the_same_when_loads_come_late_or_twice(spark, store
         "order_rows": rows(line, (1, 1, "Ordering", day[1], 1)),
     }
     second = {
-        "shipment_rows": rows(line, (9, 1, "New", day[2]), (8, 1, "New", day[3]), (7, 1, "Old", day[4])),
+        "shipment_rows": rows(
+            line, (9, 1, "New", day[2]), (8, 1, "New", day[3]), (7, 1, "Old", day[4])
+        ),
         "suppressed_emails": rows("email added_at", ("a@x.example", day[5])),
     }
     for name, load in (("second", second), ("first", first), ("second", first)):
