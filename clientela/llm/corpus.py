@@ -97,7 +97,7 @@ def _filter(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, chosen by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` of up to ``limit`` documents, chosen by a hash of the id.
 
     Null ids and labels other than 0 and 1 are ignored, and so is a document that has both labels.
     Of several rows with one id, one is taken, and always the same.

@@ -58,7 +58,8 @@ def find_near_copies(
     members = settle(_shared_buckets(nodes))
     paired = settle(nodes.drop("bands").join(members.select("node").distinct(), "node", "semi"))
     owners = join_side(paired.select(*ROW, "node"))
-    wording = settle(lookup(texts(docs), owners, ROW).select("node", "text").dropDuplicates(["node"]))
+    owned = lookup(texts(docs), owners, ROW).select("node", "text")
+    wording = settle(owned.dropDuplicates(["node"]))
 
     def merged(known: DataFrame, rooms: DataFrame) -> DataFrame:
         seats = _seats(lookup(rooms, known, ["node"]), tile_nodes)
@@ -96,7 +97,8 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that holds several; the lowest of them is the ``pivot``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    measures = F.min("node").alias("pivot"), F.count("*").alias("size")
+    buckets = entries.groupBy("bucket").agg(*measures)
     return lookup(entries, join_side(buckets.where(F.col("size") > 1).drop("size")), ["bucket"])
 
 

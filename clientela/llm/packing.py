@@ -23,7 +23,7 @@ from clientela.sources.task_files import Batches
 
 SEQUENCE_TOKENS = 4096
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, turn bigint"
-SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_at")
+SLOT = ("slot_length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_at")
 
 
 def pack_documents(
@@ -33,9 +33,9 @@ def pack_documents(
 
     A document is its token ids and ``end_id``, so a null or empty text is one token. Only one of
     more than ``capacity`` tokens is cut, into full pieces and a rest. A row has the ``doc_id``, the
-    ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as little-endian
-    unsigned 32-bit numbers. Rows with a null or repeated id are packed like any other. Which of
-    several equally long pieces goes where depends on how the input is partitioned.
+    ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as unsigned
+    little-endian 32-bit numbers. Rows with a null or repeated id are packed like any other. Which
+    of several equally long pieces goes where depends on how the input is partitioned.
     """
     spark = docs.sparkSession
     pieces = settle(_pieces(docs, vocabulary, end_id, capacity))
@@ -46,7 +46,8 @@ def pack_documents(
 
     tasks = Window.partitionBy("length").orderBy("task")
     before = (F.sum("count").over(tasks) - F.col("count")).alias("before")
-    ranked = lookup(pieces, join_side(per_task.select("length", "task", before)), ["length", "task"])
+    earlier = join_side(per_task.select("length", "task", before))
+    ranked = lookup(pieces, earlier, ["length", "task"])
     rank = F.col("before") + F.col("turn")
     # The size of the plan depends on the capacity alone, which bounds the broadcast.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(counts))))
@@ -79,7 +80,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
-    """The pieces, each with its ``task`` and its ``turn`` among that task's pieces of its length."""
+    """The pieces, each with its ``task`` and its ``turn`` among the equally long ones there."""
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Batches) -> Batches:
@@ -121,5 +122,5 @@ def _slots(plan: list[tuple[Configuration, int]]) -> pa.Table:
             slots.append((length, first_rank, taken[length], first_sequence, uses, offset))
             offset += uses * length
         first_sequence += copies
-    columns = np.array(slots, np.int64).reshape(-1, len(SLOT_COLUMNS)).T
-    return pa.table(dict(zip(SLOT_COLUMNS, columns)))
+    columns = np.array(slots, np.int64).reshape(-1, len(SLOT)).T
+    return pa.table(dict(zip(SLOT, columns)))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 CLASSES = 128
-# One step covers at most this share of any class, and covering all of it cuts its price by e**DECAY.
+# A step covers at most this share of a class; covering all of it divides its price by e**DECAY.
 STEP = 0.1
 DECAY = 2.0
 
@@ -24,8 +24,8 @@ Configuration = tuple[int, ...]
 class Rounding(NamedTuple):
     """A way to round the program's solution.
 
-    Half of it is fixed, and the rest solved again, ``halvings`` times. The last ``free`` places of a
-    full configuration are refilled, and a gap of ``slack`` of a sequence is good enough for that.
+    Half of it is fixed, and the rest solved again, ``halvings`` times. The last ``free`` places of
+    a full configuration are refilled, and a gap of ``slack`` of a sequence is good enough for that.
     """
 
     halvings: int

@@ -96,7 +96,8 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     is_pair = owners[1:] == owners[:-1]
 
     found = {
-        name: _means(scanning.among(data, members), offsets) for name, members in BYTE_CLASSES.items()
+        name: _means(scanning.among(data, members), offsets)
+        for name, members in BYTE_CLASSES.items()
     }
     found["letters"] = found["lower_case"] + found["upper_case"] + found["beyond_ascii"]
     found["words"] = np.diff(words.bounds)

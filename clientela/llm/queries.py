@@ -41,7 +41,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     """Every page as it reads back from the WARC files that this writes to ``output``."""
     folder = output or scratch_folder(spark, "warc")
     archive_pages(read_table(spark, data_dir, "pages"), folder)
-    digests = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("bigint")
+    digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     restored = restore_pages(spark, folder, **digests)
     return restored.select("page_id", *digests, "record_type", "refers_to")
 
@@ -96,7 +97,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13 or more in a row from an earlier one."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document as it reads back from the token files that this writes to ``output``."""
-    docs, folder = read_table(spark, data_dir, "documents"), output or scratch_folder(spark, "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    folder = output or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, vocabulary_file(FILE_VOCABULARY), FILE_END_ID)
     return _with_checksum(read_token_files(spark, folder))
 

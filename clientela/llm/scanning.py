@@ -16,7 +16,7 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Runs of bytes in ``data``. Text ``i`` has the runs from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Runs of bytes in ``data``. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: bytes
     starts: np.ndarray

@@ -59,22 +59,24 @@ class ToxicityModel(NamedTuple):
         votes = np.tile([1.0, 0, 0], (counted.num_rows, 1))
         voters, nearness = [np.empty(0, np.int64)], [np.empty(0)]
         turnout = np.zeros(counted.num_rows, np.int64)
+        count = self.neighbours
         for row in np.flatnonzero(np.diff(bounds)).tolist():
             own = slice(bounds[row], bounds[row + 1])
-            found, cosines = self.index.nearest(terms[own], weights[own], self.neighbours + leave_out)
+            found, cosines = self.index.nearest(terms[own], weights[own], count + leave_out)
             if leave_out:
-                others = np.flatnonzero(self.doc_ids[found] != counted["doc_id"][row].as_py())
-                found, cosines = found[others[: self.neighbours]], cosines[others[: self.neighbours]]
+                is_other = self.doc_ids[found] != counted["doc_id"][row].as_py()
+                found, cosines = found[is_other][:count], cosines[is_other][:count]
             if len(found):
-                share = np.average(self.labels[found], weights=cosines / (1 - cosines + DISTANCE_FLOOR))
+                sway = cosines / (1 - cosines + DISTANCE_FLOOR)
+                share = sway @ self.labels[found] / sway.sum()
                 votes[row, 1:], turnout[row] = (share, share * cosines[0]), len(found)
                 voters.append(found)
                 nearness.append(cosines)
-        found = np.concatenate(voters)
+        found, offsets = np.concatenate(voters), scanning.bounds_of(turnout).astype(np.int32)
         evidence = pa.StructArray.from_arrays(
             [self.doc_ids[found], self.labels[found], np.concatenate(nearness)], type=EVIDENCE
         )
-        return votes, pa.ListArray.from_arrays(scanning.bounds_of(turnout).astype(np.int32), evidence)
+        return votes, pa.ListArray.from_arrays(offsets, evidence)
 
 
 def train_toxicity_model(
@@ -88,7 +90,7 @@ def train_toxicity_model(
     """Index the documents that have ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0).
 
     Three bounds fix the model's size: ``max_examples`` labelled documents are sampled, they choose
-    up to ``max_cues`` cues, and they are indexed in a random order until there are ``max_postings``.
+    up to ``max_cues`` cues, and they are indexed in a random order up to ``max_postings``.
     Document frequencies come from all of ``docs``. Equal texts count once, and null or conflicting
     labels not at all. Without any labels, the model scores everything 0.5.
     """
@@ -118,7 +120,7 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``score`` from 0 to 1, from its text alone, with the voters as ``evidence``.
 
-    The evidence is the ``doc_id``, ``label`` and ``cosine`` of each neighbour, nearest first. A text
+    The evidence is each neighbour's ``doc_id``, ``label`` and ``cosine``, nearest first. A text
     without cues, such as a null or empty one, has none and scores like the examples without cues.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
@@ -152,9 +154,11 @@ def _choose_cues(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int)
         for chunk in scanning.chunks(batches):
             hashes, owners, _ = _terms(chunk["text"])
             terms, numbers = np.unique(hashes, return_inverse=True)
-            owners, numbers = np.divmod(scanning.distinct(owners * len(terms) + numbers), len(terms))
+            pairs = scanning.distinct(owners * len(terms) + numbers)
+            owners, numbers = np.divmod(pairs, len(terms))
             is_toxic = chunk["label"].to_numpy()[owners] == 1
-            toxic, clean = (np.bincount(numbers[s], minlength=len(terms)) for s in (is_toxic, ~is_toxic))
+            toxic = np.bincount(numbers[is_toxic], minlength=len(terms))
+            clean = np.bincount(numbers[~is_toxic], minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     def surprise(count: Column, size: int, share: Column) -> Column:
@@ -185,7 +189,8 @@ def _count(batches: Batches, cues: np.ndarray) -> Batches:
         numbers = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
         owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
         other_words = scanning.distinct(owners) * n_terms + len(cues)
-        keys, counts = np.unique(np.append(owners * n_terms + numbers, other_words), return_counts=True)
+        keys = np.append(owners * n_terms + numbers, other_words)
+        keys, counts = np.unique(keys, return_counts=True)
         owners, terms = np.divmod(keys, n_terms)
         counts = np.where(terms == len(cues), n_words[owners], counts)
         bounds = np.searchsorted(owners, np.arange(chunk.num_rows + 1)).astype(np.int32)
@@ -212,7 +217,8 @@ def _unit_vectors(counted: pa.RecordBatch | pa.Table, idf: np.ndarray) -> tuple[
     terms, counts = (pc.list_flatten(counted[name]).to_numpy() for name in ("terms", "counts"))
     sizes = pc.list_value_length(counted["terms"]).to_numpy()
     weights, owners = (1 + np.log(counts)) * idf[terms], np.repeat(np.arange(len(sizes)), sizes)
-    return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], scanning.bounds_of(sizes)
+    norms = np.sqrt(np.bincount(owners, weights**2))
+    return terms, weights / norms[owners], scanning.bounds_of(sizes)
 
 
 def _calibrate(model: ToxicityModel, indexed: DataFrame, n_toxic: int, n_rest: int) -> np.ndarray:

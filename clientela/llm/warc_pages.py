@@ -25,7 +25,7 @@ COMPRESSION_LEVEL = 3
 ROWS_AT_ONCE = 256
 PAGE_HEADER = "X-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 
 def archive_pages(
@@ -58,7 +58,11 @@ def archive_pages(
     )
 
     def write(target: TaskFolder, batches: Batches) -> Batches:
-        slices = (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE))
+        slices = (
+            batch.slice(start, ROWS_AT_ONCE)
+            for batch in batches
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE)
+        )
         records = (_record(page, archive, date) for part in slices for page in part.to_pylist())
         for number, first in enumerate(records):
             draft, stream = target.create_draft()
@@ -77,7 +81,7 @@ def restore_pages(spark: SparkSession, folder: str, **of_payload: Column) -> Dat
     """The pages of :func:`archive_pages`: ``page_id``, ``url``, ``record_type`` and ``payload``.
 
     A revisit gets the payload of the response whose page it names in ``refers_to``. Each keyword is
-    a column computed from ``payload``; if any are given they replace it before anything is shuffled.
+    a column computed from ``payload``; if there are any, they replace it before any shuffle.
     """
     of_payload = of_payload or {"payload": F.col("payload")}
     page = [
@@ -87,8 +91,8 @@ def restore_pages(spark: SparkSession, folder: str, **of_payload: Column) -> Dat
     ]
 
     def records(kind: str, *columns: str) -> DataFrame:
-        is_wanted = F.col("record_type") == kind
-        return read_warc(spark, folder, is_wanted, ["record_type", "target_uri", "headers", *columns])
+        wanted = ["record_type", "target_uri", "headers", *columns]
+        return read_warc(spark, folder, F.col("record_type") == kind, wanted)
 
     values = (value.alias(name) for name, value in of_payload.items())
     responses = records("response", "record_id", "payload").select(*page, "record_id", *values)

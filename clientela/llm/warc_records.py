@@ -57,7 +57,8 @@ def http_message(block: bytes) -> tuple[int | None, bytes]:
     """The status, if it is a response, and the body of an HTTP message with its chunks joined."""
     stream = io.BytesIO(block)
     version, code, *_ = *stream.readline().split(), b"", b""
-    status = int(code) if version.startswith(b"HTTP/") and len(code) == 3 and code.isdigit() else None
+    is_response = version.startswith(b"HTTP/") and len(code) == 3 and code.isdigit()
+    status = int(code) if is_response else None
     is_chunked = "chunked" in _read_fields(stream).get("transfer-encoding", "").lower()
     body = stream.read()
     return status, _joined_chunks(body) if is_chunked else body

@@ -79,7 +79,7 @@ def read_warc(
 
     Only records that meet ``where`` are returned, and it is pushed down. Later filters are not:
     Spark remembers what it last pushed into a loaded Python source, and would apply one query's
-    filter to the next. ``spark.read.format("warc")`` pushes any filter, so load that once per query.
+    filter to the next. ``spark.read.format("warc")`` pushes any filter, so load it once per query.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
@@ -167,8 +167,8 @@ class WarcReader(DataSourceReader):
             with io.BufferedReader(files.open_input_file(path), 1 << 18) as file:
                 for index, (headers, read_block) in enumerate(read_records(file)):
                     row = {column: headers.get(name) for column, name in HEADER_NAMES.items()}
-                    length = int(headers["content-length"])
-                    row.update(path=path, record_index=index, content_length=length, headers=headers)
+                    row["content_length"] = int(headers["content-length"])
+                    row.update(path=path, record_index=index, headers=headers)
                     if not all(_holds(f, row) for f in self._filters):
                         continue
                     if needs_block:
