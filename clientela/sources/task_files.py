@@ -135,7 +135,8 @@ def read_files(spark: SparkSession, location: str, suffix: str) -> DataFrame:
     for recursive in (False, True):
         listing = listing.mapInArrow(partial(open_folders, recursive=recursive), LISTING)
         listing = spread(stage_as_table(listing), "path")
-    return listing.mapInArrow(read, f"{LISTING}, content binary").drop("is_folder")
+    found = listing.where("NOT is_folder")
+    return found.mapInArrow(read, f"{LISTING}, content binary").drop("is_folder")
 
 
 def write_files(
