@@ -1,15 +1,16 @@
 """Turn texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library.
 
-Most words of a corpus are repeats. Where a tokenizer never looks across a space or a line break,
-each worker encodes a word once and looks it up from then on, which gives the same ids several times
+Most words of a corpus are repeats. Where a tokenizer never looks past the end of a word, each
+worker encodes a word once and looks it up from then on, which gives the same ids several times
 faster. Any other tokenizer gets whole texts.
 """
 
 import os
+import re
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from clientela.llm.corpus import per_worker
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
-WORDS_AT_ONCE = 10_000
+LETTERS = ascii_letters.encode()
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 # Bytes that open a character which is surely not white space; C2 and E1 to E3 open some that are.
 SOLID = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # A tokenizer is cut into words only if that changes nothing in this text.
-PROBE = "The cat's  hat, it 's\n\nNew York.\nline \n 12 345\tÉcole été x ... (a) 東京 タワー \n"
+PROBE = "The cat's  hat, it 's\n\nNew York.\nline \n 12 345\tÉcole été x ... (a) a,b! 東京 タワー \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -51,12 +53,18 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
 
+        self._spelling = _spelling(self._tokenizer)
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._solid = SOLID.translate(None, bytes(token.content.encode()[0] for token in added))
-        spans_gaps = any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        self._marks = punctuation.encode().translate(None, "".join(map(str, added)).encode())
+        is_tag = re.compile(r"[<\[]\S+").fullmatch
+        hides_in_text = any(t.lstrip or t.rstrip or not is_tag(t.content) for t in added)
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if spans_gaps or self.encode(pa.array([PROBE]), 0)[0][:-1].tolist() != whole:
-            self._solid = b""
+        if hides_in_text or self.encode(pa.array([PROBE]), 0)[0][:-1].tolist() != whole:
+            self._solid, self._marks, self._plain_word = b"", b"", re.compile("(?!)")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts."""
@@ -70,13 +78,14 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
-        """Cut between texts, before the space that leads a word, and around such a line break."""
+        """Cut between texts, at the space or line break before a word, and at a mark after one."""
         codes = np.frombuffer(data, np.uint8)
         is_solid = np.append(scanning.among(data, self._solid), False)
         is_solid[offsets] = False
         is_break = (codes == ord("\n")) & is_solid[1:]
         is_cut = np.append((codes == ord(" ")) & is_solid[1:] | is_break, False)
         is_cut[1:] |= is_break
+        is_cut[1:-1] |= scanning.among(data, LETTERS)[:-1] & scanning.among(data, self._marks)[1:]
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -87,17 +96,41 @@ class Encoder:
             half = len(self._words) // 2
             self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
             self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        ids, bounds = [self._ids], [self._bounds]
-        for start in range(known, len(self._words), WORDS_AT_ONCE):
-            new = self._words[start : start + WORDS_AT_ONCE].cast(pa.string())
-            found = self._tokenizer.encode_batch_fast(
-                new.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            lists = [encoding.ids for encoding in found]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_ID))
-            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, lists))))
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        return numbered.indices.to_numpy()[known:]
+        numbered = pc.dictionary_encode(words)
+        matches = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(numbered.dictionary), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._learn(numbered.dictionary.take(new))
+        return entries[numbered.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> None:
+        is_plain, tokenize = self._plain_word.fullmatch, self._tokenizer.model.tokenize
+        ids, ends = [], []
+        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
+            if is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, TOKEN_ID))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model gets to see of a leading space and of each letter within a word.
+
+    A word of such letters can go straight to the model, which takes a third of the time.
+    """
+
+    def seen(text: str) -> str:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return " ".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    if tokenizer.pre_tokenizer is None or seen("a") != "a":
+        return {}
+    within = {ord(x): re.fullmatch(r"a(\S+)a", seen(f"a{x}a")) for x in LATIN_LETTERS}
+    return {ord(" "): seen(" a")[:-1]} | {code: found[1] for code, found in within.items() if found}

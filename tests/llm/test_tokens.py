@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, tuples
 
 BYTE_BPE, WORD_BPE = queries.FILE_VOCABULARY, queries.PACKING_VOCABULARY
-PARTS = [*" \n\n \t\r'.<1aΣé\x1c\x85\xa0́ 　🙂", "'s", "The", "<|endoftext|>"]
+PARTS = [*" \n\n \t\r'.,|<1aΣéİǅß\x1c\x85\xa0́ 　🙂", "'s", "The", "<|endoftext|>"]
 
 
 @cache
