@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm.corpus import ROW, join_side, settle, texts, without
-from clientela.llm.wording import pattern_shingles, text_shingles, words
+from clientela.llm.wording import pattern_shingles, text_shingles, word_count, words
 from clientela.plans.joins import lookup
 
 WINDOW_WORDS = 13
@@ -35,7 +35,7 @@ def find_contamination(
     """
     overlaps = _overlaps(docs, benchmark, window).drop("n_words")
     overlaps = join_side(overlaps, F.size("spans") + F.size("item_ids"))
-    counted = texts(docs).select(*ROW, F.size(words("text")).cast("bigint").alias("n_words"))
+    counted = texts(docs).select(*ROW, word_count("text").alias("n_words"))
     nothing = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
     return (
         lookup(counted, overlaps, ROW, "left")
@@ -101,9 +101,9 @@ def _candidate_places(docs: DataFrame, windows: DataFrame) -> DataFrame:
     tokens = pattern_shingles(sets, SHINGLE_WORDS, "words", "length")
 
     worded = texts(docs).withColumn("words", words("text")).withColumn("n_words", F.size("words"))
-    probes = text_shingles(worded, widths, *ROW, "n_words")
     wanted = join_side(tokens.select("shingle").distinct())
-    frequencies = probes.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    probes = settle(text_shingles(worded, widths, *ROW, "n_words").join(wanted, "shingle", "semi"))
+    frequencies = probes.groupBy("shingle").count()
 
     rarity = F.struct(F.zeroifnull("count").alias("count"), "shingle", "offset")
     prefixes = (

@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Digits, small letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is digits, letters and anything beyond ASCII. Java looks a list of single characters up in
+# a table, which is over twice as fast as testing ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(0x80) if not chr(code).isalnum()))
 
 
 def words(text: Column | str) -> Column:
@@ -18,6 +19,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of :func:`words`, for which no letter has to change its case."""
+    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+
+
 def text_shingles(rows: DataFrame, widths: Iterable[int], *keep: str) -> DataFrame:
     """The hashed ``shingle`` of each width at every ``position`` of the array ``words``."""
     widths = sorted(set(widths))
@@ -28,7 +34,7 @@ def text_shingles(rows: DataFrame, widths: Iterable[int], *keep: str) -> DataFra
 
 
 def pattern_shingles(rows: DataFrame, width: int, *keep: str) -> DataFrame:
-    """The ``shingle`` at every ``offset`` of ``words``; fewer words than ``width`` make just one."""
+    """The ``shingle`` at every ``offset`` of ``words``; fewer than ``width`` make just one."""
     is_whole = _word(width - 1).isNotNull() | (F.col("position") == 0)
     runs = _word_runs(rows, width, keep).where(is_whole)
     return runs.select(*keep, F.col("position").alias("offset"), _hash(width).alias("shingle"))
