@@ -4,7 +4,9 @@ Documents with the same set become one node, and nodes that agree in a band shar
 the components are wanted, so the pairs of a bucket are never listed. First every node is compared
 with the lowest node of each of its buckets, which settles a large group of near copies in linear
 work. Then, in the buckets that still hold several components, the nodes outside the largest one are
-compared with all the others, so no link that could join two components is left untried.
+compared with all the others, so no link that could join two components is left untried. Where
+boilerplate has crowded a bucket with unrelated nodes, those with too much text of their own to be
+linked are taken out first.
 
 Comparisons run in tiles of bounded size. Odd sketches decide which nodes of a tile could be linked
 at all; only their texts are fetched, and a tile reports just the links that join components.
@@ -71,7 +73,12 @@ def find_near_copies(
         return settle(moved.withColumn("component", F.coalesce("root", "component")).drop("root"))
 
     known = merged(paired.withColumn("component", F.col("node")), _around_pivots(members))
-    known = merged(known, _divided_buckets(members, known))
+    rooms = settle(_divided_buckets(members, known))
+    is_crowded = F.col("seekers") > tile_nodes
+    if not (crowds := rooms.where(is_crowded)).isEmpty():
+        linkable = _linkable(crowds, wording, shingle_words, percent)
+        rooms = rooms.where(~is_crowded).union(lookup(crowds, linkable, ["node"], "left_semi"))
+    known = merged(known, rooms.drop("component"))
     return _name_components(signatures, nodes, known)
 
 
@@ -116,19 +123,41 @@ def _divided_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
     """
     others = members.where(F.col("node") != F.col("pivot"))
     placed = lookup(others, known.select("node", "component"), ["node"])
+    largest = F.max(F.struct("count", "component")).alias("largest")
     divided = (
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+        .agg(largest, (F.sum("count") - F.max("count")).alias("seekers"))
+        .where(F.col("seekers") > 0)
     )
     is_seeker = F.col("component") != F.col("largest.component")
     return lookup(placed, divided, ["bucket"]).select(
-        F.col("bucket").alias("room"), "node", is_seeker.alias("is_seeker")
+        F.col("bucket").alias("room"), "node", "component", "seekers", is_seeker.alias("is_seeker")
     )
 
 
+def _linkable(crowds: DataFrame, wording: DataFrame, width: int, percent: int) -> DataFrame:
+    """The nodes that have ``percent`` of their shingles in other components, as a link requires."""
+
+    def list_shingles(batches: Batches) -> Batches:
+        for chunk in scanning.chunks(batches):
+            sets = minhash.shingle_sets(chunk["text"], width)
+            lists = pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+            yield chunk.drop_columns("text").append_column("shingles", lists)
+
+    shingles = (
+        wording.join(crowds.select("node", "component").distinct(), "node")
+        .mapInArrow(list_shingles, "node bigint, component bigint, shingles array<bigint>")
+        .withColumn("size", F.size("shingles"))
+        .select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    )
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared")
+    counted = lookup(shingles, shared, ["shingle"], "left_semi").groupBy("node", "size").count()
+    return counted.where(100 * F.col("count") >= percent * F.col("size"))
+
+
 def _seats(rooms: DataFrame, tile_nodes: int) -> DataFrame:
     """Cut each room into tiles, so that every block of seekers meets every block of its nodes."""
     rooms = settle(rooms.select("room", "node", "component", "is_seeker", "n_shingles", "sketch"))

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clientela.llm import minhash, queries
+from clientela.llm import minhash, near_dedup, queries
 from clientela.llm.near_dedup import find_near_copies
 from tests.llm.corpora import LOWER_CASE, ODD_ROWS, documents, edited, prose, spaced_words
 from tests.support import assert_same_rows, tuples
@@ -63,6 +63,21 @@ def test_small_tiles_lose_no_link(spark, as_if_large):
     assert_same_rows(tuples(found), brute_force(hard_rows(), 5))
 
 
+def test_pages_that_share_only_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    seats, seated = near_dedup._seats, []
+
+    def counting_seats(rooms, tile_nodes):
+        seated.append(rooms.count())
+        return seats(rooms, tile_nodes)
+
+    monkeypatch.setattr(near_dedup, "_seats", counting_seats)
+    rows = [(key, f"{prose('menu', 140)} {prose(key, 60)}") for key in range(600)]
+    rows.append((600, edited(rows[77][1], 170)))
+    found = find_near_copies(documents(spark, rows), tile_nodes=10).where("NOT kept")
+    assert tuples(found, "doc_id", "component_id") == [(600, 77)]
+    assert seated[-1] < 100
+
+
 def test_an_empty_corpus(spark):
     assert tuples(find_near_copies(documents(spark, []))) == []
 
