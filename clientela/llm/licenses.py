@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientela.llm.corpus import ROW, join_side, texts
 from clientela.llm.license_templates import TEMPLATES, Template
-from clientela.llm.wording import pattern_shingles, text_shingles, words
+from clientela.llm.wording import pattern_shingles, text_shingles, word_count, words
 from clientela.plans.joins import lookup
 from clientela.plans.projection import fenced
 
@@ -66,10 +66,9 @@ def scan_licenses(
         return match["similarity"] >= F.when(is_exact, 1.0).otherwise(min_similarity)
 
     matches = F.filter(F.transform(F.coalesce("spans", F.array()), verified), holds)
-    candidates = lookup(texts(docs), spans, ROW, "left").withColumn("words", words("text"))
-    return fenced(candidates).select(
-        *ROW, F.size("words").cast("bigint").alias("n_words"), matches.alias("matches")
-    )
+    to_verify = F.when(F.col("spans").isNotNull(), words("text"))
+    candidates = fenced(lookup(texts(docs), spans, ROW, "left").withColumn("words", to_verify))
+    return candidates.select(*ROW, word_count("text").alias("n_words"), matches.alias("matches"))
 
 
 def _elected_spans(votes: DataFrame, width: int, drift: int, min_votes: float) -> DataFrame:

@@ -41,6 +41,9 @@ def pattern_shingles(rows: DataFrame, width: int, *keep: str) -> DataFrame:
 
 
 def _word_runs(rows: DataFrame, width: int, keep: Iterable[str]) -> DataFrame:
+    # Generated code puts a column off until it is used, here once per word. Passing the row through
+    # a struct computes it now, so that a long text is not hashed again for each of its words.
+    rows = rows.select(F.inline_outer(F.array(F.struct(*sorted({*keep, "words"})))))
     shifted = (F.slice("words", at + 1, F.size("words")).alias(f"word{at}") for at in range(width))
     # The plain posexplode would add a filter on the array, which splits every text a second time.
     return rows.select(*keep, F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run"))
