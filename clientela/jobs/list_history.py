@@ -43,12 +43,19 @@ def extend_history(records: Records, store: Store, load: str) -> None:
             return _learn(commit, table, rows.withColumnRenamed(rows.columns[-1], "since"))
 
         changed_keys = concurrently(store.spark, learn, facts, facts.values())
-        affected = stage(stack(*(commit.read(ADDRESSES, keys) for keys in changed_keys)).distinct())
+        entries = concurrently(store.spark, lambda keys: commit.read(ADDRESSES, keys), changed_keys)
+        affected = stage(stack(*entries).distinct())
         commit.delete(HISTORY, affected)
         commit.append(HISTORY, _periods(commit, affected))
         commit.mark_applied(marker)
 
 
+def essentials(rows: DataFrame) -> DataFrame:
+    """One table of a load, with only the columns that the history depends on."""
+    used = {*ENTRY, "customer_name", "row_id", "received_at", "added_at"}
+    return rows.select(*(column for column in rows.columns if column in used))
+
+
 def list_at(store: Store, moment: datetime) -> DataFrame:
     """The mailing list as it stood at ``moment``, a time in UTC without a zone."""
     at = F.lit(moment.isoformat()).cast("timestamp_ntz")

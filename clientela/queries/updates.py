@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela.jobs import incremental, list_history, lists, publish, workbook_loads
 from clientela.operators.cleansing import Records
 from clientela.plans.joins import stack
+from clientela.plans.staging import concurrently, stage_as_table
 from clientela.queries.common import CUTOFF, load_records, open_store, presented
 from clientela.sources.store import Store
 from clientela.sources.tables import (
@@ -47,8 +48,9 @@ def mailing_list_history(
 ) -> DataFrame:
     """Extend a stored history of the mailing list by each year's arrivals, and return it."""
     store = open_store(spark, output)
-    for name, *load in _yearly_loads(*(table.read(spark, data_dir) for table in RECORD_TABLES)):
-        list_history.extend_history(Records.from_raw(*load), store, name)
+    cleaned = map(list_history.essentials, load_records(spark, data_dir))
+    for name, *load in _yearly_loads(*concurrently(spark, stage_as_table, cleaned)):
+        list_history.extend_history(Records(*load), store, name)
     return store.read(list_history.HISTORY)
 
 
