@@ -10,12 +10,14 @@ A corpus is any table with an integer ``doc_id`` and a ``text``. Unless an opera
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.llm.scanning import CHUNK_BYTES
 from clientela.plans.joins import lookup
 from clientela.plans.ordering import top_rows
 from clientela.plans.staging import stage_as_table
@@ -24,7 +26,11 @@ from clientela.plans.staging import stage_as_table
 ROW = ("doc_id", "text_key")
 # Tables of up to this many small records are broadcast; larger ones are shuffled.
 BROADCAST_RECORDS = 500_000
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are built outside the heap, in buffers that the executor then keeps.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 Value = TypeVar("Value")
 
@@ -45,12 +51,11 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of several steps then needs the disk of its largest step rather than of all together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restored:
+        for name, value in STEP_SETTINGS.items():
+            restored.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return stage_as_table(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def join_side(rows: DataFrame, records: Column | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clientela.llm import scanning
 from clientela.llm.boosting import Forest, fit_forest
-from clientela.llm.corpus import ROW, labelled_texts, texts, without
+from clientela.llm.corpus import ROW, labelled_texts, settle, texts, without
 from clientela.sources.task_files import Batches
 
 MAX_TRAINING_ROWS = 100_000
@@ -65,7 +65,7 @@ def train_quality_model(
 
     schema = ", ".join(["doc_id bigint, label int", *(f"{name} double" for name in STATISTICS)])
     described = labelled_texts(docs, labels, max_training_rows).mapInArrow(describe, schema)
-    examples = described.toArrow().sort_by("doc_id")
+    examples = settle(described).toArrow().sort_by("doc_id")
     rows = np.column_stack([examples[name].to_numpy() for name in STATISTICS])
     return fit_forest(rows, examples["label"].to_numpy(), n_trees, depth)
 

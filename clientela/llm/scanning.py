@@ -1,5 +1,7 @@
 """Split and hash many texts at once inside a task, working on their UTF-8 bytes with NumPy."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,6 +14,8 @@ import xxhash
 CHUNK_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 LONG_WORD_BYTES = 32
+# Steps of many passes take this many numbers at a time, so that they stay in the processor's cache.
+STRIP = 1 << 14
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -54,6 +58,14 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             chunk_of = _offsets(batch["text"])[:-1] // limit
             for start, end in pairwise(run_bounds(chunk_of).tolist()):
                 yield batch.slice(start, end - start)
+                pa.default_memory_pool().release_unused()
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and glibc would keep what it has freed from the next steps."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -86,20 +98,26 @@ def split(data: bytes, offsets: np.ndarray, separators: bytes = WHITE_SPACE) ->
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
+    mixed = values.flatten()
+    for start in range(0, len(mixed), STRIP):
+        strip = mixed[start : start + STRIP]
+        strip ^= strip >> 30
+        strip *= np.uint64(0xBF58476D1CE4E5B9)
+        strip ^= strip >> 27
+        strip *= np.uint64(0x94D049BB133111EB)
+        strip ^= strip >> 31
+    return mixed.reshape(values.shape)
 
 
 def rolling(hashes: np.ndarray, width: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     """A hash of every ``width`` consecutive ``hashes``, by the position of the first."""
     count = max(len(hashes) - width + 1, 0)
     windows = np.zeros(count, np.uint64)
-    for offset in range(width):
-        windows *= np.uint64(base)
-        windows += hashes[offset : offset + count]
+    for start in range(0, count, STRIP):
+        strip = windows[start : start + STRIP]
+        for first in range(start, start + width):
+            strip *= np.uint64(base)
+            strip += hashes[first : first + len(strip)]
     return mix(windows)
 
 
