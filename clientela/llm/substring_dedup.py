@@ -178,17 +178,19 @@ class _Shard:
     def _extend(self, hits: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, fingerprint and document of each window around a block that meets an anchor.
 
-        ``hits`` names the blocks that do so across shards; those within the shard are found here.
+        ``hits`` names the blocks that do so across shards; those within the shard are found here,
+        where an anchor's meeting with itself does not count.
         """
         starts, keys = self._blocks()
-        blocks, block, counts = np.unique(keys >> 1, return_inverse=True, return_counts=True)
-        is_hit = (counts > 1) & (np.bincount(block, keys & 1) > 0)
         entries, packet = _unpack(hits, BLOCK_ENTRY)
         lanes = hits["lane"].to_numpy().astype(np.uint64)[packet]
-        is_hit[np.searchsorted(blocks, (lanes << 32 | entries) >> 1)] = True
+        index = np.concatenate([lanes << 32 | entries, keys[keys & 1 == 1]]) >> 1
+        found = pc.index_in(keys >> 1, pa.array(index)).fill_null(-1).to_numpy()
+        starts, found = starts[found >= 0], found[found >= 0]
+        is_hit = (found < len(entries)) | (np.bincount(found)[found] > 1)
 
         reach = self.window - self.block
-        is_near_hit = self._covered(starts[is_hit[block]] - reach, reach + 1)
+        is_near_hit = self._covered(starts[is_hit] - reach, reach + 1)
         fitting = np.maximum(self.lengths - self.window + 1, 0)
         starts = scanning.ranges(self.words.bounds[:-1], fitting)
         starts = starts[is_near_hit[starts]]
