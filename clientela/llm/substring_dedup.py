@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm import scanning
-from clientela.llm.corpus import ROW, settle, texts
+from clientela.llm.corpus import ROW, join_side, settle, texts
+from clientela.plans.joins import lookup
 from clientela.plans.staging import task_count
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 6 << 20
 ROW_BYTES = 64
+# Equal rows fall to one shard. Beyond this many bytes of them, one is cut on behalf of all.
+HOT_BYTES = SHARD_BYTES // 8
 LANE_BASE = 0xD1342543DE82EF95
 PACKET = "shard int, lane int, entries binary"
-RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
+RESULT = """doc_id bigint, text_key bigint, n_words bigint, n_removed bigint,
     repeats array<struct<start bigint, end bigint>>, kept_text string"""
 # The lowest bit of a block entry says whether the shard has that block as an anchor.
 BLOCK_ENTRY = np.dtype("<u4")
@@ -48,11 +51,29 @@ def remove_repeats(
     ``shards`` only steers the work.
     """
     rows = texts(docs)
-    if shards is None:
-        size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-        shards = max(task_count(docs.sparkSession), ceil(size / SHARD_BYTES))
+    census = settle(rows.groupBy(*ROW, F.octet_length("text").alias("size")).count())
+    size, count = F.col("size") + ROW_BYTES, F.col("count")
+    is_hot = (count - 1) * size > HOT_BYTES
+    total, any_hot = census.agg(F.sum(count * size), F.bool_or(is_hot)).first()
+    shards = shards or max(task_count(docs.sparkSession), ceil((total or 0) / SHARD_BYTES))
+    if not any_hot:
+        return _cut_in_shards(rows, window, shards).drop("text_key")
+
+    hot = join_side(census.where(is_hot).select(*ROW))
+
+    def parted(table: DataFrame) -> list[DataFrame]:
+        return [lookup(table, hot, ROW, how) for how in ("left_semi", "left_anti")]
+
+    copies, others = parted(rows)
+    cut = settle(_cut_in_shards(others.union(settle(copies.distinct())), window, shards))
+    cut_once, cut_others = parted(cut)
+    return cut_others.union(lookup(copies.select(*ROW), cut_once, ROW, "left")).drop("text_key")
+
+
+def _cut_in_shards(rows: DataFrame, window: int, shards: int) -> DataFrame:
+    """Probe, extend and cut: three passes over the shards, with the lanes' answers between them."""
     shard = F.pmod(F.xxhash64(*ROW), F.lit(shards)).cast("int").alias("shard")
-    by_shard = rows.select(shard, "doc_id", "text").groupBy("shard")
+    by_shard = rows.select(shard, *ROW, "text").groupBy("shard")
 
     def answers(packets: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
         return settle(packets.groupBy("lane").applyInArrow(answer, PACKET))
@@ -147,7 +168,7 @@ class _Shard:
         kept_bounds = np.searchsorted(kept, self.words.bounds)
         return pa.table(
             {
-                "doc_id": self.docs["doc_id"],
+                **{name: self.docs[name] for name in ROW},
                 "n_words": self.lengths,
                 "n_removed": self.lengths - np.diff(kept_bounds),
                 "repeats": self._runs(removed),

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from clientela.llm import queries
+from clientela.llm import queries, substring_dedup
 from clientela.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import ODD_ROWS, by_sql, documents, prose, spaced_words
 from tests.support import assert_same_rows, tuples
@@ -59,6 +59,21 @@ def test_repeats_are_reported_whole(spark):
     ]
 
 
+def test_a_flood_of_equal_rows_reaches_its_shard_once(spark, as_if_large, monkeypatch):
+    cut_in_shards, dealt = substring_dedup._cut_in_shards, []
+
+    def counting_cut(rows, window, shards):
+        dealt.append(rows.count())
+        return cut_in_shards(rows, window, shards)
+
+    monkeypatch.setattr(substring_dedup, "_cut_in_shards", counting_cut)
+    passage = prose("flood", 200)
+    rows = [(7, passage), (None, f"{passage} and more")] * 1000 + [(8, f"so {passage}"), *ODD_ROWS]
+    found = remove_repeats(documents(spark, rows)).drop("repeats")
+    assert_same_rows(tuples(found), brute_force(rows, 13))
+    assert dealt == [3 + len(ODD_ROWS)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (2, " ")]])
 def test_corpora_without_any_window(spark, rows):
     found = remove_repeats(documents(spark, rows)).drop("repeats")
