@@ -12,12 +12,17 @@ WITH sources AS (
         range(1, greatest(len(words) - 12, 1) + 1), lambda i: array_to_string(words[i:i + 12], ' ')
     )) AS phrase
     FROM worded WHERE line IS NULL AND len(words) > 0
+), placed AS (
+    SELECT line, len(words) AS n_words, unnest(range(1, len(words) + 1)) AS start,
+           unnest(words) AS word
+    FROM worded WHERE line IS NOT NULL
+), runs AS (
+    SELECT line, n_words, start, list(word) OVER (
+        PARTITION BY line ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed
 ), passages AS (
-    SELECT line, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
-    )) AS phrase
-    FROM worded JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
-    WHERE line IS NOT NULL
+    SELECT line, start, array_to_string(run[1:size], ' ') AS phrase
+    FROM runs JOIN (SELECT DISTINCT size FROM windows) ON size <= n_words - start + 1
 ), hit_words AS (
     SELECT line, item_id, unnest(range(start, start + size)) AS place
     FROM passages JOIN windows USING (phrase)
