@@ -18,7 +18,7 @@ from clientela.operators.purchases import purchases, with_item
 from clientela.plans.components import connected_components
 from clientela.plans.joins import lookup, stack
 from clientela.plans.similarity import jaccard, similar_sets
-from clientela.plans.staging import spread, stage
+from clientela.plans.staging import spread, stage, stage_as_table
 
 # Legal forms, written without their dots. They say nothing about which firm is meant.
 LEGAL_FORMS = r"\b(srls?|spa|snc|sas|soc coop|scarl|gmbh|ltd)\b"
@@ -47,7 +47,7 @@ def master_records(contacts: DataFrame, sales: DataFrame, orders: DataFrame) ->
     The master is the member with the most lines. It lends the group its ``master_code`` and, if it
     has one, its name. ``evidence`` tells why a customer was merged, and is ``''`` if it was not.
     """
-    customers = stage(_customers(contacts, sales, orders))
+    customers = stage_as_table(_customers(contacts, sales, orders))
     weighed = weigh_links(customers, contacts, sales, orders)
     roots, links = _firms(stage(weighed.where(F.col("points") >= POINTS_TO_MERGE)))
     reasons = (
@@ -55,7 +55,7 @@ def master_records(contacts: DataFrame, sales: DataFrame, orders: DataFrame) ->
         .groupBy("customer_code")
         .agg(F.max(F.struct("points", "evidence"))["evidence"].alias("evidence"))
     )
-    members = stage(
+    members = stage_as_table(
         customers.join(roots, "customer_code", "left")
         .join(reasons, "customer_code", "left")
         .withColumn("root", F.coalesce("root", "customer_code"))
@@ -100,13 +100,14 @@ def weigh_links(
     At most one of a pair has no name, and then ``nameless`` is its code.
     """
     bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
-    items = stage(with_item(bought).distinct())
-    mailboxes = stage(valid_emails(contacts).select("customer_code", "email").distinct())
-    holders = stage(_clue_holders(customers, items, mailboxes))
-    names = customers.groupBy("core").agg(F.count("*").alias("namesakes"))
-    sides = lookup(holders.where(F.col("clue") == NO_CLUE), names, ["core"])
+    items = stage_as_table(with_item(bought).distinct())
+    mailboxes = stage_as_table(valid_emails(contacts).select("customer_code", "email").distinct())
+    names = stage_as_table(customers.groupBy("core").agg(F.count("*").alias("namesakes")))
+    similar = stage_as_table(_similar_names(names))
+    sides = stage_as_table(_sides(customers, names, similar, items))
+    holders = stage_as_table(_clue_holders(sides, items, mailboxes))
 
-    links = _proposals(holders, names).groupBy(*LINK, "names").agg(F.max("worth").alias("worth"))
+    links = _proposals(holders, similar).groupBy(*LINK, "names").agg(F.max("worth").alias("worth"))
     for side in ("a", "b"):
         columns = (f"{name}_{side}" for name in ("code", "core", "namesakes", "items"))
         described = sides.select("customer_code", "core", "namesakes", "items").toDF(*columns)
@@ -171,11 +172,30 @@ def _customers(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
     )
 
 
-def _clue_holders(customers: DataFrame, items: DataFrame, mailboxes: DataFrame) -> DataFrame:
-    """Each customer once per ``clue``, with its ``core``, its ``items`` and its ``standing``."""
+def _sides(
+    customers: DataFrame, names: DataFrame, similar: DataFrame, items: DataFrame
+) -> DataFrame:
+    """Per customer: its ``core``, ``namesakes`` and ``items``, and whether it ``has_lookalike``."""
+    resembled = similar.select(F.explode(F.array("a", "b")).alias("core")).distinct()
+    has_lookalike = (F.col("core") != "") & ((F.col("namesakes") > 1) | F.col("found").isNotNull())
+    marked = names.join(resembled.withColumn("found", F.lit(True)), "core", "left").select(
+        "core", "namesakes", has_lookalike.alias("has_lookalike")
+    )
+    counts = items.groupBy("customer_code").agg(F.count("*").alias("items"))
+    counted = customers.select("customer_code", "core").join(counts, "customer_code", "left")
+    return lookup(counted.fillna({"items": 0}), marked, ["core"])
+
+
+def _clue_holders(sides: DataFrame, items: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Each customer once per ``clue`` that can link it, with its ``core`` and its ``standing``.
+
+    Only a mailbox can link a customer whose name is like no other.
+    """
+    lookalikes = sides.where("has_lookalike").select("customer_code")
+    their_items = lookup(items, lookalikes, ["customer_code"], "left_semi")
     clues = stack(
-        customers.select("customer_code", F.lit(NO_CLUE).alias("clue")),
-        items.withColumn("clue", F.concat(F.lit("item "), "item_code")),
+        lookalikes.withColumn("clue", F.lit(NO_CLUE)),
+        their_items.withColumn("clue", F.concat(F.lit("item "), "item_code")),
         mailboxes.withColumn("clue", F.concat(F.lit("mailbox "), "email")),
     )
     # The code decides only between customers whose clues are all the same.
@@ -183,24 +203,24 @@ def _clue_holders(customers: DataFrame, items: DataFrame, mailboxes: DataFrame)
     standing = F.count("item_code"), F.count("email"), all_clues, "customer_code"
     profiles = (
         clues.groupBy("customer_code")
-        .agg(F.count("item_code").alias("items"), F.struct(*standing).alias("standing"))
-        .join(customers.select("customer_code", "core"), "customer_code")
+        .agg(F.struct(*standing).alias("standing"))
+        .join(sides.select("customer_code", "core"), "customer_code")
     )
     is_mailbox = F.col("email").isNotNull().alias("is_mailbox")
     return lookup(clues.select("customer_code", "clue", is_mailbox), profiles, ["customer_code"])
 
 
-def _proposals(holders: DataFrame, names: DataFrame) -> DataFrame:
+def _proposals(holders: DataFrame, similar: DataFrame) -> DataFrame:
     """Links with what the ``names`` have in common, and the ``worth`` of a mailbox behind them."""
     is_named = F.col("core") != ""
-    centres = stage(
+    centres = stage_as_table(
         holders.where(is_named)
         .groupBy("core", "clue", "is_mailbox")
         .agg(F.max("standing")["customer_code"].alias("centre"))
     )
     worth = (MAILBOX_POINTS / F.greatest(F.count("*"), F.lit(2))).alias("worth")
     mailboxes = centres.where("is_mailbox").groupBy("clue").agg(worth)
-    centres = stage(lookup(centres, mailboxes, ["clue"], "left").drop("is_mailbox"))
+    centres = stage_as_table(lookup(centres, mailboxes, ["clue"], "left").drop("is_mailbox"))
     members = holders.select("customer_code", "core", "clue")
 
     says_enough = (F.length("core") >= SHORTEST_NAME) | (F.col("clue") != NO_CLUE)
@@ -210,7 +230,7 @@ def _proposals(holders: DataFrame, names: DataFrame) -> DataFrame:
         F.col("worth") + POINTS["missing_name"] + POINTS["same_habits"] >= POINTS_TO_MERGE
     )
     nameless = lookup(members.where(~is_named), telling.drop("core"), ["clue"])
-    visitors = lookup(centres, _similar_names(names, centres), ["core"]).select(
+    visitors = lookup(centres, _fewer_clues_first(similar, centres), ["core"]).select(
         F.col("centre").alias("customer_code"), F.col("other").alias("core"), "clue", "names"
     )
     links = stack(
@@ -223,31 +243,38 @@ def _proposals(holders: DataFrame, names: DataFrame) -> DataFrame:
     return ordered.toDF(*LINK, "names", "worth").where(F.col("code_a") != F.col("code_b"))
 
 
-def _similar_names(names: DataFrame, centres: DataFrame) -> DataFrame:
-    """Mistyped and similar names, as ``core`` and ``other``; ``core`` has the fewer clues."""
-    distinct = names.where(F.length("core") >= SHORTEST_NAME).select(F.col("core").alias("id"))
-    distinct = stage(spread(distinct, "id").withColumn("tokens", trigrams("id")))
-    # The names of a pattern differ in one character, so the alphabet bounds their pairs.
-    patterns = wildcard_patterns(distinct.select("id"), "id")
-    slips = patterns.toDF("a", "pattern").join(patterns.toDF("b", "pattern"), "pattern")
+def _similar_names(names: DataFrame) -> DataFrame:
+    """Mistyped and similar names, as ``a`` < ``b``."""
+    cores = spread(names.where(F.length("core") >= SHORTEST_NAME).select("core"), "core")
+    # The searches send each name to many places, so a number travels in its stead.
+    numbered = cores.withColumn("id", F.monotonically_increasing_id())
+    distinct = stage_as_table(numbered.withColumn("tokens", trigrams("core")))
+    # The names of a pattern differ in one character, so the alphabet bounds their pairs. Two
+    # patterns that collide only add comparisons.
+    patterns = wildcard_patterns(distinct, "core").select("id", F.xxhash64("pattern"))
+    left, right = (patterns.toDF(side, "pattern") for side in ("a", "b"))
+    slips = left.join(right.hint("merge"), "pattern")
     pairs = stack(slips.where("a < b"), similar_sets(distinct, SIMILAR_NAME)).select("a", "b")
 
-    sizes = centres.groupBy("core").agg(F.struct(F.count("*"), "core").alias("size"))
     for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}"), [side])
-    a, b = F.col("a"), F.col("b")
+        pairs = lookup(pairs, distinct.select("id", "core").toDF(side, f"core_{side}"), [side])
+    a, b = F.least("core_a", "core_b"), F.greatest("core_a", "core_b")
     same_numbers = F.regexp_replace(a, r"\D+", "") == F.regexp_replace(b, r"\D+", "")
     is_long = F.least(F.length(a), F.length(b)) >= LONG_NAME
     is_slip = (F.levenshtein(a, b, 1) == 1) & same_numbers
     finding = F.when(is_slip & is_long, "same_name").when(
         is_slip | (jaccard(trigrams(a), trigrams(b)) >= SIMILAR_NAME), "similar_name"
     )
-    return (
-        pairs.select(
-            F.least("size_a", "size_b")["core"].alias("core"),
-            F.greatest("size_a", "size_b")["core"].alias("other"),
-            finding.alias("names"),
-        )
-        .dropna()
-        .distinct()
+    return pairs.select(a, b, finding).toDF("a", "b", "names").dropna().distinct()
+
+
+def _fewer_clues_first(similar: DataFrame, centres: DataFrame) -> DataFrame:
+    """The ``similar`` names as ``core`` and ``other``; ``core`` has the fewer clues."""
+    sizes = centres.groupBy("core").agg(F.struct(F.count("*"), "core").alias("size"))
+    for side in ("a", "b"):
+        similar = lookup(similar, sizes.toDF(side, f"size_{side}"), [side])
+    return similar.select(
+        F.least("size_a", "size_b")["core"].alias("core"),
+        F.greatest("size_a", "size_b")["core"].alias("other"),
+        "names",
     )

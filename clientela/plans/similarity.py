@@ -5,19 +5,28 @@ first common token lies in a short prefix of both (Bayardo et al., "Scaling Up A
 Search", 2007). So sets are compared only within the bucket of such a token. The same holds for
 their second common token, one place further on, and so forth, which lets a crowded bucket be split
 by the next token without losing a pair.
+
+Every split multiplies the rows, so only buckets that are too large for a task are split before the
+shuffle. Sets travel with their tokens and are compared where they meet: no candidate is shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.plans.joins import lookup, stack, tiled_pairs
-from clientela.plans.staging import spread, stage, stage_as_table
+from clientela.plans.joins import BROADCAST_KEYS, lookup, stack
+from clientela.plans.ordering import number_rows
+from clientela.plans.staging import spread, stage_as_table
+from clientela.plans.tile_search import LEEWAY, similar_in_tiles
 
-# Buckets with more sets than this are split, by up to this many tokens in all.
-CROWDED = 64
+# Buckets with more sets than this are split before the shuffle, by up to this many tokens in all.
+CROWDED = 100_000
 MAX_DEPTH = 4
-# Keeps floating-point error from ruling out a pair that lies exactly on the threshold.
-LEEWAY = 1e-9
+# In the size of a bucket, a set counts once for each this many tokens.
+USUAL_LENGTH = 32
+# Closes every set, so that two sets have a next common token even after their last real one.
+END = 2**31 - 1
 
 
 def jaccard(a: Column | str, b: Column | str) -> Column:
@@ -32,63 +41,76 @@ def similar_sets(sets: DataFrame, threshold: float, crowded: int = CROWDED) -> D
     ``sets`` has a unique ``id`` and a non-empty array of distinct ``tokens``, and is read several
     times. ``crowded`` only steers the work; the result is the same for any value.
     """
-    buckets = _buckets(_prefixes(sets, threshold), crowded)
-    member = F.struct("id", "length", "reach")
-    a, b = F.col("a"), F.col("b")
-    needed = (a["length"] + b["length"]) * (threshold / (1 + threshold)) - LEEWAY
-    candidates = (
-        tiled_pairs(buckets, ["bucket"], member, F.col("size"))
-        .where(F.least(a["reach"], b["reach"]) >= needed)
-        .select(a["id"].alias("a"), b["id"].alias("b"))
-        .distinct()
+    tiles = _tiles(_buckets(stage_as_table(_ranked(sets, threshold)), crowded))
+    id_type = sets.schema["id"].dataType.simpleString()
+    pairs = (
+        spread(tiles, "tile")
+        .sortWithinPartitions("tile", F.size("tokens"))
+        .mapInArrow(
+            partial(similar_in_tiles, threshold=threshold),
+            f"a {id_type}, b {id_type}, similarity double",
+        )
     )
-    pairs = spread(candidates, "a", "b")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sets.select("id", "tokens").toDF(side, f"tokens_{side}"), [side])
-    scored = pairs.select("a", "b", jaccard("tokens_a", "tokens_b").alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Per set: its ``length``, the ``slack`` of tokens that a partner may lack, its rarest ones."""
-    tokens = sets.select("id", F.explode("tokens").alias("token"))
-    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
-    length = F.count("*").cast("int")
-    slack = (length - F.ceil(length * threshold - LEEWAY)).cast("int")
-    # A token becomes one number that sorts by rarity. Two that collide only add comparisons.
-    rarity = F.shiftleft(F.least("count", F.lit(2**30)), 32) + F.hash("token")
-    rarest_first = F.sort_array(F.collect_list(rarity))
-    return counted.groupBy("id").agg(
-        length.alias("length"),
-        slack.alias("slack"),
-        F.slice(rarest_first, 1, slack + MAX_DEPTH).alias("prefix"),
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+
+
+def _ranked(sets: DataFrame, threshold: float) -> DataFrame:
+    """Per set: its ``tokens`` as ranks, rarest first, and the ``slack`` that a partner may lack."""
+    token = F.explode("tokens").alias("token")
+    counts = sets.select(token).groupBy("token").count()
+    ranks = number_rows(counts, ["count", "token"]).drop("count")
+    tokens = spread(sets.select("id", "tokens"), "id").select("id", token)
+    length = F.count("*")
+    slack = length - F.greatest(F.ceil(length * threshold - LEEWAY), F.lit(1))
+    rarest_first = F.sort_array(F.collect_list(F.col("position").cast("int")))
+    return (
+        lookup(tokens, _broadcast_if_few(ranks), ["token"], "left")
+        .groupBy("id")
+        .agg(F.array_append(rarest_first, END).alias("tokens"), slack.cast("int").alias("slack"))
     )
 
 
-def _buckets(prefixes: DataFrame, crowded: int) -> DataFrame:
-    """Each set in the buckets where it has to be compared.
+def _buckets(ranked: DataFrame, crowded: int) -> DataFrame:
+    """Each set in the buckets where it has to be compared; those still crowded have ``blocks``.
 
-    ``reach`` is the most tokens it can share with a set that it first meets in that bucket.
+    Of the set's first ``place`` tokens, all but ``skipped`` make up the bucket.
     """
-    size, place = F.col("size"), F.col("place")
-    pending = spread(prefixes, "id").withColumns({"bucket": F.lit(0), "place": F.lit(0)})
+    place, skipped, skip = F.col("place"), F.col("skipped"), F.col("skip")
+    next_tokens = F.slice("tokens", place + 1, F.col("slack") - skipped + 1)
+    blocks = F.ceil(F.sum(F.ceil(F.size("tokens") / USUAL_LENGTH)) / crowded).alias("blocks")
+    pending = ranked.withColumns(dict.fromkeys(("bucket", "place", "skipped"), F.lit(0)))
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
-        next_tokens = F.slice("prefix", place + 1, F.col("slack") + depth - place)
-        entries = stage_as_table(
-            pending.select("*", F.posexplode(next_tokens).alias("skipped", "token"))
+        entries = (
+            pending.select("*", F.posexplode(next_tokens).alias("skip", "token"))
             .withColumn("bucket", F.xxhash64("bucket", "token"))
-            .withColumn("place", place + F.col("skipped") + 1)
-            .drop("size", "skipped", "token")
+            .withColumns({"place": place + skip + 1, "skipped": skipped + skip})
+            .drop("blocks", "skip", "token")
         )
-        sizes = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1))
-        sized = lookup(entries, sizes, ["bucket"])
-        members = sized.withColumn("reach", depth + F.col("length") - place)
-        if depth == MAX_DEPTH or sizes.where(size > crowded).isEmpty():
+        large = stage_as_table(entries.groupBy("bucket").agg(blocks).where("blocks > 1"))
+        members = lookup(entries, _broadcast_if_few(large), ["bucket"], "left")
+        if depth == MAX_DEPTH or large.isEmpty():
             settled.append(members)
             break
-        # Very small sets can be similar without having another token in common.
-        may_end_here = F.col("length") - F.col("slack") <= depth
-        settled.append(members.where((size <= crowded) | may_end_here))
-        pending = sized.where(size > crowded)
+        is_split = F.col("blocks").isNotNull() & (place < F.size("tokens"))
+        settled.append(members.where(~is_split))
+        pending = members.where(is_split)
     return stack(*settled)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """A bucket is one ``tile``, or has one for each pair of its blocks.
+
+    Two sets are compared in the tile where their values of ``side`` add up to 0.
+    """
+    blocks = F.coalesce("blocks", F.lit(1))
+    own, other = F.pmod(F.xxhash64("id"), blocks), F.col("other")
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.signum(own - other).cast("tinyint").alias("side"),
+        *members.drop("bucket", "blocks").columns,
+    )
+
+
+def _broadcast_if_few(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_KEYS else table

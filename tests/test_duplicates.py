@@ -8,6 +8,7 @@ import pytest
 from clientela.operators.duplicates import master_records
 from clientela.queries import matching, sql
 from tests import example
+from tests.staged import rows_and_staged_bytes
 from tests.support import database
 
 FIRMS = [
@@ -94,6 +95,25 @@ def test_planted_duplicates_are_found(spark, record_property):
     assert precision > 0.95 and recall > 0.6
 
 
+def test_purchases_of_unrelated_firms_take_little_disk(spark):
+    firms, purchases = 1000, 100_000
+    lines = spark.range(purchases).selectExpr(
+        "id AS row_id",
+        f"string(id % {firms}) AS customer_code",
+        f"left(md5(string(id % {firms} % {firms - 1})), 12) AS customer_name",
+        f"string(id div {firms}) AS item_code",
+        "'' AS email",
+        "false AS is_return",
+        "1 AS net_amount",
+        "1 AS open_amount",
+    )
+    no_rows = lines.limit(0)
+    rows, size = rows_and_staged_bytes(spark, lambda: master_records(no_rows, lines, no_rows))
+    assert len(rows) == firms
+    assert groups_of({int(row.customer_code): row for row in rows}) == [[0, firms - 1]]
+    assert size < 20 * purchases
+
+
 def test_the_busiest_member_is_the_master(masters):
     record = masters[4]
     assert (record.master_code, record.master_name) == ("2", "OFFICINE BRAMBILLA SRL")

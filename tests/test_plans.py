@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientela.operators import baskets, summaries, years
 from clientela.operators.mailing import mailing_list
-from clientela.plans import joins, ordering, staging
+from clientela.plans import joins, ordering, staging, tile_search
 from clientela.plans.components import connected_components
 from clientela.plans.similarity import similar_sets
 from clientela.queries import sql
@@ -122,6 +122,22 @@ def test_the_similarity_join_misses_nothing(spark, monkeypatch, threshold, crowd
     assert_same_rows(tuples(similar_sets(rows, threshold, crowded)), expected)
 
 
+@pytest.mark.parametrize(("threshold", "crowded"), [(0.7, 10_000), (0.5, 100), (1.0, 10_000)])
+def test_splitting_buckets_within_tasks_misses_nothing(spark, monkeypatch, threshold, crowded):
+    monkeypatch.setattr(tile_search, "SPLIT_COST", 0)
+    monkeypatch.setattr(tile_search, "STEP", 500)
+    monkeypatch.setattr("clientela.plans.similarity.BROADCAST_KEYS", 0)
+    rng = random.Random(12)
+    sets = [set(rng.sample(range(18), rng.randint(1, 12))) for _ in range(700)]
+    sets += [set(rng.sample(range(300), rng.randint(220, 270))) for _ in range(30)]
+    rows = frame_of(spark, id=range(len(sets)), tokens=map(list, sets))
+    pairs = combinations(enumerate(sets), 2)
+    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        found = tuples(similar_sets(rows, threshold, crowded))
+    assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
+
+
 @pytest.mark.parametrize(("data", "large_basket"), [("small", 4), ("small", 99), ("awkward", 1)])
 def test_cutting_baskets_up_changes_no_count(spark, data_dirs, monkeypatch, data, large_basket):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", 3)
