@@ -16,7 +16,7 @@ from clientela.operators.directory import valid_emails
 from clientela.operators.matching import letters_and_numbers, trigrams, wildcard_patterns
 from clientela.operators.purchases import purchases, with_item
 from clientela.plans.components import connected_components
-from clientela.plans.joins import lookup, stack
+from clientela.plans.joins import BROADCAST_KEYS, lookup, stack
 from clientela.plans.similarity import jaccard, similar_sets
 from clientela.plans.staging import spread, stage, stage_as_table
 
@@ -26,6 +26,8 @@ LEGAL_FORMS = r"\b(srls?|spa|snc|sas|soc coop|scarl|gmbh|ltd)\b"
 LONG_NAME = 10
 SHORTEST_NAME = 3
 SIMILAR_NAME = 0.7
+# One mistyped character takes at most this many trigrams from a name, and adds at most as many.
+SLIP_TRIGRAMS = 3
 # Habits agree if this many items, and this share of the shorter item list, are common.
 SHARED_ITEMS, SHARED_ITEM_SHARE = 3, 0.5
 
@@ -99,13 +101,22 @@ def weigh_links(
 
     At most one of a pair has no name, and then ``nameless`` is its code.
     """
-    bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
-    items = stage_as_table(with_item(bought).distinct())
     mailboxes = stage_as_table(valid_emails(contacts).select("customer_code", "email").distinct())
     names = stage_as_table(customers.groupBy("core").agg(F.count("*").alias("namesakes")))
     similar = stage_as_table(_similar_names(names))
-    sides = stage_as_table(_sides(customers, names, similar, items))
-    holders = stage_as_table(_clue_holders(sides, items, mailboxes))
+    candidates = stage_as_table(_candidates(customers, names, similar, mailboxes))
+    codes = candidates.select("customer_code")
+    if codes.count() <= BROADCAST_KEYS:
+        codes = F.broadcast(codes)
+
+    def of_candidates(rows: DataFrame) -> DataFrame:
+        return lookup(rows, codes, ["customer_code"], "left_semi")
+
+    bought = purchases(sales).select(*CUSTOMER_ITEM).union(orders.select(*CUSTOMER_ITEM))
+    items = stage_as_table(of_candidates(with_item(bought).distinct()))
+    counts = items.groupBy("customer_code").agg(F.count("*").alias("items"))
+    sides = stage_as_table(candidates.join(counts, "customer_code", "left").fillna({"items": 0}))
+    holders = stage_as_table(_clue_holders(sides, items, of_candidates(mailboxes)))
 
     links = _proposals(holders, similar).groupBy(*LINK, "names").agg(F.max("worth").alias("worth"))
     for side in ("a", "b"):
@@ -172,18 +183,28 @@ def _customers(contacts: DataFrame, sales: DataFrame, orders: DataFrame) -> Data
     )
 
 
-def _sides(
-    customers: DataFrame, names: DataFrame, similar: DataFrame, items: DataFrame
+def _candidates(
+    customers: DataFrame, names: DataFrame, similar: DataFrame, mailboxes: DataFrame
 ) -> DataFrame:
-    """Per customer: its ``core``, ``namesakes`` and ``items``, and whether it ``has_lookalike``."""
-    resembled = similar.select(F.explode(F.array("a", "b")).alias("core")).distinct()
-    has_lookalike = (F.col("core") != "") & ((F.col("namesakes") > 1) | F.col("found").isNotNull())
-    marked = names.join(resembled.withColumn("found", F.lit(True)), "core", "left").select(
-        "core", "namesakes", has_lookalike.alias("has_lookalike")
+    """The customers that a link can reach, with their ``core`` and their ``namesakes``.
+
+    Each of them ``has_lookalike``, a customer of the same or a similar name, or shares a mailbox.
+    """
+    resembled = stack(
+        similar.select(F.explode(F.array("a", "b")).alias("core")),
+        names.where((F.col("core") != "") & (F.col("namesakes") > 1)).select("core"),
     )
-    counts = items.groupBy("customer_code").agg(F.count("*").alias("items"))
-    counted = customers.select("customer_code", "core").join(counts, "customer_code", "left")
-    return lookup(counted.fillna({"items": 0}), marked, ["core"])
+    named = customers.select("customer_code", "core")
+    lookalikes = lookup(named, resembled.distinct(), ["core"], "left_semi")
+    # Two addresses that collide only add candidates.
+    hashed = mailboxes.withColumn("email", F.xxhash64("email"))
+    shared = hashed.groupBy("email").count().where(F.col("count") > 1)
+    reached = stack(
+        lookalikes.select("customer_code", F.lit(True).alias("has_lookalike")),
+        lookup(hashed, shared, ["email"], "left_semi").withColumn("has_lookalike", F.lit(False)),
+    )
+    marks = reached.groupBy("customer_code").agg(F.bool_or("has_lookalike").alias("has_lookalike"))
+    return lookup(named.join(marks, "customer_code"), names, ["core"])
 
 
 def _clue_holders(sides: DataFrame, items: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -249,9 +270,12 @@ def _similar_names(names: DataFrame) -> DataFrame:
     # The searches send each name to many places, so a number travels in its stead.
     numbered = cores.withColumn("id", F.monotonically_increasing_id())
     distinct = stage_as_table(numbered.withColumn("tokens", trigrams("core")))
+    # A name with many trigrams stays similar to any slip of it, so it needs no patterns.
+    size = F.size("tokens")
+    short = distinct.where((size - SLIP_TRIGRAMS) / (size + SLIP_TRIGRAMS) < SIMILAR_NAME)
     # The names of a pattern differ in one character, so the alphabet bounds their pairs. Two
     # patterns that collide only add comparisons.
-    patterns = wildcard_patterns(distinct, "core").select("id", F.xxhash64("pattern"))
+    patterns = wildcard_patterns(short, "core").select("id", F.xxhash64("pattern"))
     left, right = (patterns.toDF(side, "pattern") for side in ("a", "b"))
     slips = left.join(right.hint("merge"), "pattern")
     pairs = stack(slips.where("a < b"), similar_sets(distinct, SIMILAR_NAME)).select("a", "b")

@@ -114,6 +114,36 @@ def test_purchases_of_unrelated_firms_take_little_disk(spark):
     assert size < 20 * purchases
 
 
+def test_mailboxes_of_unrelated_firms_are_written_only_once(spark):
+    firms, mailboxes = 1000, 50_000
+    rows = spark.range(mailboxes).selectExpr(
+        "id AS row_id",
+        f"string(id % {firms}) AS customer_code",
+        f"if(id % {firms} = 0, '', left(md5(string(id % {firms})), 12)) AS customer_name",
+        "'' AS item_code",
+        "concat(md5(string(greatest(id, 1))), '@x.example') AS email",
+        "false AS is_return",
+        "1 AS net_amount",
+        "1 AS open_amount",
+    )
+    no_rows = rows.limit(0)
+    merged, size = rows_and_staged_bytes(spark, lambda: master_records(rows, no_rows, no_rows))
+    assert len(merged) == firms
+    assert groups_of({int(row.customer_code): row for row in merged}) == [[0, 1]]
+    assert size < 70 * mailboxes
+
+
+def test_a_slip_is_found_in_a_name_of_any_length(spark):
+    rng, names = random.Random(4), []
+    for length in (*range(11, 25), 300):
+        for slip in ("", "x", "xq"):
+            rest = "".join(rng.choices("abcdefgilmnoprstuvz", k=length - 1))
+            names += [f"{rest[:5]}q{rest[5:]}", f"{rest[:5]}{slip}{rest[5:]}"]
+    firms = [(code, name, None) for code, name in enumerate(names)]
+    expected = [[code, code + 1] for code in range(0, len(names), 2)]
+    assert groups_of(merge(spark, firms, [])) == expected
+
+
 def test_the_busiest_member_is_the_master(masters):
     record = masters[4]
     assert (record.master_code, record.master_name) == ("2", "OFFICINE BRAMBILLA SRL")
