@@ -10,7 +10,7 @@ from clientela.operators.summaries import customer_names
 from clientela.plans.components import connected_components
 from clientela.plans.joins import lookup, stack, tiled_pairs
 from clientela.plans.similarity import similar_sets
-from clientela.plans.staging import spread, stage
+from clientela.plans.staging import spread, stage, stage_as_table
 
 CODE_POINTS = 0x110000
 
@@ -86,19 +86,18 @@ def similar_customer_names(contacts: DataFrame, threshold: float = 0.7) -> DataF
     The search runs on distinct spellings, so a name that many customers share counts once. Its
     holders are paired up only at the end, where every pair is a row of the result.
     """
-    bare_name = letters_and_numbers("customer_name")
-    customers = stage(
-        spread(customer_names(contacts).where(F.length(bare_name) >= 3), "customer_code")
-        .select("customer_code", trigrams(bare_name).alias("tokens"))
-        .withColumn("id", _digest(F.col("tokens").cast("string")))
+    bare_name = letters_and_numbers("customer_name").alias("name")
+    named = customer_names(contacts).select("customer_code", bare_name)
+    customers = stage_as_table(named.where(F.length("name") >= 3))
+    # The search sends each spelling to several places, so a number travels in its stead.
+    spellings = stage_as_table(
+        spread(customers, "name")
+        .groupBy("name")
+        .agg(F.count("*").alias("holders"))
+        .withColumns({"id": F.monotonically_increasing_id(), "tokens": trigrams("name")})
     )
-    spellings = stage(
-        customers.groupBy("id").agg(
-            F.any_value("tokens").alias("tokens"), F.count("*").alias("holders")
-        )
-    )
-    members = customers.drop("tokens")
-    shared = lookup(members, spellings.where(F.col("holders") > 1), ["id"])
+    spelled = stage_as_table(lookup(customers, spellings.drop("tokens"), ["name"]).drop("name"))
+    members, shared = spelled.select("customer_code", "id"), spelled.where(F.col("holders") > 1)
     equal = tiled_pairs(shared, ["id"], F.col("customer_code"), F.col("holders"))
     near = (
         similar_sets(spellings, threshold)
