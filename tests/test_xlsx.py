@@ -7,7 +7,7 @@ import pytest
 
 from clientela.jobs import workbook_loads
 from clientela.layouts import SALES
-from clientela.operators.uploads import validate_uploads
+from clientela.operators.uploads import all_uploads, validate_uploads
 from clientela.sources import workbooks, xlsx
 from tests.support import frame, sheet, tuples, workbook
 
@@ -107,7 +107,7 @@ def test_damaged_files_are_reported_and_give_no_cells(spark, store):
 def test_damage_in_a_sheet_that_is_not_needed_still_counts(spark):
     content = workbook({SALES.sheet: sheet("sales", []), "Note": "<row>"})
     uploads = frame(spark, "workbook_files", [{"kind": "sales", "content": content}])
-    verdicts = validate_uploads(uploads)
+    verdicts = validate_uploads(all_uploads(uploads))
     assert tuples(verdicts, "fault", "sheet", "data_rows") == [("unreadable", None, None)]
 
 
@@ -123,6 +123,7 @@ def test_folders_give_kind_and_batch(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(workbook({"S": []}))
     found = workbooks.read_xlsx_files(spark, str(tmp_path))
-    assert sorted(tuples(found, "batch_id", "kind")) == [(0, "orders"), (7, "sales")]
+    inbox = -508433906785552171
+    assert sorted(tuples(found, "batch_id", "kind")) == [(inbox, "orders"), (7, "sales")]
     single = workbooks.read_xlsx_files(spark, str(tmp_path / "7/sales/a.xlsx"), "contacts")
     assert tuples(single, "batch_id", "kind") == [(0, "contacts")]
