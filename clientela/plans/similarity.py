@@ -20,7 +20,7 @@ from clientela.plans.ordering import number_rows
 from clientela.plans.staging import spread, stage_as_table
 from clientela.plans.tile_search import LEEWAY, similar_in_tiles
 
-# Buckets with more sets than this are split before the shuffle, by up to this many tokens in all.
+# Buckets with more sets than this are tiled, or split by up to this many tokens in all.
 CROWDED = 100_000
 MAX_DEPTH = 4
 # In the size of a bucket, a set counts once for each this many tokens.
@@ -77,7 +77,11 @@ def _buckets(ranked: DataFrame, crowded: int) -> DataFrame:
     """
     place, skipped, skip = F.col("place"), F.col("skipped"), F.col("skip")
     next_tokens = F.slice("tokens", place + 1, F.col("slack") - skipped + 1)
-    blocks = F.ceil(F.sum(F.ceil(F.size("tokens") / USUAL_LENGTH)) / crowded).alias("blocks")
+    weight = F.ceil(F.size("tokens") / USUAL_LENGTH)
+    blocks = F.ceil(F.sum(weight) / crowded)
+    # Tiles copy a set once per block, a split once per next token, of which long sets have many.
+    split_pays = F.sum(weight * (F.col("slack") - skipped + 1)) <= F.sum(weight) * blocks
+    measures = blocks.alias("blocks"), split_pays.alias("split_pays")
     pending = ranked.withColumns(dict.fromkeys(("bucket", "place", "skipped"), F.lit(0)))
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
@@ -85,17 +89,17 @@ def _buckets(ranked: DataFrame, crowded: int) -> DataFrame:
             pending.select("*", F.posexplode(next_tokens).alias("skip", "token"))
             .withColumn("bucket", F.xxhash64("bucket", "token"))
             .withColumns({"place": place + skip + 1, "skipped": skipped + skip})
-            .drop("blocks", "skip", "token")
+            .drop("blocks", "split_pays", "skip", "token")
         )
-        large = stage_as_table(entries.groupBy("bucket").agg(blocks).where("blocks > 1"))
+        large = stage_as_table(entries.groupBy("bucket").agg(*measures).where("blocks > 1"))
         members = lookup(entries, _broadcast_if_few(large), ["bucket"], "left")
-        if depth == MAX_DEPTH or large.isEmpty():
+        if depth == MAX_DEPTH or large.where("split_pays").isEmpty():
             settled.append(members)
             break
-        is_split = F.col("blocks").isNotNull() & (place < F.size("tokens"))
+        is_split = F.coalesce("split_pays", F.lit(False)) & (place < F.size("tokens"))
         settled.append(members.where(~is_split))
         pending = members.where(is_split)
-    return stack(*settled)
+    return stack(*settled).drop("split_pays")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
