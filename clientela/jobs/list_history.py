Read stored facts less often in mailing_list_history

Symptom: Each load scanned the stored states, addresses and opt-outs 16 times, read back what it had just computed, and ran about 100 stages.
Evidence: On 0.006 GB the profiler's event log shows 692 stages, 94 scans of stored facts, 3.95M rows read (1.00M of them stored facts), 50 MB shuffled and 51 MB peak in a task; the first three of seven loads on 0.06 GB show 284 stages, 18.4M rows read, 258 MB shuffled and 84 MB peak.
Fix: Scan a load once and drop lines that cannot change a name or flag, find new facts in the merge itself, reuse the merged states for the periods, and append earliest times of addresses and opt-outs so that reading them takes one scan and no join.
Effect: at 1 GB of input CPU 3860 -> 2345 s, shuffle 7.61 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.79 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 11390 -> 7738 s, shuffle 56.62 -> 33.02 GB, spill 0.22 -> 0.00 GB, read 35.57 -> 29.14 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 3062 -> 2780 s, shuffle 7.34 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -7,8 +7,9 @@ their periods worked out anew. Loads may come in any order and be cut anywhere.
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.operators.cleansing import Records
@@ -17,11 +18,12 @@ from clientela.operators.mailing import LIST_COLUMNS
 from clientela.plans.joins import lookup, stack
 from clientela.plans.ordering import running_maxima
 from clientela.plans.staging import concurrently, stage
-from clientela.sources.store import Commit, Store, Table
+from clientela.sources.store import Commit, Snapshot, Store, Table
 
 ENTRY = ("email", "customer_code")
 HISTORY = Table("list_history", key=ENTRY)
 STATES = Table("history_states", key=("customer_code",))
+# A late load can add an earlier row for a key of these two tables. The earliest one counts.
 ADDRESSES = Table("history_addresses", key=ENTRY)
 OPT_OUTS = Table("history_opt_outs", key=("email",))
 STATE = ("best_name", "has_sales", "has_open_orders")
@@ -33,20 +35,24 @@ def extend_history(records: Records, store: Store, load: str) -> None:
     with store.commit() as commit:
         if commit.has_applied(marker):
             return
+        before, seen = store.snapshot(), stage(_telling(_sightings(records)))
         facts = {
-            STATES: _sightings(records),
-            ADDRESSES: valid_emails(records.contacts).select(*ENTRY, "received_at"),
-            OPT_OUTS: valid_emails(records.opt_outs).select("email", "added_at"),
+            ADDRESSES: valid_emails(seen).select(*ENTRY, "since"),
+            OPT_OUTS: valid_emails(records.opt_outs).selectExpr("email", "added_at AS since"),
         }
+        learn = partial(_learn, commit, before)
+        added, opted_out = concurrently(store.spark, learn, facts, facts.values())
 
-        def learn(table: Table, rows: DataFrame) -> DataFrame:
-            return _learn(commit, table, rows.withColumnRenamed(rows.columns[-1], "since"))
+        def stored_entries(keys: DataFrame) -> DataFrame:
+            return before.read(ADDRESSES, keys) if before.has(ADDRESSES) else added.limit(0)
 
-        changed_keys = concurrently(store.spark, learn, facts, facts.values())
-        entries = concurrently(store.spark, lambda keys: commit.read(ADDRESSES, keys), changed_keys)
-        affected = stage(stack(*entries).distinct())
+        # Every entry that can change is of one of these customers, so their states are read once.
+        withdrawn = stage(stored_entries(opted_out.select("email")))
+        customers = stack(seen, withdrawn).select("customer_code")
+        states, changed = _learn_states(commit, seen.drop("email"), customers)
+        affected = stage(_earliest(stack(added, withdrawn, stored_entries(changed))))
         commit.delete(HISTORY, affected)
-        commit.append(HISTORY, _periods(commit, affected))
+        commit.append(HISTORY, _periods(commit, affected, states))
         commit.mark_applied(marker)
 
 
@@ -72,47 +78,85 @@ def _sightings(records: Records) -> DataFrame:
         best = F.when(name != "", F.struct(*order, name))
         values = best, F.lit(rows is records.sales), F.lit(rows is records.orders)
         state = (value.alias(column) for value, column in zip(values, STATE))
-        return rows.select("customer_code", *state, "received_at")
+        about = ENTRY if rows is records.contacts else STATES.key
+        return rows.select(*about, *state, F.col("received_at").alias("since"))
 
     return stack(*map(seen, (records.contacts, records.sales, records.orders), range(3)))
 
 
-def _learn(commit: Commit, table: Table, facts: DataFrame) -> DataFrame:
-    """Merge a load's facts into their table, and return the keys whose facts have changed."""
-    facts = stage(_earliest(facts))
+def _telling(sightings: DataFrame) -> DataFrame:
+    """The sightings that can matter: the first of each sort, and those with the best name so far.
+
+    Rows are compared within their input partition, so no task gets all lines of a large customer.
+    """
+    alike = Window.partitionBy("part", *ENTRY, "has_sales", "has_open_orders")
+    so_far = alike.orderBy(F.asc_nulls_last("since")).rowsBetween(Window.unboundedPreceding, 0)
+    is_first = F.row_number().over(so_far) == 1
+    is_best = F.col("best_name") == F.max("best_name").over(so_far)
+    return (
+        sightings.withColumn("part", F.spark_partition_id())
+        .withColumn("matters", is_first | is_best | F.col("since").isNull())
+        .where("matters")
+        .select(*sightings.columns)
+    )
+
+
+def _learn(commit: Commit, before: Snapshot, table: Table, facts: DataFrame) -> DataFrame:
+    """Add the facts that their table lacks or has only from a later time, and return those."""
     known = facts.limit(0)
-    if commit.has(table):
-        known = stage(commit.read(table, facts.select(*table.key)))
-    merged = stack(facts, known)
-    if table == STATES:
-        moments = merged.groupBy("customer_code", "since").agg(*(F.max(n).alias(n) for n in STATE))
-        so_far = {name: F.col(name) for name in STATE}
-        merged = running_maxima(moments, ["customer_code"], ["since"], **so_far)
-    merged = stage(_earliest(merged))
-    new = lookup(merged, known, merged.columns, "left_anti")
-    changed = stage(new.select(*table.key).distinct())
-    commit.upsert(table, lookup(merged, changed, table.key, "left_semi"))
-    return changed
+    if before.has(table):
+        facts = stage(facts)
+        known = before.read(table, facts.select(*table.key))
+    merged = _with_news(stack(facts, known.withColumn("stored", F.lit(True))))
+    new = merged.where("is_new").drop("is_new")
+    return commit.append(table, new.sortWithinPartitions(*table.key))
+
+
+def _learn_states(
+    commit: Commit, sightings: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge sightings into ``STATES``; returns all states of ``customers``, and who has changed."""
+    known = commit.read(STATES, customers) if commit.has(STATES) else sightings.limit(0)
+    state = F.struct(*STATE)
+    moments = (
+        stack(sightings, known.withColumn("stored", state))
+        .groupBy("customer_code", "since")
+        .agg(*(F.max(name).alias(name) for name in (*STATE, "stored")))
+    )
+    so_far = {name: F.col(name) for name in STATE}
+    reached = running_maxima(moments, ["customer_code"], ["since"], **so_far)
+    merged = _with_news(reached.withColumn("stored", F.col("stored") == state))
+    has_changed = F.bool_or("is_new").over(Window.partitionBy(*STATES.key))
+    states, columns = stage(merged.withColumn("has_changed", has_changed)), sightings.columns
+    commit.upsert(STATES, states.where("has_changed").select(*columns))
+    return states.select(*columns), states.where("is_new").select(*STATES.key)
+
+
+def _with_news(facts: DataFrame) -> DataFrame:
+    """Each fact at its earliest, which ``is_new`` unless a ``stored`` row has that very time."""
+    stored = F.col("stored").eqNullSafe(True)
+    is_as_early = F.min(F.when(stored, F.col("since"))).eqNullSafe(F.min("since"))
+    return _earliest(facts, (~(F.bool_or(stored) & is_as_early)).alias("is_new"))
 
 
-def _earliest(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*facts.drop("since").columns).agg(F.min("since").alias("since"))
+def _earliest(facts: DataFrame, *measures: Column) -> DataFrame:
+    each_fact = facts.groupBy(*facts.drop("since", "stored").columns)
+    return each_fact.agg(F.min("since").alias("since"), *measures)
 
 
-def _periods(commit: Commit, addresses: DataFrame) -> DataFrame:
+def _periods(commit: Commit, addresses: DataFrame, states: DataFrame) -> DataFrame:
     """Each spell of an active customer, cut to the time in which each address is usable."""
     name = F.coalesce("best_name.customer_name", F.lit("")).alias("customer_name")
     shown = F.struct(name, "has_sales", "has_open_orders")
     # A customer has a state only for each time that a better name or a first line arrived.
     in_turn = Window.partitionBy("customer_code").orderBy("since")
     spells = (
-        commit.read(STATES, addresses.select("customer_code"))
-        .where(F.col("has_sales") | F.col("has_open_orders"))
+        states.where(F.col("has_sales") | F.col("has_open_orders"))
         .withColumn("is_change", ~shown.eqNullSafe(F.lag(shown).over(in_turn)))
         .where("is_change")
         .select("*", name, F.lead("since").over(in_turn).alias("until"))
     )
-    opt_outs = commit.read(OPT_OUTS, addresses.select("email")).toDF("email", "left_at")
+    opt_outs = _earliest(commit.read(OPT_OUTS, addresses.select("email"))).toDF("email", "left_at")
     usable = lookup(addresses.toDF(*ENTRY, "known_since"), opt_outs, ["email"], "left")
     start, end = F.greatest("since", "known_since"), F.least("until", "left_at")
     ended_by = F.when(end == F.col("left_at"), "suppressed").when(end.isNotNull(), "changed")
