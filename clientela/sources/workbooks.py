@@ -6,7 +6,7 @@ the decoder in small Arrow batches.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from itertools import accumulate, chain
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -140,6 +140,7 @@ def _decode(
     carried = uploads.drop("content")
     carried_names = carried.columns
     cell_types = pa.string(), pa.float64(), pa.timestamp("us"), pa.bool_()
+    row_type = pa.list_(pa.struct(zip(CELL_FIELDS, cell_types)))
 
     def sheet_rows(files: pa.RecordBatch) -> Iterator[tuple]:
         for file_index, upload in enumerate(files.select(carried_names).to_pylist()):
@@ -170,11 +171,6 @@ def _decode(
         for files in batches:
             for chunk in chunks(sheet_rows(files)):
                 file_indexes, names, tabs, row_indexes, cells, counts, errors = zip(*chunk)
-                fields = list(zip(*chain.from_iterable(cells))) or [()] * len(cell_types)
-                values = pa.StructArray.from_arrays(
-                    list(map(pa.array, fields, cell_types)), list(CELL_FIELDS)
-                )
-                offsets = list(accumulate(map(len, cells), initial=0))
                 owners = files.select(carried_names).take(list(file_indexes))
                 yield pa.record_batch(
                     {
@@ -182,7 +178,7 @@ def _decode(
                         "sheet": pa.array(names, pa.string()),
                         "sheet_index": pa.array(tabs, pa.int32()),
                         "row_index": pa.array(row_indexes, pa.int32()),
-                        "cells": pa.ListArray.from_arrays(offsets, values),
+                        "cells": pa.array(cells, row_type),
                         "data_rows": pa.array(counts, pa.int64()),
                         "error": pa.array(errors, pa.string()),
                     }

@@ -1,5 +1,6 @@
 """Decoding workbooks. The damaged files are made up for the tests."""
 
+import sys
 from datetime import datetime
 from xml.sax.saxutils import quoteattr
 
@@ -49,6 +50,25 @@ def test_every_way_to_store_a_value():
     }
 
 
+def test_cells_may_be_empty_repeated_or_out_of_order():
+    rows = """<row><c r="C1"><v>3</v></c><c r="A1"><v>1</v></c><c r="C1"><v>4</v></c><c r="A1"/>
+        <c r="D1" t="s"><v/></c><c t="n"><v/></c><c t="str"/><c t="str"><v/></c>
+        <c t="inlineStr"><v>5</v></c><c t="unknown"><v>6</v></c><c t="s"/></row>"""
+    assert values(workbook({"S": rows})) == {(0, 0): 1.0, (0, 2): 4.0, (0, 6): "", (0, 8): 6.0}
+
+
+def test_shared_texts_and_numbers_are_read_without_a_python_call_each():
+    row = "<row>" + '<c t="s"><v>0</v></c><c><v>1.5</v></c>' * 20 + "</row>"
+    book = xlsx.Workbook(workbook({"S": row * 100}, "<si><t>text</t></si>"))
+    events, profiler = [], sys.getprofile()
+    sys.setprofile(lambda frame, event, value: events.append(event))
+    try:
+        cells = sum(len(cells) for _, cells in book.rows(0))
+    finally:
+        sys.setprofile(profiler)
+    assert cells == 4000 and events.count("call") < cells / 2
+
+
 @pytest.mark.parametrize(
     ("code", "is_date"),
     [
